@@ -42,5 +42,5 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges).distinct())).distinct())
+        edges = stage(_small_star(_large_star(edges).distinct()).distinct())
     return edges

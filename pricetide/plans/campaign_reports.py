@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from pricetide.plans.campaign_rules import (
     sale_price,
 )
 from pricetide.plans.scoring import offers_by_day_factor, reachable_customers
-from pricetide.sources.local import local_frame
+from pricetide.sources.local import array_literal
+from pricetide.sources.scratch import pin
 
 SWEEP_THRESHOLDS = (0, 25, 50, 75, 100, 150)
 
@@ -31,10 +31,15 @@ def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
-def _active_by_seed(ticks: DataFrame, customers: DataFrame, rules: CampaignRules) -> DataFrame:
-    """Rows of (`seed`, `day_factor`, `active`): how many customers have a seed that is active at a factor."""
-    seeds = reachable_customers(customers, ticks, rules).groupBy("seed").agg(F.count("*").alias("active"))
-    return fan_out(seeds, ticks.select("day_factor").distinct()).where(rules.is_active(F.col("day_factor")))
+def _day_factors(ticks: DataFrame) -> DataFrame:
+    """Each `day_factor` with its number of `ticks`."""
+    return pin(ticks.groupBy("day_factor").agg(F.count("*").alias("ticks")))
+
+
+def _active_by_seed(factors: DataFrame, customers: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Each row of `factors` with each `seed` that is active at it, and the `active` customers who have it."""
+    seeds = reachable_customers(customers, factors, rules).groupBy("seed").agg(F.count("*").alias("active"))
+    return fan_out(seeds, factors).where(rules.is_active(F.col("day_factor")))
 
 
 def tick_summary(
@@ -45,10 +50,11 @@ def tick_summary(
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """Per tick: active customers, buyers, sales, their value at list price, and the discount given."""
-    active = _active_by_seed(ticks, customers, rules).groupBy("day_factor").agg(F.sum("active").alias("active"))
+    factors = _day_factors(ticks)
+    active = _active_by_seed(factors, customers, rules).groupBy("day_factor").agg(F.sum("active").alias("active"))
     totals = ["sales", "list_total", "discount_total"]
     sold = (
-        offers_by_day_factor(ticks, customers, products, model, rules)
+        offers_by_day_factor(factors, customers, products, model, rules)
         .groupBy("customer_id", "day_factor")
         .agg(
             F.count("*").alias("sales"),
@@ -73,26 +79,22 @@ def model_lift(
 
     Without a model every product sells to the same customers, so that side is a single count.
     """
-    repeats = ticks.groupBy("day_factor").agg(F.count("*").alias("ticks"))
+    factors = _day_factors(ticks)
     default_sells = rules.default_sells(F.col("day_factor"))
     default_sales = (
-        _active_by_seed(ticks, customers, rules)
+        _active_by_seed(factors, customers, rules)
         .where(default_sells)
-        .join(repeats, "day_factor")
         .agg(F.coalesce(F.sum(F.col("active") * F.col("ticks")), F.lit(0)))
         .scalar()
     )
-    sales = F.col("sales") * F.col("ticks")
+    price = sale_price(F.col("list_price"), F.col("multiplier"))
     with_model = (
-        offers_by_day_factor(ticks, customers, products, model, rules)
-        .groupBy("product_id", "day_factor")
-        .agg(F.count("*").alias("sales"), F.sum(sale_price(F.col("list_price"), F.col("multiplier"))).alias("takings"))
-        .join(repeats, "day_factor")
+        offers_by_day_factor(factors, customers, products, model, rules)
         .groupBy("product_id")
         .agg(
-            F.sum(F.when(~default_sells, sales)).alias("gained"),
-            F.sum(F.when(default_sells, sales)).alias("kept"),
-            F.sum(F.col("takings") * F.col("ticks")).alias("model_total"),
+            F.sum(F.when(~default_sells, F.col("ticks"))).alias("gained"),
+            F.sum(F.when(default_sells, F.col("ticks"))).alias("kept"),
+            F.sum(price * F.col("ticks")).alias("model_total"),
         )
     )
     without = F.col("default_sales")
@@ -123,23 +125,24 @@ def threshold_sweep(
     The campaign is scored once, at the lowest threshold, and added up by seed; higher thresholds only
     leave seeds out.
     """
-    factors = range(MIN_DAY_FACTOR, MAX_DAY_FACTOR + 1)
-    grid = local_frame(customers.sparkSession, list(product(thresholds, factors)), "threshold bigint, day_factor bigint")
+    factors = customers.sparkSession.range(MIN_DAY_FACTOR, MAX_DAY_FACTOR + 1, numPartitions=1).toDF("day_factor")
+    each_threshold = F.explode(array_literal(sorted(set(thresholds)), "bigint")).alias("threshold")
     widest = replace(rules, activity_threshold=float(min(thresholds)))
     buying = (
-        offers_by_day_factor(grid, customers, products, model, widest)
+        offers_by_day_factor(factors, customers, products, model, widest)
         .groupBy("customer_id", "seed", "day_factor")
         .agg(F.count("*").alias("sales"))
         .groupBy("seed", "day_factor")
         .agg(F.count("*").alias("buyers"), F.sum("sales").alias("sales"))
     )
     counts = ["active", "buyers", "sales"]
-    passing = (
-        _active_by_seed(grid, customers, widest)
+    passes = activity(F.col("day_factor")) > F.col("threshold")
+    # The bare factors are in the union so that a cell in which nobody qualifies still has its row.
+    return (
+        _active_by_seed(factors, customers, widest)
         .unionByName(buying, allowMissingColumns=True)
-        .withColumn("threshold", F.explode(F.lit(list(set(thresholds))).cast("array<bigint>")))
-        .where(activity(F.col("day_factor")) > F.col("threshold"))
+        .unionByName(factors, allowMissingColumns=True)
+        .select("*", each_threshold)
         .groupBy("threshold", "day_factor")
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        .agg(*[F.coalesce(F.sum(F.when(passes, F.col(name))), F.lit(0)).alias(name) for name in counts])
     )
-    return grid.join(passing, ["threshold", "day_factor"], "left").select(*grid.columns, *map(_or_zero, counts))

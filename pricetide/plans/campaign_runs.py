@@ -13,6 +13,7 @@ from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, MIN_DAY_FACTOR, TICK_
 from pricetide.plans.feeds import CUSTOMER_FEED, PRODUCT_FEED
 from pricetide.plans.merges import upsert_records
 from pricetide.plans.scoring import score_message_models, score_stored_model
+from pricetide.session import concurrently
 from pricetide.sources.scratch import stage
 from pricetide.sources.versioned import VersionedTable
 from pricetide.sources.warehouse import Warehouse
@@ -74,9 +75,14 @@ def backfill_sales(
     """
     table = warehouse.versioned("campaign", table_name, f"{_SALE_KEY}, msg_id bigint, {_SALE_TERMS}", F.col("tick_id"))
     chosen = ticks if tick_range is None else ticks.where(F.col("tick_id").between(*tick_range))
-    models.quarantine_invalid(warehouse.location, models.judged_messages(messages))
     winners = models.window_winners(models.valid_messages(messages))
-    table.replace(sales_under_topic(chosen, winners, messages, customers, products, rules), table.partitions_of(chosen))
+    sales, tick_ids, _ = concurrently(
+        warehouse.spark,
+        lambda: sales_under_topic(chosen, winners, messages, customers, products, rules),
+        lambda: table.partitions_of(chosen),
+        lambda: models.quarantine_invalid(warehouse.location, models.judged_messages(messages)),
+    )
+    table.replace(sales, tick_ids)
     return table
 
 
@@ -94,8 +100,11 @@ def run_from_feeds(
 
     Each stage commits whole and can be repeated, so after a stop the chain is simply run again.
     """
-    current_customers = upsert_records(warehouse, CUSTOMER_FEED, customers, customer_feed)
-    current_products = upsert_records(warehouse, PRODUCT_FEED, products, product_feed)
+    current_customers, current_products = concurrently(
+        warehouse.spark,
+        lambda: upsert_records(warehouse, CUSTOMER_FEED, customers, customer_feed),
+        lambda: upsert_records(warehouse, PRODUCT_FEED, products, product_feed),
+    )
     table = warehouse.versioned("campaign", "stored_model_sales", f"{_SALE_KEY}, {_SALE_TERMS}", F.col("tick_id"))
     sales = score_stored_model(ticks, current_customers, current_products, model, rules)
     table.replace(sales, table.partitions_of(ticks))

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.session import concurrently
 from pricetide.sources.csv_files import read_csv, write_csv
 from pricetide.sources.specs import TableSpec
 
 
-def export_tables(tables: Mapping[TableSpec, DataFrame], export_dir: str) -> DataFrame:
+def export_tables(spark: SparkSession, tables: Mapping[TableSpec, DataFrame], export_dir: str) -> DataFrame:
     """Write a folder of CSV files per table and return all their rows, read back, under `table_name`."""
-    for spec, rows in tables.items():
-        write_csv(rows, spec, export_dir)
-    read_back = [
-        read_csv(rows.sparkSession, spec, export_dir).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec, rows in tables.items()
-    ]
+    concurrently(spark, *[partial(write_csv, rows, spec, export_dir) for spec, rows in tables.items()])
+    read_back = [read_csv(spark, spec, export_dir).select(F.lit(spec.name).alias("table_name"), "*") for spec in tables]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), read_back)

@@ -7,6 +7,7 @@ empty), or has a field that is not in its type's form. Otherwise it is sound. No
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ from pricetide.sources.specs import FieldSpec, TableSpec
 from pricetide.sources.versioned import VersionedTable
 
 
+def is_missing(text: Column) -> Column:
+    return text.isNull() | (text == "")
+
+
+def is_ill_typed(field: FieldSpec) -> Column:
+    """Over `typed_records`: the field has text, but not in the form of its type."""
+    return ~is_missing(F.col(f"raw.{field.name}")) & F.col(f"typed.{field.name}").isNull()
+
+
 @dataclass(frozen=True)
 class Feed:
     """The deliveries for one table: a text column per field, or whole CSV lines in `line_column`."""
@@ -33,6 +43,22 @@ class Feed:
         """The columns by which a later record overrules an earlier one."""
         return ["load_date", self.record_id]
 
+    @cached_property
+    def typed(self) -> Column:
+        """From the struct `raw`, the converted fields, each null where it is missing or ill-typed."""
+        return F.struct(*[field.parse(F.col(f"raw.{field.name}")).alias(field.name) for field in self.spec.fields])
+
+    @cached_property
+    def reason(self) -> Column:
+        """From `raw` and `typed`, a text that names every fault of the record; null if it is sound."""
+        faults = []
+        for field in self.spec.fields:
+            fault = F.when(is_ill_typed(field), f"ill_typed:{field.name}")
+            missing = is_missing(F.col(f"raw.{field.name}"))
+            faults.append(fault.when(missing, f"missing:{field.name}") if field.required else fault)
+        faulty = F.coalesce(*faults).isNotNull()
+        return F.when(F.col("raw").isNull(), "misshapen").when(faulty, F.concat_ws(" ", *faults))
+
 
 CUSTOMER_FEED = Feed("customer_feed", specs.CUSTOMERS, "row_id")
 PRODUCT_FEED = Feed("product_feed", specs.PRODUCTS, "row_id")
@@ -40,10 +66,6 @@ ORDER_FEED = Feed("order_feed", specs.ORDERS, "line_id", line_column="csv_line")
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, ORDER_FEED)
 
 
-def is_missing(text: Column) -> Column:
-    return text.isNull() | (text == "")
-
-
 def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """The feed's records with `raw`, a struct of their fields as text, which is null for a misshapen line.
 
@@ -54,44 +76,23 @@ def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
         return rows.withColumn("raw", F.struct(*names))
     line = F.col(feed.line_column)
     split = with_columns_once(rows.where(~line.isin("", ",".join(names))), _fields=split_csv_line(line))
-    raw = F.struct(*[F.get("_fields", position).alias(name) for position, name in enumerate(names)])
-    return split.withColumn("raw", F.when(F.size("_fields") == len(names), raw)).drop("_fields")
+    fields = ", ".join(f"_fields[{position}] AS {name}" for position, name in enumerate(names))
+    return split.withColumn("raw", F.expr(f"if(size(_fields) = {len(names)}, struct({fields}), NULL)")).drop("_fields")
 
 
 def typed_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """`raw_records` with `typed`, a struct of the converted fields, null where missing or ill-typed."""
-    values = [field.parse(F.col("raw")[field.name]).alias(field.name) for field in feed.spec.fields]
-    return with_columns_once(raw_records(feed, rows), typed=F.struct(*values))
-
-
-def is_ill_typed(field: FieldSpec) -> Column:
-    """Over `typed_records`: the field has text, but not in the form of its type."""
-    return ~is_missing(F.col("raw")[field.name]) & F.col("typed")[field.name].isNull()
-
-
-def checked_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """`typed_records` with `reason`, which names every fault and is null for a sound record."""
-    faults = [
-        F.when(is_ill_typed(field), f"ill_typed:{field.name}").when(
-            F.lit(field.required) & F.col("typed")[field.name].isNull(), f"missing:{field.name}"
-        )
-        for field in feed.spec.fields
-    ]
-    reason = F.when(F.col("raw").isNull(), "misshapen").otherwise(F.nullif(F.concat_ws(" ", *faults), F.lit("")))
-    return typed_records(feed, rows).withColumn("reason", reason)
+    """`raw_records` with the struct `typed` and the `reason` why a record is faulty, or null."""
+    return with_columns_once(raw_records(feed, rows), typed=feed.typed).withColumn("reason", feed.reason)
 
 
 def sound_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """Record id, `load_date` and typed fields of the sound records. An empty optional field is null."""
-    usable = F.col("raw").isNotNull()
-    for field in feed.spec.fields:
-        usable &= F.col("typed")[field.name].isNotNull() if field.required else ~is_ill_typed(field)
-    return typed_records(feed, rows).where(usable).select(feed.record_id, "load_date", "typed.*")
+    return typed_records(feed, rows).where("reason IS NULL").select(feed.record_id, "load_date", "typed.*")
 
 
 def faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """The faulty records as they were delivered, with their `reason`."""
-    return checked_records(feed, rows).where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
+    return typed_records(feed, rows).where("reason IS NOT NULL").select(*rows.columns, "reason")
 
 
 def quarantine_table(spark: SparkSession, location: str, feed: Feed) -> VersionedTable:

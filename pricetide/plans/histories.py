@@ -16,6 +16,7 @@ from pricetide.operators.latest import latest_per_key
 from pricetide.operators.ordered import as_of_join
 from pricetide.plans.feeds import CUSTOMER_FEED, PRODUCT_FEED, quarantine_faulty, sound_records
 from pricetide.plans.merges import as_undelivered
+from pricetide.session import concurrently
 from pricetide.sources.versioned import KeyedTable
 from pricetide.sources.warehouse import Warehouse
 
@@ -73,13 +74,16 @@ def update_customer_history(warehouse: Warehouse, initial: DataFrame, delivered:
         warehouse.spark, warehouse.path("history", "customer_states"), _STATES, ["customer_id", "load_date"], ["row_id"]
     )
     history = warehouse.versioned("history", "customers", _HISTORY)
-    quarantine_faulty(warehouse.location, CUSTOMER_FEED, delivered)
 
     changes = sound_records(CUSTOMER_FEED, delivered)
     if not states.exists():
         first = as_undelivered(CUSTOMER_FEED, initial).withColumn("customer_email", parse_text(F.col("customer_email")))
         changes = changes.unionByName(first)
-    states.upsert(changes)
+    concurrently(
+        warehouse.spark,
+        lambda: states.upsert(changes),
+        lambda: quarantine_faulty(warehouse.location, CUSTOMER_FEED, delivered),
+    )
 
     if history.exists():
         touched = states.last_added().select("customer_id")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.plans.feeds import Feed, checked_records, quarantine_faulty, sound_records
+from pricetide.plans.feeds import Feed, quarantine_faulty, sound_records, typed_records
+from pricetide.session import concurrently
 from pricetide.sources.local import local_frame
 from pricetide.sources.specs import REQUIRED, FieldSpec, TableSpec
 from pricetide.sources.warehouse import Warehouse
@@ -21,7 +22,10 @@ def load_date_of(run_timestamp: str) -> date:
 
 
 def _of_dates(rows: DataFrame, load_dates: Sequence[date] | None) -> DataFrame:
-    return rows if load_dates is None else rows.where(F.col("load_date").isin(list(load_dates)))
+    if load_dates is None:
+        return rows
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in load_dates)
+    return rows.where(f"load_date IN ({listed or 'NULL'})")
 
 
 def staging_spec(feed: Feed) -> TableSpec:
@@ -39,8 +43,11 @@ def load_sound_records(
     """
     delivered = _of_dates(rows, load_dates)
     spec = staging_spec(feed)
-    quarantine_faulty(warehouse.location, feed, delivered)
-    warehouse.write_deliveries(spec, sound_records(feed, delivered))
+    concurrently(
+        warehouse.spark,
+        lambda: quarantine_faulty(warehouse.location, feed, delivered),
+        lambda: warehouse.write_deliveries(spec, sound_records(feed, delivered)),
+    )
     return _of_dates(warehouse.read_deliveries(spec), load_dates)
 
 
@@ -52,17 +59,21 @@ def load_whole_deliveries(
     The faulty records go to the quarantine. Returns one row per delivery with its `records`, the
     `faulty` ones, the rows `loaded` as counted in the table, and its `status`.
     """
-    reports = [_load_feed(warehouse, feed, _of_dates(rows, load_dates)) for feed, rows in deliveries.items()]
-    return reduce(DataFrame.unionByName, reports)
+    for feed in deliveries:
+        warehouse.create_table(feed.spec)
+    steps = [partial(_load_feed, warehouse, feed, _of_dates(rows, load_dates)) for feed, rows in deliveries.items()]
+    return reduce(DataFrame.unionByName, concurrently(warehouse.spark, *steps))
 
 
 def _load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    days = checked_records(feed, rows).groupBy("load_date").agg(F.count("*"), F.count("reason")).collect()
+    days = typed_records(feed, rows).groupBy("load_date").agg(F.count("*"), F.count("reason")).collect()
     clean = [load_date for load_date, _, faulty in days if not faulty]
     failed = [load_date for load_date, _, faulty in days if faulty]
-    if failed:
-        quarantine_faulty(warehouse.location, feed, _of_dates(rows, failed))
-    warehouse.write_deliveries(feed.spec, sound_records(feed, _of_dates(rows, clean)))
+    concurrently(
+        warehouse.spark,
+        lambda: quarantine_faulty(warehouse.location, feed, _of_dates(rows, failed)),
+        lambda: warehouse.write_deliveries(feed.spec, sound_records(feed, _of_dates(rows, clean))),
+    )
 
     loaded = _of_dates(warehouse.read_deliveries(feed.spec), clean).groupBy("load_date").count()
     checked = local_frame(warehouse.spark, days, "load_date date, records bigint, faulty bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.utc import DAY, floor_time, utc_date
 from pricetide.operators.latest import latest_per_key
 from pricetide.plans.feeds import ORDER_FEED, Feed, quarantine_faulty, sound_records
+from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS, column_list
 from pricetide.sources.scratch import stage
 from pricetide.sources.specs import ORDERS
@@ -36,9 +37,12 @@ def upsert_records(warehouse: Warehouse, feed: Feed, initial: DataFrame, deliver
     merged in any order, together or twice.
     """
     table = current_table(warehouse, feed)
-    quarantine_faulty(warehouse.location, feed, delivered)
     changes = sound_records(feed, delivered)
-    table.merge(changes if table.exists() else changes.unionByName(as_undelivered(feed, initial)))
+    if not table.exists():
+        changes = changes.unionByName(as_undelivered(feed, initial))
+    concurrently(
+        warehouse.spark, lambda: table.merge(changes), lambda: quarantine_faulty(warehouse.location, feed, delivered)
+    )
     return table.read()
 
 
@@ -55,10 +59,12 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
     commit. Returns the records that changed the table, with `action` and `rows_replaced`.
     """
     table = order_table(warehouse)
-    if not table.exists():
-        table.replace(initial)
-    quarantine_faulty(warehouse.location, ORDER_FEED, delivered)
-    winners = stage(latest_per_key(sound_records(ORDER_FEED, delivered), _LINE_IDENTITY, ORDER_FEED.delivery_order))
+    winners, *_ = concurrently(
+        warehouse.spark,
+        lambda: stage(latest_per_key(sound_records(ORDER_FEED, delivered), _LINE_IDENTITY, ORDER_FEED.delivery_order)),
+        lambda: quarantine_faulty(warehouse.location, ORDER_FEED, delivered),
+        lambda: table.start_from(initial),
+    )
     changes = stage(_changes(table.read(), winners))
 
     days = table.partitions_of(changes.select(F.explode("dates_touched").alias("order_date")))

@@ -3,11 +3,13 @@
 A payload is a JSON list of rows like `["000123", 0.2, 0.05, ...]`. A full row has a string, the
 customer id, and then at least ten items: the multipliers of products 00 to 09. Other rows and further
 items are ignored, and of several full rows for one customer the last wins. JSON that is not a list is
-the empty model.
+the empty model. The decoding expressions read the column `payload`, and are built once.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,8 +57,10 @@ def _has_bad_multiplier(row: Column) -> Column:
     return _is_full(row) & ~(in_form & F.forall(_multipliers(row), is_finite))
 
 
-def model_fault(payload: Column) -> Column:
+@cache
+def model_fault() -> Column:
     """Why a payload cannot be used (`malformed`, `bad_row` or `bad_multiplier`), or null if it is valid."""
+    payload = F.col("payload")
 
     def fault(rows: Column) -> Column:
         not_rows = F.when(~is_strict_json(payload), "malformed").when(payload.rlike(r"\A\s*\["), "bad_row")
@@ -69,9 +73,10 @@ def model_fault(payload: Column) -> Column:
     return F.when(wholly_matches(payload, _PLAINLY_VALID), None).otherwise(bind(json_rows(payload), fault))
 
 
-def listed_rows(payload: Column) -> Column:
+@cache
+def listed_rows() -> Column:
     """The rows of a valid payload, full or not; none if it is not a list."""
-    return F.coalesce(json_rows(payload), F.array())
+    return F.coalesce(json_rows(F.col("payload")), F.array())
 
 
 def full_row_customers(rows: Column) -> Column:
@@ -79,12 +84,14 @@ def full_row_customers(rows: Column) -> Column:
     return F.transform(F.filter(rows, _is_full), lambda row: string_value(row[0]))
 
 
-def customer_count(payload: Column) -> Column:
+@cache
+def customer_count() -> Column:
     """The number of customers in a valid payload's model."""
-    return F.size(F.array_distinct(full_row_customers(listed_rows(payload)))).cast("bigint")
+    return F.size(F.array_distinct(full_row_customers(listed_rows()))).cast("bigint")
 
 
-def decode_model(payload: Column) -> Column:
+@cache
+def decode_model() -> Column:
     """A valid payload's model: an array of (`customer_id`, `multipliers`), one entry per customer."""
 
     def entry(row: Column, position: Column) -> Column:
@@ -95,7 +102,7 @@ def decode_model(payload: Column) -> Column:
         leading = F.filter(entries, lambda it, i: ~it["customer_id"].eqNullSafe(F.get(entries, i - 1)["customer_id"]))
         return F.transform(leading, lambda it: it.dropFields("recency"))
 
-    return bind(F.sort_array(F.transform(F.filter(listed_rows(payload), _is_full), entry)), last_of_each_customer)
+    return bind(F.sort_array(F.transform(F.filter(listed_rows(), _is_full), entry)), last_of_each_customer)
 
 
 def encode_row(customer_id: Column, multipliers: Column) -> Column:

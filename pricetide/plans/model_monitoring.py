@@ -50,7 +50,7 @@ def multiplier_quantiles(messages: DataFrame, accuracy: int = 1_000) -> DataFram
 
 def message_coverage(messages: DataFrame, customers: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFrame:
     """Per valid message: its rows, those skipped, its customers, the known ones and those who can be active."""
-    decoded = with_columns_once(distinct_valid_messages(messages), rows=listed_rows(F.col("payload")))
+    decoded = with_columns_once(distinct_valid_messages(messages), rows=listed_rows())
     named = with_columns_once(decoded, ids=full_row_customers(F.col("rows"))).select(
         "msg_id",
         F.size("rows").cast("bigint").alias("listed_rows"),

@@ -42,12 +42,12 @@ def is_late() -> Column:
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The deliveries of the usable messages, redeliveries included. Works on streams too."""
-    return messages.where(model_fault(F.col("payload")).isNull())
+    return messages.where(model_fault().isNull())
 
 
 def judged_messages(messages: DataFrame) -> DataFrame:
     """All deliveries with the `reason` why they cannot be used, which is null for the valid ones."""
-    return with_columns_once(messages, reason=model_fault(F.col("payload")))
+    return with_columns_once(messages, reason=model_fault())
 
 
 def distinct_valid_messages(messages: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def quarantine_invalid(location: str, judged: DataFrame) -> VersionedTable:
 
 def customer_models(valid: DataFrame, *columns: str) -> DataFrame:
     """One row per valid message and customer in its model: `columns`, `customer_id` and ten `multipliers`."""
-    return valid.select(*columns, F.inline(decode_model(F.col("payload"))))
+    return valid.select(*columns, F.inline(decode_model()))
 
 
 def per_product(rows: DataFrame, values: str = "multipliers", name: str = "multiplier") -> DataFrame:
@@ -93,7 +93,10 @@ def window_winners(valid: DataFrame) -> DataFrame:
 
 
 def with_payload(chosen: DataFrame, messages: DataFrame) -> DataFrame:
-    """Fetch the payloads of a few chosen messages, which are known to be valid, by `msg_id`."""
+    """Fetch the payloads of a few chosen messages, which are known to be valid, by `msg_id`.
+
+    Pass `chosen` as a staged table: Spark then sees that it is small and does not shuffle the topic.
+    """
     wanted = messages.select("msg_id", "payload").join(chosen.select("msg_id"), "msg_id", "left_semi")
     return chosen.join(wanted.distinct(), "msg_id")
 
@@ -109,7 +112,7 @@ def latest_models(messages: DataFrame) -> DataFrame:
         .select("window_start", "winner.*", "messages")
     )
     return with_payload(stage(winners), messages).select(
-        "window_start", "msg_id", "publish_ts", "messages", customer_count(F.col("payload")).alias("customers")
+        "window_start", "msg_id", "publish_ts", "messages", customer_count().alias("customers")
     )
 
 
@@ -127,7 +130,7 @@ def write_model_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     winners = window_winners(valid_messages(messages)).select(
         "msg_id", window_end().alias("valid_from"), (-F.unix_micros("window_start")).alias("age")
     )
-    periods = with_previous(winners, [], ["age"], F.col("valid_from"), "valid_to")
+    periods = stage(with_previous(winners, [], ["age"], F.col("valid_from"), "valid_to"))
     table = warehouse.versioned("campaign", "model_history", _HISTORY, utc_date("valid_from"))
     table.replace(per_product(customer_models(with_payload(periods, messages), "valid_from", "valid_to", "msg_id")))
     return table.read()

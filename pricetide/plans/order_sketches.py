@@ -63,9 +63,11 @@ def heavy_customers(lines: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of 2/`share` counters names candidates and cannot miss such an account. A
     second scan counts the candidates exactly, and everybody else as one group.
     """
-    candidates = lines.select("customer_id").freqItems(["customer_id"], share / 2).first()[0]
-    is_candidate = F.col("customer_id").isin(candidates)
-    counts = pin(lines.groupBy(F.when(is_candidate, F.col("customer_id")).alias("customer_id")).count())
+    sketch = lines.freqItems(["customer_id"], share / 2).toDF("candidates")
+    # The sketch holds at most 2/share ids, which bounds the broadcast.
+    candidates = F.broadcast(sketch.select(F.explode("candidates").alias("candidate")))
+    marked = lines.join(candidates, F.col("customer_id") == F.col("candidate"), "left")
+    counts = pin(marked.groupBy(F.col("candidate").alias("customer_id")).count())
     total = counts.agg(F.sum("count")).scalar()
     return counts.select("customer_id", F.col("count").alias("lines"), total.alias("total_lines")).where(
         F.col("customer_id").isNotNull() & (F.try_divide("lines", "total_lines") >= share)

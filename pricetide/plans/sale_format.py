@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,9 @@ def _sole_member(members: Column, key: str) -> Column:
     return bind(matching, lambda found: F.when(F.size(found) == 1, F.get(found, 0)["value"]))
 
 
-def decode_sale(payload: Column) -> Column:
-    """A struct of the four sale fields, or null unless the payload is a valid sale.
+@cache
+def decode_sale() -> Column:
+    """A struct of the four sale fields, or null unless the column `payload` is a valid sale.
 
     It must be a strict JSON object with, once each, the ids as non-empty strings, the price as a finite
     number and the quantity as an integer. Quoted numbers do not count, and other keys are ignored.
@@ -40,12 +41,12 @@ def decode_sale(payload: Column) -> Column:
     def if_complete(sale: Column) -> Column:
         return F.when(reduce(and_, (sale[name].isNotNull() for name in SALE_FIELDS)), sale)
 
-    return bind(bind(json_members(payload), fields), if_complete)
+    return bind(bind(json_members(F.col("payload")), fields), if_complete)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """The messages with `sale`, which is null for the invalid ones."""
-    return with_columns_once(messages, sale=decode_sale(F.col("payload")))
+    return with_columns_once(messages, sale=decode_sale())
 
 
 def valid_sales(decoded: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pricetide.plans.campaign_rules import CampaignRules, sale_price
 from pricetide.plans.model_format import MODEL_PRODUCTS
 from pricetide.session import shuffle_partitions
 from pricetide.sources.local import array_literal
+from pricetide.sources.scratch import pin
 
 SALE_KEY = ["tick_id", "customer_id", "product_id"]
 
@@ -54,12 +55,12 @@ def _as_sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame
 
 
 def offers_by_day_factor(
-    ticks: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
+    factors: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
 ) -> DataFrame:
-    """The offers that sell under a stored model, once per distinct day factor, which decides them alone.
+    """The offers that sell under a stored model at each `day_factor`, which is all that a tick contributes.
 
-    Columns: `customer_id`, `seed`, `day_factor`, `product_id`, `list_price`, `multiplier`. A null or
-    infinite multiplier is held as NaN, so that it neither sells nor gives way to the default.
+    Columns: those of `factors`, `customer_id`, `seed`, `product_id`, `list_price` and `multiplier`. A
+    null or infinite multiplier is held as NaN, so that it neither sells nor gives way to the default.
     """
     usable = F.when(is_finite("multiplier"), F.col("multiplier")).otherwise(float("nan"))
     # Only catalog products enter a customer's map, which bounds its size.
@@ -68,9 +69,8 @@ def offers_by_day_factor(
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("product_id", usable))).alias("model"))
     )
-    modelled = _spread(reachable_customers(customers, ticks, rules)).join(models, "customer_id", "left")
-    audience = fan_out(modelled, ticks.select("day_factor").distinct()).where(rules.is_active(F.col("day_factor")))
-    return _selling_offers(audience, products, rules)
+    modelled = _spread(reachable_customers(customers, factors, rules)).join(models, "customer_id", "left")
+    return _selling_offers(fan_out(modelled, factors).where(rules.is_active(F.col("day_factor"))), products, rules)
 
 
 def score_stored_model(
@@ -81,8 +81,9 @@ def score_stored_model(
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """The sales of every tick under one model of (`customer_id`, `product_id`, `multiplier`), of any size."""
-    offers = offers_by_day_factor(ticks, customers, products, model, rules)
-    return _as_sales(offers.join(ticks.select("day_factor", "tick_id"), "day_factor"), rules)
+    factors = pin(ticks.groupBy("day_factor").agg(F.collect_list("tick_id").alias("tick_ids")))
+    offers = offers_by_day_factor(factors, customers, products, model, rules)
+    return _as_sales(offers.withColumn("tick_id", F.explode("tick_ids")), rules)
 
 
 def score_message_models(

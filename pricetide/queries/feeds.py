@@ -52,7 +52,7 @@ def raw_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write customers, products and order lines as CSV files and read them back."""
     tables = read_tables(spark, data_dir, "customer_master", "product_catalog", "order_lines")
     by_spec = dict(zip((specs.CUSTOMERS, specs.PRODUCTS, specs.ORDERS), tables))
-    return exports.export_tables(by_spec, new_folder(spark, "export"))
+    return exports.export_tables(spark, by_spec, new_folder(spark, "export"))
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,11 @@ class VersionedTable:
         """The table, or some partitions of it, as of now. Later commits do not change the result."""
         return self._stored(partitions)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill the table with `rows` if it does not exist yet."""
+        if not self.exists():
+            self.replace(rows)
+
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: str | None = None) -> None:
         """Drop the named partitions, or all of them, and add `rows`, in one commit."""
         head = self._head()

@@ -13,6 +13,7 @@ from pricetide.plans import models
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, MIN_DAY_FACTOR, TICK_SECONDS, CampaignRules
 from pricetide.plans.campaign_runs import sales_under_topic
 from pricetide.plans.sale_format import campaign_messages
+from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.scratch import pin, stage
 from pricetide.sources.topics import Topic
@@ -86,11 +87,15 @@ class LiveCampaign(TableJob):
     def process(self, batch: DataFrame, label: str) -> None:
         started = datetime.now(UTC)
         with cached(models.judged_messages(batch.where(F.col("tick_id").isNull()))) as judged:
-            models.quarantine_invalid(self.location, judged)
             valid = judged.where(F.col("reason").isNull())
-            self.late.append_new(valid.where(models.is_late()), ["msg_id"])
-            self.minute_models.merge(valid.where(~models.is_late()).withColumn("window_start", models.window_start()))
-        self.ticks.append_new(batch.where(F.col("tick_id").isNotNull()), ["tick_id"])
+            on_time = valid.where(~models.is_late()).withColumn("window_start", models.window_start())
+            concurrently(
+                self.spark,
+                lambda: self.minute_models.merge(on_time),
+                lambda: self.late.append_new(valid.where(models.is_late()), ["msg_id"]),
+                lambda: models.quarantine_invalid(self.location, judged),
+                lambda: self.ticks.append_new(batch.where(F.col("tick_id").isNotNull()), ["tick_id"]),
+            )
 
         newest_day = self.minute_models.partitions()[-1:]
         topic_reached = self.minute_models.read(newest_day).agg(F.max("publish_ts")).scalar()

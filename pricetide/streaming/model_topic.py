@@ -46,7 +46,7 @@ class MinuteModels:
             .groupBy(F.window("publish_ts", f"{MINUTE} seconds"))
             .agg(F.max(F.struct(*MESSAGE_ORDER, "payload")).alias("winner"))
             .select(F.col("window.start").alias("window_start"), "winner.*")
-            .withColumn("customers", customer_count(F.col("payload")))
+            .withColumn("customers", customer_count())
         )
         writer = winners.writeStream.outputMode("append").format("parquet")
         writer = writer.option("checkpointLocation", f"{self.location}/minute_checkpoint")
