@@ -21,7 +21,8 @@ def load_date_of(run_timestamp: str) -> date:
     return date.fromisoformat(run_timestamp[:10])
 
 
-def _of_dates(rows: DataFrame, load_dates: Sequence[date] | None) -> DataFrame:
+def of_dates(rows: DataFrame, load_dates: Sequence[date] | None) -> DataFrame:
+    """The rows of some load dates, or of all."""
     if load_dates is None:
         return rows
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in load_dates)
@@ -41,14 +42,14 @@ def load_sound_records(
 
     Returns those deliveries' rows, with `load_date`, as read back from the table.
     """
-    delivered = _of_dates(rows, load_dates)
+    delivered = of_dates(rows, load_dates)
     spec = staging_spec(feed)
     concurrently(
         warehouse.spark,
         lambda: quarantine_faulty(warehouse.location, feed, delivered),
         lambda: warehouse.write_deliveries(spec, sound_records(feed, delivered)),
     )
-    return _of_dates(warehouse.read_deliveries(spec), load_dates)
+    return of_dates(warehouse.read_deliveries(spec), load_dates)
 
 
 def load_whole_deliveries(
@@ -61,7 +62,7 @@ def load_whole_deliveries(
     """
     for feed in deliveries:
         warehouse.create_table(feed.spec)
-    steps = [partial(_load_feed, warehouse, feed, _of_dates(rows, load_dates)) for feed, rows in deliveries.items()]
+    steps = [partial(_load_feed, warehouse, feed, of_dates(rows, load_dates)) for feed, rows in deliveries.items()]
     return reduce(DataFrame.unionByName, concurrently(warehouse.spark, *steps))
 
 
@@ -71,11 +72,11 @@ def _load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     failed = [load_date for load_date, _, faulty in days if faulty]
     concurrently(
         warehouse.spark,
-        lambda: quarantine_faulty(warehouse.location, feed, _of_dates(rows, failed)),
-        lambda: warehouse.write_deliveries(feed.spec, sound_records(feed, _of_dates(rows, clean))),
+        lambda: quarantine_faulty(warehouse.location, feed, of_dates(rows, failed)),
+        lambda: warehouse.write_deliveries(feed.spec, sound_records(feed, of_dates(rows, clean))),
     )
 
-    loaded = _of_dates(warehouse.read_deliveries(feed.spec), clean).groupBy("load_date").count()
+    loaded = of_dates(warehouse.read_deliveries(feed.spec), clean).groupBy("load_date").count()
     checked = local_frame(warehouse.spark, days, "load_date date, records bigint, faulty bigint")
     return checked.join(loaded, "load_date", "left").select(
         F.lit(feed.spec.name).alias("table_name"),

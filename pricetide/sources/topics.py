@@ -55,6 +55,14 @@ class KafkaTopic:
     servers: str
     name: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> KafkaTopic:
+        """The topic at a `kafka://servers/topic` address."""
+        servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+        if not (address.startswith(_KAFKA_SCHEME) and servers and name):
+            raise ValueError(f"expected {_KAFKA_SCHEME}servers/topic, got {address}")
+        return cls(spark, servers, name)
+
     def publish(self, messages: DataFrame) -> None:
         records = messages.select("key", F.col("payload").alias("value"))
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
@@ -80,9 +88,4 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
     """The topic at a folder path or a `kafka://servers/topic` address."""
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}servers/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic.at(spark, address) if address.startswith(_KAFKA_SCHEME) else FolderTopic(spark, address)
