@@ -113,12 +113,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the stored model, or one learned from the orders before a date, to a topic."""
+    topic = open_topic(spark, args.output_topic)
     if args.learn_before:
         history = read_tables(spark, args.data, "order_lines", "customer_master")
-        model, issue = purchase_chances(*history, args.learn_before), str(args.learn_before)
+        stored_model.publish_rows(purchase_chances(*history, args.learn_before), topic, str(args.learn_before))
     else:
-        model, issue = read_table(spark, args.data, "campaign_model"), "stored"
-    stored_model.publish_model(_warehouse(spark, args), model, open_topic(spark, args.output_topic), issue)
+        stored_model.publish_model(_warehouse(spark, args), read_table(spark, args.data, "campaign_model"), topic)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Finite numbers, cents and zero-padded ids."""
+"""Finite numbers, sums of money, cents and zero-padded ids."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def stable_sum(value: Column) -> Column:
+    """A sum of doubles in which a huge amount and its refund cancel without rounding away the cents beside them.
+
+    Whole units add up exactly, in any order, and are kept apart from the fractions until the end.
+    """
+    whole = F.rint(value)
+    return F.sum(whole) + F.sum(F.nanvl(value - whole, F.lit(0.0)))
+
+
 def to_cents(price: Column) -> Column:
     """Whole cents nearest to the exact binary value of `price`; true halves go to the even cent.
 

@@ -1,9 +1,10 @@
 """Orders ranked by how surprising they are for their customer and products.
 
-Every line's price and quantity, and every order's time of day, fall into a coarse bucket. The surprise
-of a bucket is -log2 of its share among the customer's other lines of that product, blended with its
-share among everybody's. Counts are not thrown off by the very outliers they are to find, as means and
-deviations would be, and a reseller's bulk orders are not news.
+A line's price, quantity and time of day each fall into a coarse bucket, and an order stands for its
+rarest bucket of each kind, by the bucket's share among that product's lines. That share is blended with
+the bucket's share among the customer's other orders, and the surprise is -log2 of the blend. Counts are
+not thrown off by the very outliers they are to find, as means and deviations would be, and a reseller's
+bulk orders are not news.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pricetide.operators.ordered import numbered
 from pricetide.sources.scratch import stage
 
 _ASPECTS = ("price", "quantity", "timing")
-# A customer's own habit counts as much as everybody's once they have this many other lines.
-_PRIOR_LINES = 10.0
-# Buckets for values that have no place on a logarithmic or daily scale.
-_NEGATIVE, _ZERO, _NOT_FINITE, _BEFORE_SIGNUP = -10_001, -10_002, -10_003, -10_004
+# A customer's own habit counts as much as everybody's once they have this many other orders.
+_PRIOR_ORDERS = 10.0
+# An order that is older than its account counts as a further one in a thousand.
+_BEFORE_SIGNUP_BITS = 10.0
+# Buckets for values that have no place on a logarithmic scale.
+_NEGATIVE, _ZERO, _NOT_FINITE = -10_001, -10_002, -10_003
 
 
 def _log_bucket(value: Column, steps_per_doubling: int) -> Column:
@@ -28,46 +31,49 @@ def _log_bucket(value: Column, steps_per_doubling: int) -> Column:
         F.when(~is_finite(value), _NOT_FINITE)
         .when(value < 0, _NEGATIVE)
         .when(value == 0, _ZERO)
-        .otherwise(F.round(F.log2(value) * steps_per_doubling).cast("int"))
+        .otherwise(F.rint(F.log2(value) * steps_per_doubling).cast("int"))
     )
 
 
-def _observations(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct rows of order, customer, `aspect`, `subject` (the product; empty for timing) and `bucket`."""
-
-    def observed(aspect: str, subject: Column, bucket: Column) -> Column:
-        return F.struct(F.lit(aspect).alias("aspect"), subject.alias("subject"), bucket.alias("bucket"))
-
+def _bucketed(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines with a bucket number per aspect. No two aspects share a number."""
     price_ratio = F.coalesce(F.try_divide("product_price", "list_price"), "product_price")
     part_of_day = (F.pmod(F.unix_seconds("order_date"), F.lit(DAY)) / (3 * HOUR)).cast("int")
-    timing = F.when(F.col("order_date") < F.col("created_at"), _BEFORE_SIGNUP).otherwise(part_of_day)
-    aspects = F.array(
-        observed("price", F.col("product_id"), _log_bucket(price_ratio, 2)),
-        observed("quantity", F.col("product_id"), _log_bucket(F.col("order_quantity").cast("double"), 1)),
-        observed("timing", F.lit(""), timing),
-    )
-    return (
-        lines.join(products.select("product_id", F.col("product_price").alias("list_price")), "product_id", "left")
-        .join(customers.select("customer_id", "created_at"), "customer_id", "left")
-        .select("order_id", "customer_id", F.inline(aspects))
-        .distinct()
-    )
+    buckets = _log_bucket(price_ratio, 2), _log_bucket(F.col("order_quantity").cast("double"), 1), part_of_day
+    listed = lines.join(products.select("product_id", F.col("product_price").alias("list_price")), "product_id", "left")
+    return listed.withColumns({aspect: buckets[i] * len(_ASPECTS) + i for i, aspect in enumerate(_ASPECTS)})
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
-    """The `bits` of surprise of each bucket that a customer has hit. Both windows span only buckets."""
-    topic = ["aspect", "subject"]
-    own = stage(observations.groupBy(*topic, "customer_id", "bucket").agg(F.count("*").alias("own")))
-    everybody = own.groupBy(*topic, "bucket").agg(F.sum("own").alias("all"))
-    # An observation is judged against the others, so it is taken out of both counts.
-    usual = (F.col("all") - 0.5) / (F.sum("all").over(Window.partitionBy(topic)) - 0.5)
-    habit = F.sum("own").over(Window.partitionBy(*topic, "customer_id"))
-    share = (F.col("own") - 1 + _PRIOR_LINES * F.col("usual")) / (F.col("habit") - 1 + _PRIOR_LINES)
-    return (
-        own.withColumn("habit", habit)
-        .join(stage(everybody.select(*topic, "bucket", usual.alias("usual"))), [*topic, "bucket"])
-        .select(*topic, "customer_id", "bucket", F.abs(F.log2(share)).alias("bits"))
+def _rarest_buckets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order: its customer, its time, and for each aspect the (`share`, `bucket`) of its rarest line."""
+    cell = ["product_id", *_ASPECTS]
+    bucketed = _bucketed(lines, products)
+    # A sketch ignores the copies that retried inserts left, without shuffling the lines to find them.
+    counts = bucketed.groupBy(cell).agg(F.approx_count_distinct(F.xxhash64(*lines.columns), 0.1).alias("lines"))
+
+    def lines_of(*group: str) -> Column:
+        return F.sum("lines").over(Window.partitionBy("product_id", *group)) - 0.5
+
+    shares = stage(counts.select(*cell, *[(lines_of(it) / lines_of()).alias(f"{it}_share") for it in _ASPECTS]))
+    rarest = [F.min(F.struct(F.col(f"{it}_share").alias("share"), F.col(it).alias("bucket"))) for it in _ASPECTS]
+    firsts = [F.min(name).alias(name) for name in ("customer_id", "order_date")]
+    return bucketed.join(shares, cell).groupBy("order_id").agg(*firsts, F.array(*rarest).alias("rarest"))
+
+
+def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer: sign-up time, number of `orders`, and a map of how many of them hit each bucket."""
+    hits = orders.select("customer_id", F.explode("rarest.bucket").alias("bucket")).groupBy("customer_id", "bucket")
+    habits = hits.count().groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("hits"),
+        (F.sum("count") / len(_ASPECTS)).alias("orders"),
     )
+    return habits.join(customers.select("customer_id", "created_at"), "customer_id", "left")
+
+
+def _surprise(rarest: Column) -> Column:
+    """An order is judged against the customer's others, so it is taken out of both counts."""
+    expected = F.col("hits")[rarest["bucket"]] - 1 + _PRIOR_ORDERS * rarest["share"]
+    return F.abs(F.log2(expected / (F.col("orders") - 1 + _PRIOR_ORDERS)))
 
 
 def rank_unusual_orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,15 +82,14 @@ def rank_unusual_orders(lines: DataFrame, customers: DataFrame, products: DataFr
     `score` adds the three, `main_reason` names the largest, and `review_rank` counts from 1 for the
     most unusual order. `customer_id` is the least of the order's, should its lines disagree.
     """
-    observations = stage(_observations(lines, customers, products))
-    bits = [F.max(F.when(F.col("aspect") == aspect, F.col("bits"))).alias(f"{aspect}_bits") for aspect in _ASPECTS]
-    orders = (
-        observations.join(stage(_surprises(observations)), ["aspect", "subject", "customer_id", "bucket"])
-        .groupBy("order_id")
-        .agg(F.min("customer_id").alias("customer_id"), *bits)
+    orders = stage(_rarest_buckets(lines, products))
+    bits = {aspect: _surprise(F.col("rarest")[i]) for i, aspect in enumerate(_ASPECTS)}
+    bits["timing"] += F.when(F.col("order_date") < F.col("created_at"), _BEFORE_SIGNUP_BITS).otherwise(0.0)
+    # Both sides are stored tables, so Spark can split the walk-in account's part of this join.
+    judged = orders.join(stage(_habits(orders, customers)), "customer_id").select(
+        "order_id", "customer_id", *[value.alias(f"{aspect}_bits") for aspect, value in bits.items()]
     )
     parts = [F.col(f"{aspect}_bits") for aspect in _ASPECTS]
     named = [F.struct(part.alias("bits"), F.lit(aspect).alias("aspect")) for part, aspect in zip(parts, _ASPECTS)]
-    scored = orders.withColumns({"score": sum(parts), "main_reason": F.greatest(*named)["aspect"]})
-    ranked = numbered(scored, [F.desc("score"), "order_id"], "review_rank")
-    return ranked.withColumn("review_rank", F.col("review_rank") + 1)
+    ranked = numbered(judged.withColumn("score", sum(parts)), [F.desc("score"), "order_id"], "review_rank")
+    return ranked.withColumns({"review_rank": F.col("review_rank") + 1, "main_reason": F.greatest(*named)["aspect"]})

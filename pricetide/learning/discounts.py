@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import is_finite
 from pricetide.learning.history import known_customers_only
+from pricetide.operators.hot_keys import fold_by_key
 from pricetide.plans.campaign_rules import DISCOUNT_PER_MULTIPLIER
 from pricetide.plans.order_checks import lines_with_list_price
 from pricetide.sources.scratch import stage
@@ -37,7 +38,8 @@ def fit_discount_response(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     The line is null unless at least two different prices were paid.
     """
-    listed = lines.distinct().join(products.select("product_id", F.col("product_price").alias("list_price")), "product_id")
+    list_prices = products.select("product_id", F.col("product_price").alias("list_price"))
+    listed = lines.distinct().join(list_prices, "product_id")
     varies = F.min("product_price") < F.max("product_price")
     fits = _discounted(listed).groupBy("product_id").agg(*_moments(), varies.alias("varies"))
     slope = F.when(F.col("varies"), F.try_divide("sxy", "sxx"))
@@ -80,19 +82,25 @@ def estimate_uplift(lines: DataFrame, customers: DataFrame, product_feed: DataFr
     quantity then bought, from 0 to 1.
     """
     sxx, sxy = F.col("sxx"), F.col("sxy")
-    sales = _discounted(lines_with_list_price(lines, product_feed).distinct())
-    pairs = stage(known_customers_only(sales.groupBy("customer_id", "product_id").agg(*_moments()), customers))
+    moments = fold_by_key(
+        _discounted(lines_with_list_price(lines, product_feed)).select(*lines.columns, "discount"),
+        "customer_id",
+        lambda sales: sales.distinct().groupBy("customer_id", "product_id").agg(*_moments()),
+    )
+    pairs = stage(known_customers_only(moments, customers))
 
     shop_slope = F.try_divide(F.sum(sxy), F.sum(sxx))
     scatter = F.try_divide(F.sum("syy") - F.coalesce(shop_slope, F.lit(0.0)) * F.sum(sxy), F.sum(F.col("lines") - 1))
     slope, noise = (value or 0.0 for value in pairs.agg(shop_slope, scatter).first())
+    noise = max(noise, 0.0)
+    unexplained = sxy - F.col("slope") * sxx
     fitted = pairs.withColumn("slope", F.lit(slope))
-    for level in (["product_id"], ["customer_id"], ["customer_id", "product_id"]):
-        groups = stage(
-            fitted.groupBy(level).agg(F.sum(sxx).alias("sxx"), F.sum(sxy - F.col("slope") * sxx).alias("unexplained"))
-        )
-        departures = groups.select(*level, _own_slope(groups, max(noise, 0.0)).alias("departure"))
-        fitted = fitted.join(departures, level).withColumn("slope", F.col("slope") + F.col("departure")).drop("departure")
+    for level in ("product_id", "customer_id"):
+        groups = stage(fitted.groupBy(level).agg(F.sum(sxx).alias("sxx"), F.sum(unexplained).alias("unexplained")))
+        fitted = fitted.join(groups.select(level, _own_slope(groups, noise).alias("departure")), level)
+        fitted = fitted.withColumn("slope", F.col("slope") + F.col("departure")).drop("departure")
+    fitted = fitted.withColumn("unexplained", unexplained)
+    fitted = fitted.withColumn("slope", F.col("slope") + _own_slope(fitted, noise))
 
     base = F.greatest(F.col("mean_y") - F.col("slope") * F.col("mean_x"), F.lit(1.0))
     uplift = F.col("slope") * DISCOUNT_PER_MULTIPLIER

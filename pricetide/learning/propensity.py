@@ -1,8 +1,8 @@
 """Who will order in the next four weeks, and what.
 
 Both models are trained the same way. The clock is set back by one horizon, features are computed from
-what was known then, and a logistic regression learns from what happened up to the cutoff. The same
-features, computed at the cutoff, give the prediction. Features are rates and shares rather than
+what was known `then`, and a logistic regression learns from what happened up to the cutoff. The same
+features, computed `now` at the cutoff, give the prediction. Features are rates and shares rather than
 counts, so they mean the same at both dates.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from math import log
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,128 +21,127 @@ from pricetide.functions.utc import utc_date
 from pricetide.learning.history import HORIZON_DAYS, lines_before
 from pricetide.plans.model_format import MODEL_PRODUCTS
 from pricetide.sources.local import array_literal
-from pricetide.sources.scratch import stage
+from pricetide.sources.scratch import pin, stage
 
 # A purchase counts half as much after this many days.
 _HALF_LIFE_DAYS = 60.0
 # Everybody starts as if they had ordered once in this many days, and with this many days of average taste.
 _PRIOR_DAYS = 20.0
 _PRIOR_TASTE = 4.0
+# Features are logarithms; for training they are rounded to this step.
+_GRID_STEP = 0.25
 
-_CUSTOMER_FEATURES = ["log_rate", "log_silence", "missed_orders", "is_new", "log_seed", "log_presence"]
-_PRODUCT_FEATURES = ["log_taste", "log_share", "log_expected"]
+# A day's purchases are a bit per model product, and one more bit for any other product.
+_POSITIONS = range(len(MODEL_PRODUCTS))
 
 
-def _purchase_days(lines: DataFrame, cutoff: date) -> DataFrame:
-    """One row per customer and day with a line: its `last_order` time and a bit per model product bought.
+def _known_on(today: date) -> Column:
+    """An aggregate of a customer's purchase days before `today`, with recent days weighing more."""
+    age = F.datediff(F.lit(today), "day")
+    past_age = F.when(age > 0, age)
+    weight = F.pow(0.5, past_age / _HALF_LIFE_DAYS)
+    return F.struct(
+        F.sum(weight).alias("orders"),
+        F.min(past_age).alias("silence"),
+        F.max(past_age).alias("first_age"),
+        F.array(*[F.sum(weight * F.bit_get("bought", F.lit(position))) for position in _POSITIONS]).alias("purchases"),
+    )
+
+
+def _activity(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+    """Every customer with what was known `then` and is known `now`, and what they bought in `between`.
 
-    Repeats vanish here, and no customer has more rows than the calendar has days.
+    Lines are first reduced to days, which drops repeats and leaves no customer more rows than the calendar has.
     """
-    position = F.array_position(array_literal(MODEL_PRODUCTS, "string"), F.col("product_id")).cast("int")
-    return stage(
+    earlier = cutoff - timedelta(HORIZON_DAYS)
+    bits = array_literal([1 << position for position in _POSITIONS], "int")
+    bit = F.map_from_arrays(array_literal(MODEL_PRODUCTS, "string"), bits)[F.col("product_id")]
+    activity = (
         lines_before(lines, cutoff)
         .groupBy("customer_id", utc_date("order_date").alias("day"))
-        .agg(F.max("order_date").alias("last_order"), F.bit_or(F.pow(2, position).cast("int")).alias("bought"))
+        .agg(F.max("order_date").alias("last"), F.bit_or(F.coalesce(bit, F.lit(1 << len(_POSITIONS)))).alias("bought"))
+        .groupBy("customer_id")
+        .agg(
+            _known_on(earlier).alias("then"),
+            _known_on(cutoff).alias("now"),
+            F.bit_or(F.when(F.col("day") >= F.lit(earlier), F.col("bought"))).alias("between"),
+            F.max("last").alias("last_order"),
+        )
     )
+    return stage(customers.select("customer_id", "created_at", "seed").join(activity, "customer_id", "left"))
 
 
-def _bought(position: int) -> Column:
-    """1 if the day's purchases include the model product at `position`. Bit 0 stands for all other products."""
-    return F.bit_get("bought", F.lit(position + 1)).cast("double")
+def _features(activity: DataFrame, moment: str, today: date) -> DataFrame:
+    """Add the features at the moment `then` or `now`. A taste for a product is shrunk to everybody's."""
+    known = F.col(moment)
+    orders = F.coalesce(known["orders"], F.lit(0.0))
+    purchases = [F.coalesce(known["purchases"][position], F.lit(0.0)) for position in _POSITIONS]
+    overall = activity.agg(F.max(known["first_age"]), F.sum(orders), *map(F.sum, purchases)).first()
+    history_days, all_orders, *all_purchases = (value or 0 for value in overall)
 
-
-def _snapshot(days: DataFrame, customers: DataFrame, today: date) -> DataFrame:
-    """Every customer's features from the days before `today`, with what they did from then on."""
-    age = F.datediff(F.lit(today), "day")
-    past = age > 0
-    weight = F.when(past, F.pow(0.5, age / _HALF_LIFE_DAYS)).otherwise(0.0)
-    positions = range(len(MODEL_PRODUCTS))
-    activity = days.groupBy("customer_id").agg(
-        F.sum(weight).alias("orders"),
-        F.min(F.when(past, age)).alias("silence"),
-        F.max(F.when(past, age)).alias("first_age"),
-        F.max(F.when(past, F.col("last_order"))).alias("last_order"),
-        F.array(*[F.sum(weight * _bought(i)) for i in positions]).alias("purchases"),
-        F.array(*[F.max(F.when(~past, _bought(i)).otherwise(0.0)) for i in positions]).alias("bought_next"),
-        F.bool_or(~past).alias("ordered_next"),
-    )
-
-    history_days = F.coalesce(days.agg(F.max(age)).scalar(), F.lit(0))
     signed_up = F.datediff(F.lit(today), utc_date("created_at"))
-    observed = F.greatest(F.least(signed_up, history_days), "first_age", F.lit(0))
-    exposure = (1 - F.pow(0.5, observed / _HALF_LIFE_DAYS)) * _HALF_LIFE_DAYS / F.log(F.lit(2.0))
-    orders = F.coalesce("orders", F.lit(0.0))
+    observed = F.greatest(F.least(signed_up, F.lit(history_days)), known["first_age"], F.lit(0))
+    exposure = (1 - F.pow(0.5, observed / _HALF_LIFE_DAYS)) * (_HALF_LIFE_DAYS / log(2))
     rate = (orders + 0.5) / (exposure + _PRIOR_DAYS)
-    silence = F.coalesce("silence", observed)
+    silence = F.coalesce(known["silence"], observed)
     # The share of the horizon in which the account exists; some sign up only during or after it.
     presence = F.greatest(F.least(1 + signed_up / HORIZON_DAYS, F.lit(1.0)), F.lit(0.01))
-    return customers.join(activity, "customer_id", "left").select(
-        "customer_id",
-        "last_order",
-        "purchases",
-        "bought_next",
-        orders.alias("orders"),
-        F.coalesce("ordered_next", F.lit(False)).alias("ordered_next"),
-        F.log(rate).alias("log_rate"),
-        F.log1p(silence).alias("log_silence"),
-        F.log1p(silence * rate).alias("missed_orders"),
-        F.col("silence").isNull().cast("double").alias("is_new"),
-        F.log1p(F.greatest("seed", F.lit(0))).alias("log_seed"),
-        F.log(presence).alias("log_presence"),
-    )
-
-
-def _by_product(snapshot: DataFrame) -> DataFrame:
-    """A snapshot's customers once per model product, with their taste for it, shrunk to everybody's."""
-    overall = [(F.sum(F.col("purchases")[i]) + 0.5) / (F.sum("orders") + 1) for i in range(len(MODEL_PRODUCTS))]
-    shares = [0.5 if share is None else share for share in snapshot.agg(*overall).first()]
-    position = F.col("position")
-    share = array_literal(shares, "double")[position]
-    taste = (F.coalesce(F.col("purchases")[position], F.lit(0.0)) + _PRIOR_TASTE * share) / (
-        F.col("orders") + _PRIOR_TASTE
-    )
-    return snapshot.select(
-        "*", F.posexplode(array_literal(MODEL_PRODUCTS, "string")).alias("position", "product_id")
-    ).withColumns(
+    tastes = [
+        F.log((own + _PRIOR_TASTE * (everybody + 0.5) / (all_orders + 1)) / (orders + _PRIOR_TASTE))
+        for own, everybody in zip(purchases, all_purchases)
+    ]
+    return activity.withColumns(
         {
-            "log_taste": F.log(taste),
-            "log_share": F.log(share),
-            "log_expected": F.log1p(taste * F.exp("log_rate") * HORIZON_DAYS),
-            "label": F.coalesce(F.col("bought_next")[position], F.lit(0.0)),
+            "log_rate": F.log(rate * F.when(orders > 0, 1.0).otherwise(presence)),
+            "log_silence": F.log1p(silence),
+            "missed_orders": F.log1p(silence * rate),
+            "log_seed": F.log1p(F.greatest("seed", F.lit(0))),
+            "log_tastes": F.array(*tastes),
         }
     )
 
 
-def _fit_chance(examples: DataFrame, features: Sequence[str]) -> Column:
-    """Fit a logistic regression to `label` and return its probability as an expression over `features`.
+def _fit(examples: DataFrame, features: Sequence[str], happened: Column) -> list[float]:
+    """The intercept and weights of a logistic regression.
 
-    Reweighted least squares needs few passes and settles so closely that reruns agree. Examples
-    with a single outcome, or none, teach nothing but that outcome's frequency.
+    All examples are counted on a grid of their features in one pass, and the regression iterates on
+    the grid's few thousand cells. Examples with a single outcome, or none, teach only its frequency.
     """
-    examples = stage(examples.select(*features, "label"))
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-6, maxIter=25)
-    fitted = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, fitted.coefficients))
-    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))), 6)
+    grid = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
+    cells = pin(examples.groupBy(*grid, happened.cast("double").alias("label")).count())
+    counts = dict(cells.groupBy("label").agg(F.sum("count")).collect())
+    if len(counts) < 2:
+        return [log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1))] + [0.0] * len(features)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
+    fitted = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
+    return [round(float(weight), 6) for weight in (fitted.intercept, *fitted.coefficients)]
+
+
+def _chance(weights: Sequence[float], features: Sequence[Column]) -> Column:
+    intercept, *slopes = weights
+    return 1 / (1 + F.exp(-sum((feature * slope for feature, slope in zip(features, slopes)), F.lit(intercept))))
 
 
 def purchase_chances(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """A campaign model: for every customer and product 00 to 09, the chance of a purchase in the horizon."""
-    days = _purchase_days(lines, cutoff)
-    earlier = stage(_snapshot(days, customers, cutoff - timedelta(HORIZON_DAYS)))
-    chance = _fit_chance(_by_product(earlier), _CUSTOMER_FEATURES + _PRODUCT_FEATURES)
-    now = _by_product(stage(_snapshot(days, customers, cutoff)))
-    return now.select("customer_id", "product_id", chance.alias("multiplier"))
+    """A campaign model: as `multipliers`, every customer's chances of buying products 00 to 09 in the horizon."""
+    activity = _activity(lines, customers, cutoff)
+    examples = _features(activity, "then", cutoff - timedelta(HORIZON_DAYS)).select(
+        "*", F.posexplode("log_tastes").alias("position", "log_taste")
+    )
+    bought = F.bit_get(F.coalesce("between", F.lit(0)), "position")
+    weights = _fit(examples, ["log_rate", "missed_orders", "log_taste"], bought)
+    chances = [
+        _chance(weights, [F.col("log_rate"), F.col("missed_orders"), F.col("log_tastes")[position]])
+        for position in _POSITIONS
+    ]
+    return _features(activity, "now", cutoff).select("customer_id", F.array(*chances).alias("multipliers"))
 
 
 def lapse_risks(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """For every known past buyer, their last order and the chance that they order nothing in the horizon."""
-    days = _purchase_days(lines, cutoff)
-    has_bought = F.col("last_order").isNotNull()
-    earlier = _snapshot(days, customers, cutoff - timedelta(HORIZON_DAYS)).where(has_bought)
+    activity = _activity(lines, customers, cutoff)
     features = ["log_rate", "log_silence", "missed_orders", "log_seed"]
-    risk = _fit_chance(earlier.withColumn("label", (~F.col("ordered_next")).cast("double")), features)
-    return _snapshot(days, customers, cutoff).where(has_bought).select("customer_id", "last_order", risk.alias("lapse_risk"))
+    examples = _features(activity, "then", cutoff - timedelta(HORIZON_DAYS)).where(F.col("then.orders").isNotNull())
+    risk = _chance(_fit(examples, features, F.col("between").isNull()), [F.col(name) for name in features])
+    buyers = _features(activity, "now", cutoff).where(F.col("last_order").isNotNull())
+    return buyers.select("customer_id", "last_order", risk.alias("lapse_risk"))

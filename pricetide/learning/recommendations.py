@@ -1,7 +1,8 @@
 """Products that a customer has not bought yet and is likely to try.
 
 A naive Bayes model: a product starts from its popularity, and each product that the customer has
-bought raises or lowers it by how much more often than chance the two have a buyer in common.
+bought raises or lowers it by how much more often than chance the two have a buyer in common. In a
+large catalog the model ranks the best sellers, and all other products follow them by popularity.
 """
 
 from __future__ import annotations
@@ -9,14 +10,17 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.learning.history import known_customers_only, lines_before
-from pricetide.operators.item_sets import list_items, overlap_matrix
+from pricetide.operators.item_sets import overlap_matrix
+from pricetide.operators.ordered import numbered
 from pricetide.sources.local import array_literal, local_frame
 from pricetide.sources.scratch import stage
 
+# The model is a matrix of this many products by themselves, half a megabyte that travels with the tasks.
+BEST_SELLERS = 256
 # Every product starts with this many imagined buyers of average taste, which tames rare products.
 _PRIOR_BUYERS = 5.0
 
@@ -26,14 +30,45 @@ def _evidence(shared: np.ndarray) -> np.ndarray:
     apart = shared - np.diag(np.diag(shared))
     overall = (apart.sum(axis=0) + 1) / (apart.sum() + len(apart))
     given = (apart + _PRIOR_BUYERS * overall) / (apart.sum(axis=1, keepdims=True) + _PRIOR_BUYERS)
-    return np.log(given / overall)
+    return np.log(given / overall).round(9)
 
 
-def recommend(lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date, picks: int = 3) -> DataFrame:
+def _best_unbought(popularity: np.ndarray, evidence: np.ndarray, picks: int) -> Column:
+    """From `items`, the best sellers that were bought: the top (`cost`, `item`) of the others, best first."""
+    evidence_of = array_literal(evidence.tolist(), "array<double>")
+    scores = F.aggregate(
+        "items",
+        array_literal(popularity.tolist(), "double"),
+        lambda so_far, item: F.zip_with(so_far, evidence_of[item], lambda one, other: one + other),
+    )
+    ranked = F.transform(scores, lambda score, item: F.struct((-score).alias("cost"), item.alias("item")))
+    return F.slice(F.sort_array(F.filter(ranked, lambda entry: ~F.array_contains("items", entry["item"]))), 1, picks)
+
+
+def _picks_from_the_rest(buyers: DataFrame, catalog: DataFrame, modelled: int, picks: int, floor: float) -> DataFrame:
+    """Fill up the picks of those who have bought nearly all best sellers, with scores below `floor`."""
+    picked = modelled - F.size("items")
+    enough = F.sequence(F.lit(modelled), F.size("bought") + picks - 1)
+    return (
+        buyers.where(picked < picks)
+        .withColumn("item", F.explode(enough))
+        .join(catalog, "item")
+        .where(~F.array_contains("bought", F.col("product_id")))
+        .withColumn("pick", picked + F.row_number().over(Window.partitionBy("customer_id").orderBy("item")))
+        .where(F.col("pick") <= picks)
+        .select("customer_id", "pick", "product_id", (floor - F.col("item")).alias("score"))
+    )
+
+
+def recommend(
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    picks: int = 3,
+    best_sellers: int = BEST_SELLERS,
+) -> DataFrame:
     """The best `picks` unbought catalog products of each known customer who bought one before the cutoff."""
-    product_ids = list_items(products, "product_id")
-    if not product_ids:
-        return local_frame(lines.sparkSession, [], "customer_id string, pick int, product_id string, score double")
     histories = (
         lines_before(lines, cutoff)
         .join(products, "product_id", "left_semi")
@@ -41,21 +76,27 @@ def recommend(lines: DataFrame, customers: DataFrame, products: DataFrame, cutof
         .agg(F.sort_array(F.collect_set("product_id")).alias("bought"))
     )
     buyers = stage(known_customers_only(histories, customers))
-    # Those who buy everything say little about what goes together, so each buyer has one vote to share.
-    evidence = _evidence(overlap_matrix(buyers, "bought", product_ids, 1.0 / F.size("bought")))
-    buyer_counts = dict(buyers.select(F.explode("bought").alias("product_id")).groupBy("product_id").count().collect())
-    popularity = np.log([buyer_counts.get(product_id, 0) + 0.5 for product_id in product_ids])
+    # Every product counts as bought once more, so that those nobody has bought are ranked too.
+    purchases = buyers.select(F.explode("bought").alias("product_id")).unionByName(products.select("product_id"))
+    counts, by_popularity = purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"]
+    top = dict(counts.orderBy(*by_popularity).limit(best_sellers).collect())
+    if not top:
+        return local_frame(lines.sparkSession, [], "customer_id string, pick int, product_id string, score double")
 
-    catalog = array_literal(product_ids, "string")
-    evidence_of = F.map_from_arrays(catalog, array_literal(evidence.round(9).tolist(), "array<double>"))
-    scores = F.aggregate(
-        "bought",
-        array_literal(popularity.tolist(), "double"),
-        lambda so_far, product_id: F.zip_with(so_far, evidence_of[product_id], lambda one, other: one + other),
-    )
-    ranked = F.zip_with(scores, catalog, lambda score, it: F.struct((-score).alias("cost"), it.alias("product_id")))
-    unbought = F.filter(ranked, lambda entry: ~F.array_contains("bought", entry["product_id"]))
-    best = buyers.select("customer_id", F.posexplode(F.slice(F.sort_array(unbought), 1, picks)).alias("place", "entry"))
-    return best.select(
-        "customer_id", (F.col("place") + 1).alias("pick"), "entry.product_id", (-F.col("entry.cost")).alias("score")
+    product_ids = array_literal(top, "string")
+    positions = F.transform("bought", lambda product_id: F.array_position(product_ids, product_id).cast("int") - 1)
+    buyers = buyers.withColumn("items", F.array_remove(positions, -1))
+    # Those who buy everything say little about what goes together, so each buyer has one vote to share.
+    evidence = _evidence(overlap_matrix(buyers, "items", 1.0 / F.size("bought"), len(top)))
+    best = _best_unbought(np.log(list(top.values())), evidence, picks)
+    recommended = buyers.select("customer_id", F.posexplode(best).alias("place", "entry")).select(
+        "customer_id",
+        (F.col("place") + 1).alias("pick"),
+        product_ids[F.col("entry.item")].alias("product_id"),
+        (-F.col("entry.cost")).alias("score"),
     )
+    if len(top) < best_sellers:
+        return recommended
+    lowest_score = float(np.minimum(evidence, 0).sum(axis=0).min())
+    catalog = numbered(counts, by_popularity, "item")
+    return recommended.unionByName(_picks_from_the_rest(buyers, catalog, len(top), picks, lowest_score))

@@ -1,61 +1,80 @@
-"""Segments of buyers with a similar mix of products, by k-means on their shares of lines."""
+"""Segments of buyers with a similar mix of products, by k-means on their shares of lines.
+
+A profile lists only the products that were bought, so the work follows the lines and not the catalog.
+"""
 
 from __future__ import annotations
 
 from math import ceil
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.learning.history import known_customers_only
-from pricetide.operators.item_sets import list_items
+from pricetide.operators.hot_keys import fold_by_key
+from pricetide.operators.ordered import numbered
 from pricetide.sources.local import array_literal, local_frame
 from pricetide.sources.scratch import pin, stage
 
-_PROFILES_PER_TASK = 200_000
+_BUYERS_PER_TASK = 50_000
+_ENTRY = "struct<item: int, share: double>"
 
 
-def _profiles(lines: DataFrame, customers: DataFrame, products: DataFrame, product_ids: list[str]) -> DataFrame:
-    """Each known buyer's `profile`: every catalog product's share of their distinct lines."""
-    counts = (
-        lines.join(products, "product_id", "left_semi")
-        .distinct()
-        .groupBy("customer_id", "product_id")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("product_id", "count"))).alias("of"), F.sum("count").alias("all"))
-    )
-    shares = F.transform(
-        array_literal(product_ids, "string"), lambda it: F.coalesce(F.col("of")[it], F.lit(0)) / F.col("all")
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _profiles(lines: DataFrame) -> DataFrame:
+    """Each customer's `profile`: the `item` of every product bought and its `share` of their distinct lines."""
+    counts = lines.distinct().groupBy("customer_id", F.col("item").cast("int").alias("item")).count()
+    buyers = counts.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("item", "count"))).alias("counts"), F.sum("count").alias("lines")
     )
-    return known_customers_only(counts, customers).select("customer_id", shares.alias("profile"))
+    profile = F.transform("counts", lambda entry: F.struct(entry["item"], entry["count"] / F.col("lines")).cast(_ENTRY))
+    return buyers.select("customer_id", profile.alias("profile"))
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    """Add the squared distance from each profile to the mean of its segment's customers."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"), F.col("customers").cast("double")))
-    centres = assigned.groupBy("segment").agg(mean.alias("centre"))
-    gaps = F.zip_with("profile", "centre", lambda share, centre: (share - centre) * (share - centre))
-    # One row per segment, so the broadcast is as small as the number of segments asked for.
-    return assigned.join(F.broadcast(centres), "segment").select(
-        *assigned.columns, F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap).alias("distance")
+def _sparse_vector(size: int) -> Column:
+    """`profile` as a sparse vector. Spark has no function for this, but reads vectors from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.col("profile.item"), "values": F.col("profile.share")}
+    vector = F.struct(*[value.alias(name) for name, value in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), T.StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    """Per segment in use: its mean profile, that mean's squared length, and whether its profiles differ."""
+    centres = assigned.groupBy("segment").agg(
+        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
+        (F.min("profile") != F.max("profile")).alias("is_mixed"),
     )
+    return pin(centres.withColumn("squared_length", _total(F.transform("centre", lambda share: share * share))))
+
+
+def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the squared distance to the segment's centre, from the products in the profile alone."""
+    terms = F.transform("profile", lambda entry: entry["share"] * (entry["share"] - 2 * F.col("centre")[entry["item"]]))
+    # One row per segment, so the broadcast is as small as the model itself.
+    described = assigned.join(F.broadcast(centres), "segment")
+    return described.withColumn("distance", F.greatest(F.col("squared_length") + _total(terms), F.lit(0.0)))
 
 
-def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
-    """K-means can leave a segment empty; give it the worst-fitting profile of a segment that has several."""
-    sizes = dict(assigned.groupBy("segment").count().collect())
-    for empty in sorted(set(range(segments)) - set(sizes)):
-        shared = [segment for segment, size in sizes.items() if size > 1]
-        candidates = _with_distance(assigned).where(F.col("segment").isin(shared))
-        outlier = candidates.orderBy(F.desc(F.round("distance", 9)), "profile").first()
-        sizes[outlier.segment] -= 1
-        is_outlier = F.col("profile") == array_literal(outlier.profile, "double")
-        assigned = assigned.withColumn("segment", F.when(is_outlier, empty).otherwise(F.col("segment")))
-    return assigned
+def _use_all_segments(assigned: DataFrame, segments: int) -> DataFrame:
+    """Add distances. K-means can leave a segment empty; it then gets the worst-fitting profile of a mixed one."""
+    while True:
+        centres = _centres(assigned)
+        described = _with_distance(assigned, centres)
+        is_mixed = dict(centres.select("segment", "is_mixed").collect())
+        empty = set(range(segments)) - set(is_mixed)
+        if not (empty and any(is_mixed.values())):
+            return described
+        outlier = described.where("is_mixed").orderBy(F.desc(F.round("distance", 9)), "profile").first()
+        is_outlier = F.col("profile") == array_literal([entry.asDict() for entry in outlier.profile], _ENTRY)
+        assigned = assigned.withColumn("segment", F.when(is_outlier, min(empty)).otherwise(F.col("segment")))
 
 
 def segment_customers(
@@ -63,19 +82,16 @@ def segment_customers(
 ) -> DataFrame:
     """Each known buyer's `segment`, and the squared `distance` of their profile from the segment's mean.
 
-    Equal profiles are clustered as one weighted point. The points are laid out in an order that
-    depends on them alone, so the seeded start of k-means is the same however the input was stored.
+    Buyers are laid out in an order that depends on them alone, so the seeded start of k-means is the
+    same however the input was stored.
     """
-    product_ids = list_items(products, "product_id")
-    buyers = stage(_profiles(lines, customers, products, product_ids))
-    points = buyers.groupBy("profile").agg(F.count("*").alias("customers"))
-    count = points.count()
+    catalog = numbered(products.select("product_id"), ["product_id"], "item")
+    profiles = fold_by_key(lines.join(catalog, "product_id"), "customer_id", _profiles)
+    buyers = stage(known_customers_only(profiles, customers).withColumn("features", _sparse_vector(catalog.count())))
+    count = buyers.count()
     if not count:
         return local_frame(lines.sparkSession, [], "customer_id string, segment int, distance double")
 
-    laid_out = pin(points.repartition(ceil(count / _PROFILES_PER_TASK), "profile").sortWithinPartitions("profile"))
-    vectors = laid_out.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=15, weightCol="customers", predictionCol="segment")
-    assigned = pin(kmeans.fit(vectors).transform(vectors).drop("features"))
-    described = stage(_with_distance(_fill_empty_segments(assigned, min(segments, count))))
-    return buyers.join(described, "profile").select("customer_id", "segment", "distance")
+    laid_out = buyers.repartition(ceil(count / _BUYERS_PER_TASK), "customer_id").sortWithinPartitions("customer_id")
+    model = KMeans(k=segments, seed=seed, maxIter=15, predictionCol="segment").fit(pin(laid_out.select("features")))
+    return _use_all_segments(model.transform(buyers), segments).select("customer_id", "segment", "distance")

@@ -6,24 +6,25 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.session import shuffle_partitions
 
-PAGE_BYTES = 1 << 20
+PAGE_ENTRIES = 4_096
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def fan_out(rows: DataFrame, entries: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Every row once per entry, with the entry's columns added.
+def fan_out(rows: DataFrame, entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
+    """Every row once per entry, with the entry's few scalar columns added.
 
-    The entries are measured first. If they fit in one page, they travel with the tasks as one array
-    and `rows` is not shuffled. A longer list is cut into pages, which meet the rows in an equi-join.
+    If the entries fit in one page, they become a constant of the plan and `rows` is not shuffled. A
+    longer list is cut into pages, which meet the rows in an equi-join.
     """
-    entry = F.struct(*entries.columns)
-    size = entries.agg(F.sum(F.octet_length(F.to_json(entry)))).first()[0] or 0
-    if size <= page_bytes:
-        paged = rows.withColumn("_entries", entries.agg(F.collect_list(entry)).scalar())
-    else:
-        paged = _join_pages(rows, entries, ceil(size / page_bytes))
+    head = entries.select(F.to_json(F.struct(*entries.columns), _WHOLE_TIMES)).limit(page_entries + 1).collect()
+    if len(head) <= page_entries:
+        page = F.lit(f"[{','.join(row[0] for row in head)}]")
+        return rows.select("*", F.inline(F.from_json(page, T.ArrayType(entries.schema), _WHOLE_TIMES)))
+    paged = _join_pages(rows, entries, ceil(entries.count() / page_entries))
     return paged.select(*rows.columns, F.inline("_entries"))
 
 

@@ -1,51 +1,47 @@
-"""Sets of items from a short, known list, such as the catalog products of a basket."""
+"""How often items occur together in sets, such as products in baskets. Items are numbered from 0."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.sources.local import array_literal, collect_bounded
-
-# A matrix of items by items must fit on the driver: 2,048 items make 32 MiB.
-MAX_ITEMS = 2_048
+_BLOCK_BITS = 5
+_BLOCK = 1 << _BLOCK_BITS
 
 
-def list_items(rows: DataFrame, column: str, max_items: int = MAX_ITEMS) -> list[str]:
-    """The distinct values of `column` in order; an error if there are too many for an item matrix."""
-    return sorted(row[0] for row in collect_bounded(rows.select(column).distinct(), max_items, f"{column} values"))
+def _block_of(item: Column) -> Column:
+    return F.shiftright(item, _BLOCK_BITS)
 
 
-def with_indicator(sets: DataFrame, column: str, items: Sequence[str], name: str) -> DataFrame:
-    """Add a sparse vector with a 1 at the position in `items` of each member of the set in `column`."""
-    return CountVectorizerModel.from_vocabulary(list(items), column, name, binary=True).transform(sets)
+def _add_to_mask(mask: Column, item: Column) -> Column:
+    bit = F.call_function("shiftleft", F.lit(1), (item % _BLOCK).cast("int"))
+    return F.when(_block_of(item) == F.col("_block"), mask.bitwiseOR(bit)).otherwise(mask)
 
 
-def _overlap_vectors(sets: DataFrame, column: str, items: Sequence[str], weight: Column) -> DataFrame:
-    """Per item, the weighted sum of the vectors of the sets that hold it; no pairs of members are formed."""
-    members = with_indicator(sets, column, items, "_vector").select(
-        F.explode(column).alias("item"), "_vector", weight.cast("double").alias("_weight")
-    )
-    totals = Summarizer.sum(F.col("_vector"), F.col("_weight"))
-    return members.groupBy("item").agg(vector_to_array(totals).alias("totals"))
-
+def overlaps(sets: DataFrame, column: str, weight: Column) -> DataFrame:
+    """Rows of (`item`, `other`, `weight`): the total weight of the sets with both, also for equal items.
 
-def overlaps(sets: DataFrame, column: str, items: Sequence[str], weight: Column) -> DataFrame:
-    """Rows of (`item`, `other`, `weight`): the total weight of the sets with both, also for equal items."""
-    cells = _overlap_vectors(sets, column, items, weight).select(
-        "item", F.posexplode("totals").alias("_position", "weight")
+    No pairs of members are formed. A set becomes one bit mask for each block of 32 items that it
+    touches, and every member adds those masks to its own counters.
+    """
+    masks = sets.select(
+        column, weight.alias("_weight"), F.explode(F.array_distinct(F.transform(column, _block_of))).alias("_block")
+    ).withColumn("_mask", F.aggregate(column, F.lit(0), _add_to_mask))
+    counters = ", ".join(f"sum(_weight * bit_get(_mask, {bit}))" for bit in range(_BLOCK))
+    return (
+        masks.withColumn("item", F.explode(column))
+        .groupBy("item", "_block")
+        .agg(F.expr(f"array({counters})").alias("_counters"))
+        .select("item", "_block", F.posexplode("_counters").alias("_bit", "weight"))
+        .where(F.col("weight") > 0)
+        .select("item", (F.col("_block") * _BLOCK + F.col("_bit")).alias("other"), "weight")
     )
-    other = array_literal(items, "string")[F.col("_position")]
-    return cells.where(F.col("weight") > 0).select("item", other.alias("other"), "weight")
 
 
-def overlap_matrix(sets: DataFrame, column: str, items: Sequence[str], weight: Column) -> np.ndarray:
-    """The same totals as a symmetric matrix in the order of `items`."""
-    totals = dict(_overlap_vectors(sets, column, items, weight).collect())
-    return np.array([totals.get(item, [0.0] * len(items)) for item in items])
+def overlap_matrix(sets: DataFrame, column: str, weight: Column, items: int) -> np.ndarray:
+    """The same totals as a symmetric matrix, for callers who know that there are few enough `items`."""
+    cells = overlaps(sets, column, weight).toArrow()
+    matrix = np.zeros((items, items))
+    matrix[cells["item"].to_numpy(), cells["other"].to_numpy()] = cells["weight"].to_numpy()
+    return matrix

@@ -10,58 +10,54 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.item_sets import list_items, overlaps
+from pricetide.operators.item_sets import overlaps
+from pricetide.operators.ordered import numbered
 from pricetide.session import shuffle_partitions
 from pricetide.sources.local import local_frame
 from pricetide.sources.scratch import stage
 
-_PAIRS = "product_id string, other_product_id string, together bigint, confidence double, lift double"
 _SETS = "product_ids array<string>, set_size int, baskets bigint, support double"
 
 
-def order_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The sorted `product_ids` of each order that has a catalog product."""
-    return (
-        lines.join(products, "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("product_ids"))
-        .drop("order_id")
-    )
+def _baskets(lines: DataFrame, catalog: DataFrame, member: str) -> DataFrame:
+    """For each order that has a catalog product, the sorted `basket` of the catalog's column `member`."""
+    in_catalog = lines.select("order_id", "product_id").join(catalog, "product_id")
+    return in_catalog.groupBy("order_id").agg(F.sort_array(F.collect_set(member)).alias("basket")).drop("order_id")
 
 
 def pair_affinity(lines: DataFrame, products: DataFrame) -> DataFrame:
     """For each ordered pair of products that share a basket: how often, with confidence and lift."""
-    kinds = stage(order_baskets(lines, products).groupBy("product_ids").count())
-    total = kinds.agg(F.sum("count")).first()[0]
-    if not total:
-        return local_frame(lines.sparkSession, [], _PAIRS)
-    shared = stage(overlaps(kinds, "product_ids", list_items(products, "product_id"), F.col("count")))
-    alone = shared.where(F.col("item") == F.col("other"))
-    confidence = F.col("weight") / F.col("with_item")
+    catalog = numbered(products.select("product_id"), ["product_id"], "item")
+    kinds = stage(_baskets(lines, catalog, "item").groupBy("basket").count())
+    total = kinds.agg(F.sum("count")).scalar()
+    alone = kinds.withColumn("item", F.explode("basket")).groupBy("item").agg(F.sum("count").alias("baskets"))
+    named = alone.join(catalog, "item").select("item", "product_id", "baskets")
+    confidence = F.col("weight") / F.col("baskets")
     return (
-        shared.where(F.col("item") != F.col("other"))
-        .join(alone.select("item", F.col("weight").alias("with_item")), "item")
-        .join(alone.select("other", F.col("weight").alias("with_other")), "other")
+        overlaps(kinds, "basket", F.col("count"))
+        .where(F.col("item") != F.col("other"))
+        .join(named, "item")
+        .join(named.toDF("other", "other_product_id", "other_baskets"), "other")
         .select(
-            F.col("item").alias("product_id"),
-            F.col("other").alias("other_product_id"),
-            F.round("weight").cast("bigint").alias("together"),
+            "product_id",
+            "other_product_id",
+            F.col("weight").alias("together"),
             confidence.alias("confidence"),
-            (confidence / (F.col("with_other") / total)).alias("lift"),
+            (confidence / (F.col("other_baskets") / total)).alias("lift"),
         )
     )
 
 
 def frequent_sets(lines: DataFrame, products: DataFrame, one_in: int = 200, min_baskets: int = 2) -> DataFrame:
     """Every set of products, of any size, that one basket in `one_in` and at least `min_baskets` contain."""
-    baskets = stage(order_baskets(lines, products))
+    baskets = stage(_baskets(lines, products.select("product_id"), "product_id"))
     total = baskets.count()
     needed = max(-(-total // one_in), min_baskets)
     if needed > total:
         return local_frame(lines.sparkSession, [], _SETS)
     # The miner takes a share and rounds it up to a count; half a basket less makes that exact.
     miner = FPGrowth(
-        itemsCol="product_ids", minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(lines.sparkSession)
+        itemsCol="basket", minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(lines.sparkSession)
     )
     return miner.fit(baskets).freqItemsets.select(
         F.sort_array("items").alias("product_ids"),

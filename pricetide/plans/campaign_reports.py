@@ -20,7 +20,7 @@ from pricetide.plans.campaign_rules import (
     activity,
     sale_price,
 )
-from pricetide.plans.scoring import offers_by_day_factor, reachable_customers
+from pricetide.plans.scoring import reachable_customers, selling_offers
 from pricetide.sources.local import array_literal
 from pricetide.sources.scratch import pin
 
@@ -54,7 +54,7 @@ def tick_summary(
     active = _active_by_seed(factors, customers, rules).groupBy("day_factor").agg(F.sum("active").alias("active"))
     totals = ["sales", "list_total", "discount_total"]
     sold = (
-        offers_by_day_factor(factors, customers, products, model, rules)
+        selling_offers(factors, customers, products, model, rules)
         .groupBy("customer_id", "day_factor")
         .agg(
             F.count("*").alias("sales"),
@@ -89,7 +89,7 @@ def model_lift(
     )
     price = sale_price(F.col("list_price"), F.col("multiplier"))
     with_model = (
-        offers_by_day_factor(factors, customers, products, model, rules)
+        selling_offers(factors, customers, products, model, rules)
         .groupBy("product_id")
         .agg(
             F.sum(F.when(~default_sells, F.col("ticks"))).alias("gained"),
@@ -129,7 +129,7 @@ def threshold_sweep(
     each_threshold = F.explode(array_literal(sorted(set(thresholds)), "bigint")).alias("threshold")
     widest = replace(rules, activity_threshold=float(min(thresholds)))
     buying = (
-        offers_by_day_factor(factors, customers, products, model, widest)
+        selling_offers(factors, customers, products, model, widest)
         .groupBy("customer_id", "seed", "day_factor")
         .agg(F.count("*").alias("sales"))
         .groupBy("seed", "day_factor")

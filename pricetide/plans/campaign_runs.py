@@ -45,17 +45,12 @@ def replay_ticks(messages: DataFrame) -> DataFrame:
 
 
 def sales_under_topic(
-    ticks: DataFrame,
-    winners: DataFrame,
-    messages: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    rules: CampaignRules = CampaignRules(),
+    ticks: DataFrame, winners: DataFrame, customers: DataFrame, products: DataFrame, rules: CampaignRules
 ) -> DataFrame:
     """Score each tick with the minute winner then in force. Only the models that a tick uses are decoded."""
     turns = stage(models.models_at_ticks(ticks, winners))
-    in_force = models.with_payload(turns.select("msg_id").distinct(), messages)
-    return score_message_models(turns, customers, products, stage(models.customer_models(in_force, "msg_id")), rules)
+    in_force = stage(models.customer_models(winners.join(turns, "msg_id", "left_semi"), "msg_id"))
+    return score_message_models(turns, customers, products, in_force, rules)
 
 
 def backfill_sales(
@@ -73,14 +68,16 @@ def backfill_sales(
     `tick_range` is the first and last `tick_id` to run. The sales of exactly the ticks that are run are
     replaced, also where a tick no longer has any.
     """
-    table = warehouse.versioned("campaign", table_name, f"{_SALE_KEY}, msg_id bigint, {_SALE_TERMS}", F.col("tick_id"))
+    schema = f"{_SALE_KEY}, msg_id bigint, {_SALE_TERMS}"
+    path = warehouse.path("campaign", table_name)
+    table = VersionedTable(warehouse.spark, path, schema, F.col("tick_id"), rebalance=False)
     chosen = ticks if tick_range is None else ticks.where(F.col("tick_id").between(*tick_range))
-    winners = models.window_winners(models.valid_messages(messages))
+    winners, invalid = models.sift(models.judged_messages(messages), F.col("reason").isNull())
     sales, tick_ids, _ = concurrently(
         warehouse.spark,
-        lambda: sales_under_topic(chosen, winners, messages, customers, products, rules),
+        lambda: sales_under_topic(chosen, winners, customers, products, rules),
         lambda: table.partitions_of(chosen),
-        lambda: models.quarantine_invalid(warehouse.location, models.judged_messages(messages)),
+        lambda: models.quarantine_invalid(warehouse.location, invalid),
     )
     table.replace(sales, tick_ids)
     return table
@@ -105,9 +102,8 @@ def run_from_feeds(
         lambda: upsert_records(warehouse, CUSTOMER_FEED, customers, customer_feed),
         lambda: upsert_records(warehouse, PRODUCT_FEED, products, product_feed),
     )
-    table = warehouse.versioned("campaign", "stored_model_sales", f"{_SALE_KEY}, {_SALE_TERMS}", F.col("tick_id"))
-    sales = score_stored_model(ticks, current_customers, current_products, model, rules)
-    table.replace(sales, table.partitions_of(ticks))
+    table = warehouse.versioned("campaign", "stored_model_sales", f"{_SALE_KEY}, {_SALE_TERMS}")
+    table.replace(score_stored_model(ticks, current_customers, current_products, model, rules))
     return table
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import stable_sum
 from pricetide.functions.utc import month_start
+from pricetide.operators.hot_keys import fold_by_key
 from pricetide.operators.ordered import with_total_before
 from pricetide.plans.orders import line_value, priced_lines
 from pricetide.sources.scratch import stage
@@ -18,29 +20,33 @@ def _with_order_count(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return customers.join(orders, "customer_id", "left").fillna({"order_count": 0})
 
 
-def value_profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each customer's orders, spending, last order, favourite product and rank by number of orders.
-
-    The rank is looked up in a histogram of order counts, so the customers themselves are never sorted.
-    """
-    priced = priced_lines(lines)
+def _spending(lines: DataFrame) -> DataFrame:
     # Bitwise negation reverses the order of 64-bit integers without ever overflowing.
     preference = F.struct(F.bitwise_not("units").alias("fewer_units"), "product_id")
-    spending = (
-        priced.distinct()
+    return (
+        lines.distinct()
         .groupBy("customer_id", "product_id")
         .agg(
             F.sum("order_quantity").alias("units"),
-            F.sum(line_value()).alias("revenue"),
+            stable_sum(line_value()).alias("revenue"),
             F.max("order_date").alias("last_order"),
         )
         .groupBy("customer_id")
         .agg(
-            F.sum("revenue").alias("revenue"),
+            stable_sum(F.col("revenue")).alias("revenue"),
             F.max("last_order").alias("last_order"),
             F.min(preference)["product_id"].alias("favourite_product"),
         )
     )
+
+
+def value_profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each customer's orders, spending, last order, favourite product and rank by number of orders.
+
+    The rank is looked up in a histogram of order counts, so the customers themselves are never sorted.
+    """
+    priced = priced_lines(lines)
+    spending = fold_by_key(priced, "customer_id", _spending)
     counted = stage(_with_order_count(customers.select("customer_id"), priced))
     histogram = counted.groupBy("order_count").agg(F.count("*").alias("customers"))
     ranks = with_total_before(histogram, [F.desc("order_count")], "customers", "ahead")

@@ -51,7 +51,7 @@ def ill_typed_values(deliveries: Deliveries) -> DataFrame:
         ]
         if feed.line_column:
             findings.append(F.when(F.col("raw").isNull(), finding(feed.line_column, "CSV", F.col(feed.line_column))))
-        found = typed_records(feed, rows).where("reason IS NOT NULL")
+        found = typed_records(feed, rows).where(~feed.is_sound)
         return found.select(F.col(feed.record_id).alias("record_id"), F.inline(F.array_compact(F.array(*findings))))
 
     return _for_each_feed(deliveries, report)

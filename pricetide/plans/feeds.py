@@ -7,7 +7,8 @@ empty), or has a field that is not in its type's form. Otherwise it is sound. No
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +49,26 @@ class Feed:
         """From the struct `raw`, the converted fields, each null where it is missing or ill-typed."""
         return F.struct(*[field.parse(F.col(f"raw.{field.name}")).alias(field.name) for field in self.spec.fields])
 
+    @cached_property
+    def is_sound(self) -> Column:
+        """From `raw` and `typed`, whether the record has no fault. Never null."""
+        checks = [
+            F.col(f"typed.{field.name}").isNotNull() if field.required else ~is_ill_typed(field)
+            for field in self.spec.fields
+        ]
+        return reduce(and_, checks, F.col("raw").isNotNull())
+
     @cached_property
     def reason(self) -> Column:
-        """From `raw` and `typed`, a text that names every fault of the record; null if it is sound."""
+        """From `raw` and `typed`, a text that names every fault of a faulty record."""
         faults = []
         for field in self.spec.fields:
-            fault = F.when(is_ill_typed(field), f"ill_typed:{field.name}")
-            missing = is_missing(F.col(f"raw.{field.name}"))
-            faults.append(fault.when(missing, f"missing:{field.name}") if field.required else fault)
-        faulty = F.coalesce(*faults).isNotNull()
-        return F.when(F.col("raw").isNull(), "misshapen").when(faulty, F.concat_ws(" ", *faults))
+            missing = f"missing:{field.name}" if field.required else None
+            fault = F.when(F.col(f"raw.{field.name}") != "", f"ill_typed:{field.name}").otherwise(missing)
+            faults.append(F.when(F.col(f"typed.{field.name}").isNull(), fault))
+        # The lambda keeps this rare, long expression out of the generated loop, which would outgrow the JIT.
+        found = F.filter(F.array(*faults), lambda fault: fault.isNotNull())
+        return F.when(F.col("raw").isNull(), "misshapen").otherwise(F.array_join(found, " "))
 
 
 CUSTOMER_FEED = Feed("customer_feed", specs.CUSTOMERS, "row_id")
@@ -81,18 +92,18 @@ def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def typed_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """`raw_records` with the struct `typed` and the `reason` why a record is faulty, or null."""
-    return with_columns_once(raw_records(feed, rows), typed=feed.typed).withColumn("reason", feed.reason)
+    """`raw_records` with the struct `typed`."""
+    return with_columns_once(raw_records(feed, rows), typed=feed.typed)
 
 
 def sound_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """Record id, `load_date` and typed fields of the sound records. An empty optional field is null."""
-    return typed_records(feed, rows).where("reason IS NULL").select(feed.record_id, "load_date", "typed.*")
+    return typed_records(feed, rows).where(feed.is_sound).select(feed.record_id, "load_date", "typed.*")
 
 
 def faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """The faulty records as they were delivered, with their `reason`."""
-    return typed_records(feed, rows).where("reason IS NOT NULL").select(*rows.columns, "reason")
+    return typed_records(feed, rows).where(~feed.is_sound).select(*rows.columns, feed.reason.alias("reason"))
 
 
 def quarantine_table(spark: SparkSession, location: str, feed: Feed) -> VersionedTable:

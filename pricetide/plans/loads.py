@@ -67,7 +67,7 @@ def load_whole_deliveries(
 
 
 def _load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    days = typed_records(feed, rows).groupBy("load_date").agg(F.count("*"), F.count("reason")).collect()
+    days = typed_records(feed, rows).groupBy("load_date").agg(F.count("*"), F.count_if(~feed.is_sound)).collect()
     clean = [load_date for load_date, _, faulty in days if not faulty]
     failed = [load_date for load_date, _, faulty in days if faulty]
     concurrently(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.groups import with_group_size
-from pricetide.operators.item_sets import MAX_ITEMS, overlap_matrix
+from pricetide.operators.item_sets import overlap_matrix
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, CampaignRules
 from pricetide.sources.local import array_literal, local_frame
 from pricetide.sources.scratch import stage
@@ -20,10 +20,12 @@ from pricetide.sources.scratch import stage
 DAMPING = 0.85
 RESTART = 0.15
 TRIPS = 10
+# A matrix of this many products by themselves takes 8 MiB.
+MATRIX_PRODUCTS = 1_024
 
 
 def lookalike_scores(
-    lines: DataFrame, customers: DataFrame, rules: CampaignRules = CampaignRules(), max_products: int = MAX_ITEMS
+    lines: DataFrame, customers: DataFrame, rules: CampaignRules = CampaignRules(), max_products: int = MATRIX_PRODUCTS
 ) -> DataFrame:
     """Each buyer's `score` after twenty steps, and whether they are `in_audience`, that is, can be active.
 
@@ -43,29 +45,32 @@ def lookalike_scores(
 
     restart = F.col("in_audience").cast("double") / audience
     degrees = dict(edges.groupBy("product_id").count().limit(max_products + 1).collect())
-    walked = _walk_by_matrix(edges, restart, degrees) if len(degrees) <= max_products else _walk_by_joins(edges, restart)
-    return walked.select("customer_id", "in_audience", "score")
+    if len(degrees) > max_products:
+        return _walk_by_joins(edges, restart)
+    return _walk_by_matrix(edges, restart, degrees)
 
 
 def _walk_by_matrix(edges: DataFrame, restart: Column, degrees: dict[str, int]) -> DataFrame:
     """Iterate on what each product passes to each of its buyers: a vector as long as the product list."""
     product_ids = sorted(degrees)
-    buyers = stage(edges.groupBy("customer_id", "in_audience").agg(F.collect_list("product_id").alias("bought")))
-    through_buyers = overlap_matrix(buyers, "bought", product_ids, 1.0 / F.size("bought"))
+    items = local_frame(edges.sparkSession, list(enumerate(product_ids)), "item int, product_id string")
+    bought = F.sort_array(F.collect_list("item")).alias("bought")
+    buyers = stage(edges.join(items, "product_id").groupBy("customer_id", "in_audience").agg(bought))
+    through_buyers = overlap_matrix(buyers, "bought", 1.0 / F.size("bought"), len(product_ids))
     first_step = buyers.where("in_audience").select(
-        (restart / F.size("bought")).alias("share"), F.explode("bought").alias("product_id")
+        (restart / F.size("bought")).alias("share"), F.explode("bought").alias("item")
     )
-    received = dict(first_step.groupBy("product_id").agg(F.sum("share")).collect())
-    from_audience = np.array([received.get(product_id, 0.0) for product_id in product_ids])
+    received = dict(first_step.groupBy("item").agg(F.sum("share")).collect())
+    from_audience = np.array([received.get(item, 0.0) for item in range(len(product_ids))])
     degree = np.array([degrees[product_id] for product_id in product_ids])
 
     passed_on = DAMPING * from_audience / degree
     for _ in range(TRIPS - 1):
         passed_on = DAMPING * (RESTART * from_audience + DAMPING * through_buyers @ passed_on) / degree
 
-    shares = F.map_from_arrays(array_literal(product_ids, "string"), array_literal(passed_on.tolist(), "double"))
-    gathered = F.aggregate(F.sort_array("bought"), F.lit(0.0), lambda total, product_id: total + shares[product_id])
-    return buyers.withColumn("score", RESTART * restart + DAMPING * gathered)
+    shares = array_literal(passed_on.tolist(), "double")
+    gathered = F.aggregate("bought", F.lit(0.0), lambda total, item: total + shares[item])
+    return buyers.select("customer_id", "in_audience", (RESTART * restart + DAMPING * gathered).alias("score"))
 
 
 def _walk_by_joins(edges: DataFrame, restart: Column) -> DataFrame:

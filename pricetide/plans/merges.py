@@ -69,7 +69,7 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
 
     days = table.partitions_of(changes.select(F.explode("dates_touched").alias("order_date")))
     if days:
-        kept = table.read(days).join(changes.select(_LINE_IDENTITY), _LINE_IDENTITY, "left_anti")
+        kept = table.read(days).join(changes.where(F.col("rows_replaced") > 0), _LINE_IDENTITY, "left_anti")
         table.replace(kept.unionByName(changes.select(ORDERS.columns)), days)
     return changes.select(
         *_LINE_IDENTITY,
@@ -83,12 +83,15 @@ def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners that no stored row equals, with the rows they replace and the days they touch.
 
     Matches are counted by line id and not by the join key, which leaves Spark free to split the join
-    where one identity has a great many stored copies.
+    where one identity has a great many stored copies. Orders are numbered serially, so bounding the scan
+    by the delivered ids lets Parquet skip the older part of the table.
     """
+    least, greatest = winners.agg(F.min("order_id"), F.max("order_id")).first()
     whole_line = F.struct(*ORDERS.columns)
     offered = winners.select(*_LINE_IDENTITY, "line_id", whole_line.alias("offered"))
     matches = (
-        stored.join(offered, _LINE_IDENTITY)
+        stored.where(F.col("order_id").between(least, greatest))
+        .join(offered, _LINE_IDENTITY)
         .groupBy("line_id")
         .agg(
             F.count("*").alias("stored_rows"),

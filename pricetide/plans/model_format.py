@@ -25,14 +25,14 @@ _WIDTH = len(MODEL_PRODUCTS)
 def _plainly_valid_pattern() -> str:
     """Flat lists of rows without escapes or huge numbers: nearly all traffic, and certainly valid.
 
-    Matching this costs a sixth of decoding the payload. Whatever does not match is decoded and judged.
+    Matching this is several times cheaper than parsing. Whatever does not match is parsed and judged.
     """
     space = r"[ \t\r\n]*+"
     comma = f"{space},{space}"
     string = r'"[^"\\\x00-\x1f]*+"'
     number = r"-?+(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]{1,99}+)?+(?:[eE][-+]?+[0-9]{1,2}+)?+"
     scalar = f"(?:{number}|{string}|true|false|null)"
-    full = f"{string}(?:{comma}{number}){{{_WIDTH}}}+(?:{comma}{scalar})*+"
+    full = f'{string}(?:{comma}(?:{number}|"{number}")){{{_WIDTH}}}+(?:{comma}{scalar})*+'
     short = f"{scalar}(?:{comma}{scalar}){{0,{_WIDTH - 1}}}+"
     nameless = f'(?!"){scalar}(?:{comma}{scalar})*+'
     row = rf"\[{space}(?:{full}|{short}|{nameless}|){space}\]"
@@ -41,6 +41,11 @@ def _plainly_valid_pattern() -> str:
 
 _PLAINLY_VALID = _plainly_valid_pattern()
 
+# A valid payload is flat if nothing is nested in its rows and no string holds an escape, a bracket or a
+# comma. Its full rows can then be cut out of the text. Groups: from the id to the last multiplier; the id.
+_FLAT = r'\s*+\[(?:[\s,]*+\[(?:[^\[\]{"]++|"[^"\\\[\],]*+")*+\])*+\s*+\]\s*+'
+_FLAT_FULL_ROW = rf'\[\s*+"(([^"]*+)"\s*+(?:,[^,\]]++){{{_WIDTH}}}+)'
+
 
 def _is_full(row: Column) -> Column:
     return (F.size(row) > _WIDTH) & is_string(F.get(row, 0))
@@ -73,36 +78,54 @@ def model_fault() -> Column:
     return F.when(wholly_matches(payload, _PLAINLY_VALID), None).otherwise(bind(json_rows(payload), fault))
 
 
-@cache
-def listed_rows() -> Column:
-    """The rows of a valid payload, full or not; none if it is not a list."""
-    return F.coalesce(json_rows(F.col("payload")), F.array())
+def _cut_row(text: Column) -> Column:
+    numbers = F.split(F.replace(F.substring_index(text, ",", -_WIDTH), F.lit('"')), ",")
+    customer_id = F.substring_index(text, '"', 1)
+    return F.struct(customer_id.alias("customer_id"), numbers.try_cast("array<double>").alias("multipliers"))
+
+
+def _parsed_row(row: Column) -> Column:
+    return F.struct(string_value(row[0]).alias("customer_id"), _multipliers(row).alias("multipliers"))
+
 
+def _if_flat(cut: Column, parsed: Column) -> Column:
+    return F.when(wholly_matches(F.col("payload"), _FLAT), cut).otherwise(parsed)
 
-def full_row_customers(rows: Column) -> Column:
-    """The customer id of each full row among `listed_rows`, repeats included."""
-    return F.transform(F.filter(rows, _is_full), lambda row: string_value(row[0]))
+
+def _parsed_full_rows() -> Column:
+    return F.transform(F.filter(F.coalesce(json_rows(F.col("payload")), F.array()), _is_full), _parsed_row)
+
+
+def listed_row_count() -> Column:
+    """The number of rows in a valid payload, full or not; 0 if it is not a list."""
+    return F.coalesce(F.json_array_length("payload"), F.lit(0)).cast("bigint")
 
 
 @cache
+def full_row_customers() -> Column:
+    """The customer id of each full row of a valid payload, repeats included."""
+    return _if_flat(F.regexp_extract_all("payload", F.lit(_FLAT_FULL_ROW), 2), _parsed_full_rows()["customer_id"])
+
+
 def customer_count() -> Column:
     """The number of customers in a valid payload's model."""
-    return F.size(F.array_distinct(full_row_customers(listed_rows()))).cast("bigint")
+    return F.size(F.array_distinct(full_row_customers())).cast("bigint")
 
 
 @cache
 def decode_model() -> Column:
     """A valid payload's model: an array of (`customer_id`, `multipliers`), one entry per customer."""
 
-    def entry(row: Column, position: Column) -> Column:
-        customer_id = string_value(row[0]).alias("customer_id")
-        return F.struct(customer_id, (-position).alias("recency"), _multipliers(row).alias("multipliers"))
+    def latest_first(row: Column, position: Column) -> Column:
+        customer_id, multipliers = (row[name].alias(name) for name in ("customer_id", "multipliers"))
+        return F.struct(customer_id, (-position).alias("recency"), multipliers)
 
     def last_of_each_customer(entries: Column) -> Column:
         leading = F.filter(entries, lambda it, i: ~it["customer_id"].eqNullSafe(F.get(entries, i - 1)["customer_id"]))
         return F.transform(leading, lambda it: it.dropFields("recency"))
 
-    return bind(F.sort_array(F.transform(F.filter(listed_rows(), _is_full), entry)), last_of_each_customer)
+    cut = F.transform(F.regexp_extract_all("payload", F.lit(_FLAT_FULL_ROW), 1), _cut_row)
+    return bind(F.sort_array(F.transform(_if_flat(cut, _parsed_full_rows()), latest_first)), last_of_each_customer)
 
 
 def encode_row(customer_id: Column, multipliers: Column) -> Column:

@@ -9,7 +9,7 @@ from pricetide.functions.binding import with_columns_once
 from pricetide.functions.utc import HOUR, floor_time
 from pricetide.operators.ordered import with_previous
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, CampaignRules
-from pricetide.plans.model_format import full_row_customers, listed_rows
+from pricetide.plans.model_format import full_row_customers, listed_row_count
 from pricetide.plans.models import MESSAGE_ORDER, customer_models, distinct_valid_messages, per_product
 from pricetide.sources.scratch import pin
 
@@ -50,11 +50,13 @@ def multiplier_quantiles(messages: DataFrame, accuracy: int = 1_000) -> DataFram
 
 def message_coverage(messages: DataFrame, customers: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFrame:
     """Per valid message: its rows, those skipped, its customers, the known ones and those who can be active."""
-    decoded = with_columns_once(distinct_valid_messages(messages), rows=listed_rows())
-    named = with_columns_once(decoded, ids=full_row_customers(F.col("rows"))).select(
+    decoded = with_columns_once(
+        distinct_valid_messages(messages), listed_rows=listed_row_count(), ids=full_row_customers()
+    )
+    named = decoded.withColumn("skipped_rows", F.col("listed_rows") - F.size("ids")).select(
         "msg_id",
-        F.size("rows").cast("bigint").alias("listed_rows"),
-        (F.size("rows") - F.size("ids")).cast("bigint").alias("skipped_rows"),
+        "listed_rows",
+        "skipped_rows",
         F.explode_outer(F.array_distinct("ids")).alias("customer_id"),
     )
     return (

@@ -51,8 +51,9 @@ def judged_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_valid_messages(messages: DataFrame) -> DataFrame:
-    """`msg_id`, `publish_ts` and `payload` of each usable message, once."""
-    return valid_messages(messages).select("msg_id", "publish_ts", "payload").distinct()
+    """`msg_id`, `publish_ts` and `payload` of each usable message, once. Redeliveries are not judged again."""
+    judged = judged_messages(messages.select("msg_id", "publish_ts", "payload").distinct())
+    return judged.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -86,33 +87,34 @@ def exploded_models(messages: DataFrame) -> DataFrame:
     return rows.select("msg_id", "customer_id", "product_id", "publish_ts", "multiplier")
 
 
-def window_winners(valid: DataFrame) -> DataFrame:
-    """Per minute with a valid message, the `publish_ts` and `msg_id` of the winner. No payload is shuffled."""
-    windowed = valid.select(window_start().alias("window_start"), *MESSAGE_ORDER)
+def window_winners(valid: DataFrame, *columns: str) -> DataFrame:
+    """Per minute with a valid message: `window_start` and the winner's `publish_ts`, `msg_id` and `columns`."""
+    windowed = valid.select(window_start().alias("window_start"), *MESSAGE_ORDER, *columns)
     return latest_per_key(windowed, ["window_start"], MESSAGE_ORDER)
 
 
-def with_payload(chosen: DataFrame, messages: DataFrame) -> DataFrame:
-    """Fetch the payloads of a few chosen messages, which are known to be valid, by `msg_id`.
+def sift(judged: DataFrame, takes_part: Column) -> tuple[DataFrame, DataFrame]:
+    """Each minute's winner among the messages that take part, and once each the messages that do not.
 
-    Pass `chosen` as a staged table: Spark then sees that it is small and does not shuffle the topic.
+    Both come from a single scan of the topic, and the payloads that lose their minute are dropped in it.
     """
-    wanted = messages.select("msg_id", "payload").join(chosen.select("msg_id"), "msg_id", "left_semi")
-    return chosen.join(wanted.distinct(), "msg_id")
+    keys = {"window_start": window_start(), "_left_out": F.when(~takes_part, F.col("msg_id"))}
+    kept = stage(latest_per_key(judged.withColumns(keys), list(keys), MESSAGE_ORDER).drop("_left_out"))
+    return kept.where(takes_part), kept.where(~takes_part)
 
 
 def latest_models(messages: DataFrame) -> DataFrame:
-    """Each minute's winner, with the minute's number of valid `messages` and the winner's `customers`."""
-    winners = (
+    """Each minute's winner, with the minute's number of valid `messages` and the winner's `customers`.
+
+    Customers are counted in the scan, so that no payload is shuffled.
+    """
+    return (
         valid_messages(messages)
-        .select(*MESSAGE_ORDER)
+        .select(*MESSAGE_ORDER, customer_count().alias("customers"))
         .distinct()
         .groupBy(window_start().alias("window_start"))
-        .agg(F.max(F.struct(*MESSAGE_ORDER)).alias("winner"), F.count("*").alias("messages"))
-        .select("window_start", "winner.*", "messages")
-    )
-    return with_payload(stage(winners), messages).select(
-        "window_start", "msg_id", "publish_ts", "messages", customer_count().alias("customers")
+        .agg(F.max(F.struct(*MESSAGE_ORDER, "customers")).alias("winner"), F.count("*").alias("messages"))
+        .select("window_start", "winner.msg_id", "winner.publish_ts", "messages", "winner.customers")
     )
 
 
@@ -127,10 +129,9 @@ def models_at_ticks(ticks: DataFrame, winners: DataFrame) -> DataFrame:
 
 def write_model_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Store and return every multiplier that was ever in force, from `valid_from` until `valid_to`."""
-    winners = window_winners(valid_messages(messages)).select(
-        "msg_id", window_end().alias("valid_from"), (-F.unix_micros("window_start")).alias("age")
-    )
-    periods = stage(with_previous(winners, [], ["age"], F.col("valid_from"), "valid_to"))
+    winners = stage(window_winners(valid_messages(messages), "payload"))
+    starts = winners.select("msg_id", window_end().alias("valid_from"), (-F.unix_micros("window_start")).alias("age"))
+    periods = with_previous(starts, [], ["age"], F.col("valid_from"), "valid_to")
     table = warehouse.versioned("campaign", "model_history", _HISTORY, utc_date("valid_from"))
-    table.replace(per_product(customer_models(with_payload(periods, messages), "valid_from", "valid_to", "msg_id")))
+    table.replace(per_product(customer_models(winners.join(periods, "msg_id"), "valid_from", "valid_to", "msg_id")))
     return table.read()

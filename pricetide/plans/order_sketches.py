@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import stable_sum
 from pricetide.functions.utc import month_start, week_start
-from pricetide.plans.orders import line_value, priced_lines
+from pricetide.plans.orders import line_value, priced_lines, totals_by_order
 from pricetide.sources.scratch import pin
 from pricetide.sources.versioned import VersionedTable
 from pricetide.sources.warehouse import Warehouse
@@ -45,13 +46,11 @@ def weekly_buyers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per month of an order's earliest line: the orders, and their value's percentiles within 1/`accuracy`."""
-    months = (
-        priced_lines(lines)
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.sum(line_value()).alias("value"), F.min("order_date").alias("order_date"))
-        .groupBy(month_start("order_date").alias("month_start"))
-        .agg(F.count("*").alias("order_count"), F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    orders = totals_by_order(
+        priced_lines(lines), stable_sum(line_value()).alias("value"), F.min("order_date").alias("order_date")
+    )
+    months = orders.groupBy(month_start("order_date").alias("month_start")).agg(
+        F.count("*").alias("order_count"), F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("q")
     )
     quantiles = [F.col("q")[position].alias(name) for position, name in enumerate(["p50", "p90", "p99"])]
     return months.select("month_start", "order_count", *quantiles)

@@ -1,7 +1,7 @@
 """Order lines folded into orders, bills and sales reports.
 
 Retried inserts left whole copies of some lines; sums count them once. Everything is a chain of
-aggregates, each reduced within its task first, so that no order, product or account overloads a task.
+aggregates, so that no order, product or account has to fit in one task.
 """
 
 from __future__ import annotations
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import is_finite, to_cents
+from pricetide.functions.numbers import is_finite, stable_sum, to_cents
 from pricetide.functions.utc import month_start, utc_date
+from pricetide.operators.hot_keys import fold_by_key
 
 MAX_BILLED_PRICE = 1e9
+_CELL = ("month_start", "product_id")
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -24,21 +26,22 @@ def line_value() -> Column:
     return F.col("product_price") * F.col("order_quantity")
 
 
+def totals_by_order(lines: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregates over the distinct lines of each `order_id`."""
+    return fold_by_key(lines, "order_id", lambda rows: rows.distinct().groupBy("order_id").agg(*totals))
+
+
 def order_summaries(lines: DataFrame) -> DataFrame:
     """One row per order: the time and customer of its earliest line, its size and value, and if lines agree."""
     head = F.struct("order_date", "customer_id")
-    orders = (
-        priced_lines(lines)
-        .distinct()
-        .groupBy("order_id")
-        .agg(
-            F.min(head).alias("first"),
-            F.max(head).alias("last"),
-            F.count("*").alias("lines"),
-            F.count_distinct("product_id").alias("products"),
-            F.sum("order_quantity").alias("units"),
-            F.sum(line_value()).alias("order_value"),
-        )
+    orders = totals_by_order(
+        priced_lines(lines),
+        F.min(head).alias("first"),
+        F.max(head).alias("last"),
+        F.count("*").alias("lines"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("order_quantity").alias("units"),
+        stable_sum(line_value()).alias("order_value"),
     )
     consistent = (F.col("first") == F.col("last")).alias("consistent")
     return orders.select(
@@ -52,40 +55,47 @@ def order_bills(lines: DataFrame) -> DataFrame:
     `billed_cents` is null if it exceeds 64 bits. Prices beyond a billion are not billed.
     """
     price = F.col("product_price")
-    billed = lines.where(F.abs(price) <= MAX_BILLED_PRICE).distinct().withColumn("cents", to_cents(price))
-    amount = F.col("cents").cast("decimal(12,0)") * F.col("order_quantity").cast("decimal(19,0)")
-    return billed.groupBy("order_id").agg(
+    cents = to_cents(price)
+    amount = cents.cast("decimal(12,0)") * F.col("order_quantity").cast("decimal(19,0)")
+    return totals_by_order(
+        lines.where(F.abs(price) <= MAX_BILLED_PRICE),
         F.count("*").alias("lines"),
-        F.count_if(F.col("cents") / 100.0 != price).alias("rounded_lines"),
+        F.count_if(cents / 100.0 != price).alias("rounded_lines"),
         F.try_sum(amount).try_cast("bigint").alias("billed_cents"),
     )
 
 
+def _at_all_levels(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregate by `key` and the cube of month and product. Spark's `cube` would forget how rows are partitioned."""
+    month, product = (F.explode(F.array(name, F.lit(None))) for name in _CELL)
+    return rows.withColumn("month_start", month).withColumn("product_id", product).groupBy(key, *_CELL).agg(*totals)
+
+
 def revenue_by_month_and_product(lines: DataFrame) -> DataFrame:
     """Orders, buyers, units and revenue per month and product, per month, per product and overall.
 
-    One cube with both distinct counts would shuffle every line twelve times. Here the sums and the
-    buyers are reduced at the finest level first, and the three results meet as a few hundred rows.
+    One cube with both distinct counts would shuffle every line twelve times. Here lines are shuffled once
+    by order and once by customer, and the subtotals are formed only where each of those is already whole.
     """
-    cell = ["month_start", "product_id"]
     dated = priced_lines(lines).withColumn("month_start", month_start("order_date"))
-    sums = (
-        dated.distinct()
-        .groupBy(cell)
-        .agg(F.sum("order_quantity").alias("units"), F.sum(line_value()).alias("revenue"))
-        .cube(cell)
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    sums = F.sum("order_quantity").alias("units"), stable_sum(line_value()).alias("revenue")
+    orders = fold_by_key(
+        dated, "order_id", lambda rows: _at_all_levels(rows.distinct(), "order_id", F.lit(1).alias("orders"), *sums)
     )
-    orders = dated.cube(cell).agg(F.count_distinct("order_id").alias("order_count"))
-    buyers = dated.select(*cell, "customer_id").distinct().cube(cell).agg(F.count_distinct("customer_id").alias("buyers"))
+    buyers = fold_by_key(dated, "customer_id", lambda rows: _at_all_levels(rows, "customer_id", F.lit(1).alias("buyers")))
 
-    by_month, by_product = (F.col(name).isNotNull() for name in cell)
+    by_month, by_product = (F.col(name).isNotNull() for name in _CELL)
     level = F.when(by_month & by_product, "month_product").when(by_month, "month").when(by_product, "product")
     return (
-        sums.unionByName(orders, allowMissingColumns=True)
-        .unionByName(buyers, allowMissingColumns=True)
-        .groupBy(level.otherwise("total").alias("level"), *cell)
-        .agg(*[F.max(name).alias(name) for name in ["order_count", "buyers", "units", "revenue"]])
+        orders.unionByName(buyers, allowMissingColumns=True)
+        .groupBy(*_CELL)
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum("buyers").alias("buyers"),
+            F.sum("units").alias("units"),
+            stable_sum(F.col("revenue")).alias("revenue"),
+        )
+        .select(level.otherwise("total").alias("level"), "*")
     )
 
 

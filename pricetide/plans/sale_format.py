@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.binding import bind, with_columns_once
 from pricetide.functions.json_text import json_members, string_value
-from pricetide.functions.text_forms import parse_float, parse_integer, parse_text
+from pricetide.functions.text_forms import parse_float, parse_integer, parse_text, wholly_matches
 
 SALE_FIELDS = ["customer_id", "product_id", "product_price", "order_quantity"]
 SALE_COLUMNS = "customer_id string, product_id string, product_price double, order_quantity bigint"
 
+# The four fields in their usual order, without escapes or long numbers: nearly all traffic, and certainly valid.
+_PLAIN_ID = r'"[^"\\\x00-\x1f]++"'
+_PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,14}+)"
+_PLAIN_SALE = (
+    rf'\{{"customer_id": ?{_PLAIN_ID}, ?"product_id": ?{_PLAIN_ID}, ?'
+    rf'"product_price": ?{_PLAIN_INTEGER}(?:\.[0-9]{{1,99}}+)?+, ?"order_quantity": ?{_PLAIN_INTEGER}\}}'
+)
+
 
 def _sole_member(members: Column, key: str) -> Column:
     """The item under `key`, or null unless the object has that key exactly once."""
@@ -41,7 +49,9 @@ def decode_sale() -> Column:
     def if_complete(sale: Column) -> Column:
         return F.when(reduce(and_, (sale[name].isNotNull() for name in SALE_FIELDS)), sale)
 
-    return bind(bind(json_members(F.col("payload")), fields), if_complete)
+    payload = F.col("payload")
+    checked = bind(bind(json_members(payload), fields), if_complete)
+    return F.when(wholly_matches(payload, _PLAIN_SALE), F.from_json(payload, SALE_COLUMNS)).otherwise(checked)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 An active customer is offered the whole catalog, so the result can be as large as ticks x customers x
 products. Nothing of that size is shuffled. Customers who can never be active are dropped in the scan,
 the model is joined while there is still one row per customer, and only then are rows repeated for
-ticks and products, skipping customers to whom nothing can sell.
+products and ticks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
@@ -18,7 +18,6 @@ from pricetide.plans.campaign_rules import CampaignRules, sale_price
 from pricetide.plans.model_format import MODEL_PRODUCTS
 from pricetide.session import shuffle_partitions
 from pricetide.sources.local import array_literal
-from pricetide.sources.scratch import pin
 
 SALE_KEY = ["tick_id", "customer_id", "product_id"]
 
@@ -35,13 +34,15 @@ def _spread(customers: DataFrame) -> DataFrame:
     return customers.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
 
 
-def _selling_offers(audience: DataFrame, products: DataFrame, rules: CampaignRules) -> DataFrame:
-    """From active customers with a `day_factor` and a `model` map or null, the offers that sell."""
-    day_factor = F.col("day_factor")
-    promising = audience.where(F.col("model").isNotNull() | rules.default_sells(day_factor))
-    offers = fan_out(promising, products.select("product_id", F.col("product_price").alias("list_price")))
+def _offers(audience: DataFrame, products: DataFrame, rules: CampaignRules) -> DataFrame:
+    """Rows with a `model` map or null, once per catalog product, with its `list_price` and `multiplier`."""
+    offers = fan_out(audience, products.select("product_id", F.col("product_price").alias("list_price")))
     multiplier = F.coalesce(F.col("model")[F.col("product_id")], F.lit(rules.default_multiplier))
-    return offers.withColumn("multiplier", multiplier).where(rules.sells(F.col("multiplier"), day_factor)).drop("model")
+    return offers.withColumn("multiplier", multiplier).drop("model")
+
+
+def _sells(rules: CampaignRules) -> Column:
+    return rules.sells(F.col("multiplier"), F.col("day_factor"))
 
 
 def _as_sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame:
@@ -54,12 +55,12 @@ def _as_sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame
     )
 
 
-def offers_by_day_factor(
-    factors: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
+def selling_offers(
+    turns: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
 ) -> DataFrame:
-    """The offers that sell under a stored model at each `day_factor`, which is all that a tick contributes.
+    """The offers that sell under a stored model at each row of `turns`, which needs only a `day_factor`.
 
-    Columns: those of `factors`, `customer_id`, `seed`, `product_id`, `list_price` and `multiplier`. A
+    Columns: those of `turns`, `customer_id`, `seed`, `product_id`, `list_price` and `multiplier`. A
     null or infinite multiplier is held as NaN, so that it neither sells nor gives way to the default.
     """
     usable = F.when(is_finite("multiplier"), F.col("multiplier")).otherwise(float("nan"))
@@ -69,8 +70,9 @@ def offers_by_day_factor(
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("product_id", usable))).alias("model"))
     )
-    modelled = _spread(reachable_customers(customers, factors, rules)).join(models, "customer_id", "left")
-    return _selling_offers(fan_out(modelled, factors).where(rules.is_active(F.col("day_factor"))), products, rules)
+    audience = _spread(reachable_customers(customers, turns, rules)).join(models, "customer_id", "left")
+    offers = fan_out(_offers(audience, products, rules), turns)
+    return offers.where(_sells(rules) & rules.is_active(F.col("day_factor")))
 
 
 def score_stored_model(
@@ -81,9 +83,7 @@ def score_stored_model(
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """The sales of every tick under one model of (`customer_id`, `product_id`, `multiplier`), of any size."""
-    factors = pin(ticks.groupBy("day_factor").agg(F.collect_list("tick_id").alias("tick_ids")))
-    offers = offers_by_day_factor(factors, customers, products, model, rules)
-    return _as_sales(offers.withColumn("tick_id", F.explode("tick_ids")), rules)
+    return _as_sales(selling_offers(ticks.select("tick_id", "day_factor"), customers, products, model, rules), rules)
 
 
 def score_message_models(
@@ -96,7 +96,8 @@ def score_message_models(
     """The sales of ticks that each name their model by `msg_id`, which is null where there is none.
 
     `models` has `msg_id`, `customer_id` and the ten `multipliers`. At ticks where the default does not
-    sell, only the customers in the tick's model are looked at.
+    sell, only the customers in the tick's model are looked at. Those few are gathered by tick before they
+    meet the catalog, so the sales can be written by tick as they are.
     """
     turns = ticks.select("tick_id", "day_factor", "msg_id")
     product_ids = array_literal(MODEL_PRODUCTS, "string")
@@ -107,5 +108,7 @@ def score_message_models(
 
     everyone = fan_out(_spread(reachable), turns.where(default_sells)).where(active)
     named_only = turns.where(~default_sells).join(maps, "msg_id").join(reachable, "customer_id").where(active)
-    audience = everyone.join(maps, ["msg_id", "customer_id"], "left").unionByName(named_only)
-    return _as_sales(_selling_offers(audience, products, rules), rules, "msg_id")
+    audience = everyone.join(maps, ["msg_id", "customer_id"], "left").unionByName(
+        named_only.hint("rebalance", "tick_id")
+    )
+    return _as_sales(_offers(audience, products, rules).where(_sells(rules)), rules, "msg_id")

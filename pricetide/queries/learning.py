@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.learning import anomalies, discounts, forecast, propensity, recommendations, segments
-from pricetide.plans import stored_model
+from pricetide.plans import models, stored_model
 from pricetide.sources.inputs import read_tables
+from pricetide.sources.scratch import new_folder
 from pricetide.sources.topics import FolderTopic
-from pricetide.sources.warehouse import Warehouse
 
 # Predictions are made for the four weeks from this date, which leaves real orders to judge them by.
 CUTOFF = date(2024, 6, 3)
@@ -21,9 +21,8 @@ _SHOP = ("order_lines", "customer_master", "product_catalog")
 def campaign_model_train(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Learn ten purchase chances for every customer and publish them as model messages."""
     model = propensity.purchase_chances(*read_tables(spark, data_dir, "order_lines", "customer_master"), cutoff)
-    warehouse = Warehouse.scratch(spark)
-    stored_model.publish_model(warehouse, model, FolderTopic(spark, warehouse.path("topics", "models")), str(cutoff))
-    return model
+    stored_model.publish_rows(model, FolderTopic(spark, new_folder(spark, "model-topic")), str(cutoff))
+    return models.per_product(model)
 
 
 def customer_lapse_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

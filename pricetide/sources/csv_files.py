@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.sources.folders import Folder
 from pricetide.sources.specs import TableSpec
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside values.
@@ -23,9 +26,16 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, spec: TableSpec, export_dir: str) -> None:
-    """Write the spec's columns to the folder named after the table, replacing an earlier export of it."""
+    """Write the spec's columns to the folder named after the table, replacing an earlier export of it.
+
+    A folder that holds anything but the part files of an export is refused and left as it is.
+    """
+    path = f"{export_dir}/{spec.name}"
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not fnmatch(name, "part-*.csv")]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
     writer = rows.select(spec.columns).write.mode("overwrite")
-    writer.options(**_DIALECT, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(f"{export_dir}/{spec.name}")
+    writer.options(**_DIALECT, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, export_dir: str) -> DataFrame:

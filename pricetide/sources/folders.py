@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's file system. Nothing here deletes."""
+    """A folder on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")

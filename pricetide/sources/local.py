@@ -1,4 +1,4 @@
-"""Moving small, bounded things between the driver and DataFrames."""
+"""Turning a few Python values into DataFrames and constants."""
 
 from __future__ import annotations
 
@@ -6,20 +6,12 @@ import json
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows, after proving that there are at most `max_rows`. Never a part of them."""
-    found = rows.limit(max_rows + 1).collect()
-    if len(found) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}")
-    return found
-
-
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of known size from a few tuples, without starting Python workers."""
     struct = T.StructType.fromDDL(schema)

@@ -31,7 +31,6 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         (
             messages.select("issue", "payload")
-            .hint("rebalance", "issue")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("issue")

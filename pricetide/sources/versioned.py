@@ -2,7 +2,8 @@
 
 Plain Parquet folders cannot be read and overwritten by one job, nor can several partitions be swapped
 together. Here every write goes to a new folder, and a small commit file, written last, lists the
-folders that make up each partition. A table has one writer at a time.
+folders that make up each partition. A table has one writer at a time. Spark does all reading and writing;
+on a cluster that has a transactional table format, this module is the one to swap for it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pricetide.operators.latest import latest_per_key
 from pricetide.sources.folders import Folder
 from pricetide.sources.local import local_frame
 
+_COMMITS = "_commits"
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
@@ -27,33 +29,48 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _newest_commit(commits: Folder) -> dict:
+    """Versions have no gaps, so the newest is found by bisection rather than by listing them all."""
+    beyond = 1
+    while commits.has(_commit_name(beyond)):
+        beyond *= 2
+    if beyond == 1:
+        return {"version": 0, "batch": None, "added": [], "partitions": {}}
+    missing = bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda n: not commits.has(_commit_name(n)))
+    return json.loads(commits.read_text(_commit_name(missing - 1)))
+
+
 class VersionedTable:
     """A table at `path`, optionally partitioned by a date or integer expression over its columns.
 
     Writes may carry the label of the micro-batch they belong to. A write whose label is already the
     table's is a replay and is skipped.
+
+    Before a partitioned write the rows are rebalanced, which gathers small partitions into one file each
+    and splits hot ones over many tasks. Pass `rebalance=False` where they come laid out that way.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None, max_folders: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        max_folders: int = 32,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = T.StructType.fromDDL(schema).names
-        self._partition = None if partition is None else partition.cast("string")
+        self._partition = partition
         self._max_folders = max_folders
-        self._commits = Folder(spark, f"{self.path}/_commits")
+        self._rebalance = rebalance
+        self._commits = Folder(spark, f"{self.path}/{_COMMITS}")
+        self._definition: dict = {"schema": schema}
 
     def _head(self) -> dict:
-        """The newest commit. Versions have no gaps, so it is found by bisection rather than by listing them all."""
-        beyond = 1
-        while self._commits.has(_commit_name(beyond)):
-            beyond *= 2
-        if beyond == 1:
-            return {"version": 0, "batch": None, "added": [], "partitions": {}}
-        missing = bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda n: not self._commits.has(_commit_name(n)))
-        return json.loads(self._commits.read_text(_commit_name(missing - 1)))
+        return _newest_commit(self._commits)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -72,9 +89,9 @@ class VersionedTable:
         if self._partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: folder}
-        # Rebalancing gathers small partitions into one file each and splits hot ones over many tasks.
-        spread = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        spread.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        rows = rows.withColumn(_PARTITION, self._partition)
+        laid_out = rows.hint("rebalance", _PARTITION) if self._rebalance else rows
+        laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
 
@@ -85,7 +102,7 @@ class VersionedTable:
         live = {name: folders for name, folders in head["partitions"].items() if name not in dropped}
         live |= {name: [*live.get(name, []), folder] for name, folder in written.items()}
         commit = {"version": version, "batch": batch, "added": list(written.values()), "partitions": live}
-        self._commits.write_new(_commit_name(version), json.dumps(commit))
+        self._commits.write_new(_commit_name(version), json.dumps(commit | {"definition": self._definition}))
         return commit
 
     def exists(self) -> bool:
@@ -100,7 +117,8 @@ class VersionedTable:
         """The partitions that `rows` belong in: a list of days or ticks, however many rows there are."""
         if self._partition is None:
             return [_WHOLE_TABLE]
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        values = rows.select(self._partition.alias(_PARTITION)).distinct()
+        return sorted(row[0] for row in values.select(values[_PARTITION].cast("string")).collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of now. Later commits do not change the result."""
@@ -174,6 +192,7 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema, partition, max_folders)
         self._keys = keys
         self._order = order
+        self._definition |= {"keys": list(keys), "order": list(order)}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select(self.columns), self._keys, self._order)
@@ -190,3 +209,12 @@ class KeyedTable(VersionedTable):
         """Merge `changes` by rewriting the partitions they touch. Suits tables that are read often."""
         touched = self.partitions_of(changes)
         self.replace(self._latest(self._stored(touched).unionByName(changes.select(self.columns))), touched)
+
+
+def read_stored(spark: SparkSession, path: str, partitions: Iterable[str] | None = None) -> DataFrame:
+    """The current rows of a table that some job wrote, for a reader who knows only where it lies."""
+    definition = _newest_commit(Folder(spark, f"{path}/{_COMMITS}")).get("definition")
+    if definition is None:
+        raise FileNotFoundError(f"no table at {path}")
+    kind = KeyedTable if "keys" in definition else VersionedTable
+    return kind(spark, path, **definition).read(partitions)

@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricetide.session import shuffle_partitions
 from pricetide.sources.versioned import VersionedTable
 
 
@@ -35,12 +34,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def across_cores(batch: DataFrame, key: str) -> DataFrame:
-    """Spread a batch that came in few files before its payloads are decoded. A large one is left alone."""
-    wanted = min(shuffle_partitions(batch.sparkSession), batch.sparkSession.sparkContext.defaultParallelism)
-    return batch.repartition(wanted, key) if batch.rdd.getNumPartitions() < wanted else batch
-
-
 class TableJob(ABC):
     """A streaming job whose `process` may be stopped anywhere and given the same batch again."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.scratch import pin, stage
 from pricetide.sources.topics import Topic
 from pricetide.sources.versioned import KeyedTable
-from pricetide.streaming.job import TableJob, cached
+from pricetide.streaming.job import TableJob
 
 
 def as_ticks(moments: DataFrame, period_seconds: int = TICK_SECONDS) -> DataFrame:
@@ -86,16 +87,16 @@ class LiveCampaign(TableJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         started = datetime.now(UTC)
-        with cached(models.judged_messages(batch.where(F.col("tick_id").isNull()))) as judged:
-            valid = judged.where(F.col("reason").isNull())
-            on_time = valid.where(~models.is_late()).withColumn("window_start", models.window_start())
-            concurrently(
-                self.spark,
-                lambda: self.minute_models.merge(on_time),
-                lambda: self.late.append_new(valid.where(models.is_late()), ["msg_id"]),
-                lambda: models.quarantine_invalid(self.location, judged),
-                lambda: self.ticks.append_new(batch.where(F.col("tick_id").isNotNull()), ["tick_id"]),
-            )
+        judged = models.judged_messages(batch.where(F.col("tick_id").isNull()))
+        is_valid = F.col("reason").isNull()
+        winners, left_out = models.sift(judged, is_valid & ~models.is_late())
+        concurrently(
+            self.spark,
+            lambda: self.minute_models.merge(winners),
+            lambda: self.late.append_new(left_out.where(is_valid), ["msg_id"]),
+            lambda: models.quarantine_invalid(self.location, left_out),
+            lambda: self.ticks.append_new(batch.where(F.col("tick_id").isNotNull()), ["tick_id"]),
+        )
 
         newest_day = self.minute_models.partitions()[-1:]
         topic_reached = self.minute_models.read(newest_day).agg(F.max("publish_ts")).scalar()
@@ -112,9 +113,12 @@ class LiveCampaign(TableJob):
 
     def _score(self, is_due: Column) -> None:
         due = pin(self.ticks.read().join(self.scored.read(), "tick_id", "left_anti").where(is_due))
-        if due.isEmpty():
+        first_day = due.agg(F.min(utc_date("tick_ts"))).first()[0]
+        if first_day is None:
             return
-        winners = self.minute_models.read()
-        sales = sales_under_topic(due, winners, winners, self.customers, self.products, self.rules)
+        # The model in force is from a tick's own day, or else from the last earlier day that has any.
+        days = self.minute_models.partitions()
+        winners = self.minute_models.read(days[max(bisect_left(days, first_day.isoformat()) - 1, 0) :])
+        sales = sales_under_topic(due, winners, self.customers, self.products, self.rules)
         self.destination.publish(campaign_messages(sales))
         self.scored.append(due)

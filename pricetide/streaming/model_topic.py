@@ -12,10 +12,11 @@ from pricetide.plans import models
 from pricetide.plans.campaign_rules import TICK_SECONDS
 from pricetide.plans.model_format import customer_count
 from pricetide.plans.models import MESSAGE_ORDER
+from pricetide.session import concurrently
 from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.versioned import KeyedTable
-from pricetide.streaming.job import TableJob, across_cores, cached, triggered
+from pricetide.streaming.job import TableJob, cached, triggered
 
 
 class ModelQuarantine(TableJob):
@@ -83,8 +84,11 @@ class LateModels(TableJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(models.valid_messages(batch)) as valid:
-            self.late.append_new(valid.where(models.is_late()), ["msg_id"])
-            self.seen.append_new(valid, ["msg_id"], label)
+            concurrently(
+                self.spark,
+                lambda: self.late.append_new(valid.where(models.is_late()), ["msg_id"]),
+                lambda: self.seen.append_new(valid, ["msg_id"], label),
+            )
         late = models.is_late()
         fresh = self.seen.last_added().select(
             models.window_start().alias("window_start"),
@@ -111,9 +115,11 @@ class CustomerModels(TableJob):
         self.newest = KeyedTable(spark, f"{self.location}/customer_models", schema, ["customer_id"], MESSAGE_ORDER)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(models.judged_messages(across_cores(batch, "msg_id"))) as judged:
-            models.quarantine_invalid(self.location, judged)
-            self.newest.upsert(models.customer_models(judged.where(F.col("reason").isNull()), *MESSAGE_ORDER))
+        with cached(models.judged_messages(batch.distinct())) as judged:
+            named = models.customer_models(judged.where(F.col("reason").isNull()), *MESSAGE_ORDER)
+            concurrently(
+                self.spark, lambda: self.newest.upsert(named), lambda: models.quarantine_invalid(self.location, judged)
+            )
 
     def result(self) -> DataFrame:
         return self.newest.read()

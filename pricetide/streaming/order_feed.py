@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.utc import utc_date
 from pricetide.plans.feeds import ORDER_FEED, quarantine_faulty, sound_records
+from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.streaming.job import TableJob, cached
 
@@ -22,9 +23,12 @@ class OrderFeedLoad(TableJob):
         self.orders = self.table("orders", SCHEMAS["order_lines"], utc_date("order_date"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        quarantine_faulty(self.location, ORDER_FEED, batch)
         with cached(sound_records(ORDER_FEED, batch)) as sound:
-            self.orders.append_new(sound, self.orders.columns)
+            concurrently(
+                self.spark,
+                lambda: self.orders.append_new(sound, self.orders.columns),
+                lambda: quarantine_faulty(self.location, ORDER_FEED, batch),
+            )
 
     def result(self) -> DataFrame:
         return self.orders.read()

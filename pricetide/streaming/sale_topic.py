@@ -13,9 +13,10 @@ from pricetide.operators.sessions import merge_spans
 from pricetide.plans.campaign_rules import TICK_SECONDS
 from pricetide.plans.orders import line_value
 from pricetide.plans.sale_format import SALE_COLUMNS, decoded_messages, valid_sales
+from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.scratch import pin
-from pricetide.streaming.job import TableJob, across_cores, cached
+from pricetide.streaming.job import TableJob, cached
 
 _SALES = f"msg_id bigint, publish_ts timestamp, {SALE_COLUMNS}"
 
@@ -30,9 +31,12 @@ class SaleIngest(TableJob):
         self.quarantine = self.table("quarantine/sale_messages", SCHEMAS["sale_messages"], utc_date("publish_ts"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(decoded_messages(across_cores(batch, "msg_id"))) as decoded:
-            self.quarantine.append_new(decoded.where(F.col("sale").isNull()), ["msg_id"])
-            self.sales.append_new(valid_sales(decoded).join(self.prices, "product_id", "left"), ["msg_id"])
+        with cached(decoded_messages(batch)) as decoded:
+            concurrently(
+                self.spark,
+                lambda: self.sales.append_new(valid_sales(decoded).join(self.prices, "product_id", "left"), ["msg_id"]),
+                lambda: self.quarantine.append_new(decoded.where(F.col("sale").isNull()), ["msg_id"]),
+            )
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -47,7 +51,7 @@ class _SaleCounter(TableJob):
 
     def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
         """Enter the batch in the ledger and return the sales that no earlier batch had, also on a replay."""
-        with cached(valid_sales(decoded_messages(across_cores(batch, "msg_id")))) as sales:
+        with cached(valid_sales(decoded_messages(batch))) as sales:
             self.ledger.append_new(sales, ["msg_id"], label)
         return self.ledger.last_added().withColumns(
             {"sales": F.lit(1).cast("bigint"), "units": F.col("order_quantity"), "value": line_value()}
@@ -83,7 +87,8 @@ class SaleOrders(_SaleCounter):
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = TICK_SECONDS):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
-        schema = "customer_id string, first_ts timestamp, last_ts timestamp, sales bigint, units bigint, order_value double"
+        totals = "sales bigint, units bigint, order_value double"
+        schema = f"customer_id string, first_ts timestamp, last_ts timestamp, {totals}"
         self.orders = self.table("orders", schema, utc_date("last_ts"))
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -126,21 +131,27 @@ class BookingMatch(TableJob):
         return messages.unionByName(lines, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.lines.append(batch.where(F.col("msg_id").isNull()).withColumnRenamed("order_date", "booked_at"), label)
-        # A new line can book sales of its own day and, just after midnight, of the day before.
-        reach = F.explode(F.array("booked_at", add_seconds("booked_at", -HOUR))).alias("publish_ts")
-        stored_days = set(self.matches.partitions())
-        days = stored_days and stored_days.intersection(self.matches.partitions_of(self.lines.last_added().select(reach)))
-
+        lines = batch.where(F.col("msg_id").isNull()).withColumnRenamed("order_date", "booked_at")
         messages = batch.where(F.col("msg_id").isNotNull()).select("msg_id", "publish_ts", "payload")
-        with cached(valid_sales(decoded_messages(across_cores(messages, "msg_id")))) as arrived:
-            days = days.union(self.matches.partitions_of(arrived))
+        with cached(valid_sales(decoded_messages(messages))) as arrived:
+            _, sale_days = concurrently(
+                self.spark, lambda: self.lines.append(lines, label), lambda: self.matches.partitions_of(arrived)
+            )
+            days = self._days_reached_by_new_lines().union(sale_days)
             if days:
                 columns = ["msg_id", "publish_ts", *self._KEYS]
                 sales = self.matches.read(days).select(columns).unionByName(arrived.select(columns)).distinct()
                 next_days = {(date.fromisoformat(day) + timedelta(1)).isoformat() for day in days}
                 self.matches.replace(self._match(sales, self.lines.read(days | next_days)), days)
 
+    def _days_reached_by_new_lines(self) -> set[str]:
+        """A line can book stored sales of its own day and, just after midnight, of the day before."""
+        stored_days = set(self.matches.partitions())
+        if not stored_days:
+            return stored_days
+        reach = F.explode(F.array("booked_at", add_seconds("booked_at", -HOUR))).alias("publish_ts")
+        return stored_days.intersection(self.matches.partitions_of(self.lines.last_added().select(reach)))
+
     def _match(self, sales: DataFrame, lines: DataFrame) -> DataFrame:
         bookings = lines.groupBy(*self._KEYS, "booked_at").agg(F.min("order_id").alias("order_id"))
         following = as_of_join(sales, bookings, self._KEYS, -F.unix_micros("publish_ts"), -F.unix_micros("booked_at"))

@@ -73,7 +73,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result equals the statement's on the statement's columns."""
-    expected = duckdb_over(data_dir).execute(sql).to_arrow_table()
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert_rows(rows_of(result, *expected.column_names), rows_of(expected))
 
 
