@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -14,11 +13,12 @@ from pricetide.learning.propensity import purchase_chances
 from pricetide.plans import campaign_runs, exports, histories, loads, merges, stored_model, table_setup
 from pricetide.plans.campaign_rules import TICK_SECONDS, CampaignRules
 from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED
-from pricetide.queries import campaign, customers, feeds, learning, models, orders, streams
+from pricetide.queries.by_name import named_queries
 from pricetide.session import build_session
 from pricetide.sources import specs
 from pricetide.sources.inputs import read_table, read_tables, stream_table
 from pricetide.sources.topics import KafkaTopic, open_topic
+from pricetide.sources.versioned import open_table
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import model_topic, sale_topic
 from pricetide.streaming.live_campaign import LiveCampaign, clock_ticks
@@ -40,43 +40,58 @@ _STREAM_JOBS = {
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules, by name."""
-    return {
-        name: function
-        for module in (feeds, models, campaign, orders, customers, learning, streams)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database_prefix)
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _print_load_report(report: DataFrame) -> int:
+    deliveries = sorted(report.collect())
+    for delivery in deliveries:
+        print(*delivery, sep="\t")
+    return 1 if any(delivery.faulty for delivery in deliveries) else 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them to a new Parquet folder."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _show_or_write(named_queries()[args.name](spark, args.data), args.output)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or copy a table that a job wrote, or with --unused list the folders that it no longer needs."""
+    table = open_table(spark, args.path)
+    if args.unused:
+        for folder in table.unused_folders():
+            print(folder)
     else:
-        result.show()
+        _show_or_write(table.read(args.partitions), args.output)
 
 
 def _setup_tables(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Create the databases and tables requested in table_specs. Exits with 1 if a request was refused."""
-    result = table_setup.set_up_tables(_warehouse(spark, args), read_table(spark, args.data, "table_specs"))
-    return 1 if result.refused else 0
+    """Create the tables requested in table_specs or in JSON schema files. Exits with 1 if one was refused."""
+    if args.schema_files:
+        requests = table_setup.requests_from_files(spark, args.schema_files, args.dataset)
+    else:
+        requests = read_table(spark, args.data, "table_specs")
+    return 1 if table_setup.set_up_tables(_warehouse(spark, args), requests).refused else 0
 
 
 def _load_raw(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load deliveries into the raw tables, all or nothing each. Exits with 1 if a delivery failed."""
     deliveries = {feed: read_table(spark, args.data, feed.source) for feed in FEEDS}
-    report = loads.load_whole_deliveries(_warehouse(spark, args), deliveries, args.dates)
-    rows = sorted(report.collect())
-    for row in rows:
-        print(*row, sep="\t")
-    return 1 if any(row.faulty for row in rows) else 0
+    return _print_load_report(loads.load_whole_deliveries(_warehouse(spark, args), deliveries, args.dates))
+
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load customers, products and orders CSV files into the raw tables. Exits with 1 if a table's files failed."""
+    load_date = loads.load_date_of(args.run_timestamp)
+    return _print_load_report(loads.load_files(_warehouse(spark, args), args.files, load_date))
 
 
 def _load_staging(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,10 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, warehouse: bool = False, rules: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, data: bool = True, warehouse: bool = False, rules: bool = False
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--data", required=True, help="folder of the input tables")
+        if data:
+            sub.add_argument("--data", required=True, help="folder of the input tables")
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="location of the warehouse")
             sub.add_argument("--database-prefix", default="", help="put before the catalog's database names")
@@ -194,9 +212,24 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output")
 
-    command("setup-tables", _setup_tables, warehouse=True)
+    sub = command("table", _table, data=False)
+    sub.add_argument("path")
+    sub.add_argument("--partitions", nargs="+", metavar="DAY_OR_TICK")
+    sub.add_argument("--output")
+    sub.add_argument("--unused", action="store_true")
+
+    sub = command("setup-tables", _setup_tables, data=False, warehouse=True)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the input tables")
+    source.add_argument("--schema-files", help="folder of <table>.json files")
+    sub.add_argument("--dataset", default=specs.ORDERS.dataset, help="database for the schema files' tables")
+
     command("load-raw", _load_raw, warehouse=True).add_argument("--dates", **dates)
 
+    sub = command("load-files", _load_files, data=False, warehouse=True)
+    sub.add_argument("--files", required=True, help="folder with <table>.csv or <table>/ for each of the three")
+    sub.add_argument("--run-timestamp", required=True, help="ISO timestamp that starts with the load date")
+
     sub = command("load-staging", _load_staging, warehouse=True)
     sub.add_argument("feed", choices=sorted(_FEEDS))
     sub.add_argument("--run-timestamp", help="load only the day that this ISO timestamp starts with")

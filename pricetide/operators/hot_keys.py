@@ -29,7 +29,7 @@ def hot_keys(rows: DataFrame, key: str, probe_share: float = PROBE_SHARE) -> lis
 def fold_by_key(
     rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame], probe_share: float = PROBE_SHARE
 ) -> DataFrame:
-    """`fold(rows)`, where `fold` is a chain of aggregates that all group by the non-null `key`, among others.
+    """`fold(rows)`, where `fold` is a chain of aggregates that all group by `key`, among others.
 
     Left alone, Spark shuffles for each aggregate, and a leading `distinct` scatters the rows so that the
     next shuffle is just as large. Ordinary keys are instead shuffled once, by `key`. Hot keys keep
@@ -40,4 +40,5 @@ def fold_by_key(
     if not hot:
         return fold(rows.repartition(key))
     is_hot = F.col(key).isin(hot)
-    return fold(rows.where(~is_hot).repartition(key)).unionByName(fold(rows.where(is_hot)))
+    ordinary = rows.where(~is_hot | F.col(key).isNull())
+    return fold(ordinary.repartition(key)).unionByName(fold(rows.where(is_hot)))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
+from pricetide.functions.numbers import zero_pad
+from pricetide.functions.text_forms import wholly_matches
 from pricetide.functions.utc import DAY, add_seconds, floor_time
 from pricetide.operators.ordered import numbered
 from pricetide.plans import models
@@ -15,6 +17,7 @@ from pricetide.plans.merges import upsert_records
 from pricetide.plans.scoring import score_message_models, score_stored_model
 from pricetide.session import concurrently
 from pricetide.sources.scratch import stage
+from pricetide.sources.specs import ID_WIDTHS, ORDERS
 from pricetide.sources.versioned import VersionedTable
 from pricetide.sources.warehouse import Warehouse
 
@@ -112,3 +115,18 @@ def sales_by_tick_and_product(sales: DataFrame) -> DataFrame:
     return sales.groupBy("tick_id", "product_id").agg(
         F.count("*").alias("sales"), F.sum("product_price").alias("price_total")
     )
+
+
+def book_as_orders(sales: DataFrame, ticks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Campaign sales as order lines: one order per tick and customer, dated at the tick.
+
+    Orders are numbered by time, tick and customer, carrying on from the greatest order number in `lines`.
+    """
+    buyer = ["tick_id", "customer_id"]
+    dates = ticks.select("tick_id", F.col("tick_ts").alias("order_date"))
+    orders = sales.select(buyer).distinct().join(dates, "tick_id")
+    number = F.when(wholly_matches(F.col("order_id"), "[0-9]{1,30}"), F.col("order_id").cast("decimal(30,0)"))
+    first_free = F.coalesce(lines.agg(F.max(number) + 1).scalar(), F.lit(0))
+    order_id = zero_pad(first_free + F.col("serial"), ID_WIDTHS["order_id"])
+    booked = numbered(orders, ["order_date", *buyer], "serial").withColumn("order_id", order_id)
+    return sales.join(booked, buyer).select(ORDERS.columns)

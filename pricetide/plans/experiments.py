@@ -12,7 +12,10 @@ from pricetide.functions.numbers import zero_pad
 from pricetide.functions.utc import MINUTE, add_seconds
 from pricetide.operators.ordered import numbered
 from pricetide.operators.sampling import sample_in_order, sample_positions, sample_rows
-from pricetide.sources.specs import ID_WIDTHS, ORDERS
+from pricetide.plans.exports import export_tables
+from pricetide.plans.loads import load_files
+from pricetide.sources.specs import CUSTOMERS, ID_WIDTHS, ORDERS, PRODUCTS
+from pricetide.sources.warehouse import Warehouse
 
 DEFAULT_SALT = "pricetide"
 FIRST_SLOT = datetime(2025, 5, 1, 9, tzinfo=UTC)
@@ -50,7 +53,9 @@ def order_slots(
     )
 
 
-def trial_orders(customers: DataFrame, products: DataFrame, max_quantity: int = 5, salt: str = DEFAULT_SALT) -> DataFrame:
+def trial_orders(
+    customers: DataFrame, products: DataFrame, max_quantity: int = 5, salt: str = DEFAULT_SALT
+) -> DataFrame:
     """Order lines to fill a test environment with: a random basket, at list price, for every order slot."""
     lines = random_baskets(order_slots(customers, salt=salt), products, salt=salt)
     quantity = draw(1, max_quantity, f"quantity|{salt}", "order_id", "product_id")
@@ -79,3 +84,15 @@ def masked_customers(customers: DataFrame) -> DataFrame:
         F.lit(MASKED_SIGNUP).alias("created_at"),
         "seed",
     )
+
+
+def fill_trial_warehouse(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Set up a test environment: write masked customers, the catalog and trial orders as CSV files, and load them.
+
+    The files take the same way into the raw tables as a real delivery. Returns that load's report.
+    """
+    masked = masked_customers(customers)
+    folder = warehouse.path("files", "trial")
+    tables = {CUSTOMERS: masked, PRODUCTS: products, ORDERS: trial_orders(masked, products)}
+    export_tables(warehouse.spark, tables, folder)
+    return load_files(warehouse, folder, FIRST_SLOT.date())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,12 @@ from pricetide.sources.csv_files import read_csv, write_csv
 from pricetide.sources.specs import TableSpec
 
 
-def export_tables(spark: SparkSession, tables: Mapping[TableSpec, DataFrame], export_dir: str) -> DataFrame:
-    """Write a folder of CSV files per table and return all their rows, read back, under `table_name`."""
+def export_tables(spark: SparkSession, tables: Mapping[TableSpec, DataFrame], export_dir: str) -> None:
+    """Write a folder of CSV files per table."""
     concurrently(spark, *[partial(write_csv, rows, spec, export_dir) for spec, rows in tables.items()])
-    read_back = [read_csv(spark, spec, export_dir).select(F.lit(spec.name).alias("table_name"), "*") for spec in tables]
+
+
+def exported_rows(spark: SparkSession, specs: Iterable[TableSpec], export_dir: str) -> DataFrame:
+    """The rows of all exported tables under their `table_name`, with null in the columns that a table lacks."""
+    read_back = [read_csv(spark, spec, export_dir).select(F.lit(spec.name).alias("table_name"), "*") for spec in specs]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), read_back)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.plans.feeds import Feed, is_ill_typed, is_missing, raw_records, sound_records, typed_records
+from pricetide.functions.utc import utc_date
+from pricetide.plans.feeds import ORDER_FEED, Feed, is_ill_typed, is_missing, raw_records, sound_records, typed_records
 
 Deliveries = Mapping[Feed, DataFrame]
 
@@ -77,3 +78,15 @@ def key_conflicts(deliveries: Deliveries) -> DataFrame:
         )
 
     return _for_each_feed(deliveries, report)
+
+
+def line_lateness(order_feed: DataFrame) -> DataFrame:
+    """Per delivery and `days_late`, the days since the order: its sound `lines`, and the share at most that late.
+
+    Tells how long a day's sales figures keep changing, and how far back a merge has to rewrite.
+    """
+    days_late = F.datediff("load_date", utc_date("order_date")).alias("days_late")
+    counts = sound_records(ORDER_FEED, order_feed).groupBy("load_date", days_late).agg(F.count("*").alias("lines"))
+    delivery = Window.partitionBy("load_date")
+    share = F.sum("lines").over(delivery.orderBy("days_late")) / F.sum("lines").over(delivery)
+    return counts.withColumn("share_by_then", share)

@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.plans.feeds import Feed, quarantine_faulty, sound_records, typed_records
+from pricetide.operators.ordered import numbered
+from pricetide.plans.feeds import FEEDS, Feed, quarantine_faulty, sound_records, typed_records
 from pricetide.session import concurrently
+from pricetide.sources.csv_files import read_fields, read_lines
 from pricetide.sources.local import local_frame
 from pricetide.sources.specs import REQUIRED, FieldSpec, TableSpec
 from pricetide.sources.warehouse import Warehouse
@@ -29,6 +31,22 @@ def of_dates(rows: DataFrame, load_dates: Sequence[date] | None) -> DataFrame:
     return rows.where(f"load_date IN ({listed or 'NULL'})")
 
 
+def delivery_from_files(spark: SparkSession, feed: Feed, folder: str, load_date: date) -> DataFrame:
+    """The file `<table>.csv`, or the files in `<table>/`, as one day's rows of the feed, numbered as they lie."""
+    path = f"{folder}/{{{feed.spec.name},{feed.spec.name}.csv}}"
+    if feed.line_column:
+        records = read_lines(spark, feed.spec, path).withColumnRenamed("line", feed.line_column)
+    else:
+        records = read_fields(spark, feed.spec, path)
+    return numbered(records, ["place"], feed.record_id).drop("place").withColumn("load_date", F.lit(load_date))
+
+
+def load_files(warehouse: Warehouse, folder: str, load_date: date) -> DataFrame:
+    """Load a folder's customers, products and orders CSV files as `load_whole_deliveries` does."""
+    steps = [partial(delivery_from_files, warehouse.spark, feed, folder, load_date) for feed in FEEDS]
+    return load_whole_deliveries(warehouse, dict(zip(FEEDS, concurrently(warehouse.spark, *steps))))
+
+
 def staging_spec(feed: Feed) -> TableSpec:
     """The table of a feed's sound records, which keeps their ids so that repeats stay apart."""
     record_id = FieldSpec(feed.record_id, "INTEGER", REQUIRED, "Number of the record in its feed.")

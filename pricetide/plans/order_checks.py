@@ -39,7 +39,12 @@ def _orphans(lines: DataFrame, known: DataFrame, column: str) -> DataFrame:
     orphans = used.join(known, column, "left_anti").withColumn("padded", padded)
     repairs = known.select(orphan_id.alias("repaired_id"))
     return orphans.join(repairs, F.col("padded") == F.col("repaired_id"), "left").select(
-        F.lit(column).alias("column_name"), orphan_id.alias("orphan_id"), "lines", "first_seen", "last_seen", "repaired_id"
+        F.lit(column).alias("column_name"),
+        orphan_id.alias("orphan_id"),
+        "lines",
+        "first_seen",
+        "last_seen",
+        "repaired_id",
     )
 
 

@@ -82,7 +82,9 @@ def revenue_by_month_and_product(lines: DataFrame) -> DataFrame:
     orders = fold_by_key(
         dated, "order_id", lambda rows: _at_all_levels(rows.distinct(), "order_id", F.lit(1).alias("orders"), *sums)
     )
-    buyers = fold_by_key(dated, "customer_id", lambda rows: _at_all_levels(rows, "customer_id", F.lit(1).alias("buyers")))
+    buyers = fold_by_key(
+        dated, "customer_id", lambda rows: _at_all_levels(rows, "customer_id", F.lit(1).alias("buyers"))
+    )
 
     by_month, by_product = (F.col(name).isNotNull() for name in _CELL)
     level = F.when(by_month & by_product, "month_product").when(by_month, "month").when(by_product, "product")

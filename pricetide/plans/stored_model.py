@@ -96,10 +96,11 @@ def model_rows(model: DataFrame, rules: CampaignRules = CampaignRules()) -> Data
         F.coalesce(F.max(F.when(F.col("product_id") == product_id, multiplier)), F.lit(rules.default_multiplier))
         for product_id in MODEL_PRODUCTS
     ]
+    usable = F.every(multiplier.isNotNull() & is_finite(multiplier))
     return (
         model.where(F.col("product_id").isin(*MODEL_PRODUCTS))
         .groupBy("customer_id")
-        .agg(F.array(*slots).alias("multipliers"), F.every(multiplier.isNotNull() & is_finite(multiplier)).alias("usable"))
+        .agg(F.array(*slots).alias("multipliers"), usable.alias("usable"))
     )
 
 

@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricetide.sources.inputs import FIELD_LIST
 from pricetide.sources.local import local_frame
 from pricetide.sources.specs import REQUIRED, SpecError, TableSpec
 from pricetide.sources.warehouse import Warehouse
@@ -29,6 +31,16 @@ class SetupResult:
     refused: dict[int, str] = field(default_factory=dict)
 
 
+def requests_from_files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """A request for each file `<table>.json` that lists fields as `{name, type, mode, description}`."""
+    return spark.read.text(f"{folder}/*.json", wholetext=True).select(
+        F.monotonically_increasing_id().alias("spec_id"),
+        F.lit(dataset).alias("dataset_name"),
+        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("table_name"),
+        F.from_json("value", FIELD_LIST).alias("field_specs"),
+    )
+
+
 def set_up_tables(warehouse: Warehouse, requests: DataFrame) -> SetupResult:
     """Apply requests in `spec_id` order. The first acceptable one for a table creates it, if it is absent.
 

@@ -22,6 +22,12 @@ def campaign_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_runs.backfill_sales(Warehouse.scratch(spark), "sales", *inputs).read()
 
 
+def campaign_orders_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the campaign and book its sales, which have no order id, as new lines for the order table."""
+    sales = campaign_sales_backfill(spark, data_dir)
+    return campaign_runs.book_as_orders(sales, *read_tables(spark, data_dir, "campaign_ticks", "order_lines"))
+
+
 def feeds_to_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update customers and products from their feeds, score the campaign, store its sales and sum them up."""
     names = ("customer_master", "customer_feed", "product_catalog", "product_feed", "campaign_ticks", "campaign_model")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans import exports, feed_quality, histories, loads, merges, table_setup
+from pricetide.plans import experiments, exports, feed_quality, histories, loads, merges, table_setup
 from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feed
 from pricetide.sources import specs
 from pricetide.sources.inputs import read_table, read_tables
@@ -52,7 +52,15 @@ def raw_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write customers, products and order lines as CSV files and read them back."""
     tables = read_tables(spark, data_dir, "customer_master", "product_catalog", "order_lines")
     by_spec = dict(zip((specs.CUSTOMERS, specs.PRODUCTS, specs.ORDERS), tables))
-    return exports.export_tables(spark, by_spec, new_folder(spark, "export"))
+    export_dir = new_folder(spark, "export")
+    exports.export_tables(spark, by_spec, export_dir)
+    return exports.exported_rows(spark, by_spec, export_dir)
+
+
+def trial_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a test warehouse from CSV files of masked customers, the catalog and trial orders, and report the load."""
+    shop = read_tables(spark, data_dir, "customer_master", "product_catalog")
+    return experiments.fill_trial_warehouse(Warehouse.scratch(spark), *shop)
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +89,11 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.key_conflicts(_deliveries(spark, data_dir, CUSTOMER_FEED, PRODUCT_FEED))
 
 
+def order_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every order delivery how many days after their order its lines came."""
+    return feed_quality.line_lateness(read_table(spark, data_dir, "order_feed"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the price list deliveries into the periods in which each price held."""
     return histories.price_periods(read_table(spark, data_dir, "product_feed"))

@@ -68,9 +68,11 @@ def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored model's rows that can never match, cannot be used, or give the product away."""
-    return stored_model.audit_model(*read_tables(spark, data_dir, "campaign_model", "customer_master", "product_catalog"))
+    inputs = read_tables(spark, data_dir, "campaign_model", "customer_master", "product_catalog")
+    return stored_model.audit_model(*inputs)
 
 
 def best_offers_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three strongest offers for every customer who can be reached by email."""
-    return stored_model.best_offers(*read_tables(spark, data_dir, "customer_master", "product_catalog", "campaign_model"))
+    inputs = read_tables(spark, data_dir, "customer_master", "product_catalog", "campaign_model")
+    return stored_model.best_offers(*inputs)

@@ -1,5 +1,5 @@
 WITH spending AS (
-    SELECT customer_id, count(DISTINCT order_id) AS orders, sum(product_price * order_quantity) AS spent,
+    SELECT customer_id, count(DISTINCT order_id) AS orders, sum(line_value)::DOUBLE AS spent,
            max(order_date) AS last_order
     FROM priced_lines GROUP BY ALL
 ), favourites AS (

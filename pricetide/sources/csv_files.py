@@ -5,6 +5,7 @@ from __future__ import annotations
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.sources.folders import Folder
 from pricetide.sources.specs import TableSpec
@@ -45,3 +46,29 @@ def read_csv(spark: SparkSession, spec: TableSpec, export_dir: str) -> DataFrame
     """
     reader = spark.read.schema(spec.schema).options(**_DIALECT)
     return reader.csv(f"{export_dir}/{spec.name}", multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Add `place`, which sorts rows by file name and then by position in the file."""
+    source = F.col("_metadata")
+    place = F.struct(source["file_path"], source["file_block_start"], F.monotonically_increasing_id())
+    return rows.withColumn("place", place)
+
+
+def read_lines(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Every `line` of unchecked CSV files with its `place`, without the headers, quoted or not."""
+    lines = _with_place(spark.read.text(path)).withColumnRenamed("value", "line")
+    return lines.where(F.replace("line", F.lit('"')) != ",".join(spec.columns))
+
+
+def read_fields(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The records of unchecked CSV files as text, with their `place`. A wrong header fails the read.
+
+    A record with too many or too few fields comes back whole in the first column, and null in the others.
+    """
+    schema = ", ".join(f"`{name}` string" for name in [*spec.columns, "_unsplit"])
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    records = _with_place(reader.csv(path, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_unsplit"))
+    first, *others = spec.columns
+    split = [F.when(F.col("_unsplit").isNull(), F.col(name)).alias(name) for name in others]
+    return records.select(F.coalesce("_unsplit", first).alias(first), *split, "place")

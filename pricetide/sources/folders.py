@@ -27,6 +27,13 @@ class Folder:
         self._files.mkdirs(self._locate())
         return self
 
+    def new_temporary(self, purpose: str) -> str:
+        """Make a new, empty folder inside this one, which is removed again when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        self._files.deleteOnExit(self._locate(name))
+        return f"{self.path}/{name}"
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones; none if the folder does not exist."""
         if not self._files.exists(self._locate()):

@@ -12,14 +12,13 @@ def column_list(spec: TableSpec) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spec.schema)
 
 
+FIELD_LIST = "array<struct<name: string, type: string, mode: string, description: string>>"
+
 SCHEMAS = {
     "customer_master": column_list(CUSTOMERS),
     "product_catalog": column_list(PRODUCTS),
     "order_lines": column_list(ORDERS),
-    "table_specs": (
-        "spec_id bigint, dataset_name string, table_name string, "
-        "field_specs array<struct<name: string, type: string, mode: string, description: string>>"
-    ),
+    "table_specs": f"spec_id bigint, dataset_name string, table_name string, field_specs {FIELD_LIST}",
     "customer_feed": (
         "row_id bigint, load_date date, customer_id string, customer_name string, customer_email string, "
         "created_at string, seed string"

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,12 +37,12 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` as Parquet and read them back.
+    """Write `rows` as Parquet and read them back. The files last as long as the application.
 
-    For loops: unlike a checkpoint, which inherits its plan's ever-growing size estimate, a written
-    table has its true size, so that Spark picks the right join in the next step.
+    Unlike a checkpoint, which inherits its plan's size estimate, a written table has its true size, so
+    that Spark picks the right join in the next step.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).new_temporary("stage")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

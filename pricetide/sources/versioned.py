@@ -211,10 +211,10 @@ class KeyedTable(VersionedTable):
         self.replace(self._latest(self._stored(touched).unionByName(changes.select(self.columns))), touched)
 
 
-def read_stored(spark: SparkSession, path: str, partitions: Iterable[str] | None = None) -> DataFrame:
-    """The current rows of a table that some job wrote, for a reader who knows only where it lies."""
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table that some job wrote, for a reader who knows only where it lies. Only that job may write to it."""
     definition = _newest_commit(Folder(spark, f"{path}/{_COMMITS}")).get("definition")
     if definition is None:
         raise FileNotFoundError(f"no table at {path}")
     kind = KeyedTable if "keys" in definition else VersionedTable
-    return kind(spark, path, **definition).read(partitions)
+    return kind(spark, path, **definition)

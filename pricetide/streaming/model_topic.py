@@ -64,7 +64,8 @@ class MinuteModels:
     def result(self) -> DataFrame:
         """The closed minutes, with their winning message and the number of customers in its model."""
         schema = "window_start timestamp, msg_id bigint, publish_ts timestamp, customers bigint, payload string"
-        return self.spark.read.schema(schema).parquet(Folder(self.spark, f"{self.location}/minute_models").create().path)
+        folder = Folder(self.spark, f"{self.location}/minute_models").create()
+        return self.spark.read.schema(schema).parquet(folder.path)
 
 
 class LateModels(TableJob):

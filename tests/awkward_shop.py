@@ -18,10 +18,17 @@ _TEXT, _INTEGER, _FLOAT, _DATE = pa.string(), pa.int64(), pa.float64(), pa.date3
 _FIELD = pa.struct({"name": _TEXT, "type": _TEXT, "mode": _TEXT, "description": _TEXT})
 
 ARROW_SCHEMAS = {
-    "customer_master": dict(customer_id=_TEXT, customer_name=_TEXT, customer_email=_TEXT, created_at=_TIME, seed=_INTEGER),
+    "customer_master": dict(
+        customer_id=_TEXT, customer_name=_TEXT, customer_email=_TEXT, created_at=_TIME, seed=_INTEGER
+    ),
     "product_catalog": dict(product_id=_TEXT, product_name=_TEXT, product_price=_FLOAT),
     "order_lines": dict(
-        order_id=_TEXT, customer_id=_TEXT, product_id=_TEXT, product_price=_FLOAT, order_quantity=_INTEGER, order_date=_TIME
+        order_id=_TEXT,
+        customer_id=_TEXT,
+        product_id=_TEXT,
+        product_price=_FLOAT,
+        order_quantity=_INTEGER,
+        order_date=_TIME,
     ),
     "table_specs": dict(spec_id=_INTEGER, dataset_name=_TEXT, table_name=_TEXT, field_specs=pa.list_(_FIELD)),
     "customer_feed": dict(
@@ -121,7 +128,8 @@ def _product_feed(rng: random.Random) -> list[tuple]:
     days = [date(2024, 2, 1), date(2024, 2, 5), date(2024, 2, 9), date(2024, 6, 3), date(2024, 7, 1)]
     prices = ["18.5", "18.50", "185e-1", "10", "33.33", "0", "-1", "$1", "Infinity", "1d", None]
     ids = ["00", "01", "03", "3", "31", "40", "", None]
-    return [(n, rng.choice(days), rng.choice(ids), rng.choice(["x", "X", "x", ""]), rng.choice(prices)) for n in range(90)]
+    names = ["x", "X", "x", ""]
+    return [(n, rng.choice(days), rng.choice(ids), rng.choice(names), rng.choice(prices)) for n in range(90)]
 
 
 def _model_messages(rng: random.Random) -> list[tuple]:
@@ -136,7 +144,8 @@ def _model_messages(rng: random.Random) -> list[tuple]:
     full = json.dumps([row("000002")])
     special = [None, "", "[]", "null", '{"a":1,"a":2}', '"text"', "7", full + " x", full[:-1], "[[1,]]", "[NaN]"]
     special += [full.replace('"', "'"), full[:-1] + ",null]", full[:-1] + ',"[1]"]']
-    special += [json.dumps([[*row("000002")[:10], bad], row("000002")]) for bad in [None, True, "NaN", " 1", [1], "1e999"]]
+    unusable = [None, True, "NaN", " 1", [1], "1e999"]
+    special += [json.dumps([[*row("000002")[:10], bad], row("000002")]) for bad in unusable]
     offsets = [0, 0, 59.999999, 60, 61, 180, 540, 900.000001, 2400, 2400, 3599.5, 3600, 3700, 4500, 4560]
     messages = []
     for number, payload in enumerate(special + [model() for _ in range(45)]):
@@ -159,7 +168,8 @@ def _sale_messages(rng: random.Random) -> list[tuple]:
 
     good = '{"customer_id":"000000","product_id":"00","product_price":2.5,"order_quantity":1}'
     edits = [("2.5", '"2.5"'), ("2.5", "NaN"), ("2.5", "1e999"), (":1}", ":1.0}"), (":1}", ":1e0}"), (":1}", ':"1"}')]
-    edits += [('"00"', "0"), ('"00"', '""'), ("}", ',"product_id":"00"}'), ("}", ',"a":1,"a":2}'), ("}", ",}"), ("}", "}}")]
+    edits += [('"00"', "0"), ('"00"', '""'), ("}", ',"product_id":"00"}'), ("}", ',"a":1,"a":2}')]
+    edits += [("}", ",}"), ("}", "}}")]
     edits += [(":1}", f":{2**63}}}"), ("customer_id", "customer\\u005fid"), ("customer_id", " customer_id")]
     special = [None, "", "null", f"[{good}]", *[good.replace(*edit) for edit in edits]]
     offsets = [0, 0, 360, 720.000001, 1000, 3240, 3540, 3600, 3900, 4200, 6000, 6000.000001, 90000]
@@ -196,7 +206,8 @@ def awkward_tables() -> dict[str, pa.Table]:
     multipliers = [0.0, 0.01, 0.0125, 0.1, 0.5, 0.5, 1.0, 2.0, 2.5, -0.5, 1e-300] * 3 + [None, nan, inf, -inf]
     lines = _order_lines(rng)
     ticks = ["22:00", "23:01", "23:01", "23:01:59.999999", "23:04", "23:41", "23:59:59"]
-    tick_times = [*[at(f"2024-07-15 {time}") for time in ticks], at("2024-07-16"), at("2024-07-16 00:16"), at("2024-07-17")]
+    tick_times = [at(f"2024-07-15 {time}") for time in ticks]
+    tick_times += [at("2024-07-16"), at("2024-07-16 00:16"), at("2024-07-17")]
     rows = {
         "customer_master": [
             (customer, NAMES[i % len(NAMES)], EMAILS[i % len(EMAILS)], at(signups[i % len(signups)]), seed)

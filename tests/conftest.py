@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs: quick compiles and cheap process starts matter more than peak speed.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-Djdk.lang.Process.launchMechanism=VFORK"
+            ),
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -48,6 +53,11 @@ def medium(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """A small shop made up of edge cases."""
@@ -56,6 +66,14 @@ def awkward(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def deserted(tmp_path_factory) -> str:
+    """A shop whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("deserted")
+    write_awkward_shop(folder, empty=True)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.local import local_frame
 
@@ -71,6 +76,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str, **results: DataFrame) -> list[tuple]:
+    """The rows of a statement over the input tables and any named Spark results."""
+    connection = duckdb_over(data_dir)
+    for name, result in results.items():
+        connection.register(name, result.toArrow())
+    return rows_of(connection.sql(sql).to_arrow_table())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result equals the statement's on the statement's columns."""
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
@@ -82,3 +95,24 @@ def land(data_dir: Path, name: str, rows: pa.Table) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+
+
+@contextmanager
+def crash_before_commit(table: str) -> Iterator[None]:
+    """Expect the block to fail where the named table has its new files but not yet its commit."""
+    write_new = Folder.write_new
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}/_commits"):
+            raise RuntimeError("the machine went down")
+        write_new(folder, name, text)
+
+    with patch.object(Folder, "write_new", failing), pytest.raises(Exception, match="the machine went down"):
+        yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
