@@ -17,13 +17,20 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def stable_sum(value: Column) -> Column:
-    """A sum of doubles in which a huge amount and its refund cancel without rounding away the cents beside them.
+def split_sums(value: Column) -> tuple[Column, Column]:
+    """The sums of the whole units and of the fractions of some doubles, to be added together last of all.
 
-    Whole units add up exactly, in any order, and are kept apart from the fractions until the end.
+    Whole units add up exactly in any order, so a huge amount and its refund cancel without rounding away
+    the cents beside them.
     """
     whole = F.rint(value)
-    return F.sum(whole) + F.sum(F.nanvl(value - whole, F.lit(0.0)))
+    return F.sum(whole).alias("whole"), F.sum(F.nanvl(value - whole, F.lit(0.0))).alias("fraction")
+
+
+def stable_sum(value: Column) -> Column:
+    """The sum of some doubles by `split_sums`, where a single aggregate does it all."""
+    whole, fraction = split_sums(value)
+    return whole + fraction
 
 
 def to_cents(price: Column) -> Column:

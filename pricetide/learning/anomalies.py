@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import is_finite
 from pricetide.functions.utc import DAY, HOUR
+from pricetide.operators.hot_keys import lookup_join
 from pricetide.operators.ordered import numbered
 from pricetide.sources.scratch import stage
 
@@ -85,8 +86,7 @@ def rank_unusual_orders(lines: DataFrame, customers: DataFrame, products: DataFr
     orders = stage(_rarest_buckets(lines, products))
     bits = {aspect: _surprise(F.col("rarest")[i]) for i, aspect in enumerate(_ASPECTS)}
     bits["timing"] += F.when(F.col("order_date") < F.col("created_at"), _BEFORE_SIGNUP_BITS).otherwise(0.0)
-    # Both sides are stored tables, so Spark can split the walk-in account's part of this join.
-    judged = orders.join(stage(_habits(orders, customers)), "customer_id").select(
+    judged = lookup_join(orders, stage(_habits(orders, customers)), ["customer_id"]).select(
         "order_id", "customer_id", *[value.alias(f"{aspect}_bits") for aspect, value in bits.items()]
     )
     parts = [F.col(f"{aspect}_bits") for aspect in _ASPECTS]

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from math import log
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +112,8 @@ def _fit(examples: DataFrame, features: Sequence[str], happened: Column) -> list
     counts = dict(cells.groupBy("label").agg(F.sum("count")).collect())
     if len(counts) < 2:
         return [log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1))] + [0.0] * len(features)
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
+    # A solver with a line search: reweighted least squares diverges once cells hold thousands of examples.
+    regression = LogisticRegression(weightCol="count", regParam=1e-4)
     fitted = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
     return [round(float(weight), 6) for weight in (fitted.intercept, *fitted.coefficients)]
 

@@ -1,8 +1,12 @@
-"""Running a chain of aggregates on one shuffle, without giving a hot key to a single task."""
+"""Aggregates and joins that send the few hot keys another way than the many ordinary ones.
+
+Hot keys are found in a small sample of the key column. The sample only picks a key's route: every row
+is processed, and either route gives the same result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +19,7 @@ _MIN_HITS = 8
 
 
 def hot_keys(rows: DataFrame, key: str, probe_share: float = PROBE_SHARE) -> list:
-    """The keys that would fill half a shuffle partition or more, judged from a sample of the key column.
-
-    There cannot be more than two of them per partition, which bounds the list.
-    """
+    """The keys that would fill half a shuffle partition or more; so at most two for each partition."""
     most = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).sample(probe_share, seed=0).rollup(key).count()
     hits = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
@@ -33,8 +34,7 @@ def fold_by_key(
 
     Left alone, Spark shuffles for each aggregate, and a leading `distinct` scatters the rows so that the
     next shuffle is just as large. Ordinary keys are instead shuffled once, by `key`. Hot keys keep
-    Spark's own plan, which reduces them inside every task first. The sample only picks a key's route;
-    every row is folded.
+    Spark's own plan, which reduces them inside every task first.
     """
     hot = hot_keys(rows, key, probe_share)
     if not hot:
@@ -42,3 +42,20 @@ def fold_by_key(
     is_hot = F.col(key).isin(hot)
     ordinary = rows.where(~is_hot | F.col(key).isNull())
     return fold(ordinary.repartition(key)).unionByName(fold(rows.where(is_hot)))
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe_share: float = PROBE_SHARE
+) -> DataFrame:
+    """An inner, left, semi or anti join with a `lookup` that has at most one row per key.
+
+    The rows of hot keys stay where they are, and their lookup rows, one per hot key, are broadcast.
+    Spark's own skew handling goes by compressed bytes, and so overlooks a crowd of equal rows.
+    """
+    fingerprint = F.xxhash64(*keys)
+    hot = hot_keys(rows.select(fingerprint.alias("key")), "key", probe_share)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    is_hot = fingerprint.isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(in_place)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import stable_sum
+from pricetide.functions.numbers import split_sums
 from pricetide.functions.utc import month_start
 from pricetide.operators.hot_keys import fold_by_key
 from pricetide.operators.ordered import with_total_before
@@ -28,12 +28,12 @@ def _spending(lines: DataFrame) -> DataFrame:
         .groupBy("customer_id", "product_id")
         .agg(
             F.sum("order_quantity").alias("units"),
-            stable_sum(line_value()).alias("revenue"),
+            *split_sums(line_value()),
             F.max("order_date").alias("last_order"),
         )
         .groupBy("customer_id")
         .agg(
-            stable_sum(F.col("revenue")).alias("revenue"),
+            (F.sum("whole") + F.sum("fraction")).alias("revenue"),
             F.max("last_order").alias("last_order"),
             F.min(preference)["product_id"].alias("favourite_product"),
         )

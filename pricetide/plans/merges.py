@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import DAY, floor_time, utc_date
+from pricetide.operators.hot_keys import lookup_join
 from pricetide.operators.latest import latest_per_key
 from pricetide.plans.feeds import ORDER_FEED, Feed, quarantine_faulty, sound_records
 from pricetide.session import concurrently
@@ -56,7 +57,8 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
 
     A record that some stored row already equals changes nothing. Any other replaces all stored rows
     of its identity, or is inserted. Only the days that gain or lose a line are rewritten, in one
-    commit. Returns the records that changed the table, with `action` and `rows_replaced`.
+    commit. Stored lines do not remember their delivery, so merge days together or oldest first.
+    Returns the records that changed the table, with `action` and `rows_replaced`.
     """
     table = order_table(warehouse)
     winners, *_ = concurrently(
@@ -69,7 +71,7 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
 
     days = table.partitions_of(changes.select(F.explode("dates_touched").alias("order_date")))
     if days:
-        kept = table.read(days).join(changes.where(F.col("rows_replaced") > 0), _LINE_IDENTITY, "left_anti")
+        kept = lookup_join(table.read(days), changes.where(F.col("rows_replaced") > 0), _LINE_IDENTITY, "left_anti")
         table.replace(kept.unionByName(changes.select(ORDERS.columns)), days)
     return changes.select(
         *_LINE_IDENTITY,
@@ -82,17 +84,15 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
 def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners that no stored row equals, with the rows they replace and the days they touch.
 
-    Matches are counted by line id and not by the join key, which leaves Spark free to split the join
-    where one identity has a great many stored copies. Orders are numbered serially, so bounding the scan
-    by the delivered ids lets Parquet skip the older part of the table.
+    Orders are numbered serially, so bounding the scan by the delivered ids lets Parquet skip the older
+    part of the table.
     """
     least, greatest = winners.agg(F.min("order_id"), F.max("order_id")).first()
     whole_line = F.struct(*ORDERS.columns)
-    offered = winners.select(*_LINE_IDENTITY, "line_id", whole_line.alias("offered"))
+    offered = winners.select(*_LINE_IDENTITY, whole_line.alias("offered"))
     matches = (
-        stored.where(F.col("order_id").between(least, greatest))
-        .join(offered, _LINE_IDENTITY)
-        .groupBy("line_id")
+        lookup_join(stored.where(F.col("order_id").between(least, greatest)), offered, _LINE_IDENTITY)
+        .groupBy(_LINE_IDENTITY)
         .agg(
             F.count("*").alias("stored_rows"),
             F.bool_or(whole_line == F.col("offered")).alias("unchanged"),
@@ -100,7 +100,7 @@ def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
         )
     )
     return (
-        winners.join(matches, "line_id", "left")
+        winners.join(matches, _LINE_IDENTITY, "left")
         .where(~F.coalesce("unchanged", F.lit(False)))
         .select(
             *ORDERS.columns,

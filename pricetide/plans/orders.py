@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import is_finite, stable_sum, to_cents
+from pricetide.functions.numbers import is_finite, split_sums, stable_sum, to_cents
 from pricetide.functions.utc import month_start, utc_date
 from pricetide.operators.hot_keys import fold_by_key
 
@@ -78,7 +78,7 @@ def revenue_by_month_and_product(lines: DataFrame) -> DataFrame:
     by order and once by customer, and the subtotals are formed only where each of those is already whole.
     """
     dated = priced_lines(lines).withColumn("month_start", month_start("order_date"))
-    sums = F.sum("order_quantity").alias("units"), stable_sum(line_value()).alias("revenue")
+    sums = F.sum("order_quantity").alias("units"), *split_sums(line_value())
     orders = fold_by_key(
         dated, "order_id", lambda rows: _at_all_levels(rows.distinct(), "order_id", F.lit(1).alias("orders"), *sums)
     )
@@ -95,7 +95,7 @@ def revenue_by_month_and_product(lines: DataFrame) -> DataFrame:
             F.sum("orders").alias("order_count"),
             F.sum("buyers").alias("buyers"),
             F.sum("units").alias("units"),
-            stable_sum(F.col("revenue")).alias("revenue"),
+            (F.sum("whole") + F.sum("fraction")).alias("revenue"),
         )
         .select(level.otherwise("total").alias("level"), "*")
     )

@@ -109,6 +109,10 @@ class VersionedTable:
         """Whether anything was ever committed."""
         return self._commits.has(_commit_name(1))
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._head()["version"]
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted(self._head()["partitions"])
@@ -148,11 +152,13 @@ class VersionedTable:
         """Add one row for each key that the table does not hold yet.
 
         Rows with equal keys must fall in the same partition. Only those partitions are searched, so
-        copies are caught however late they come, at a cost that does not grow with the history.
+        copies are caught however late they come, at a cost that does not grow with the history. The
+        stored keys are first narrowed to those in `rows`, which for a small batch needs no shuffle.
         """
         fresh = rows.select(self.columns).dropDuplicates(list(keys))
         if self.exists():
-            fresh = fresh.join(self.read(self.partitions_of(rows)).select(*keys), list(keys), "left_anti")
+            known = self.read(self.partitions_of(rows)).select(*keys).join(fresh, list(keys), "left_semi")
+            fresh = fresh.join(known, list(keys), "left_anti")
         self.append(fresh, batch)
 
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], batch: str) -> None:
@@ -201,9 +207,9 @@ class KeyedTable(VersionedTable):
         rows = self._stored(partitions)
         return self._latest(rows) if any(len(folders) > 1 for folders in self._folders(partitions)) else rows
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
         """Merge `changes`, leaving it to readers to resolve them. Suits frequent, small changes."""
-        self.append(self._latest(changes))
+        self.append(self._latest(changes), batch)
 
     def merge(self, changes: DataFrame) -> None:
         """Merge `changes` by rewriting the partitions they touch. Suits tables that are read often."""

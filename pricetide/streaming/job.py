@@ -1,20 +1,20 @@
 """Running a job that keeps its state in tables.
 
 A watermark bounds Spark's state by dropping whatever comes too late. Most of the shop's streams must
-not drop anything, so their state lies in tables partitioned by day, and each micro-batch reads and
-rewrites only the days that it touches.
+not drop anything, so their state lies in tables partitioned by day. Each micro-batch reads only the
+days that it touches, and writes only the rows that change or a day's few totals.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricetide.sources.versioned import VersionedTable
+from pricetide.sources.versioned import KeyedTable, VersionedTable
 
 
 def triggered(writer: DataStreamWriter, every_seconds: int | None) -> DataStreamWriter:
@@ -44,6 +44,11 @@ class TableJob(ABC):
     def table(self, name: str, schema: str, partition: Column | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.location}/{name}", schema, partition)
 
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str], partition: Column | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, order, partition)
+
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
         """Apply one micro-batch. `label` is the same when it is replayed, and differs between batches."""

@@ -18,7 +18,6 @@ from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.scratch import pin, stage
 from pricetide.sources.topics import Topic
-from pricetide.sources.versioned import KeyedTable
 from pricetide.streaming.job import TableJob
 
 
@@ -69,14 +68,8 @@ class LiveCampaign(TableJob):
 
         day = utc_date("publish_ts")
         self.late = self.table("late_messages", "msg_id bigint, publish_ts timestamp, arrival_ts timestamp", day)
-        self.minute_models = KeyedTable(
-            spark,
-            f"{self.location}/minute_models",
-            "window_start timestamp, publish_ts timestamp, msg_id bigint, payload string",
-            ["window_start"],
-            models.MESSAGE_ORDER,
-            day,
-        )
+        winner = "window_start timestamp, publish_ts timestamp, msg_id bigint, payload string"
+        self.minute_models = self.keyed_table("minute_models", winner, ["window_start"], models.MESSAGE_ORDER, day)
         self.ticks = self.table("ticks", SCHEMAS["campaign_ticks"])
         self.scored = self.table("scored_ticks", "tick_id bigint")
 

@@ -15,7 +15,6 @@ from pricetide.plans.models import MESSAGE_ORDER
 from pricetide.session import concurrently
 from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.sources.versioned import KeyedTable
 from pricetide.streaming.job import TableJob, cached, triggered
 
 
@@ -113,7 +112,7 @@ class CustomerModels(TableJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = "customer_id string, msg_id bigint, publish_ts timestamp, multipliers array<double>"
-        self.newest = KeyedTable(spark, f"{self.location}/customer_models", schema, ["customer_id"], MESSAGE_ORDER)
+        self.newest = self.keyed_table("customer_models", schema, ["customer_id"], MESSAGE_ORDER)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(models.judged_messages(batch.distinct())) as judged:

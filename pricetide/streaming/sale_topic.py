@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import HOUR, add_seconds, floor_time, utc_date
+from pricetide.operators.hot_keys import lookup_join
 from pricetide.operators.ordered import as_of_join
 from pricetide.operators.sessions import merge_spans
 from pricetide.plans.campaign_rules import TICK_SECONDS
@@ -15,7 +16,7 @@ from pricetide.plans.orders import line_value
 from pricetide.plans.sale_format import SALE_COLUMNS, decoded_messages, valid_sales
 from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.sources.scratch import pin
+from pricetide.sources.scratch import pin, stage
 from pricetide.streaming.job import TableJob, cached
 
 _SALES = f"msg_id bigint, publish_ts timestamp, {SALE_COLUMNS}"
@@ -80,50 +81,60 @@ class SaleWindows(_SaleCounter):
 class SaleOrders(_SaleCounter):
     """Groups each customer's sales into orders, which end at a pause of more than `gap_seconds`.
 
-    A late sale may extend an order or join two. Orders are stored by the day of their last sale, so a
-    batch reopens only those that end no earlier than one gap before its oldest sale.
+    A late sale may extend an order or join two. A batch reopens only its own customers' orders within
+    reach of their new sales. It cancels those, by a row with no sales, and adds what they have become.
     """
 
+    _TOTALS = ("sales", "units", "order_value")
+
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = TICK_SECONDS):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
         totals = "sales bigint, units bigint, order_value double"
-        schema = f"customer_id string, first_ts timestamp, last_ts timestamp, {totals}"
-        self.orders = self.table("orders", schema, utc_date("last_ts"))
+        schema = f"customer_id string, first_ts timestamp, last_ts timestamp, {totals}, revision int"
+        key = ["customer_id", "last_ts"]
+        self.orders = self.keyed_table("orders", schema, key, ["revision", "sales"], utc_date("last_ts"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self.first_deliveries(batch, label).withColumns(
-            {"first_ts": F.col("publish_ts"), "last_ts": F.col("publish_ts"), "order_value": F.col("value")}
+        fresh = self.first_deliveries(batch, label).selectExpr(
+            "customer_id", "publish_ts AS first_ts", "publish_ts AS last_ts", "sales", "units", "value AS order_value"
         )
-        oldest = fresh.agg(F.min(utc_date(add_seconds("first_ts", -self.gap_seconds)))).first()[0]
-        if oldest is None:
-            return
-        reopened = [day for day in self.orders.partitions() if day >= oldest.isoformat()]
-        spans = self.orders.read(reopened).unionByName(fresh.select(self.orders.columns))
-        orders = merge_spans(spans, "customer_id", self.gap_seconds, ["sales", "units", "order_value"])
-        self.orders.replace(orders, reopened, label)
+        reopened = self._within_reach(fresh) if self.orders.exists() else fresh.limit(0)
+        merged = merge_spans(reopened.unionByName(fresh), "customer_id", self.gap_seconds, self._TOTALS)
+        changes = merged.unionByName(reopened.withColumn("sales", F.lit(0)))
+        self.orders.upsert(changes.withColumn("revision", F.lit(self.orders.version())), label)
+
+    def _within_reach(self, fresh: DataFrame) -> DataFrame:
+        since = add_seconds(F.min("first_ts"), -self.gap_seconds)
+        oldest = fresh.agg(utc_date(since)).first()[0]
+        days = [day for day in self.orders.partitions() if oldest and day >= oldest.isoformat()]
+        reach = fresh.groupBy(F.col("customer_id").alias("buyer")).agg(since.alias("since"))
+        return self._current(days).join(reach, F.expr("customer_id = buyer AND last_ts >= since"), "left_semi")
+
+    def _current(self, days: list[str] | None) -> DataFrame:
+        return self.orders.read(days).where(F.col("sales") > 0).drop("revision")
 
     def result(self) -> DataFrame:
-        return self.orders.read()
+        return self._current(None)
 
 
 class BookingMatch(TableJob):
     """Finds for each sale the first order line that books it within an hour, whichever of the two comes first.
 
     A line books a sale if customer, product and quantity agree. The match is an as-of join, so the
-    walk-in account's sales are never paired with all of its lines.
+    walk-in account's sales are never paired with all of its lines. A batch matches its own sales, and
+    again the stored ones that its lines could book.
     """
 
     _KEYS = ("customer_id", "product_id", "order_quantity")
-    _KEY_COLUMNS = "customer_id string, product_id string, order_quantity bigint"
+    _SALE = ("msg_id", "publish_ts", *_KEYS)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        booking = "order_id string, booked_at timestamp"
-        self.lines = self.table("lines", f"{self._KEY_COLUMNS}, {booking}", utc_date("booked_at"))
-        self.matches = self.table(
-            "matches", f"msg_id bigint, publish_ts timestamp, {self._KEY_COLUMNS}, {booking}", utc_date("publish_ts")
-        )
+        booking = "customer_id string, product_id string, order_quantity bigint, order_id string, booked_at timestamp"
+        self.lines = self.table("lines", booking, utc_date("booked_at"))
+        schema = f"msg_id bigint, publish_ts timestamp, {booking}, revision int"
+        self.matches = self.keyed_table("matches", schema, self._SALE, ["revision"], utc_date("publish_ts"))
 
     @staticmethod
     def combine(messages: DataFrame, lines: DataFrame) -> DataFrame:
@@ -131,26 +142,31 @@ class BookingMatch(TableJob):
         return messages.unionByName(lines, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        lines = batch.where(F.col("msg_id").isNull()).withColumnRenamed("order_date", "booked_at")
-        messages = batch.where(F.col("msg_id").isNotNull()).select("msg_id", "publish_ts", "payload")
-        with cached(valid_sales(decoded_messages(messages))) as arrived:
-            _, sale_days = concurrently(
-                self.spark, lambda: self.lines.append(lines, label), lambda: self.matches.partitions_of(arrived)
-            )
-            days = self._days_reached_by_new_lines().union(sale_days)
-            if days:
-                columns = ["msg_id", "publish_ts", *self._KEYS]
-                sales = self.matches.read(days).select(columns).unionByName(arrived.select(columns)).distinct()
-                next_days = {(date.fromisoformat(day) + timedelta(1)).isoformat() for day in days}
-                self.matches.replace(self._match(sales, self.lines.read(days | next_days)), days)
-
-    def _days_reached_by_new_lines(self) -> set[str]:
+        new_lines = batch.where(F.col("msg_id").isNull()).withColumnRenamed("order_date", "booked_at")
+        messages = batch.where(F.col("msg_id").isNotNull()).select("msg_id", "publish_ts", "payload").distinct()
+        sales, _ = concurrently(
+            self.spark,
+            lambda: stage(valid_sales(decoded_messages(messages)).select(*self._SALE)),
+            lambda: self.lines.append(new_lines, label),
+        )
+        if self.matches.exists():
+            sales = stage(sales.unionByName(self._reached_by_new_lines()).distinct())
+            wanted = sales.select(*self._KEYS).distinct()
+            lines = lookup_join(self._lines_around(sales), wanted, self._KEYS, "left_semi")
+        else:
+            lines = self._lines_around(sales)
+        self.matches.append(self._match(sales, lines).withColumn("revision", F.lit(self.matches.version())), label)
+
+    def _reached_by_new_lines(self) -> DataFrame:
         """A line can book stored sales of its own day and, just after midnight, of the day before."""
-        stored_days = set(self.matches.partitions())
-        if not stored_days:
-            return stored_days
+        new_lines = self.lines.last_added()
         reach = F.explode(F.array("booked_at", add_seconds("booked_at", -HOUR))).alias("publish_ts")
-        return stored_days.intersection(self.matches.partitions_of(self.lines.last_added().select(reach)))
+        stored = self.matches.read(self.matches.partitions_of(new_lines.select(reach))).select(*self._SALE)
+        return lookup_join(stored, new_lines.select(*self._KEYS).distinct(), self._KEYS, "left_semi")
+
+    def _lines_around(self, sales: DataFrame) -> DataFrame:
+        days = [date.fromisoformat(day) for day in self.matches.partitions_of(sales)]
+        return self.lines.read(str(day + timedelta(ahead)) for day in days for ahead in (0, 1))
 
     def _match(self, sales: DataFrame, lines: DataFrame) -> DataFrame:
         bookings = lines.groupBy(*self._KEYS, "booked_at").agg(F.min("order_id").alias("order_id"))
@@ -160,4 +176,4 @@ class BookingMatch(TableJob):
 
     def result(self) -> DataFrame:
         """Every sale, with `order_id` and `booked_at` null if nothing has booked it so far."""
-        return self.matches.read().drop("order_quantity")
+        return self.matches.read().drop("order_quantity", "revision")

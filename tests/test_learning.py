@@ -45,15 +45,17 @@ def test_predictions_are_finite_and_ignore_later_lines_repeats_and_layout(spark,
     assert_rows(rows_of(PREDICTIONS[name](past.union(past).repartition(5), customers, products)), predicted)
 
 
-def test_purchase_chances_beat_each_products_true_share_of_buyers(spark, medium):
+@pytest.mark.parametrize("shop", ["medium", "large"])
+def test_purchase_chances_beat_each_products_true_share_of_buyers(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
     ((missing, least, greatest, error_ratio),) = sql_rows(
-        medium,
+        data_dir,
         f"""SELECT 10 * (SELECT count(*) FROM customer_master) - count(*), min(multiplier), max(multiplier),
                    sum((multiplier - bought) ^ 2) / sum((share - bought) ^ 2)
             FROM (SELECT multiplier, coalesce(hit, 0) AS bought, avg(bought) OVER (PARTITION BY product_id) AS share
                   FROM model LEFT JOIN (SELECT DISTINCT customer_id, product_id, 1 AS hit FROM {UNSEEN})
                   USING (customer_id, product_id))""",
-        model=learning.campaign_model_train(spark, medium),
+        model=learning.campaign_model_train(spark, data_dir),
     )
     assert missing == 0 and 0 <= least <= greatest <= 1
     assert error_ratio < 0.88

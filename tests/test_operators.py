@@ -14,7 +14,7 @@ from pricetide.operators import ordered, sampling
 from pricetide.operators.components import component_roots
 from pricetide.operators.fan_out import fan_out
 from pricetide.operators.groups import with_group_min, with_group_size
-from pricetide.operators.hot_keys import fold_by_key, hot_keys
+from pricetide.operators.hot_keys import fold_by_key, hot_keys, lookup_join
 from pricetide.operators.item_sets import overlaps
 from pricetide.operators.latest import latest_per_key
 from pricetide.operators.sessions import merge_spans
@@ -96,6 +96,14 @@ def test_a_third_of_the_rows_is_found_hot_and_the_rest_is_shuffled_once(spark):
     assert physical_plan(fold_by_key(rows.where("key >= 0"), "key", distinct_times)).count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("listed", [["hot", "a"], ["b"]])
+def test_a_lookup_join_is_a_plain_join_whether_or_not_the_hot_key_is_listed(spark, events, how, listed):
+    lookup = local_frame(spark, [(key, key.upper()) for key in listed], "key string, name string")
+    joined = lookup_join(events, lookup, ["key"], how, probe_share=1.0)
+    assert rows_of(joined) == rows_of(events.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("page_entries", [100, 2])
 def test_fan_out_keeps_every_value_with_one_page_or_many(spark, events, page_entries):
     values = [('q"\\', 0.1), ("", math.nan), (None, -math.inf), ("é", None), ("é", None), ("07", 5e-324)]

@@ -17,7 +17,7 @@ from pricetide.queries.reference_sql import reference_sql
 from pricetide.sources.inputs import read_table, read_tables, stream_table
 from pricetide.sources.local import local_frame
 from pricetide.sources.topics import FolderTopic
-from pricetide.streaming.live_campaign import LiveCampaign, as_ticks
+from pricetide.streaming.live_campaign import LiveCampaign, as_ticks, clock_ticks
 from pricetide.streaming.model_topic import CustomerModels, LateModels, MinuteModels, ModelSilences
 from pricetide.streaming.order_feed import OrderFeedLoad
 from pricetide.streaming.sale_topic import BookingMatch, SaleIngest, SaleOrders, SaleWindows
@@ -154,6 +154,19 @@ def test_a_tick_waits_for_a_quiet_topic_only_as_long_as_its_patience(spark, new_
     assert job.scored.read().count() == scored
 
 
+def test_ticks_from_the_clock_are_scored_as_they_come(spark, awkward, new_campaign):
+    job = new_campaign(patience=timedelta(0))
+    query = job.start(job.combine(stream_table(spark, awkward, "model_messages"), clock_ticks(spark, 2)), 1)
+    try:
+        for _ in range(120):
+            if job.scored.exists() or query.awaitTermination(1):
+                break
+    finally:
+        query.stop()
+    tick_ids = rows_of(job.scored.read())
+    assert tick_ids and len(set(tick_ids)) == len(tick_ids)
+
+
 def test_all_moments_of_a_period_give_the_same_tick(spark):
     moments = [(at(f"2024-07-15 {time}"),) for time in ("19:00", "19:05:59.999", "19:06")]
     first, repeat, second = rows_of(as_ticks(local_frame(spark, moments, "timestamp timestamp")))
