@@ -150,6 +150,13 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     campaign_runs.run_from_feeds(_warehouse(spark, args), *read_tables(spark, args.data, *names), rules=rules)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    """An input table as a stream, or in place of a message table the Kafka topic that was named."""
+    if args.topic and table.endswith("_messages"):
+        return KafkaTopic.at(spark, args.topic).stream()
+    return stream_table(spark, args.data, table, args.files_per_batch)
+
+
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the model topic and publish every tick's sales: the stored ticks, or with --live the clock's."""
     job = LiveCampaign(
@@ -160,14 +167,11 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
         CampaignRules(args.activity_threshold),
         patience=timedelta(seconds=args.patience) if args.live else None,
     )
-    if args.model_topic:
-        messages = KafkaTopic.at(spark, args.model_topic).stream()
-    else:
-        messages = stream_table(spark, args.data, "model_messages")
+    messages = _follow(spark, args, "model_messages")
     if args.live:
         job.start(job.combine(messages, clock_ticks(spark)), TICK_SECONDS).awaitTermination()
     else:
-        job.catch_up(job.combine(messages, stream_table(spark, args.data, "campaign_ticks")))
+        job.catch_up(job.combine(messages, _follow(spark, args, "campaign_ticks")))
         job.finish()
 
 
@@ -176,7 +180,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_class, sources = _STREAM_JOBS[args.job]
     lookups = read_tables(spark, args.data, "product_catalog") if job_class is sale_topic.SaleIngest else []
     job = job_class(spark, args.location, *lookups)
-    inputs = [stream_table(spark, args.data, name, args.files_per_batch) for name in sources]
+    inputs = [_follow(spark, args, name) for name in sources]
     stream = job.combine(*inputs) if len(inputs) > 1 else inputs[0]
     if args.every is None:
         job.catch_up(stream)
@@ -206,7 +210,6 @@ def _parser() -> argparse.ArgumentParser:
 
     dates = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "load dates to run; default all"}
     topic = {"required": True, "help": "a folder, or kafka://servers/topic"}
-    location = {"required": True, "help": "folder for the job's tables and checkpoint"}
 
     sub = command("query", _query)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -250,18 +253,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("chain", _chain, warehouse=True, rules=True)
 
-    sub = command("campaign", _campaign, rules=True)
-    sub.add_argument("--location", **location)
-    sub.add_argument("--output-topic", **topic)
-    sub.add_argument("--model-topic", help="kafka://servers/topic; default the model_messages table")
-    sub.add_argument("--live", action="store_true")
-    sub.add_argument("--patience", type=int, default=0, help="seconds that a live tick waits for a quiet topic")
-
-    sub = command("stream", _stream)
-    sub.add_argument("job", choices=sorted(_STREAM_JOBS))
-    sub.add_argument("--location", **location)
-    sub.add_argument("--every", type=int, metavar="SECONDS")
-    sub.add_argument("--files-per-batch", type=int)
+    campaign = command("campaign", _campaign, rules=True)
+    campaign.add_argument("--output-topic", **topic)
+    campaign.add_argument("--live", action="store_true")
+    campaign.add_argument("--patience", type=int, default=0, help="seconds that a live tick waits for a quiet topic")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=sorted(_STREAM_JOBS))
+    stream.add_argument("--every", type=int, metavar="SECONDS")
+
+    for sub in (campaign, stream):
+        sub.add_argument("--location", required=True, help="folder for the job's tables and checkpoint")
+        sub.add_argument("--topic", help="kafka://servers/topic to follow in place of the message table")
+        sub.add_argument("--files-per-batch", type=int)
     return parser
 
 

@@ -91,5 +91,5 @@ def rank_unusual_orders(lines: DataFrame, customers: DataFrame, products: DataFr
     )
     parts = [F.col(f"{aspect}_bits") for aspect in _ASPECTS]
     named = [F.struct(part.alias("bits"), F.lit(aspect).alias("aspect")) for part, aspect in zip(parts, _ASPECTS)]
-    ranked = numbered(judged.withColumn("score", sum(parts)), [F.desc("score"), "order_id"], "review_rank")
+    ranked = numbered(stage(judged).withColumn("score", sum(parts)), [F.desc("score"), "order_id"], "review_rank")
     return ranked.withColumns({"review_rank": F.col("review_rank") + 1, "main_reason": F.greatest(*named)["aspect"]})

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.binding import with_columns_once
 from pricetide.functions.utc import utc_date
 from pricetide.learning.history import HORIZON_DAYS, lines_before
 from pricetide.plans.model_format import MODEL_PRODUCTS
@@ -75,9 +76,14 @@ def _features(activity: DataFrame, moment: str, today: date) -> DataFrame:
     """Add the features at the moment `then` or `now`. A taste for a product is shrunk to everybody's."""
     known = F.col(moment)
     orders = F.coalesce(known["orders"], F.lit(0.0))
-    purchases = [F.coalesce(known["purchases"][position], F.lit(0.0)) for position in _POSITIONS]
-    overall = activity.agg(F.max(known["first_age"]), F.sum(orders), *map(F.sum, purchases)).first()
+    purchases = F.coalesce(known["purchases"], array_literal([0.0] * len(_POSITIONS), "double"))
+    totals = [F.sum(purchases[position]) for position in _POSITIONS]
+    overall = activity.agg(F.max(known["first_age"]), F.sum(orders), *totals).first()
     history_days, all_orders, *all_purchases = (value or 0 for value in overall)
+    usual = array_literal([(bought + 0.5) / (all_orders + 1) for bought in all_purchases], "double")
+
+    def log_taste(own: Column, share: Column) -> Column:
+        return F.log((F.coalesce(own, F.lit(0.0)) + _PRIOR_TASTE * share) / (orders + _PRIOR_TASTE))
 
     signed_up = F.datediff(F.lit(today), utc_date("created_at"))
     observed = F.greatest(F.least(signed_up, F.lit(history_days)), known["first_age"], F.lit(0))
@@ -86,18 +92,13 @@ def _features(activity: DataFrame, moment: str, today: date) -> DataFrame:
     silence = F.coalesce(known["silence"], observed)
     # The share of the horizon in which the account exists; some sign up only during or after it.
     presence = F.greatest(F.least(1 + signed_up / HORIZON_DAYS, F.lit(1.0)), F.lit(0.01))
-    tastes = [
-        F.log((own + _PRIOR_TASTE * (everybody + 0.5) / (all_orders + 1)) / (orders + _PRIOR_TASTE))
-        for own, everybody in zip(purchases, all_purchases)
-    ]
-    return activity.withColumns(
-        {
-            "log_rate": F.log(rate * F.when(orders > 0, 1.0).otherwise(presence)),
-            "log_silence": F.log1p(silence),
-            "missed_orders": F.log1p(silence * rate),
-            "log_seed": F.log1p(F.greatest("seed", F.lit(0))),
-            "log_tastes": F.array(*tastes),
-        }
+    return with_columns_once(
+        activity,
+        log_rate=F.log(rate * F.when(orders > 0, 1.0).otherwise(presence)),
+        log_silence=F.log1p(silence),
+        missed_orders=F.log1p(silence * rate),
+        log_seed=F.log1p(F.greatest("seed", F.lit(0))),
+        log_tastes=F.zip_with(purchases, usual, log_taste),
     )
 
 
@@ -131,11 +132,8 @@ def purchase_chances(lines: DataFrame, customers: DataFrame, cutoff: date) -> Da
     )
     bought = F.bit_get(F.coalesce("between", F.lit(0)), "position")
     weights = _fit(examples, ["log_rate", "missed_orders", "log_taste"], bought)
-    chances = [
-        _chance(weights, [F.col("log_rate"), F.col("missed_orders"), F.col("log_tastes")[position]])
-        for position in _POSITIONS
-    ]
-    return _features(activity, "now", cutoff).select("customer_id", F.array(*chances).alias("multipliers"))
+    chances = F.transform("log_tastes", lambda it: _chance(weights, [F.col("log_rate"), F.col("missed_orders"), it]))
+    return stage(_features(activity, "now", cutoff).select("customer_id", chances.alias("multipliers")))
 
 
 def lapse_risks(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:

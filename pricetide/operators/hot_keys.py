@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.session import shuffle_partitions
+from pricetide.session import shuffle_partitions, spread_by
 
 PROBE_SHARE = 0.002
 # A key that the probe meets less often than this is too small to hold up a task, whatever its share.
@@ -22,9 +22,9 @@ def hot_keys(rows: DataFrame, key: str, probe_share: float = PROBE_SHARE) -> lis
     """The keys that would fill half a shuffle partition or more; so at most two for each partition."""
     most = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).sample(probe_share, seed=0).rollup(key).count()
-    hits = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
+    hits = dict(counts.where(F.col("count") >= _MIN_HITS).orderBy(F.desc("count")).limit(most + 1).collect())
     total = hits.pop(None, 0)
-    return [value for value, count in hits.items() if count >= max(_MIN_HITS, total / most)]
+    return [value for value, count in hits.items() if count >= total / most]
 
 
 def fold_by_key(
@@ -38,10 +38,10 @@ def fold_by_key(
     """
     hot = hot_keys(rows, key, probe_share)
     if not hot:
-        return fold(rows.repartition(key))
+        return fold(spread_by(rows, key))
     is_hot = F.col(key).isin(hot)
     ordinary = rows.where(~is_hot | F.col(key).isNull())
-    return fold(ordinary.repartition(key)).unionByName(fold(rows.where(is_hot)))
+    return fold(spread_by(ordinary, key)).unionByName(fold(rows.where(is_hot)))
 
 
 def lookup_join(

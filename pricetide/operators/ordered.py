@@ -2,7 +2,7 @@
 
 A window gives each key to one task, and a window without keys gives it everything. These operators
 cut the order into ranges of about equal size, called slices, work inside each slice, and then hand one
-value from each slice to the next. Only slice numbers and totals pass through the driver.
+value from each slice to the next. Only slice numbers and totals are ever collected.
 
 `slices` fixes the number of slices; by default Spark sizes them. Keys must not be null.
 """

@@ -1,6 +1,8 @@
-"""What a campaign would do under a stored model, without writing out its sales.
+"""What a campaign would do under a stored model, without listing its sales.
 
-Ticks with the same day factor have the same outcome, so each report scores every distinct factor once.
+Ticks with the same day factor have the same outcome, and so do all offers that take the default
+multiplier. Only the model's own rows are therefore looked at, once per distinct factor; the other offers
+are counted as what remains of the active customers. The work follows the model, not customers x products.
 """
 
 from __future__ import annotations
@@ -20,26 +22,83 @@ from pricetide.plans.campaign_rules import (
     activity,
     sale_price,
 )
-from pricetide.plans.scoring import reachable_customers, selling_offers
+from pricetide.plans.scoring import reachable_customers
+from pricetide.session import spread_by
 from pricetide.sources.local import array_literal
 from pricetide.sources.scratch import pin
 
 SWEEP_THRESHOLDS = (0, 25, 50, 75, 100, 150)
+_REACH = ("active", "buyers", "sales")
 
 
 def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def _times(count: Column, price: Column) -> Column:
+    """The value of `count` sales. No sales are worth nothing, even at a price that is not finite."""
+    return F.when(count > 0, count * price).otherwise(0.0)
+
+
 def _day_factors(ticks: DataFrame) -> DataFrame:
     """Each `day_factor` with its number of `ticks`."""
     return pin(ticks.groupBy("day_factor").agg(F.count("*").alias("ticks")))
 
 
-def _active_by_seed(factors: DataFrame, customers: DataFrame, rules: CampaignRules) -> DataFrame:
-    """Each row of `factors` with each `seed` that is active at it, and the `active` customers who have it."""
-    seeds = reachable_customers(customers, factors, rules).groupBy("seed").agg(F.count("*").alias("active"))
-    return fan_out(seeds, factors).where(rules.is_active(F.col("day_factor")))
+class _Outcomes:
+    """The campaign's outcome at each row of `factors`, added up by product or by seed."""
+
+    def __init__(
+        self, factors: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
+    ):
+        day_factor = F.col("day_factor")
+        audience = reachable_customers(customers, factors, rules)
+        seeds = audience.groupBy("seed").agg(F.count("*").alias("active"))
+        self.prices = products.select("product_id", "product_price")
+        entries = spread_by(model.join(self.prices, "product_id"), "customer_id").join(audience, "customer_id")
+
+        self.factor_columns = factors.columns
+        self.active = fan_out(seeds, factors).where(rules.is_active(day_factor))
+        self.named = fan_out(entries, factors).where(rules.is_active(day_factor))
+        self.sells = rules.sells(F.col("multiplier"), day_factor)
+        self.default_sales = rules.default_sells(day_factor).cast("bigint")
+
+    def by_product(self) -> DataFrame:
+        """Per factor with active customers, and product: its `product_price` and the sales at one such tick.
+
+        `unmodelled` counts the sales there would be with no model, `defaulted` those at the default
+        multiplier, and `sold` those at the model's, which come with their total `discounts` and `takings`.
+        """
+        discount = F.col("product_price") * F.col("multiplier") * DISCOUNT_PER_MULTIPLIER
+        named = self.named.groupBy("day_factor", "product_id").agg(
+            F.count("*").alias("named"),
+            F.count_if(self.sells).alias("sold"),
+            F.sum(F.when(self.sells, discount)).alias("discounts"),
+            F.sum(F.when(self.sells, sale_price(F.col("product_price"), F.col("multiplier")))).alias("takings"),
+        )
+        cells = fan_out(self.prices, self.active.groupBy(self.factor_columns).agg(F.sum("active").alias("active")))
+        return cells.join(named, ["day_factor", "product_id"], "left").select(
+            *cells.columns,
+            *map(_or_zero, ["sold", "discounts", "takings"]),
+            (self.default_sales * F.col("active")).alias("unmodelled"),
+            (self.default_sales * (F.col("active") - _or_zero("named"))).alias("defaulted"),
+        )
+
+    def by_seed(self) -> DataFrame:
+        """Rows whose sums per `seed` and `day_factor` are the `active` customers, the `buyers` and the `sales`.
+
+        Everybody is first counted as if there were no model; each customer in the model then corrects that.
+        """
+        usual = self.default_sales * self.prices.count()
+        usually_buys = (usual > 0).cast("bigint")
+        active = F.col("active")
+        everybody = self.active.withColumns({"buyers": active * usually_buys, "sales": active * usual})
+        corrections = (
+            self.named.groupBy("customer_id", "seed", "day_factor")
+            .agg((F.count_if(self.sells) - self.default_sales * F.count("*")).alias("sales"))
+            .withColumn("buyers", (usual + F.col("sales") > 0).cast("bigint") - usually_buys)
+        )
+        return everybody.unionByName(corrections, allowMissingColumns=True).select("seed", "day_factor", *_REACH)
 
 
 def tick_summary(
@@ -50,22 +109,18 @@ def tick_summary(
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """Per tick: active customers, buyers, sales, their value at list price, and the discount given."""
-    factors = _day_factors(ticks)
-    active = _active_by_seed(factors, customers, rules).groupBy("day_factor").agg(F.sum("active").alias("active"))
-    totals = ["sales", "list_total", "discount_total"]
-    sold = (
-        selling_offers(factors, customers, products, model, rules)
-        .groupBy("customer_id", "day_factor")
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("list_price").alias("list_total"),
-            F.sum(F.col("list_price") * F.col("multiplier") * DISCOUNT_PER_MULTIPLIER).alias("discount_total"),
-        )
-        .groupBy("day_factor")
-        .agg(F.count("*").alias("buyers"), *[F.sum(name).alias(name) for name in totals])
+    outcomes = _Outcomes(_day_factors(ticks), customers, products, model, rules)
+    price, defaulted = F.col("product_price"), F.col("defaulted")
+    default_discount = price * rules.default_multiplier * DISCOUNT_PER_MULTIPLIER
+    values = outcomes.by_product().select(
+        "day_factor",
+        _times(F.col("sold") + defaulted, price).alias("list_total"),
+        (F.col("discounts") + _times(defaulted, default_discount)).alias("discount_total"),
     )
-    figures = ticks.join(active, "day_factor", "left").join(sold, "day_factor", "left")
-    return figures.select("tick_id", "day_factor", *map(_or_zero, ["active", "buyers", *totals]))
+    names = [*_REACH, "list_total", "discount_total"]
+    figures = outcomes.by_seed().unionByName(values, allowMissingColumns=True)
+    totals = figures.groupBy("day_factor").agg(*[F.sum(name).alias(name) for name in names])
+    return ticks.join(totals, "day_factor", "left").select("tick_id", "day_factor", *map(_or_zero, names))
 
 
 def model_lift(
@@ -75,42 +130,25 @@ def model_lift(
     model: DataFrame,
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
-    """Per product: the sales gained, lost and kept against having no model, and the takings of both.
-
-    Without a model every product sells to the same customers, so that side is a single count.
-    """
-    factors = _day_factors(ticks)
-    default_sells = rules.default_sells(F.col("day_factor"))
-    default_sales = (
-        _active_by_seed(factors, customers, rules)
-        .where(default_sells)
-        .agg(F.coalesce(F.sum(F.col("active") * F.col("ticks")), F.lit(0)))
-        .scalar()
-    )
-    price = sale_price(F.col("list_price"), F.col("multiplier"))
-    with_model = (
-        selling_offers(factors, customers, products, model, rules)
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.when(~default_sells, F.col("ticks"))).alias("gained"),
-            F.sum(F.when(default_sells, F.col("ticks"))).alias("kept"),
-            F.sum(price * F.col("ticks")).alias("model_total"),
-        )
-    )
-    without = F.col("default_sales")
+    """Per product: the sales gained, lost and kept against having no model, and the takings of both."""
+    with_model, without = F.col("sold") + F.col("defaulted"), F.col("unmodelled")
+    # Where the default sells, it sells to everybody, so the model can then only lose sales.
+    kept = F.least(with_model, without)
     default_price = sale_price(F.col("product_price"), F.lit(rules.default_multiplier))
-    return (
-        products.withColumn("default_sales", default_sales)
-        .join(with_model, "product_id", "left")
-        .select(
-            "product_id",
-            _or_zero("gained"),
-            (without - F.coalesce("kept", F.lit(0))).alias("lost"),
-            _or_zero("kept"),
-            _or_zero("model_total"),
-            F.when(without > 0, without * default_price).otherwise(0.0).alias("default_total"),
-        )
+    per_tick = {
+        "gained": with_model - kept,
+        "lost": without - kept,
+        "kept": kept,
+        "model_total": F.col("takings") + _times(F.col("defaulted"), default_price),
+        "default_total": _times(without, default_price),
+    }
+    totals = (
+        _Outcomes(_day_factors(ticks), customers, products, model, rules)
+        .by_product()
+        .groupBy("product_id")
+        .agg(*[F.sum(value * F.col("ticks")).alias(name) for name, value in per_tick.items()])
     )
+    return products.join(totals, "product_id", "left").select("product_id", *map(_or_zero, per_tick))
 
 
 def threshold_sweep(
@@ -122,27 +160,20 @@ def threshold_sweep(
 ) -> DataFrame:
     """Active customers, buyers and sales for each activity threshold and each day factor from 1 to 10.
 
-    The campaign is scored once, at the lowest threshold, and added up by seed; higher thresholds only
+    The campaign is worked out once, at the lowest threshold, and added up by seed; higher thresholds only
     leave seeds out.
     """
     factors = customers.sparkSession.range(MIN_DAY_FACTOR, MAX_DAY_FACTOR + 1, numPartitions=1).toDF("day_factor")
-    each_threshold = F.explode(array_literal(sorted(set(thresholds)), "bigint")).alias("threshold")
     widest = replace(rules, activity_threshold=float(min(thresholds)))
-    buying = (
-        selling_offers(factors, customers, products, model, widest)
-        .groupBy("customer_id", "seed", "day_factor")
-        .agg(F.count("*").alias("sales"))
-        .groupBy("seed", "day_factor")
-        .agg(F.count("*").alias("buyers"), F.sum("sales").alias("sales"))
-    )
-    counts = ["active", "buyers", "sales"]
     passes = activity(F.col("day_factor")) > F.col("threshold")
     # The bare factors are in the union so that a cell in which nobody qualifies still has its row.
     return (
-        _active_by_seed(factors, customers, widest)
-        .unionByName(buying, allowMissingColumns=True)
+        _Outcomes(factors, customers, products, model, widest)
+        .by_seed()
         .unionByName(factors, allowMissingColumns=True)
-        .select("*", each_threshold)
+        .groupBy("seed", "day_factor")
+        .agg(*[F.sum(name).alias(name) for name in _REACH])
+        .withColumn("threshold", F.explode(array_literal(sorted(set(thresholds)), "bigint")))
         .groupBy("threshold", "day_factor")
-        .agg(*[F.coalesce(F.sum(F.when(passes, F.col(name))), F.lit(0)).alias(name) for name in counts])
+        .agg(*[F.coalesce(F.sum(F.when(passes, F.col(name))), F.lit(0)).alias(name) for name in _REACH])
     )

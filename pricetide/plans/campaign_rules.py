@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import is_finite
+
 TICK_SECONDS = 360
 MIN_DAY_FACTOR = 1
 MAX_DAY_FACTOR = 10
@@ -27,8 +29,8 @@ class CampaignRules:
         return activity(day_factor) > self.activity_threshold
 
     def sells(self, multiplier: Column, day_factor: Column) -> Column:
-        """Whether an offer to an active customer sells. NaN, which Spark ranks highest, never does."""
-        return ~F.isnan(multiplier) & (multiplier * day_factor >= self.min_impact)
+        """Whether an offer to an active customer sells. A null, NaN or infinite multiplier never does."""
+        return is_finite(multiplier) & (multiplier * day_factor >= self.min_impact)
 
     def default_sells(self, day_factor: Column) -> Column:
         """Whether a product sells that the model has no multiplier for."""

@@ -129,4 +129,5 @@ def book_as_orders(sales: DataFrame, ticks: DataFrame, lines: DataFrame) -> Data
     first_free = F.coalesce(lines.agg(F.max(number) + 1).scalar(), F.lit(0))
     order_id = zero_pad(first_free + F.col("serial"), ID_WIDTHS["order_id"])
     booked = numbered(orders, ["order_date", *buyer], "serial").withColumn("order_id", order_id)
-    return sales.join(booked, buyer).select(ORDERS.columns)
+    # Sales compress so well that Spark, going by file size, would broadcast millions of them.
+    return sales.join(booked.hint("merge"), buyer).select(ORDERS.columns)

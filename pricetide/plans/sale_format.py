@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.binding import bind, with_columns_once
 from pricetide.functions.json_text import json_members, string_value
 from pricetide.functions.text_forms import parse_float, parse_integer, parse_text, wholly_matches
+from pricetide.sources.topics import FolderTopic
 
 SALE_FIELDS = ["customer_id", "product_id", "product_price", "order_quantity"]
 SALE_COLUMNS = "customer_id string, product_id string, product_price double, order_quantity bigint"
@@ -73,6 +74,6 @@ def campaign_messages(sales: DataFrame) -> DataFrame:
     )
 
 
-def campaign_sales(published: DataFrame) -> DataFrame:
-    """The sales in messages that `campaign_messages` made."""
-    return published.select(F.from_json("payload", f"tick_id bigint, {SALE_COLUMNS}").alias("sale")).select("sale.*")
+def campaign_sales(topic: FolderTopic) -> DataFrame:
+    """The sales in a topic of `campaign_messages`."""
+    return topic.read_objects(f"tick_id bigint, {SALE_COLUMNS}")

@@ -8,15 +8,14 @@ products and ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
-from pricetide.functions.numbers import is_finite
 from pricetide.operators.fan_out import fan_out
 from pricetide.plans.campaign_rules import CampaignRules, sale_price
 from pricetide.plans.model_format import MODEL_PRODUCTS
-from pricetide.session import shuffle_partitions
+from pricetide.session import spread_by
 from pricetide.sources.local import array_literal
 
 SALE_KEY = ["tick_id", "customer_id", "product_id"]
@@ -29,11 +28,6 @@ def reachable_customers(customers: DataFrame, ticks: DataFrame, rules: CampaignR
     return customers.where(rules.is_active(least) | rules.is_active(greatest)).select("customer_id", "seed")
 
 
-def _spread(customers: DataFrame) -> DataFrame:
-    """Fix the parallelism ahead of a fan-out; left to itself, Spark sizes tasks by their small input."""
-    return customers.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
-
-
 def _offers(audience: DataFrame, products: DataFrame, rules: CampaignRules) -> DataFrame:
     """Rows with a `model` map or null, once per catalog product, with its `list_price` and `multiplier`."""
     offers = fan_out(audience, products.select("product_id", F.col("product_price").alias("list_price")))
@@ -41,12 +35,9 @@ def _offers(audience: DataFrame, products: DataFrame, rules: CampaignRules) -> D
     return offers.withColumn("multiplier", multiplier).drop("model")
 
 
-def _sells(rules: CampaignRules) -> Column:
-    return rules.sells(F.col("multiplier"), F.col("day_factor"))
-
-
-def _as_sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame:
-    return offers.select(
+def _sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame:
+    """Those of the offers to active customers that sell, with their price and a drawn quantity."""
+    return offers.where(rules.sells(F.col("multiplier"), F.col("day_factor"))).select(
         *SALE_KEY,
         *extra,
         "multiplier",
@@ -55,26 +46,6 @@ def _as_sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame
     )
 
 
-def selling_offers(
-    turns: DataFrame, customers: DataFrame, products: DataFrame, model: DataFrame, rules: CampaignRules
-) -> DataFrame:
-    """The offers that sell under a stored model at each row of `turns`, which needs only a `day_factor`.
-
-    Columns: those of `turns`, `customer_id`, `seed`, `product_id`, `list_price` and `multiplier`. A
-    null or infinite multiplier is held as NaN, so that it neither sells nor gives way to the default.
-    """
-    usable = F.when(is_finite("multiplier"), F.col("multiplier")).otherwise(float("nan"))
-    # Only catalog products enter a customer's map, which bounds its size.
-    models = (
-        model.join(products, "product_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("product_id", usable))).alias("model"))
-    )
-    audience = _spread(reachable_customers(customers, turns, rules)).join(models, "customer_id", "left")
-    offers = fan_out(_offers(audience, products, rules), turns)
-    return offers.where(_sells(rules) & rules.is_active(F.col("day_factor")))
-
-
 def score_stored_model(
     ticks: DataFrame,
     customers: DataFrame,
@@ -83,7 +54,18 @@ def score_stored_model(
     rules: CampaignRules = CampaignRules(),
 ) -> DataFrame:
     """The sales of every tick under one model of (`customer_id`, `product_id`, `multiplier`), of any size."""
-    return _as_sales(selling_offers(ticks.select("tick_id", "day_factor"), customers, products, model, rules), rules)
+    # A null multiplier is held as NaN, so that it neither sells nor gives way to the default.
+    entry = F.struct("product_id", F.coalesce("multiplier", F.lit(float("nan"))))
+    # Only catalog products enter a customer's map, which bounds its size.
+    models = (
+        model.join(products, "product_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("model"))
+    )
+    audience = spread_by(reachable_customers(customers, ticks, rules), "customer_id")
+    offers = _offers(audience.join(models, "customer_id", "left"), products, rules)
+    at_ticks = fan_out(offers, ticks.select("tick_id", "day_factor"))
+    return _sales(at_ticks.where(rules.is_active(F.col("day_factor"))), rules)
 
 
 def score_message_models(
@@ -106,9 +88,7 @@ def score_message_models(
     active = rules.is_active(F.col("day_factor"))
     default_sells = rules.default_sells(F.col("day_factor"))
 
-    everyone = fan_out(_spread(reachable), turns.where(default_sells)).where(active)
+    everyone = fan_out(spread_by(reachable, "customer_id"), turns.where(default_sells)).where(active)
     named_only = turns.where(~default_sells).join(maps, "msg_id").join(reachable, "customer_id").where(active)
-    audience = everyone.join(maps, ["msg_id", "customer_id"], "left").unionByName(
-        named_only.hint("rebalance", "tick_id")
-    )
-    return _as_sales(_offers(audience, products, rules).where(_sells(rules)), rules, "msg_id")
+    audience = everyone.join(maps, ["msg_id", "customer_id"], "left").unionByName(spread_by(named_only, "tick_id"))
+    return _sales(_offers(audience, products, rules), rules, "msg_id")

@@ -44,15 +44,16 @@ def requests_from_files(spark: SparkSession, folder: str, dataset: str) -> DataF
 def set_up_tables(warehouse: Warehouse, requests: DataFrame) -> SetupResult:
     """Apply requests in `spec_id` order. The first acceptable one for a table creates it, if it is absent.
 
-    A refused request is logged as an error and does not stop the others. Catalog changes are made by
-    the driver, one per request, so the requests are streamed to it.
+    A refused request is logged as an error and does not stop the others. The catalog takes one change
+    at a time, so the requests are read one after the other.
     """
     result = SetupResult()
     for request in requests.orderBy("spec_id").toLocalIterator():
         fields = request.asDict(recursive=True)["field_specs"]
         try:
             spec = TableSpec.from_mappings(request.dataset_name, request.table_name, fields)
-            warehouse.create_table(spec)
+            if (spec.dataset, spec.name) not in result.tables:
+                warehouse.create_table(spec)
         except (SpecError, AnalysisException) as error:
             result.refused[request.spec_id] = str(error)
             _log.error("table spec %s refused: %s", request.spec_id, error)

@@ -1,7 +1,7 @@
 """The queries' results stated a second time, in DuckDB's SQL over the input tables, to test them against.
 
 `sql/<query>.sql` states one query. It may use the definitions in `sql/shared/` as if they were tables.
-Columns whose values are drawn at random are left out. The DuckDB session must be in UTC.
+The DuckDB session must be in UTC.
 """
 
 from __future__ import annotations
@@ -11,6 +11,15 @@ from pathlib import Path
 
 _SQL = Path(__file__).parent / "sql"
 
+# Columns that are drawn with Spark's own hash function, and so are missing from the query's SQL.
+DRAWN_COLUMNS = {
+    "campaign_orders_booking": "order_quantity",
+    "campaign_sales_backfill": "order_quantity",
+    "campaign_sales_stream": "order_quantity",
+    "offer_scoring": "order_quantity",
+    "tick_calendar": "day_factor",
+}
+
 
 def stated_queries() -> list[str]:
     """The names of the queries that SQL can state."""

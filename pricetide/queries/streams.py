@@ -22,7 +22,7 @@ def campaign_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, ticks = (stream_table(spark, data_dir, name) for name in ("model_messages", "campaign_ticks"))
     job.catch_up(job.combine(messages, ticks))
     job.finish()
-    return campaign_sales(topic.read())
+    return campaign_sales(topic)
 
 
 def stream_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings; they split hot keys, free scratch space and save driver time.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these settings; they split hot keys, free scratch space and save planning time.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +35,23 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Cap the session's shuffle partitions for a moment. A stream started meanwhile keeps that many for good."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key` into all partitions ahead of heavy work. Left alone, Spark sizes tasks by their input only."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

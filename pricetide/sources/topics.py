@@ -42,6 +42,11 @@ class FolderTopic:
         Folder(self.spark, self.path).create()
         return self.spark.read.text(self.path, recursiveFileLookup=True).select(F.col("value").alias("payload"))
 
+    def read_objects(self, schema: str) -> DataFrame:
+        """Every message so far as a row of `schema`. A message that is not such a JSON object fails the read."""
+        Folder(self.spark, self.path).create()
+        return self.spark.read.json(self.path, schema, mode="FAILFAST", recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

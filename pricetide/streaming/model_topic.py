@@ -12,7 +12,7 @@ from pricetide.plans import models
 from pricetide.plans.campaign_rules import TICK_SECONDS
 from pricetide.plans.model_format import customer_count
 from pricetide.plans.models import MESSAGE_ORDER
-from pricetide.session import concurrently
+from pricetide.session import concurrently, fewer_shuffle_partitions
 from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.streaming.job import TableJob, cached, triggered
@@ -30,13 +30,15 @@ class MinuteModels:
 
     A minute closes when such a message of a later minute is read. In a topic that is read in order of
     arrival no on-time message can follow that, so here a watermark without delay loses nothing. `delay`
-    allows for partitions that lag. The state is one message per open minute.
+    allows for partitions that lag. The state is one message per open minute, so it gets only a few
+    `state_partitions`; each costs a checkpoint file per batch.
     """
 
-    def __init__(self, spark: SparkSession, location: str, delay: str = "0 seconds"):
+    def __init__(self, spark: SparkSession, location: str, delay: str = "0 seconds", state_partitions: int = 8):
         self.spark = spark
         self.location = location.rstrip("/")
         self.delay = delay
+        self.state_partitions = state_partitions
 
     def start(self, messages: DataFrame, every_seconds: int | None = None) -> list[StreamingQuery]:
         """Start the query that closes minutes and the one that quarantines."""
@@ -50,10 +52,9 @@ class MinuteModels:
         )
         writer = winners.writeStream.outputMode("append").format("parquet")
         writer = writer.option("checkpointLocation", f"{self.location}/minute_checkpoint")
-        return [
-            triggered(writer, every_seconds).start(f"{self.location}/minute_models"),
-            ModelQuarantine(self.spark, self.location).start(messages, every_seconds),
-        ]
+        with fewer_shuffle_partitions(self.spark, self.state_partitions):
+            closing = triggered(writer, every_seconds).start(f"{self.location}/minute_models")
+        return [closing, ModelQuarantine(self.spark, self.location).start(messages, every_seconds)]
 
     def catch_up(self, messages: DataFrame) -> None:
         """Process everything that has arrived, and return."""

@@ -77,5 +77,5 @@ def test_models_and_sales_go_to_the_named_topics(spark, awkward, tmp_path, run):
     published = published_rows(FolderTopic(spark, f"{tmp_path}/models"))
     assert_matches_sql(published, awkward, reference_sql("model_publish"))
     assert run("campaign DATA --location TMP/job --output-topic TMP/sales") == 0
-    sales = campaign_sales(FolderTopic(spark, f"{tmp_path}/sales").read())
+    sales = campaign_sales(FolderTopic(spark, f"{tmp_path}/sales"))
     assert_matches_sql(sales, awkward, reference_sql("campaign_sales_stream"))

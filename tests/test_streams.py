@@ -139,9 +139,9 @@ def test_the_live_campaign_neither_loses_nor_repeats_a_sale(spark, awkward, tmp_
         "scored_ticks",
     )
     job.finish()
-    published = job.destination.read()
-    assert_matches_sql(campaign_sales(published), awkward, reference_sql("campaign_sales_stream"))
-    assert list(json.loads(published.first().payload)) == campaign_sales(published).columns
+    sales = campaign_sales(job.destination)
+    assert_matches_sql(sales, awkward, reference_sql("campaign_sales_stream"))
+    assert list(json.loads(job.destination.read().first().payload)) == sales.columns
     late = sql_rows(awkward, f"SELECT sum(late_messages)::BIGINT FROM ({reference_sql('stream_late_models')})")
     assert [(job.late_count(),)] == late
 
