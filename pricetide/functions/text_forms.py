@@ -13,7 +13,14 @@ from pricetide.functions.numbers import is_finite
 
 INTEGER_FORM = r"-?[0-9]++"
 FLOAT_FORM = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+_TIME_OF_DAY = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME_OF_DAY
+
+# Narrower forms that always convert: short numbers, and the days that every year has.
+PLAIN_INTEGER = r"-?[0-9]{1,18}+"
+PLAIN_FLOAT = r"-?[0-9]{1,99}+(?:\.[0-9]++)?+"
+_PLAIN_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+PLAIN_TIME = rf"[1-9][0-9]{{3}}-(?:{_PLAIN_DAY})" + _TIME_OF_DAY
 
 
 def wholly_matches(text: Column, pattern: str) -> Column:

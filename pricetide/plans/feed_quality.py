@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import utc_date
-from pricetide.plans.feeds import ORDER_FEED, Feed, is_ill_typed, is_missing, raw_records, sound_records, typed_records
+from pricetide.plans.feeds import (
+    ORDER_FEED,
+    Feed,
+    is_ill_typed,
+    is_missing,
+    raw_records,
+    sound_records,
+    typed_faulty_records,
+)
 
 Deliveries = Mapping[Feed, DataFrame]
 
@@ -52,7 +60,7 @@ def ill_typed_values(deliveries: Deliveries) -> DataFrame:
         ]
         if feed.line_column:
             findings.append(F.when(F.col("raw").isNull(), finding(feed.line_column, "CSV", F.col(feed.line_column))))
-        found = typed_records(feed, rows).where(~feed.is_sound)
+        found = typed_faulty_records(feed, rows)
         return found.select(F.col(feed.record_id).alias("record_id"), F.inline(F.array_compact(F.array(*findings))))
 
     return _for_each_feed(deliveries, report)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.binding import with_columns_once
 from pricetide.functions.csv_text import split_csv_line
+from pricetide.functions.text_forms import wholly_matches
 from pricetide.sources import specs
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.sources.specs import FieldSpec, TableSpec
+from pricetide.sources.specs import FIELD_TYPES, FieldSpec, TableSpec
 from pricetide.sources.versioned import VersionedTable
 
 
@@ -66,7 +67,8 @@ class Feed:
             missing = f"missing:{field.name}" if field.required else None
             fault = F.when(F.col(f"raw.{field.name}") != "", f"ill_typed:{field.name}").otherwise(missing)
             faults.append(F.when(F.col(f"typed.{field.name}").isNull(), fault))
-        # The lambda keeps this rare, long expression out of the generated loop, which would outgrow the JIT.
+        # Filtering by a lambda keeps this long expression out of the generated scan loop, which would
+        # otherwise grow too large for the JVM to compile.
         found = F.filter(F.array(*faults), lambda fault: fault.isNotNull())
         return F.when(F.col("raw").isNull(), "misshapen").otherwise(F.array_join(found, " "))
 
@@ -77,16 +79,17 @@ ORDER_FEED = Feed("order_feed", specs.ORDERS, "line_id", line_column="csv_line")
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, ORDER_FEED)
 
 
-def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The feed's records with `raw`, a struct of their fields as text, which is null for a misshapen line.
+def records(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The feed's records. Null, empty and header lines of a CSV feed are not records."""
+    return rows.where(~F.col(feed.line_column).isin("", ",".join(feed.spec.columns))) if feed.line_column else rows
+
 
-    Null, empty and header lines of a CSV feed are not records.
-    """
+def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The records with `raw`, a struct of their fields as text, which is null for a misshapen line."""
     names = feed.spec.columns
     if feed.line_column is None:
         return rows.withColumn("raw", F.struct(*names))
-    line = F.col(feed.line_column)
-    split = with_columns_once(rows.where(~line.isin("", ",".join(names))), _fields=split_csv_line(line))
+    split = with_columns_once(records(feed, rows), _fields=split_csv_line(F.col(feed.line_column)))
     fields = ", ".join(f"_fields[{position}] AS {name}" for position, name in enumerate(names))
     return split.withColumn("raw", F.expr(f"if(size(_fields) = {len(names)}, struct({fields}), NULL)")).drop("_fields")
 
@@ -101,9 +104,17 @@ def sound_records(feed: Feed, rows: DataFrame) -> DataFrame:
     return typed_records(feed, rows).where(feed.is_sound).select(feed.record_id, "load_date", "typed.*")
 
 
+def typed_faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The faulty ones of `typed_records`. One pattern clears nearly all CSV lines without splitting them."""
+    if feed.line_column:
+        plainly_sound = ",".join(FIELD_TYPES[field.type].plain_form for field in feed.spec.fields)
+        rows = rows.where(~wholly_matches(F.col(feed.line_column), plainly_sound))
+    return typed_records(feed, rows).where(~feed.is_sound)
+
+
 def faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:
     """The faulty records as they were delivered, with their `reason`."""
-    return typed_records(feed, rows).where(~feed.is_sound).select(*rows.columns, feed.reason.alias("reason"))
+    return typed_faulty_records(feed, rows).select(*rows.columns, feed.reason.alias("reason"))
 
 
 def quarantine_table(spark: SparkSession, location: str, feed: Feed) -> VersionedTable:

@@ -75,6 +75,9 @@ def update_customer_history(warehouse: Warehouse, initial: DataFrame, delivered:
     )
     history = warehouse.versioned("history", "customers", _HISTORY)
 
+    # The history is labelled with the states that it was built from. After a stop between the two
+    # commits they differ, and every customer is rebuilt.
+    in_step = history.last_batch() == str(states.version())
     changes = sound_records(CUSTOMER_FEED, delivered)
     if not states.exists():
         first = as_undelivered(CUSTOMER_FEED, initial).withColumn("customer_email", parse_text(F.col("customer_email")))
@@ -85,11 +88,11 @@ def update_customer_history(warehouse: Warehouse, initial: DataFrame, delivered:
         lambda: quarantine_faulty(warehouse.location, CUSTOMER_FEED, delivered),
     )
 
-    if history.exists():
+    if in_step:
         touched = states.last_added().select("customer_id")
         rebuilt = _periods(states.read().join(touched, "customer_id", "left_semi"), "customer_id", _TRACKED)
-        untouched = history.read().join(touched, "customer_id", "left_anti")
-        history.replace(untouched.unionByName(rebuilt.select(history.columns)))
+        versions = history.read().join(touched, "customer_id", "left_anti").unionByName(rebuilt.select(history.columns))
     else:
-        history.replace(_periods(states.read(), "customer_id", _TRACKED))
+        versions = _periods(states.read(), "customer_id", _TRACKED)
+    history.replace(versions, batch=str(states.version()))
     return history.read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.ordered import numbered
-from pricetide.plans.feeds import FEEDS, Feed, quarantine_faulty, sound_records, typed_records
+from pricetide.plans.feeds import FEEDS, Feed, faulty_records, quarantine_faulty, records, sound_records
 from pricetide.session import concurrently
 from pricetide.sources.csv_files import read_fields, read_lines
 from pricetide.sources.local import local_frame
@@ -85,7 +85,9 @@ def load_whole_deliveries(
 
 
 def _load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    days = typed_records(feed, rows).groupBy("load_date").agg(F.count("*"), F.count_if(~feed.is_sound)).collect()
+    marks = records(feed, rows).select("load_date", F.lit(False).alias("is_fault"))
+    marks = marks.union(faulty_records(feed, rows).select("load_date", F.lit(True)))
+    days = marks.groupBy("load_date").agg(F.count_if(~F.col("is_fault")), F.count_if("is_fault")).collect()
     clean = [load_date for load_date, _, faulty in days if not faulty]
     failed = [load_date for load_date, _, faulty in days if faulty]
     concurrently(

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pricetide.sources.folders import Folder
 from pricetide.sources.specs import TableSpec
 
-# RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside values.
+# RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside values, and
+# naming the second escape character keeps the CSV parser from using NUL for it.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -67,7 +69,8 @@ def read_fields(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     A record with too many or too few fields comes back whole in the first column, and null in the others.
     """
     schema = ", ".join(f"`{name}` string" for name in [*spec.columns, "_unsplit"])
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    # Other people's files may end their lines in any way, which the reader then finds out by itself.
+    reader = spark.read.schema(schema).options(**{name: value for name, value in _DIALECT.items() if name != "lineSep"})
     records = _with_place(reader.csv(path, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_unsplit"))
     first, *others = spec.columns
     split = [F.when(F.col("_unsplit").isNull(), F.col(name)).alias(name) for name in others]

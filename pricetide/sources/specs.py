@@ -18,17 +18,18 @@ _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 class FieldType(NamedTuple):
-    """How a declared type is stored, and how delivered text becomes it."""
+    """How a type is stored, how delivered text becomes it, and a pattern of CSV fields that surely do."""
 
     spark_type: T.DataType
     parse: Callable[[Column], Column]
+    plain_form: str
 
 
 FIELD_TYPES = {
-    "STRING": FieldType(T.StringType(), text_forms.parse_text),
-    "INTEGER": FieldType(T.LongType(), text_forms.parse_integer),
-    "FLOAT": FieldType(T.DoubleType(), text_forms.parse_float),
-    "TIMESTAMP": FieldType(T.TimestampType(), text_forms.parse_timestamp),
+    "STRING": FieldType(T.StringType(), text_forms.parse_text, '[^",]++'),
+    "INTEGER": FieldType(T.LongType(), text_forms.parse_integer, text_forms.PLAIN_INTEGER),
+    "FLOAT": FieldType(T.DoubleType(), text_forms.parse_float, text_forms.PLAIN_FLOAT),
+    "TIMESTAMP": FieldType(T.TimestampType(), text_forms.parse_timestamp, text_forms.PLAIN_TIME),
 }
 
 

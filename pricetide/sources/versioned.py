@@ -113,6 +113,10 @@ class VersionedTable:
         """The number of commits so far."""
         return self._head()["version"]
 
+    def last_batch(self) -> str | None:
+        """The label of the newest commit."""
+        return self._head()["batch"]
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted(self._head()["partitions"])

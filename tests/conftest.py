@@ -14,7 +14,7 @@ from tests.awkward_shop import write_awkward_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp() / "spark"
     session = build_session(
         "pricetide-tests",
         "local[4]",

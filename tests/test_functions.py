@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
@@ -49,6 +50,12 @@ def test_text_must_wholly_have_its_form(spark, parse, accepted, refused):
     assert evaluate(spark, parse, [*refused, None]) == [None] * (len(refused) + 1)
 
 
+def test_the_plain_time_form_takes_exactly_the_days_of_a_common_year():
+    days = {f"2023-{month:02d}-{day:02d}" for month in range(20) for day in range(40)}
+    plain = {day for day in days if re.fullmatch(text_forms.PLAIN_TIME, f"{day}T23:59:59Z")}
+    assert plain == {str(date(2023, 1, 1) + timedelta(offset)) for offset in range(365)}
+
+
 def test_csv_quotes_are_undone_but_never_repaired(spark):
     fields = {
         "a,, b ,": ["a", "", " b ", ""],

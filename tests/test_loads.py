@@ -62,7 +62,8 @@ def test_whole_deliveries_survive_a_stop(spark, warehouse, awkward):
         assert (stored.count(), quarantined(warehouse, feed).count()) == totals[feed.spec.name]
 
 
-def test_csv_files_load_all_or_nothing_per_table(warehouse, tmp_path):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_files_load_all_or_nothing_per_table(warehouse, tmp_path, ending):
     # People and corrupted records made up for the test.
     files = {
         CUSTOMER_FEED: ['000001,"Two\nLines, ""quoted""",,2025-05-01T00:00:00Z,80'],
@@ -70,7 +71,7 @@ def test_csv_files_load_all_or_nothing_per_table(warehouse, tmp_path):
         ORDER_FEED: ["000000007,000001,00,2.5,3,2025-05-01T09:07:00Z", ""],
     }
     for feed, lines in files.items():
-        (tmp_path / f"{feed.spec.name}.csv").write_text("\n".join([",".join(feed.spec.columns), *lines]) + "\n")
+        (tmp_path / f"{feed.spec.name}.csv").write_text(ending.join([",".join(feed.spec.columns), *lines, ""]))
     for _ in range(2):
         report = loads.load_files(warehouse, str(tmp_path), date(2025, 5, 1))
     assert rows_of(report, "table_name", "records", "faulty", "loaded") == [
@@ -112,9 +113,9 @@ def test_history_days_may_come_in_any_order_twice_or_after_a_stop(spark, warehou
 
     update(5, 1)
     with crash_before_commit("history/customers"):
-        update(2, 3, 4)
-    update(2, 3, 4)
-    assert_matches_sql(update(9, 1), awkward, reference_sql("customer_history"))
+        update(2, 4)
+    update(9)
+    assert_matches_sql(update(3, 1), awkward, reference_sql("customer_history"))
 
 
 def test_a_corrected_line_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, warehouse):

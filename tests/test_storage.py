@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -114,6 +116,17 @@ def test_an_export_replaces_an_earlier_export_but_nothing_else(spark, tmp_path):
     assert notes.exists()
 
 
+def test_any_text_and_any_double_survive_an_export(spark, tmp_path):
+    # Garbled names, made up for the test.
+    rng, pieces = random.Random(6), [*'",\\\n\r\t #a\x00\x1a\ufeff\u2028\uffff\U0001f600', "null", "NaN"]
+    prices = [math.nan, math.inf, -math.inf, 5e-324, 2e23, *[rng.uniform(-100, 100) for _ in range(50)]]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(6_000)]
+    products = [(one, other, rng.choice(prices)) for one, other in zip(texts[::2], texts[1::2])]
+    csv_files.write_csv(frame(spark, "product_catalog", products), PRODUCTS, str(tmp_path))
+    read_back = rows_of(csv_files.read_csv(spark, PRODUCTS, str(tmp_path)))
+    assert sorted(map(repr, read_back)) == sorted(map(repr, products))
+
+
 def test_sending_an_issue_again_replaces_it(spark, tmp_path):
     topic = topics.open_topic(spark, str(tmp_path))
     for messages in ([(1, "k", "é"), (2, "k", "old")], [(2, "k", "new")]):
