@@ -212,7 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     topic = {"required": True, "help": "a folder, or kafka://servers/topic"}
 
     sub = command("query", _query)
-    sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items())
+    sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
     sub.add_argument("--output")
 
     sub = command("table", _table, data=False)

@@ -120,8 +120,10 @@ def _fit(examples: DataFrame, features: Sequence[str], happened: Column) -> list
 
 
 def _chance(weights: Sequence[float], features: Sequence[Column]) -> Column:
+    """The model's probability to six decimals, so that the order in which sums were taken does not show."""
     intercept, *slopes = weights
-    return 1 / (1 + F.exp(-sum((feature * slope for feature, slope in zip(features, slopes)), F.lit(intercept))))
+    logit = sum((feature * slope for feature, slope in zip(features, slopes)), F.lit(intercept))
+    return F.rint(1e6 / (1 + F.exp(-logit))) / 1e6
 
 
 def purchase_chances(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:

@@ -125,4 +125,5 @@ def quarantine_table(spark: SparkSession, location: str, feed: Feed) -> Versione
 
 def quarantine_faulty(location: str, feed: Feed, rows: DataFrame) -> None:
     """Set the faulty records aside, each once however often the feed is run."""
-    quarantine_table(rows.sparkSession, location, feed).append_new(faulty_records(feed, rows), feed.delivery_order)
+    table = quarantine_table(rows.sparkSession, location, feed)
+    table.append_new(faulty_records(feed, rows), [*feed.delivery_order, "reason"])

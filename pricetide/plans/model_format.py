@@ -35,7 +35,9 @@ def _plainly_valid_pattern() -> str:
     full = f'{string}(?:{comma}(?:{number}|"{number}")){{{_WIDTH}}}+(?:{comma}{scalar})*+'
     short = f"{scalar}(?:{comma}{scalar}){{0,{_WIDTH - 1}}}+"
     nameless = f'(?!"){scalar}(?:{comma}{scalar})*+'
-    row = rf"\[{space}(?:{full}|{short}|{nameless}|){space}\]"
+    # The commonest kind of full row is tried first, as it takes the matcher far fewer steps.
+    usual = string + r", ?+[0-9]\.[0-9]{1,99}+" * _WIDTH
+    row = rf"\[(?:{usual}\]|{space}(?:{full}|{short}|{nameless}|){space}\])"
     return rf"{space}\[{space}(?:{row}(?:{comma}{row})*+)?+{space}\]{space}"
 
 

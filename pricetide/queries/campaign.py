@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans import campaign_reports, campaign_runs, scoring
+from pricetide.plans import campaign_audits, campaign_reports, campaign_runs, scoring
 from pricetide.sources.inputs import read_table, read_tables
 from pricetide.sources.warehouse import Warehouse
 
 _STORED_MODEL_INPUTS = ("campaign_ticks", "customer_master", "product_catalog", "campaign_model")
+_TOPIC_INPUTS = ("model_messages", "campaign_ticks", "customer_master", "product_catalog")
 
 
 def offer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def offer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the campaign over the stored model topic into a sales table that records the model used."""
-    inputs = read_tables(spark, data_dir, "model_messages", "campaign_ticks", "customer_master", "product_catalog")
+    inputs = read_tables(spark, data_dir, *_TOPIC_INPUTS)
     return campaign_runs.backfill_sales(Warehouse.scratch(spark), "sales", *inputs).read()
 
 
@@ -54,3 +55,14 @@ def activity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how reach and sales would change with the activity threshold, for every day factor."""
     inputs = read_tables(spark, data_dir, "customer_master", "product_catalog", "campaign_model")
     return campaign_reports.threshold_sweep(*inputs)
+
+
+def campaign_late_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ticks that ran on an older model because theirs came late, and what a backfill would change."""
+    inputs = read_tables(spark, data_dir, *_TOPIC_INPUTS)
+    return campaign_audits.late_model_cost(*inputs)
+
+
+def sale_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out from the sale topic's prices which multipliers were applied, to spot a model that never matches."""
+    return campaign_audits.discounts_given(*read_tables(spark, data_dir, "sale_messages", "product_feed"))

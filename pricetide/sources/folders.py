@@ -27,13 +27,6 @@ class Folder:
         self._files.mkdirs(self._locate())
         return self
 
-    def new_temporary(self, purpose: str) -> str:
-        """Make a new, empty folder inside this one, which is removed again when the application ends."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._locate(name))
-        self._files.deleteOnExit(self._locate(name))
-        return f"{self.path}/{name}"
-
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones; none if the folder does not exist."""
         if not self._files.exists(self._locate()):
@@ -62,3 +55,16 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class TemporaryFolder(Folder):
+    """A new, empty folder inside `parent`. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/stage-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._locate())
+
+    def remove(self) -> None:
+        self._files.delete(self._locate(), True)
+        self._files.cancelDeleteOnExit(self._locate())

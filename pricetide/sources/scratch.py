@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.sources.folders import Folder
+from pricetide.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a temporary one only on a local master."""
@@ -37,12 +42,26 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` as Parquet and read them back. The files last as long as the application.
+    """Write `rows` as Parquet and read them back, until `passing_stages` or else the application ends.
 
     Unlike a checkpoint, which inherits its plan's size estimate, a written table has its true size, so
     that Spark picks the right join in the next step.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_temporary("stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _staged_in_block.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def passing_stages() -> Iterator[None]:
+    """Remove what the block staged when it ends, so that a job that never stops does not fill the shared folder."""
+    folders: list[TemporaryFolder] = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pricetide.sources.scratch import passing_stages
 from pricetide.sources.versioned import KeyedTable, VersionedTable
 
 
@@ -59,7 +60,8 @@ class TableJob(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start again with a new checkpoint; the query id does not repeat.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(batch, f"{query_id}/{batch_id}")
+            with passing_stages():
+                self.process(batch, f"{query_id}/{batch_id}")
 
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.location}/checkpoint")
         return triggered(writer, every_seconds).start()

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.plans import table_setup
+from pricetide.session import concurrently
 from pricetide.sources import csv_files, scratch, topics
 from pricetide.sources.inputs import read_table
 from pricetide.sources.local import local_frame
@@ -152,6 +153,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert list(shared.glob("*/rdd-*")) and pinned.count() == 3
 
 
+def test_a_block_removes_what_it_staged_in_any_thread_and_nothing_else(spark):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    lasting = scratch.stage(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch.passing_stages():
+        concurrently(spark, lambda: scratch.stage(lasting), lambda: scratch.stage(lasting))
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
