@@ -173,6 +173,7 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job.catch_up(job.combine(messages, _follow(spark, args, "campaign_ticks")))
         job.finish()
+        print(f"{job.late_count()} model messages were dropped as late")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -21,7 +21,8 @@ from pricetide.operators.ordered import numbered
 from pricetide.sources.local import array_literal, local_frame
 from pricetide.sources.scratch import pin, stage
 
-_BUYERS_PER_TASK = 50_000
+_BUYERS_PER_TASK = 200_000
+_MIN_TASKS = 8
 _ENTRY = "struct<item: int, share: double>"
 
 
@@ -92,6 +93,7 @@ def segment_customers(
     if not count:
         return local_frame(lines.sparkSession, [], "customer_id string, segment int, distance double")
 
-    laid_out = buyers.repartition(ceil(count / _BUYERS_PER_TASK), "customer_id").sortWithinPartitions("customer_id")
+    tasks = max(_MIN_TASKS, ceil(count / _BUYERS_PER_TASK))
+    laid_out = buyers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=seed, maxIter=15, predictionCol="segment").fit(pin(laid_out.select("features")))
     return _use_all_segments(model.transform(buyers), segments).select("customer_id", "segment", "distance")

@@ -49,7 +49,7 @@ def value_profiles(customers: DataFrame, lines: DataFrame) -> DataFrame:
     spending = fold_by_key(priced, "customer_id", _spending)
     counted = stage(_with_order_count(customers.select("customer_id"), priced))
     histogram = counted.groupBy("order_count").agg(F.count("*").alias("customers"))
-    ranks = with_total_before(histogram, [F.desc("order_count")], "customers", "ahead")
+    ranks = stage(with_total_before(histogram, [F.desc("order_count")], "customers", "ahead"))
     return (
         counted.join(spending, "customer_id", "left")
         .join(ranks, "order_count")

@@ -16,6 +16,7 @@ from pricetide.sources.specs import ORDERS
 from pricetide.sources.versioned import KeyedTable, VersionedTable
 from pricetide.sources.warehouse import Warehouse
 
+MAX_BROADCAST_IDS = 2_000_000
 _LINE_IDENTITY = ["order_id", "product_id"]
 
 
@@ -67,7 +68,7 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
         lambda: quarantine_faulty(warehouse.location, ORDER_FEED, delivered),
         lambda: table.start_from(initial),
     )
-    changes = stage(_changes(table.read(), winners))
+    changes = stage(_changes(stage(lines_near(table, winners)), winners))
 
     days = table.partitions_of(changes.select(F.explode("dates_touched").alias("order_date")))
     if days:
@@ -81,17 +82,27 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
     )
 
 
-def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners that no stored row equals, with the rows they replace and the days they touch.
+def lines_near(table: VersionedTable, orders: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """All stored lines of the `order_id`s in `orders`, and few others, found by shuffling ids rather than lines.
 
-    Orders are numbered serially, so bounding the scan by the delivered ids lets Parquet skip the older
-    part of the table.
+    Resent lines crowd into the last few days, which are taken whole. On the other days the few stray
+    ids, at most `max_broadcast_ids` together, pick out their lines where they lie.
     """
-    least, greatest = winners.agg(F.min("order_id"), F.max("order_id")).first()
+    placed = table.read().select("order_id", utc_date("order_date").alias("day")).distinct()
+    found = stage(placed.join(orders.select("order_id").distinct(), "order_id", "left_semi"))
+    ids_by_day = dict(found.groupBy("day").count().collect())
+    quiet = [day for day, ids in ids_by_day.items() if ids * len(ids_by_day) <= max_broadcast_ids]
+    strays = F.broadcast(found.where(F.col("day").isin(quiet)))
+    picked = table.read(map(str, quiet)).join(strays, "order_id", "left_semi")
+    return picked.unionByName(table.read(map(str, ids_by_day.keys() - quiet)))
+
+
+def _changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that no stored row equals, with the rows they replace and the days they touch."""
     whole_line = F.struct(*ORDERS.columns)
     offered = winners.select(*_LINE_IDENTITY, whole_line.alias("offered"))
     matches = (
-        lookup_join(stored.where(F.col("order_id").between(least, greatest)), offered, _LINE_IDENTITY)
+        lookup_join(stored, offered, _LINE_IDENTITY)
         .groupBy(_LINE_IDENTITY)
         .agg(
             F.count("*").alias("stored_rows"),

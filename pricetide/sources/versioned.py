@@ -186,7 +186,8 @@ class KeyedTable(VersionedTable):
     """A table of the latest row per key, by `order`. Upserts may come in any order, and twice.
 
     An upsert only appends its changes, so its cost follows the changes and not the table; `read`
-    resolves them, and they are folded in once `max_folders` have piled up.
+    resolves them, and they are folded in once `max_folders` have piled up. Changes with one row per key
+    may also be appended as they are. A key is deleted by a row that fails the SQL condition `alive`.
     """
 
     def __init__(
@@ -197,19 +198,23 @@ class KeyedTable(VersionedTable):
         keys: Sequence[str],
         order: Sequence[str],
         partition: Column | None = None,
+        alive: str = "true",
         max_folders: int = 16,
     ):
         super().__init__(spark, path, schema, partition, max_folders)
         self._keys = keys
         self._order = order
-        self._definition |= {"keys": list(keys), "order": list(order)}
+        self._alive = alive
+        self._definition |= {"keys": list(keys), "order": list(order), "alive": alive}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select(self.columns), self._keys, self._order)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        rows = self._stored(partitions)
-        return self._latest(rows) if any(len(folders) > 1 for folders in self._folders(partitions)) else rows
+        by_partition = self._folders(partitions)
+        rows = self._scan([folder for folders in by_partition for folder in folders])
+        unresolved = any(len(folders) > 1 for folders in by_partition)
+        return (self._latest(rows) if unresolved else rows).where(self._alive)
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
         """Merge `changes`, leaving it to readers to resolve them. Suits frequent, small changes."""

@@ -45,10 +45,8 @@ class TableJob(ABC):
     def table(self, name: str, schema: str, partition: Column | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.location}/{name}", schema, partition)
 
-    def keyed_table(
-        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str], partition: Column | None = None
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, order, partition)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], order: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, order, **options)
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:

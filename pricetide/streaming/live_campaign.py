@@ -69,7 +69,9 @@ class LiveCampaign(TableJob):
         day = utc_date("publish_ts")
         self.late = self.table("late_messages", "msg_id bigint, publish_ts timestamp, arrival_ts timestamp", day)
         winner = "window_start timestamp, publish_ts timestamp, msg_id bigint, payload string"
-        self.minute_models = self.keyed_table("minute_models", winner, ["window_start"], models.MESSAGE_ORDER, day)
+        self.minute_models = self.keyed_table(
+            "minute_models", winner, ["window_start"], models.MESSAGE_ORDER, partition=day
+        )
         self.ticks = self.table("ticks", SCHEMAS["campaign_ticks"])
         self.scored = self.table("scored_ticks", "tick_id bigint")
 

@@ -92,8 +92,8 @@ class SaleOrders(_SaleCounter):
         self.gap_seconds = gap_seconds
         totals = "sales bigint, units bigint, order_value double"
         schema = f"customer_id string, first_ts timestamp, last_ts timestamp, {totals}, revision int"
-        key = ["customer_id", "last_ts"]
-        self.orders = self.keyed_table("orders", schema, key, ["revision", "sales"], utc_date("last_ts"))
+        key, order = ["customer_id", "last_ts"], ["revision", "sales"]
+        self.orders = self.keyed_table("orders", schema, key, order, partition=utc_date("last_ts"), alive="sales > 0")
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self.first_deliveries(batch, label).selectExpr(
@@ -109,13 +109,11 @@ class SaleOrders(_SaleCounter):
         oldest = fresh.agg(utc_date(since)).first()[0]
         days = [day for day in self.orders.partitions() if oldest and day >= oldest.isoformat()]
         reach = fresh.groupBy(F.col("customer_id").alias("buyer")).agg(since.alias("since"))
-        return self._current(days).join(reach, F.expr("customer_id = buyer AND last_ts >= since"), "left_semi")
-
-    def _current(self, days: list[str] | None) -> DataFrame:
-        return self.orders.read(days).where(F.col("sales") > 0).drop("revision")
+        stored = self.orders.read(days).drop("revision")
+        return stored.join(reach, F.expr("customer_id = buyer AND last_ts >= since"), "left_semi")
 
     def result(self) -> DataFrame:
-        return self._current(None)
+        return self.orders.read().drop("revision")
 
 
 class BookingMatch(TableJob):
@@ -134,7 +132,7 @@ class BookingMatch(TableJob):
         booking = "customer_id string, product_id string, order_quantity bigint, order_id string, booked_at timestamp"
         self.lines = self.table("lines", booking, utc_date("booked_at"))
         schema = f"msg_id bigint, publish_ts timestamp, {booking}, revision int"
-        self.matches = self.keyed_table("matches", schema, self._SALE, ["revision"], utc_date("publish_ts"))
+        self.matches = self.keyed_table("matches", schema, self._SALE, ["revision"], partition=utc_date("publish_ts"))
 
     @staticmethod
     def combine(messages: DataFrame, lines: DataFrame) -> DataFrame:

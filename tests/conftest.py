@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
                 "-Djdk.lang.Process.launchMechanism=VFORK"
             ),
             "spark.sql.shuffle.partitions": "3",
+            "spark.stage.maxConsecutiveAttempts": "30",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

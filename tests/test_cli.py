@@ -33,6 +33,7 @@ def run(spark, monkeypatch, awkward, warehouse, tmp_path):
         ("merge customer-history DATA WAREHOUSE", "history/customers", "customer_history"),
         ("backfill DATA WAREHOUSE --table replay --ticks -5 50", "campaign/replay", "campaign_sales_backfill"),
         ("stream sale-ingest DATA --location TMP", "sales", "stream_sale_ingest"),
+        ("stream sale-orders DATA --location TMP", "orders", "stream_sale_orders"),
         ("stream booking-match DATA --location TMP --files-per-batch 1", "matches", "stream_sale_booking_match"),
     ],
 )

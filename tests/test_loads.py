@@ -138,6 +138,16 @@ def test_a_corrected_line_moves_to_its_new_day_and_other_days_are_not_rewritten(
     assert set(files) < set(table.read().inputFiles())
 
 
+def test_a_merge_looks_at_busy_days_whole_and_at_stray_orders_alone(spark, warehouse):
+    days = {"stray": "01-05", "beside it": "01-05", "far": "03-01", "a": "06-30", "b": "06-30", "beside them": "06-30"}
+    lines = frame(spark, "order_lines", [(order, "1", "00", 1.0, 1, at(f"2024-{day}")) for order, day in days.items()])
+    table = merges.order_table(warehouse)
+    table.start_from(lines)
+    resent = lines.where(F.col("order_id").isin("stray", "a", "b"))
+    near = merges.lines_near(table, resent, max_broadcast_ids=2)
+    assert rows_of(near, "order_id") == [("a",), ("b",), ("beside them",), ("stray",)]
+
+
 def test_compacting_again_replaces_the_earlier_output(spark, warehouse, awkward):
     lines = read_table(spark, awkward, "order_lines")
     merges.compact_orders(warehouse, lines)
