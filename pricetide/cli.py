@@ -169,7 +169,7 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     messages = _follow(spark, args, "model_messages")
     if args.live:
-        job.start(job.combine(messages, clock_ticks(spark)), TICK_SECONDS).awaitTermination()
+        job.start(job.combine(messages, clock_ticks(spark)), args.every).awaitTermination()
     else:
         job.catch_up(job.combine(messages, _follow(spark, args, "campaign_ticks")))
         job.finish()
@@ -259,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     campaign = command("campaign", _campaign, rules=True)
     campaign.add_argument("--output-topic", **topic)
     campaign.add_argument("--live", action="store_true")
+    campaign.add_argument("--every", type=int, default=TICK_SECONDS, help="seconds between live batches")
     campaign.add_argument("--patience", type=int, default=0, help="seconds that a live tick waits for a quiet topic")
 
     stream = command("stream", _stream)

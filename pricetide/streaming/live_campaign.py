@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
-from pricetide.functions.utc import MINUTE, floor_time, utc_date
+from pricetide.functions.utc import MINUTE, add_seconds, floor_time, utc_date
 from pricetide.plans import models
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, MIN_DAY_FACTOR, TICK_SECONDS, CampaignRules
 from pricetide.plans.campaign_runs import sales_under_topic
@@ -22,8 +22,8 @@ from pricetide.streaming.job import TableJob
 
 
 def as_ticks(moments: DataFrame, period_seconds: int = TICK_SECONDS) -> DataFrame:
-    """The tick whose period holds each `timestamp`. Id and day factor follow from its time alone."""
-    ticks = moments.select(floor_time("timestamp", period_seconds).alias("tick_ts"))
+    """The next tick after each `timestamp`. Id and day factor follow from its time alone."""
+    ticks = moments.select(add_seconds(floor_time("timestamp", period_seconds), period_seconds).alias("tick_ts"))
     return ticks.select(
         (F.unix_seconds("tick_ts") / period_seconds).cast("bigint").alias("tick_id"),
         "tick_ts",
@@ -32,7 +32,11 @@ def as_ticks(moments: DataFrame, period_seconds: int = TICK_SECONDS) -> DataFram
 
 
 def clock_ticks(spark: SparkSession, period_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Ticks from the wall clock, as a stream. Each is repeated every second; the campaign scores it once."""
+    """Ticks from the wall clock, as a stream.
+
+    The coming tick is announced every second, so that a batch that starts exactly at its time already
+    holds it. The campaign scores it once, when it is due.
+    """
     return as_ticks(spark.readStream.format("rate").option("numPartitions", 1).load(), period_seconds)
 
 

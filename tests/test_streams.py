@@ -167,8 +167,8 @@ def test_ticks_from_the_clock_are_scored_as_they_come(spark, awkward, new_campai
     assert tick_ids and len(set(tick_ids)) == len(tick_ids)
 
 
-def test_all_moments_of_a_period_give_the_same_tick(spark):
+def test_all_moments_of_a_period_announce_the_tick_at_its_end(spark):
     moments = [(at(f"2024-07-15 {time}"),) for time in ("19:00", "19:05:59.999", "19:06")]
     first, repeat, second = rows_of(as_ticks(local_frame(spark, moments, "timestamp timestamp")))
-    assert first == repeat
-    assert second[:2] == (first[0] + 1, at("2024-07-15 19:06"))
+    assert first == repeat and first[1] == at("2024-07-15 19:06")
+    assert second[:2] == (first[0] + 1, at("2024-07-15 19:12"))
