@@ -67,8 +67,11 @@ class LiveCampaign(TableJob):
         self.rules = rules
         self.patience = patience
         # Read once: a change to these tables reaches the campaign only when it is started again.
-        self.customers = stage(customers.select("customer_id", "seed"))
-        self.products = stage(products.select("product_id", "product_price"))
+        self.customers, self.products = concurrently(
+            spark,
+            lambda: stage(customers.select("customer_id", "seed")),
+            lambda: stage(products.select("product_id", "product_price")),
+        )
 
         day = utc_date("publish_ts")
         self.late = self.table("late_messages", "msg_id bigint, publish_ts timestamp, arrival_ts timestamp", day)

@@ -8,9 +8,10 @@ from pricetide import cli
 from pricetide.plans.sale_format import campaign_sales
 from pricetide.plans.stored_model import published_rows
 from pricetide.queries.reference_sql import reference_sql
+from pricetide.sources.inputs import read_table
 from pricetide.sources.topics import FolderTopic
 from pricetide.sources.versioned import open_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,19 @@ def test_a_second_run_of_the_chain_leaves_a_folder_to_retire(spark, tmp_path, ru
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_orders_are_merged(spark, awkward, tmp_path, run):
+    assert run("merge orders DATA WAREHOUSE --dates 2024-07-01") == 0
+    stored = open_table(spark, f"{tmp_path}/current/orders")
+    assert stored.read(["2024-07-01"]).count() == 1
+    assert stored.read().count() == read_table(spark, awkward, "order_lines").count() + 1
+
+
+def test_a_learned_model_is_published_for_every_customer(spark, awkward, tmp_path, run):
+    assert run("publish-model DATA WAREHOUSE --output-topic TMP/models --learn-before 2024-06-03") == 0
+    published = published_rows(FolderTopic(spark, f"{tmp_path}/models"))
+    assert rows_of(published, "customer_id") == rows_of(read_table(spark, awkward, "customer_master"), "customer_id")
+
+
 def test_models_and_sales_go_to_the_named_topics(spark, awkward, tmp_path, run):
     assert run("publish-model DATA WAREHOUSE --output-topic TMP/models") == 0
     published = published_rows(FolderTopic(spark, f"{tmp_path}/models"))
