@@ -58,7 +58,7 @@ def _rarest_buckets(lines: DataFrame, products: DataFrame) -> DataFrame:
     shares = stage(counts.select(*cell, *[(lines_of(it) / lines_of()).alias(f"{it}_share") for it in _ASPECTS]))
     rarest = [F.min(F.struct(F.col(f"{it}_share").alias("share"), F.col(it).alias("bucket"))) for it in _ASPECTS]
     firsts = [F.min(name).alias(name) for name in ("customer_id", "order_date")]
-    return bucketed.join(shares, cell).groupBy("order_id").agg(*firsts, F.array(*rarest).alias("rarest"))
+    return lookup_join(bucketed, shares, cell).groupBy("order_id").agg(*firsts, F.array(*rarest).alias("rarest"))
 
 
 def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
