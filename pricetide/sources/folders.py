@@ -57,14 +57,18 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this run has made, and so may remove."""
+
+    def remove(self) -> None:
+        self._files.delete(self._locate(), True)
+        self._files.cancelDeleteOnExit(self._locate())
+
+
+class TemporaryFolder(OwnFolder):
     """A new, empty folder inside `parent`. It is removed on request, or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/stage-{uuid.uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._locate())
-
-    def remove(self) -> None:
-        self._files.delete(self._locate(), True)
-        self._files.cancelDeleteOnExit(self._locate())

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.sources.folders import TemporaryFolder
+from pricetide.sources.folders import OwnFolder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +38,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them, so that every later use sees the same rows in the same partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    pinned = rows.checkpoint()
+    written_to = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _made_in_block.get([]).append(OwnFolder(spark, written_to))
+    return pinned
+
+
+def _stage(rows: DataFrame, made: list[OwnFolder]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    made.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -47,21 +60,36 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits its plan's size estimate, a written table has its true size, so
     that Spark picks the right join in the next step.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    _staged_in_block.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stage(rows, _made_in_block.get([]))
 
 
 @contextmanager
-def passing_stages() -> Iterator[None]:
-    """Remove what the block staged when it ends, so that a job that never stops does not fill the shared folder."""
-    folders: list[TemporaryFolder] = []
-    token = _staged_in_block.set(folders)
+def passing_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block staged or pinned when it ends, so that a long job does not fill the shared folder.
+
+    Yields a function that stages a result which is to outlive the block.
+    """
+    outer = _made_in_block.get([])
+    folders: list[OwnFolder] = []
+    token = _made_in_block.set(folders)
     try:
-        yield
+        yield lambda rows: _stage(rows, outer)
     finally:
-        _staged_in_block.reset(token)
+        _made_in_block.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def stepwise(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """`passing_stages` for a chain of large steps: each step's shuffle files also go as soon as it is staged.
+
+    Left alone, Spark keeps them until some later garbage collection, so that a job needs room for all at once.
+    """
+    usual = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with passing_stages() as keep:
+            yield keep
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, usual)
