@@ -49,8 +49,7 @@ def _rarest_buckets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: its customer, its time, and for each aspect the (`share`, `bucket`) of its rarest line."""
     cell = ["product_id", *_ASPECTS]
     bucketed = _bucketed(lines, products)
-    # A sketch ignores the copies that retried inserts left, without shuffling the lines to find them.
-    counts = bucketed.groupBy(cell).agg(F.approx_count_distinct(F.xxhash64(*lines.columns), 0.1).alias("lines"))
+    counts = _bucketed(lines.distinct(), products).groupBy(cell).agg(F.count("*").alias("lines"))
 
     def lines_of(*group: str) -> Column:
         return F.sum("lines").over(Window.partitionBy("product_id", *group)) - 0.5

@@ -11,28 +11,33 @@ from pricetide.learning.history import HORIZON_DAYS, lines_before
 from pricetide.plans.orders import daily_units
 from pricetide.sources.scratch import stage
 
-_LEVEL_WEEKS = 8
-_RHYTHM_WEEKS = 26
+LEVEL_HALF_LIFE_WEEKS = 4.0
+RHYTHM_HALF_LIFE_WEEKS = 26.0
 # A product's own weekday shares outweigh the shop's only once it has sold this many units.
 _PRIOR_UNITS = 20_000.0
 
 
-def forecast_demand(lines: DataFrame, products: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    days: int = HORIZON_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE_WEEKS,
+    rhythm_half_life: float = RHYTHM_HALF_LIFE_WEEKS,
+) -> DataFrame:
     """Forecast `units` for every catalog product and each of `days` days from the cutoff on.
 
-    The level is the weekly mean of the last eight weeks, or of the weeks since the product's first line.
+    Every week since a product's first line counts, half as much for each half-life of its age in weeks.
     """
     sold = daily_units(lines_before(lines, cutoff).join(products, "product_id", "left_semi"))
     week = F.ceil(F.datediff(F.lit(cutoff), "order_day") / 7)
     units = F.col("units").cast("double")
-    on_weekday = [(week <= _RHYTHM_WEEKS) & (F.weekday("order_day") == weekday) for weekday in range(7)]
-    recent = F.sum(F.when(week <= _LEVEL_WEEKS, units).otherwise(0.0))
-    history = stage(
-        sold.groupBy("product_id").agg(
-            (recent / F.least(F.max(week), F.lit(_LEVEL_WEEKS))).alias("weekly"),
-            F.array(*[F.greatest(F.sum(F.when(test, units)), F.lit(0.0)) for test in on_weekday]).alias("by_weekday"),
-        )
-    )
+    fading = 0.5 ** (1 / level_half_life)
+    level = F.sum(units * F.pow(fading, week - 1)) * (1 - fading) / (1 - F.pow(fading, F.max(week)))
+    for_rhythm = units * F.pow(0.5, (week - 1) / rhythm_half_life)
+    on_weekdays = [F.sum(F.when(F.weekday("order_day") == weekday, for_rhythm)) for weekday in range(7)]
+    by_weekday = F.array(*[F.greatest(total, F.lit(0.0)) for total in on_weekdays])
+    history = stage(sold.groupBy("product_id").agg(level.alias("weekly"), by_weekday.alias("by_weekday")))
     shop = [total or 0.0 for total in history.agg(*[F.sum(F.col("by_weekday")[day]) for day in range(7)]).first()]
     shop_shares = F.lit([(total + 1) / (sum(shop) + 7) for total in shop])
 

@@ -3,7 +3,8 @@
 Both models are trained the same way. The clock is set back by one horizon, features are computed from
 what was known `then`, and a logistic regression learns from what happened up to the cutoff. The same
 features, computed `now` at the cutoff, give the prediction. Features are rates and shares rather than
-counts, so they mean the same at both dates.
+counts, so they mean the same at both dates. For training they are rounded to multiples of `grid_step`; a finer
+step fits more closely and gives the regression more cells to iterate on.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ _HALF_LIFE_DAYS = 60.0
 # Everybody starts as if they had ordered once in this many days, and with this many days of average taste.
 _PRIOR_DAYS = 20.0
 _PRIOR_TASTE = 4.0
-# Features are logarithms; for training they are rounded to this step.
-_GRID_STEP = 0.25
+# Features are logarithms, so this step keeps each rate within an eighth of its true value.
+GRID_STEP = 0.25
 
 # A day's purchases are a bit per model product, and one more bit for any other product.
 _POSITIONS = range(len(MODEL_PRODUCTS))
@@ -102,13 +103,13 @@ def _features(activity: DataFrame, moment: str, today: date) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, features: Sequence[str], happened: Column) -> list[float]:
+def _fit(examples: DataFrame, features: Sequence[str], happened: Column, grid_step: float) -> list[float]:
     """The intercept and weights of a logistic regression.
 
     All examples are counted on a grid of their features in one pass, and the regression iterates on
     the grid's few thousand cells. Examples with a single outcome, or none, teach only its frequency.
     """
-    grid = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
+    grid = [(F.rint(F.col(name) / grid_step) * grid_step).alias(name) for name in features]
     cells = pin(examples.groupBy(*grid, happened.cast("double").alias("label")).count())
     counts = dict(cells.groupBy("label").agg(F.sum("count")).collect())
     if len(counts) < 2:
@@ -126,23 +127,23 @@ def _chance(weights: Sequence[float], features: Sequence[Column]) -> Column:
     return F.rint(1e6 / (1 + F.exp(-logit))) / 1e6
 
 
-def purchase_chances(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def purchase_chances(lines: DataFrame, customers: DataFrame, cutoff: date, grid_step: float = GRID_STEP) -> DataFrame:
     """A campaign model: as `multipliers`, every customer's chances of buying products 00 to 09 in the horizon."""
     activity = _activity(lines, customers, cutoff)
     examples = _features(activity, "then", cutoff - timedelta(HORIZON_DAYS)).select(
         "*", F.posexplode("log_tastes").alias("position", "log_taste")
     )
     bought = F.bit_get(F.coalesce("between", F.lit(0)), "position")
-    weights = _fit(examples, ["log_rate", "missed_orders", "log_taste"], bought)
+    weights = _fit(examples, ["log_rate", "missed_orders", "log_taste"], bought, grid_step)
     chances = F.transform("log_tastes", lambda it: _chance(weights, [F.col("log_rate"), F.col("missed_orders"), it]))
     return stage(_features(activity, "now", cutoff).select("customer_id", chances.alias("multipliers")))
 
 
-def lapse_risks(lines: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def lapse_risks(lines: DataFrame, customers: DataFrame, cutoff: date, grid_step: float = GRID_STEP) -> DataFrame:
     """For every known past buyer, their last order and the chance that they order nothing in the horizon."""
     activity = _activity(lines, customers, cutoff)
     features = ["log_rate", "log_silence", "missed_orders", "log_seed"]
     examples = _features(activity, "then", cutoff - timedelta(HORIZON_DAYS)).where(F.col("then.orders").isNotNull())
-    risk = _chance(_fit(examples, features, F.col("between").isNull()), [F.col(name) for name in features])
+    risk = _chance(_fit(examples, features, F.col("between").isNull(), grid_step), [F.col(name) for name in features])
     buyers = _features(activity, "now", cutoff).where(F.col("last_order").isNotNull())
     return buyers.select("customer_id", "last_order", risk.alias("lapse_risk"))

@@ -1,102 +1,67 @@
 """Products that a customer has not bought yet and is likely to try.
 
-A naive Bayes model: a product starts from its popularity, and each product that the customer has
-bought raises or lowers it by how much more often than chance the two have a buyer in common. In a
-large catalog the model ranks the best sellers, and all other products follow them by popularity.
+A naive Bayes model over the whole catalog: a product starts from its popularity, and each product that the
+customer has bought raises it by how much more often than chance the two have a buyer in common. Products
+without a common buyer add nothing, so the model is a sparse table. A customer's best picks are therefore among
+the neighbours of their purchases and the first few best sellers, and no other product needs to be scored.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.learning.history import known_customers_only, lines_before
-from pricetide.operators.item_sets import overlap_matrix
+from pricetide.operators.item_sets import overlaps
 from pricetide.operators.ordered import numbered
-from pricetide.sources.local import array_literal, local_frame
+from pricetide.session import spread_by
 from pricetide.sources.scratch import stage
 
-# The model is a matrix of this many products by themselves, half a megabyte that travels with the tasks.
-BEST_SELLERS = 256
 # Every product starts with this many imagined buyers of average taste, which tames rare products.
 _PRIOR_BUYERS = 5.0
+# Scores are added up as integers, so that the order of the additions does not show.
+_SCORE_UNITS = 1e6
 
 
-def _evidence(shared: np.ndarray) -> np.ndarray:
-    """Row q, column p: the log of how much having bought q raises the odds of p."""
-    apart = shared - np.diag(np.diag(shared))
-    overall = (apart.sum(axis=0) + 1) / (apart.sum() + len(apart))
-    given = (apart + _PRIOR_BUYERS * overall) / (apart.sum(axis=1, keepdims=True) + _PRIOR_BUYERS)
-    return np.log(given / overall).round(9)
+def _in_units(score: Column) -> Column:
+    return F.round(score * _SCORE_UNITS).cast("bigint")
 
 
-def _best_unbought(popularity: np.ndarray, evidence: np.ndarray, picks: int) -> Column:
-    """From `items`, the best sellers that were bought: the top (`cost`, `item`) of the others, best first."""
-    evidence_of = array_literal(evidence.tolist(), "array<double>")
-    scores = F.aggregate(
-        "items",
-        array_literal(popularity.tolist(), "double"),
-        lambda so_far, item: F.zip_with(so_far, evidence_of[item], lambda one, other: one + other),
-    )
-    ranked = F.transform(scores, lambda score, item: F.struct((-score).alias("cost"), item.alias("item")))
-    return F.slice(F.sort_array(F.filter(ranked, lambda entry: ~F.array_contains("items", entry["item"]))), 1, picks)
-
-
-def _picks_from_the_rest(buyers: DataFrame, catalog: DataFrame, modelled: int, picks: int, floor: float) -> DataFrame:
-    """Fill up the picks of those who have bought nearly all best sellers, with scores below `floor`."""
-    picked = modelled - F.size("items")
-    enough = F.sequence(F.lit(modelled), F.size("bought") + picks - 1)
-    return (
-        buyers.where(picked < picks)
-        .withColumn("item", F.explode(enough))
-        .join(catalog, "item")
-        .where(~F.array_contains("bought", F.col("product_id")))
-        .withColumn("pick", picked + F.row_number().over(Window.partitionBy("customer_id").orderBy("item")))
-        .where(F.col("pick") <= picks)
-        .select("customer_id", "pick", "product_id", (floor - F.col("item")).alias("score"))
-    )
+def _evidence(buyers: DataFrame, catalog_size: int) -> DataFrame:
+    """The `boost` that having bought an `item` gives each `other` with which it has a buyer in common."""
+    # Those who buy everything say little about what goes together, so each buyer has one vote to share.
+    shared = stage(overlaps(buyers, "items", 1.0 / F.size("items")).where("item != other"))
+    all_votes = (shared.agg(F.sum("weight")).first()[0] or 0.0) + catalog_size
+    overall = shared.groupBy("other").agg(((F.sum("weight") + 1) / all_votes).alias("share"))
+    boost = F.log1p(F.col("weight") / (_PRIOR_BUYERS * F.col("share")))
+    return stage(shared.join(overall, "other").select("item", "other", _in_units(boost).alias("boost")))
 
 
-def recommend(
-    lines: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    cutoff: date,
-    picks: int = 3,
-    best_sellers: int = BEST_SELLERS,
-) -> DataFrame:
+def recommend(lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date, picks: int = 3) -> DataFrame:
     """The best `picks` unbought catalog products of each known customer who bought one before the cutoff."""
-    histories = (
-        lines_before(lines, cutoff)
-        .join(products, "product_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("bought"))
-    )
-    buyers = stage(known_customers_only(histories, customers))
+    pairs = lines_before(lines, cutoff).join(products, "product_id", "left_semi").select("customer_id", "product_id")
+    bought = stage(known_customers_only(pairs.distinct(), customers))
     # Every product counts as bought once more, so that those nobody has bought are ranked too.
-    purchases = buyers.select(F.explode("bought").alias("product_id")).unionByName(products.select("product_id"))
-    counts, by_popularity = purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"]
-    top = dict(counts.orderBy(*by_popularity).limit(best_sellers).collect())
-    if not top:
-        return local_frame(lines.sparkSession, [], "customer_id string, pick int, product_id string, score double")
+    counts = bought.select("product_id").unionByName(products.select("product_id")).groupBy("product_id").count()
+    by_popularity = numbered(counts, [F.desc("count"), "product_id"], "item")
+    catalog = stage(by_popularity.withColumn("item", F.col("item").cast("int")))
+    histories = spread_by(bought.join(catalog, "product_id"), "customer_id").groupBy("customer_id")
+    buyers = stage(histories.agg(F.collect_list("item").alias("items")))
 
-    product_ids = array_literal(top, "string")
-    positions = F.transform("bought", lambda product_id: F.array_position(product_ids, product_id).cast("int") - 1)
-    buyers = buyers.withColumn("items", F.array_remove(positions, -1))
-    # Those who buy everything say little about what goes together, so each buyer has one vote to share.
-    evidence = _evidence(overlap_matrix(buyers, "items", 1.0 / F.size("bought"), len(top)))
-    best = _best_unbought(np.log(list(top.values())), evidence, picks)
-    recommended = buyers.select("customer_id", F.posexplode(best).alias("place", "entry")).select(
-        "customer_id",
-        (F.col("place") + 1).alias("pick"),
-        product_ids[F.col("entry.item")].alias("product_id"),
-        (-F.col("entry.cost")).alias("score"),
+    purchases = buyers.withColumn("item", F.explode("items"))
+    neighbours = purchases.join(_evidence(buyers, catalog.count()), "item").drop("item")
+    best_sellers = buyers.withColumn("other", F.explode(F.sequence(F.lit(0), F.size("items") + picks - 1)))
+    score = (_in_units(F.log("count")) + F.col("boost")) / _SCORE_UNITS
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    return (
+        neighbours.unionByName(best_sellers.withColumn("boost", F.lit(0)))
+        .where(~F.array_contains("items", F.col("other")))
+        .groupBy("customer_id", F.col("other").alias("item"))
+        .agg(F.sum("boost").alias("boost"))
+        .join(catalog, "item")
+        .withColumn("score", score)
+        .select("customer_id", F.row_number().over(best_first).alias("pick"), "product_id", "score")
+        .where(F.col("pick") <= picks)
     )
-    if len(top) < best_sellers:
-        return recommended
-    lowest_score = float(np.minimum(evidence, 0).sum(axis=0).min())
-    catalog = numbered(counts, by_popularity, "item")
-    return recommended.unionByName(_picks_from_the_rest(buyers, catalog, len(top), picks, lowest_score))

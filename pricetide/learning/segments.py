@@ -5,6 +5,7 @@ A profile lists only the products that were bought, so the work follows the line
 
 from __future__ import annotations
 
+import logging
 from math import ceil
 
 from pyspark.ml.clustering import KMeans
@@ -21,6 +22,11 @@ from pricetide.operators.ordered import numbered
 from pricetide.sources.local import array_literal, local_frame
 from pricetide.sources.scratch import pin, stage
 
+_log = logging.getLogger(__name__)
+
+# K-means stops when no centre moves by more than the tolerance. The limit only guards against endless cycling.
+MAX_ITERATIONS = 500
+_TOLERANCE = 1e-4
 _BUYERS_PER_TASK = 200_000
 _MIN_TASKS = 8
 _ENTRY = "struct<item: int, share: double>"
@@ -79,7 +85,12 @@ def _use_all_segments(assigned: DataFrame, segments: int) -> DataFrame:
 
 
 def segment_customers(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, segments: int = 6, seed: int = 0
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    segments: int = 6,
+    seed: int = 0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each known buyer's `segment`, and the squared `distance` of their profile from the segment's mean.
 
@@ -95,5 +106,8 @@ def segment_customers(
 
     tasks = max(_MIN_TASKS, ceil(count / _BUYERS_PER_TASK))
     laid_out = buyers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=segments, seed=seed, maxIter=15, predictionCol="segment").fit(pin(laid_out.select("features")))
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="segment")
+    model = k_means.fit(pin(laid_out.select("features")))
+    if model.summary.numIter >= max_iterations:
+        _log.warning("the segments were still moving after %s iterations", max_iterations)
     return _use_all_segments(model.transform(buyers), segments).select("customer_id", "segment", "distance")

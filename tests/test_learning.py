@@ -89,13 +89,23 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large):
     assert hits > baseline_hits
 
 
-@pytest.mark.parametrize("best_sellers", [256, 4, 1])
-def test_everybody_gets_unbought_products_however_few_the_model_covers(spark, awkward, best_sellers):
+def test_two_rare_products_of_a_large_catalog_recommend_each_other(spark):
+    rng, ids = random.Random(3), [f"{number:03d}" for number in range(300)]
+    baskets = {f"c{number}": rng.sample(ids[:298], 10) for number in range(1_500)}
+    baskets |= {f"pair{number}": ["298", "299"] for number in range(30)} | {"new": ["298"]}
+    bought = [("1", buyer, product, 1.0, 1, at("2024-05-01")) for buyer in baskets for product in baskets[buyer]]
+    customers = frame(spark, "customer_master", [(customer, "", None, at("2024-01-01"), 1) for customer in baskets])
+    products = frame(spark, "product_catalog", [(product, "", 1.0) for product in ids])
+    picks = recommend(frame(spark, "order_lines", bought), customers, products, CUTOFF)
+    assert rows_of(picks.where("customer_id = 'new' AND pick = 1"), "product_id") == [("299",)]
+
+
+def test_everybody_gets_unbought_products(spark, awkward):
     catalog = {product for (product,) in sql_rows(awkward, "SELECT product_id FROM product_catalog")}
     unbought = defaultdict(catalog.copy)
     for customer, product in sql_rows(awkward, f"FROM {BOUGHT}"):
         unbought[customer].remove(product)
-    picks = rows_of(recommend(*read_tables(spark, awkward, *SHOP), CUTOFF, best_sellers=best_sellers))
+    picks = rows_of(recommend(*read_tables(spark, awkward, *SHOP), CUTOFF))
     assert {pick[0] for pick in picks} <= set(unbought)
     for customer, candidates in unbought.items():
         own = [pick for pick in picks if pick[0] == customer]
@@ -104,6 +114,13 @@ def test_everybody_gets_unbought_products_however_few_the_model_covers(spark, aw
         assert own == sorted(own, key=lambda pick: -pick[3])
 
 
+def test_a_year_old_week_still_counts_for_level_and_rhythm(spark):
+    on_a_saturday = [("1", "1", "00", 1.0, 1_000_000, at("2023-06-03"))]
+    products = frame(spark, "product_catalog", [("00", "Soap", 1.0)])
+    week = rows_of(forecast_demand(frame(spark, "order_lines", on_a_saturday), products, CUTOFF, days=7))
+    assert week[5][1] == date(2024, 6, 8) and week[5][2] > 1_000 * week[0][2] > 0
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, medium):
     ((days, error_ratio),) = sql_rows(
         medium,
@@ -200,3 +217,18 @@ def test_odd_values_give_finite_scores(spark, awkward):
     assert all(math.isfinite(score) for _, score in anomalies)
     multipliers = rows_of(learning.campaign_uplift(spark, awkward), "multiplier")
     assert multipliers and all(0 <= multiplier <= 1 for (multiplier,) in multipliers)
+
+
+def test_anomaly_shares_come_from_exact_counts_of_distinct_lines(spark):
+    usual = [(str(number), "usual", "00", 1.0, 1, at("2024-05-01")) for number in range(3_000)]
+    lines = frame(spark, "order_lines", [*usual, *usual[:500], ("odd", "odd", "00", 10.0, 1, at("2024-05-01"))])
+    ranked = rank_unusual_orders(lines, frame(spark, "customer_master", []), frame(spark, "product_catalog", []))
+    assert_rows(rows_of(ranked.where("review_rank = 1"), "order_id", "price_bits"), [("odd", math.log2(3_000.5 / 0.5))])
+
+
+def test_segments_settle_before_the_limit_or_say_that_they_did_not(spark, medium, caplog):
+    shop = read_tables(spark, medium, *SHOP)
+    segment_customers(*shop)
+    assert "still moving" not in caplog.text
+    segment_customers(*shop, max_iterations=2)
+    assert "still moving" in caplog.text
