@@ -10,19 +10,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.learning.propensity import purchase_chances
-from pricetide.plans import campaign_runs, exports, histories, loads, merges, stored_model, table_setup
+from pricetide.plans import campaign_runs, declared_loads, exports, histories, loads, merges, stored_model, table_setup
 from pricetide.plans.campaign_rules import TICK_SECONDS, CampaignRules
 from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED
 from pricetide.queries.by_name import named_queries
 from pricetide.session import build_session
 from pricetide.sources import specs
 from pricetide.sources.inputs import read_table, read_tables, stream_table
-from pricetide.sources.topics import KafkaTopic, open_topic
+from pricetide.sources.topics import open_topic
 from pricetide.sources.versioned import open_table
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import model_topic, sale_topic
-from pricetide.streaming.live_campaign import LiveCampaign, clock_ticks
+from pricetide.streaming.job import TableJob
+from pricetide.streaming.live_campaign import LiveCampaign, MergedModelCampaign, clock_ticks
+from pricetide.streaming.order_enrichment import OrderEnrichment, landed_files
 from pricetide.streaming.order_feed import OrderFeedLoad
+from pricetide.streaming.rollout import roll_out_model
 
 _FEEDS = {feed.spec.name: feed for feed in FEEDS}
 
@@ -73,13 +76,28 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
         _show_or_write(table.read(args.partitions), args.output)
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.schema_files:
+        return table_setup.requests_from_files(spark, args.schema_files, args.dataset)
+    return read_table(spark, args.data, "table_specs")
+
+
 def _setup_tables(spark: SparkSession, args: argparse.Namespace) -> int:
     """Create the tables requested in table_specs or in JSON schema files. Exits with 1 if one was refused."""
-    if args.schema_files:
-        requests = table_setup.requests_from_files(spark, args.schema_files, args.dataset)
-    else:
-        requests = read_table(spark, args.data, "table_specs")
-    return 1 if table_setup.set_up_tables(_warehouse(spark, args), requests).refused else 0
+    return 1 if table_setup.set_up_tables(_warehouse(spark, args), _requests(spark, args)).refused else 0
+
+
+def _load_table(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fill any declared table from CSV or JSON files, with quarantine. Exits with 1 if no spec declares it."""
+    warehouse, requests = _warehouse(spark, args), _requests(spark, args)
+    own = requests.where((requests.dataset_name == args.dataset) & (requests.table_name == args.table))
+    spec = table_setup.set_up_tables(warehouse, own).tables.get((args.dataset, args.table))
+    if spec is None:
+        logging.error("no acceptable spec declares %s.%s", args.dataset, args.table)
+        return 1
+    read = declared_loads.csv_files_delivery if args.csv else declared_loads.json_files_delivery
+    declared_loads.load_declared(warehouse, spec, read(spark, args.delivery, args.csv or args.json))
+    return 0
 
 
 def _load_raw(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -150,16 +168,23 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     campaign_runs.run_from_feeds(_warehouse(spark, args), *read_tables(spark, args.data, *names), rules=rules)
 
 
+def _rollout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model, publish it, score the stored ticks from that topic, and total the sales that come back."""
+    shop = read_tables(spark, args.data, "order_lines", "customer_master", "product_catalog", "campaign_ticks")
+    rules = CampaignRules(args.activity_threshold)
+    _show_or_write(roll_out_model(args.location, *shop, args.learn_before, rules), args.output)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
-    """An input table as a stream, or in place of a message table the Kafka topic that was named."""
+    """An input table as a stream, or in place of a message table the topic that was named."""
     if args.topic and table.endswith("_messages"):
-        return KafkaTopic.at(spark, args.topic).stream()
+        return open_topic(spark, args.topic).stream(args.files_per_batch)
     return stream_table(spark, args.data, table, args.files_per_batch)
 
 
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the model topic and publish every tick's sales: the stored ticks, or with --live the clock's."""
-    job = LiveCampaign(
+    job = (MergedModelCampaign if args.merge_models else LiveCampaign)(
         spark,
         args.location,
         *read_tables(spark, args.data, "customer_master", "product_catalog"),
@@ -167,27 +192,41 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
         CampaignRules(args.activity_threshold),
         patience=timedelta(seconds=args.patience) if args.live else None,
     )
+    job.retention = timedelta(seconds=args.retention)
     messages = _follow(spark, args, "model_messages")
     if args.live:
-        job.start(job.combine(messages, clock_ticks(spark)), args.every).awaitTermination()
+        job.run_live(messages, clock_ticks(spark), args.every).awaitTermination()
     else:
         job.catch_up(job.combine(messages, _follow(spark, args, "campaign_ticks")))
         job.finish()
         print(f"{job.late_count()} model messages were dropped as late")
 
 
+def _run_stream(job: TableJob, stream: DataFrame, args: argparse.Namespace) -> None:
+    job.retention = timedelta(seconds=args.retention)
+    if args.every is None:
+        job.catch_up(stream)
+    else:
+        job.start(stream, args.every).awaitTermination()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over what has arrived, or with --every until it is stopped."""
     job_class, sources = _STREAM_JOBS[args.job]
     lookups = read_tables(spark, args.data, "product_catalog") if job_class is sale_topic.SaleIngest else []
-    job = job_class(spark, args.location, *lookups)
+    closes_minutes = job_class is model_topic.MinuteModels
+    job = job_class(spark, args.location, *([args.delay] if closes_minutes else lookups))
     inputs = [_follow(spark, args, name) for name in sources]
-    stream = job.combine(*inputs) if len(inputs) > 1 else inputs[0]
-    if args.every is None:
-        job.catch_up(stream)
-    else:
-        job.start(stream, args.every)
-        spark.streams.awaitAnyTermination()
+    _run_stream(job, job.combine(*inputs) if len(inputs) > 1 else inputs[0], args)
+    if closes_minutes:
+        print(f"{job.overdue.read().count()} on-time messages came after their minute was emitted")
+
+
+def _enrich_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow folders of CSV files, and keep each order line with the customer details and list price of its day."""
+    job = OrderEnrichment(spark, args.location, *read_tables(spark, args.data, "customer_master", "product_catalog"))
+    folders = {feed: getattr(args, name) for name, feed in _FEEDS.items()}
+    _run_stream(job, landed_files(spark, folders, args.files_per_batch), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -224,11 +263,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output")
     sub.add_argument("--unused", action="store_true")
 
-    sub = command("setup-tables", _setup_tables, data=False, warehouse=True)
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder of the input tables")
-    source.add_argument("--schema-files", help="folder of <table>.json files")
-    sub.add_argument("--dataset", default=specs.ORDERS.dataset, help="database for the schema files' tables")
+    load_table = command("load-table", _load_table, data=False, warehouse=True)
+    load_table.add_argument("table")
+    load_table.add_argument("--delivery", required=True, help="name of these files; loading it again adds nothing")
+    files = load_table.add_mutually_exclusive_group(required=True)
+    files.add_argument("--csv", help="file or folder of CSV files with a header")
+    files.add_argument("--json", help="file or folder of JSON objects, one per line")
+
+    for sub in (command("setup-tables", _setup_tables, data=False, warehouse=True), load_table):
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help="folder of the input tables")
+        source.add_argument("--schema-files", help="folder of <table>.json files")
+        sub.add_argument("--dataset", default=specs.ORDERS.dataset, help="database of the table or schema files")
 
     command("load-raw", _load_raw, warehouse=True).add_argument("--dates", **dates)
 
@@ -256,20 +302,35 @@ def _parser() -> argparse.ArgumentParser:
 
     command("chain", _chain, warehouse=True, rules=True)
 
+    sub = command("rollout", _rollout, rules=True)
+    sub.add_argument("--location", required=True, help="folder for the model, both topics and their followers")
+    sub.add_argument("--learn-before", required=True, type=date.fromisoformat, metavar="DATE")
+    sub.add_argument("--output")
+
     campaign = command("campaign", _campaign, rules=True)
     campaign.add_argument("--output-topic", **topic)
+    campaign.add_argument("--merge-models", action="store_true", help="keep each customer's newest multipliers")
     campaign.add_argument("--live", action="store_true")
     campaign.add_argument("--every", type=int, default=TICK_SECONDS, help="seconds between live batches")
-    campaign.add_argument("--patience", type=int, default=0, help="seconds that a live tick waits for a quiet topic")
+    campaign.add_argument("--patience", type=int, default=0, help="seconds that a live tick waits for its models")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=sorted(_STREAM_JOBS))
-    stream.add_argument("--every", type=int, metavar="SECONDS")
+    stream.add_argument("--delay", type=int, default=0, help="seconds that minute-models keeps a minute open")
+
+    enrich = command("enrich-orders", _enrich_orders)
+    for name in _FEEDS:
+        enrich.add_argument(f"--{name}", required=True, help=f"folder where CSV files of {name} land")
 
+    for sub in (stream, enrich):
+        sub.add_argument("--every", type=int, metavar="SECONDS")
     for sub in (campaign, stream):
+        sub.add_argument("--topic", help="folder or kafka://servers/topic to follow in place of the message table")
+    for sub in (campaign, stream, enrich):
         sub.add_argument("--location", required=True, help="folder for the job's tables and checkpoint")
-        sub.add_argument("--topic", help="kafka://servers/topic to follow in place of the message table")
         sub.add_argument("--files-per-batch", type=int)
+        usual = TableJob.retention.total_seconds()
+        sub.add_argument("--retention", type=float, default=usual, help="seconds that replaced table folders stay")
     return parser
 
 

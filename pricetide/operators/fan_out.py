@@ -15,7 +15,7 @@ _WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 
 def fan_out(rows: DataFrame, entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
-    """Every row once per entry, with the entry's few scalar columns added.
+    """Every row once per entry, with the entry's few small columns added.
 
     If the entries fit in one page, they become a constant of the plan and `rows` is not shuffled. A
     longer list is cut into pages, which meet the rows in an equi-join.

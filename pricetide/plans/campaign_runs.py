@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
 from pricetide.functions.numbers import zero_pad
 from pricetide.functions.text_forms import wholly_matches
-from pricetide.functions.utc import DAY, add_seconds, floor_time
+from pricetide.functions.utc import DAY, HOUR, MINUTE, add_seconds, floor_time
 from pricetide.operators.ordered import numbered
 from pricetide.plans import models
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, MIN_DAY_FACTOR, TICK_SECONDS, CampaignRules
@@ -23,6 +23,7 @@ from pricetide.sources.warehouse import Warehouse
 
 _SALE_KEY = "tick_id bigint, customer_id string, product_id string"
 _SALE_TERMS = "multiplier double, product_price double, order_quantity bigint"
+_LOOK_BACK_SECONDS = (HOUR, DAY, 30 * DAY, 365 * DAY)
 
 
 def replay_ticks(messages: DataFrame) -> DataFrame:
@@ -56,6 +57,26 @@ def sales_under_topic(
     return score_message_models(turns, customers, products, in_force, rules)
 
 
+def messages_for_ticks(messages: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The stretch of the topic that holds the ticks' models, as a filter that reaches the scan.
+
+    It begins ever further before the first tick until it has a valid message by then, and at last takes all.
+    """
+    minute = F.unix_seconds(floor_time("tick_ts", MINUTE))
+    first, last = ticks.agg(F.min(minute), F.max(minute)).first()
+    if first is None:
+        return messages.limit(0)
+
+    def is_before(second: int) -> Column:
+        return F.col("publish_ts") < F.timestamp_seconds(F.lit(second))
+
+    for seconds in _LOOK_BACK_SECONDS:
+        recent = messages.where(~is_before(first - seconds))
+        if not models.valid_messages(recent.where(is_before(first))).isEmpty():
+            return recent.where(is_before(last))
+    return messages.where(is_before(last))
+
+
 def backfill_sales(
     warehouse: Warehouse,
     table_name: str,
@@ -69,13 +90,14 @@ def backfill_sales(
     """Replay the stored topic, late messages included, into a sales table that records the model used.
 
     `tick_range` is the first and last `tick_id` to run. The sales of exactly the ticks that are run are
-    replaced, also where a tick no longer has any.
+    replaced, also where a tick no longer has any, and only their stretch of the topic is read.
     """
     schema = f"{_SALE_KEY}, msg_id bigint, {_SALE_TERMS}"
     path = warehouse.path("campaign", table_name)
     table = VersionedTable(warehouse.spark, path, schema, F.col("tick_id"), rebalance=False)
     chosen = ticks if tick_range is None else ticks.where(F.col("tick_id").between(*tick_range))
-    winners, invalid = models.sift(models.judged_messages(messages), F.col("reason").isNull())
+    needed = messages if tick_range is None else messages_for_ticks(messages, chosen)
+    winners, invalid = models.sift(models.judged_messages(needed), F.col("reason").isNull())
     sales, tick_ids, _ = concurrently(
         warehouse.spark,
         lambda: sales_under_topic(chosen, winners, customers, products, rules),

@@ -84,12 +84,13 @@ def records(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(feed.line_column).isin("", ",".join(feed.spec.columns))) if feed.line_column else rows
 
 
-def raw_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The records with `raw`, a struct of their fields as text, which is null for a misshapen line."""
+def raw_records(feed: Feed, rows: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The records with `raw`, a struct of their fields as text; null for a line that is misshapen or not `wanted`."""
     names = feed.spec.columns
     if feed.line_column is None:
         return rows.withColumn("raw", F.struct(*names))
-    split = with_columns_once(records(feed, rows), _fields=split_csv_line(F.col(feed.line_column)))
+    split_line = F.when(F.lit(wanted), split_csv_line(F.col(feed.line_column)))
+    split = with_columns_once(records(feed, rows), _fields=split_line)
     fields = ", ".join(f"_fields[{position}] AS {name}" for position, name in enumerate(names))
     return split.withColumn("raw", F.expr(f"if(size(_fields) = {len(names)}, struct({fields}), NULL)")).drop("_fields")
 
@@ -104,12 +105,24 @@ def sound_records(feed: Feed, rows: DataFrame) -> DataFrame:
     return typed_records(feed, rows).where(feed.is_sound).select(feed.record_id, "load_date", "typed.*")
 
 
+def _is_suspect(feed: Feed) -> Column:
+    """Whether a record may be faulty. One pattern clears nearly all CSV lines without splitting them."""
+    if not feed.line_column:
+        return F.lit(True)
+    plainly_sound = ",".join(FIELD_TYPES[field.type].plain_form for field in feed.spec.fields)
+    return ~wholly_matches(F.col(feed.line_column), plainly_sound)
+
+
 def typed_faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The faulty ones of `typed_records`. One pattern clears nearly all CSV lines without splitting them."""
-    if feed.line_column:
-        plainly_sound = ",".join(FIELD_TYPES[field.type].plain_form for field in feed.spec.fields)
-        rows = rows.where(~wholly_matches(F.col(feed.line_column), plainly_sound))
-    return typed_records(feed, rows).where(~feed.is_sound)
+    """The faulty ones of `typed_records`."""
+    return typed_records(feed, rows.where(_is_suspect(feed))).where(~feed.is_sound)
+
+
+def count_faults(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Each `load_date`'s number of `records` and of `faulty` ones, from one scan."""
+    screened = raw_records(feed, with_columns_once(rows, _suspect=_is_suspect(feed)), F.col("_suspect"))
+    days = with_columns_once(screened, typed=feed.typed).groupBy("load_date")
+    return days.agg(F.count("*").alias("records"), F.count_if(F.col("_suspect") & ~feed.is_sound).alias("faulty"))
 
 
 def faulty_records(feed: Feed, rows: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ the number of records.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.text_forms import parse_text
 from pricetide.operators.latest import latest_per_key
+from pricetide.operators.membership import probably_among
 from pricetide.operators.ordered import as_of_join
 from pricetide.plans.feeds import CUSTOMER_FEED, PRODUCT_FEED, quarantine_faulty, sound_records
 from pricetide.plans.merges import as_undelivered
@@ -24,7 +26,7 @@ _TRACKED = ["customer_name", "customer_email", "seed"]
 _STATES = "customer_id string, load_date date, row_id bigint, customer_name string, customer_email string, seed bigint"
 _HISTORY = (
     "customer_id string, version int, customer_name string, customer_email string, seed bigint, "
-    "valid_from date, valid_to date"
+    "valid_from date, valid_to date, revision int, stands boolean"
 )
 
 
@@ -68,12 +70,13 @@ def update_customer_history(warehouse: Warehouse, initial: DataFrame, delivered:
 
     The history starts from `initial`, whose versions have a null `valid_from`. Beside it lies each
     customer's state per delivery day, from which the versions of the delivered customers are rebuilt;
-    that is what lets a day come late, or twice. Other customers' versions are carried over.
+    that is what lets a day come late, or twice. Other customers' versions are not written again.
     """
     states = KeyedTable(
         warehouse.spark, warehouse.path("history", "customer_states"), _STATES, ["customer_id", "load_date"], ["row_id"]
     )
-    history = warehouse.versioned("history", "customers", _HISTORY)
+    path, key = warehouse.path("history", "customers"), ["customer_id", "version"]
+    history = KeyedTable(warehouse.spark, path, _HISTORY, key, ["revision", "stands"], alive="stands")
 
     # The history is labelled with the states that it was built from. After a stop between the two
     # commits they differ, and every customer is rebuilt.
@@ -88,11 +91,16 @@ def update_customer_history(warehouse: Warehouse, initial: DataFrame, delivered:
         lambda: quarantine_faulty(warehouse.location, CUSTOMER_FEED, delivered),
     )
 
+    def revised(versions: DataFrame, stands: bool) -> DataFrame:
+        marks = {"revision": F.lit(states.version()), "stands": F.lit(stands)}
+        return versions.withColumns(marks).select(history.columns)
+
     if in_step:
-        touched = states.last_added().select("customer_id")
-        rebuilt = _periods(states.read().join(touched, "customer_id", "left_semi"), "customer_id", _TRACKED)
-        versions = history.read().join(touched, "customer_id", "left_anti").unionByName(rebuilt.select(history.columns))
+        # Both tables are narrowed by the same filter, so a customer who slips through it is just rebuilt unchanged.
+        touched = partial(probably_among, wanted=states.last_added(), key="customer_id")
+        rebuilt = _periods(states.read(narrowed=touched), "customer_id", _TRACKED)
+        withdrawn = revised(history.read(narrowed=touched), False)
+        history.upsert(revised(rebuilt, True).unionByName(withdrawn), str(states.version()))
     else:
-        versions = _periods(states.read(), "customer_id", _TRACKED)
-    history.replace(versions, batch=str(states.version()))
-    return history.read()
+        history.replace(revised(_periods(states.read(), "customer_id", _TRACKED), True), batch=str(states.version()))
+    return history.read().drop("revision", "stands")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.ordered import numbered
-from pricetide.plans.feeds import FEEDS, Feed, faulty_records, quarantine_faulty, records, sound_records
+from pricetide.plans.feeds import FEEDS, Feed, count_faults, quarantine_faulty, sound_records
 from pricetide.session import concurrently
 from pricetide.sources.csv_files import read_fields, read_lines
 from pricetide.sources.local import local_frame
@@ -75,8 +75,9 @@ def load_whole_deliveries(
 ) -> DataFrame:
     """Load into the raw tables each delivery that has no faulty record, and nothing of the others.
 
-    The faulty records go to the quarantine. Returns one row per delivery with its `records`, the
-    `faulty` ones, the rows `loaded` as counted in the table, and its `status`.
+    The faulty records go to the quarantine, and a day that fails now loses what an earlier run loaded of it.
+    Returns one row per delivery with its `records`, the `faulty` ones, the rows `loaded` as counted in the
+    table, and its `status`.
     """
     for feed in deliveries:
         warehouse.create_table(feed.spec)
@@ -85,11 +86,10 @@ def load_whole_deliveries(
 
 
 def _load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    marks = records(feed, rows).select("load_date", F.lit(False).alias("is_fault"))
-    marks = marks.union(faulty_records(feed, rows).select("load_date", F.lit(True)))
-    days = marks.groupBy("load_date").agg(F.count_if(~F.col("is_fault")), F.count_if("is_fault")).collect()
+    days = count_faults(feed, rows).collect()
     clean = [load_date for load_date, _, faulty in days if not faulty]
     failed = [load_date for load_date, _, faulty in days if faulty]
+    warehouse.withdraw_deliveries(feed.spec, failed)
     concurrently(
         warehouse.spark,
         lambda: quarantine_faulty(warehouse.location, feed, of_dates(rows, failed)),

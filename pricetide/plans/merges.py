@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.utc import DAY, floor_time, utc_date
 from pricetide.operators.hot_keys import lookup_join
 from pricetide.operators.latest import latest_per_key
+from pricetide.operators.membership import probably_among
 from pricetide.plans.feeds import ORDER_FEED, Feed, quarantine_faulty, sound_records
 from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS, column_list
@@ -36,14 +37,14 @@ def upsert_records(warehouse: Warehouse, feed: Feed, initial: DataFrame, deliver
     """Let each id's last sound record replace or add its row, and return the table.
 
     The table starts from `initial` if it is absent. Rows remember their delivery, so days may be
-    merged in any order, together or twice.
+    merged in any order, together or twice. Only the changes are written.
     """
     table = current_table(warehouse, feed)
     changes = sound_records(feed, delivered)
     if not table.exists():
         changes = changes.unionByName(as_undelivered(feed, initial))
     concurrently(
-        warehouse.spark, lambda: table.merge(changes), lambda: quarantine_faulty(warehouse.location, feed, delivered)
+        warehouse.spark, lambda: table.upsert(changes), lambda: quarantine_faulty(warehouse.location, feed, delivered)
     )
     return table.read()
 
@@ -53,18 +54,34 @@ def order_table(warehouse: Warehouse) -> VersionedTable:
     return warehouse.versioned("current", "orders", SCHEMAS["order_lines"], utc_date("order_date"))
 
 
+def _not_overruled(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    """Drop the records for whose identity a later one was merged before, and note the others' deliveries."""
+    schema = "order_id string, product_id string, load_date date, line_id bigint"
+    ledger = warehouse.versioned("current", "order_deliveries", schema, F.col("load_date"))
+    if ledger.exists():
+        first_day = ledger.partitions_of(winners)[:1]
+        since_then = ledger.read(day for day in ledger.partitions() if [day] >= first_day)
+        delivery = F.struct(*ORDER_FEED.delivery_order)
+        merged = probably_among(since_then, winners, "order_id").groupBy(_LINE_IDENTITY)
+        compared = winners.join(merged.agg(F.max(delivery).alias("merged")), _LINE_IDENTITY, "left")
+        winners = stage(compared.where(F.col("merged").isNull() | (delivery >= F.col("merged"))).drop("merged"))
+    ledger.append_new(winners, ledger.columns)
+    return winners
+
+
 def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame) -> DataFrame:
     """Merge the last sound record of each (`order_id`, `product_id`) into the order table.
 
     A record that some stored row already equals changes nothing. Any other replaces all stored rows
     of its identity, or is inserted. Only the days that gain or lose a line are rewritten, in one
-    commit. Stored lines do not remember their delivery, so merge days together or oldest first.
+    commit. A ledger remembers each identity's deliveries, so days may be merged in any order or twice.
     Returns the records that changed the table, with `action` and `rows_replaced`.
     """
     table = order_table(warehouse)
+    latest = latest_per_key(sound_records(ORDER_FEED, delivered), _LINE_IDENTITY, ORDER_FEED.delivery_order)
     winners, *_ = concurrently(
         warehouse.spark,
-        lambda: stage(latest_per_key(sound_records(ORDER_FEED, delivered), _LINE_IDENTITY, ORDER_FEED.delivery_order)),
+        lambda: _not_overruled(warehouse, stage(latest)),
         lambda: quarantine_faulty(warehouse.location, ORDER_FEED, delivered),
         lambda: table.start_from(initial),
     )
@@ -85,10 +102,11 @@ def upsert_orders(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame
 def lines_near(table: VersionedTable, orders: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """All stored lines of the `order_id`s in `orders`, and few others, found by shuffling ids rather than lines.
 
-    Resent lines crowd into the last few days, which are taken whole. On the other days the few stray
-    ids, at most `max_broadcast_ids` together, pick out their lines where they lie.
+    The scan drops nearly all other ids. Resent lines crowd into the last few days, which are taken whole. On
+    the other days the few stray ids, at most `max_broadcast_ids` together, pick out their lines where they lie.
     """
-    placed = table.read().select("order_id", utc_date("order_date").alias("day")).distinct()
+    dated_ids = table.read().select("order_id", utc_date("order_date").alias("day"))
+    placed = probably_among(dated_ids, orders, "order_id").distinct()
     found = stage(placed.join(orders.select("order_id").distinct(), "order_id", "left_semi"))
     ids_by_day = dict(found.groupBy("day").count().collect())
     quiet = [day for day, ids in ids_by_day.items() if ids * len(ids_by_day) <= max_broadcast_ids]

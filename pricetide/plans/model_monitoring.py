@@ -59,8 +59,11 @@ def message_coverage(messages: DataFrame, customers: DataFrame, rules: CampaignR
         "skipped_rows",
         F.explode_outer(F.array_distinct("ids")).alias("customer_id"),
     )
+    # Every empty model has the null customer; their ids keep them from all meeting in one task.
+    named = named.withColumn("lane", F.when(F.col("customer_id").isNull(), F.col("msg_id")).otherwise(0))
+    seeds = with_columns_once(customers.select("customer_id", "seed"), lane=F.lit(0).cast("bigint"))
     return (
-        named.join(customers.select("customer_id", "seed"), "customer_id", "left")
+        named.join(seeds, ["customer_id", "lane"], "left")
         .groupBy("msg_id", "listed_rows", "skipped_rows")
         .agg(
             F.count("customer_id").alias("customers"),

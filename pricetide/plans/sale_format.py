@@ -7,6 +7,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.functions.binding import bind, with_columns_once
 from pricetide.functions.json_text import json_members, string_value
@@ -15,12 +16,17 @@ from pricetide.sources.topics import FolderTopic
 
 SALE_FIELDS = ["customer_id", "product_id", "product_price", "order_quantity"]
 SALE_COLUMNS = "customer_id string, product_id string, product_price double, order_quantity bigint"
+_CAMPAIGN_SALE = (
+    "tick_id bigint, customer_id string, product_id string, model_msg_id bigint, "
+    "product_price double, order_quantity bigint"
+)
 
-# The four fields in their usual order, without escapes or long numbers: nearly all traffic, and certainly valid.
+# The usual fields in their usual order, without escapes or long numbers: nearly all traffic, and certainly valid.
 _PLAIN_ID = r'"[^"\\\x00-\x1f]++"'
 _PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,14}+)"
 _PLAIN_SALE = (
-    rf'\{{"customer_id": ?{_PLAIN_ID}, ?"product_id": ?{_PLAIN_ID}, ?'
+    rf'\{{(?:"tick_id":{_PLAIN_INTEGER},)?+"customer_id": ?{_PLAIN_ID}, ?"product_id": ?{_PLAIN_ID}, ?'
+    r'(?:"model_msg_id":(?:null|0|-?+[1-9][0-9]{0,18}+),)?+'
     rf'"product_price": ?{_PLAIN_INTEGER}(?:\.[0-9]{{1,99}}+)?+, ?"order_quantity": ?{_PLAIN_INTEGER}\}}'
 )
 
@@ -65,15 +71,20 @@ def valid_sales(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sale").isNotNull()).select("msg_id", "publish_ts", "sale.*")
 
 
-def campaign_messages(sales: DataFrame) -> DataFrame:
-    """Campaign sales as messages to publish: one issue per tick, keyed so that consumers can spot repeats."""
-    return sales.select(
+def campaign_messages(sales: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Campaign sales as messages to publish: one issue per tick, dated at it and keyed so that repeats show."""
+    fields = [name for name in T.StructType.fromDDL(_CAMPAIGN_SALE).names if name in sales.columns]
+    # Two numbers for each tick that is being scored: under 2 MB for a whole year of them.
+    times = F.broadcast(ticks.select("tick_id", F.col("tick_ts").alias("publish_ts")))
+    return sales.join(times, "tick_id").select(
         F.col("tick_id").alias("issue"),
-        F.to_json(F.struct("tick_id", "customer_id", "product_id")).alias("key"),
-        F.to_json(F.struct("tick_id", *SALE_FIELDS)).alias("payload"),
+        F.concat_ws("/", "tick_id", F.length("customer_id"), "customer_id", "product_id").alias("key"),
+        "publish_ts",
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"),
     )
 
 
-def campaign_sales(topic: FolderTopic) -> DataFrame:
-    """The sales in a topic of `campaign_messages`."""
-    return topic.read_objects(f"tick_id bigint, {SALE_COLUMNS}")
+def campaign_sales(topic: FolderTopic, with_model: bool = False) -> DataFrame:
+    """The sales in a topic of `campaign_messages`; `with_model`, also the message that each was priced from."""
+    sales = topic.read_objects(_CAMPAIGN_SALE)
+    return sales if with_model else sales.drop("model_msg_id")

@@ -8,17 +8,22 @@ products and ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.draws import draw
 from pricetide.operators.fan_out import fan_out
 from pricetide.plans.campaign_rules import CampaignRules, sale_price
 from pricetide.plans.model_format import MODEL_PRODUCTS
-from pricetide.session import spread_by
+from pricetide.session import concurrently, shuffle_partitions, spread_by
 from pricetide.sources.local import array_literal
 
 SALE_KEY = ["tick_id", "customer_id", "product_id"]
+# Every task writes a file for each tick, so customers are spread no thinner than this many offers a task.
+LEAST_OFFERS_PER_TASK = 25_000
+_TICKS_PER_ENTRY = 256
 
 
 def reachable_customers(customers: DataFrame, ticks: DataFrame, rules: CampaignRules) -> DataFrame:
@@ -28,11 +33,26 @@ def reachable_customers(customers: DataFrame, ticks: DataFrame, rules: CampaignR
     return customers.where(rules.is_active(least) | rules.is_active(greatest)).select("customer_id", "seed")
 
 
+def model_map(multipliers: Column | str) -> Column:
+    """A message row's ten multipliers by product id."""
+    return F.map_from_arrays(array_literal(MODEL_PRODUCTS, "string"), multipliers)
+
+
+def multiplier_or_default(rules: CampaignRules) -> Column:
+    """The multiplier for `product_id` in the map `model`, which may be null."""
+    return F.coalesce(F.col("model")[F.col("product_id")], F.lit(rules.default_multiplier))
+
+
 def _offers(audience: DataFrame, products: DataFrame, rules: CampaignRules) -> DataFrame:
     """Rows with a `model` map or null, once per catalog product, with its `list_price` and `multiplier`."""
     offers = fan_out(audience, products.select("product_id", F.col("product_price").alias("list_price")))
-    multiplier = F.coalesce(F.col("model")[F.col("product_id")], F.lit(rules.default_multiplier))
-    return offers.withColumn("multiplier", multiplier).drop("model")
+    return offers.withColumn("multiplier", multiplier_or_default(rules)).drop("model")
+
+
+def _tasks_for(audience: DataFrame, products: DataFrame) -> int:
+    spark = audience.sparkSession
+    n_customers, n_products = concurrently(spark, audience.count, products.count)
+    return min(ceil(n_customers * n_products / LEAST_OFFERS_PER_TASK) or 1, shuffle_partitions(spark))
 
 
 def _sales(offers: DataFrame, rules: CampaignRules, *extra: str) -> DataFrame:
@@ -64,8 +84,10 @@ def score_stored_model(
     )
     audience = spread_by(reachable_customers(customers, ticks, rules), "customer_id")
     offers = _offers(audience.join(models, "customer_id", "left"), products, rules)
-    at_ticks = fan_out(offers, ticks.select("tick_id", "day_factor"))
-    return _sales(at_ticks.where(rules.is_active(F.col("day_factor"))), rules)
+    # An offer is tested once per day factor, and repeated for that factor's ticks only if it sells.
+    alike = ticks.groupBy("day_factor", F.expr(f"tick_id div {_TICKS_PER_ENTRY}"))
+    days = fan_out(offers, alike.agg(F.collect_list("tick_id").alias("tick_ids")).select("day_factor", "tick_ids"))
+    return _sales(days.where(rules.is_active(F.col("day_factor"))).withColumn("tick_id", F.explode("tick_ids")), rules)
 
 
 def score_message_models(
@@ -77,18 +99,58 @@ def score_message_models(
 ) -> DataFrame:
     """The sales of ticks that each name their model by `msg_id`, which is null where there is none.
 
-    `models` has `msg_id`, `customer_id` and the ten `multipliers`. At ticks where the default does not
-    sell, only the customers in the tick's model are looked at. Those few are gathered by tick before they
-    meet the catalog, so the sales can be written by tick as they are.
+    `models` has `msg_id`, `customer_id` and the ten `multipliers`. Where the default sells, every customer is
+    joined once with their rows of those ticks' models, and then repeated for the ticks. At other ticks only the
+    customers and products of one message can sell. Those few are gathered by tick, so that all sales can be
+    written by tick as they are.
     """
     turns = ticks.select("tick_id", "day_factor", "msg_id")
-    product_ids = array_literal(MODEL_PRODUCTS, "string")
-    maps = models.select("msg_id", "customer_id", F.map_from_arrays(product_ids, "multipliers").alias("model"))
     reachable = reachable_customers(customers, turns, rules)
     active = rules.is_active(F.col("day_factor"))
     default_sells = rules.default_sells(F.col("day_factor"))
 
-    everyone = fan_out(spread_by(reachable, "customer_id"), turns.where(default_sells)).where(active)
-    named_only = turns.where(~default_sells).join(maps, "msg_id").join(reachable, "customer_id").where(active)
-    audience = everyone.join(maps, ["msg_id", "customer_id"], "left").unionByName(spread_by(named_only, "tick_id"))
-    return _sales(_offers(audience, products, rules), rules, "msg_id")
+    def to_everyone() -> DataFrame:
+        in_force = models.join(turns.where(default_sells), "msg_id", "left_semi").groupBy("customer_id")
+        own = in_force.agg(F.map_from_entries(F.collect_list(F.struct("msg_id", "multipliers"))).alias("by_message"))
+        audience = reachable.join(own, "customer_id", "left")
+        audience = audience.repartition(_tasks_for(reachable, products), "customer_id")
+        at_ticks = fan_out(audience, turns.where(default_sells)).where(active)
+        model = model_map(F.col("by_message")[F.col("msg_id")])
+        return _offers(at_ticks.withColumn("model", model).drop("by_message"), products, rules)
+
+    def to_the_named() -> DataFrame:
+        named = turns.where(~default_sells).join(models.join(reachable, "customer_id"), "msg_id").where(active)
+        audience = spread_by(named, "tick_id").withColumn("model", model_map("multipliers")).drop("multipliers")
+        return _offers(audience, products.where(F.col("product_id").isin(*MODEL_PRODUCTS)), rules)
+
+    offers = DataFrame.unionByName(*concurrently(ticks.sparkSession, to_everyone, to_the_named))
+    return _sales(offers, rules, "msg_id")
+
+
+def score_customer_models(
+    ticks: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    versions: DataFrame,
+    rules: CampaignRules = CampaignRules(),
+) -> DataFrame:
+    """The sales of ticks at which every customer has their own newest multipliers, from the message `model_msg_id`.
+
+    `versions` has `msg_id` and the ten `multipliers` for each `customer_id` and `visible_from`. A customer's
+    window thus holds one row a minute at most, after a first that stands for having no message yet.
+    """
+    reachable = reachable_customers(customers, ticks, rules)
+    own = versions.select("customer_id", "visible_from", F.col("msg_id").alias("model_msg_id"), "multipliers")
+    periods = (
+        own.join(reachable, "customer_id")
+        .unionByName(reachable, allowMissingColumns=True)
+        .repartition(_tasks_for(reachable, products), "customer_id")
+        .withColumn("until", F.lead("visible_from").over(Window.partitionBy("customer_id").orderBy("visible_from")))
+    )
+    now, day_factor = F.col("tick_ts"), F.col("day_factor")
+    has_begun = F.coalesce(F.col("visible_from") <= now, rules.default_sells(day_factor))
+    has_ended = (F.col("until") <= now).eqNullSafe(True)
+    at_ticks = fan_out(periods, ticks.select("tick_id", "tick_ts", "day_factor"))
+    audience = at_ticks.where(has_begun & ~has_ended & rules.is_active(day_factor))
+    offers = _offers(audience.withColumn("model", model_map("multipliers")), products, rules)
+    return _sales(offers, rules, "model_msg_id")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import is_finite
@@ -104,8 +104,14 @@ def model_rows(model: DataFrame, rules: CampaignRules = CampaignRules()) -> Data
     )
 
 
-def publish_rows(rows: DataFrame, topic: Topic, issue: str, rows_per_message: int = ROWS_PER_MESSAGE) -> None:
-    """Send rows of (`customer_id`, `multipliers`) as model messages.
+def publish_rows(
+    rows: DataFrame,
+    topic: Topic,
+    issue: str,
+    rows_per_message: int = ROWS_PER_MESSAGE,
+    publish_ts: Column | None = None,
+) -> None:
+    """Send rows of (`customer_id`, `multipliers`) as model messages, dated `publish_ts` or else now.
 
     Customers are dealt to messages by a hash of their id, so messages hold `rows_per_message` rows,
     give or take a few, however large the model is.
@@ -115,7 +121,8 @@ def publish_rows(rows: DataFrame, topic: Topic, issue: str, rows_per_message: in
     messages = rows.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(message_count)).cast("string").alias("key")).agg(
         encode_payload(F.sort_array(F.collect_list(row))).alias("payload")
     )
-    topic.publish(messages.withColumn("issue", F.lit(issue)))
+    dated = messages if publish_ts is None else messages.withColumn("publish_ts", publish_ts)
+    topic.publish(dated.withColumn("issue", F.lit(issue)))
 
 
 def publish_model(

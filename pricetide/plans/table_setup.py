@@ -25,9 +25,9 @@ _COLUMN_REPORT = (
 
 @dataclass
 class SetupResult:
-    """The (dataset, table) names that now exist as requested, and why each refused request was refused."""
+    """The specs that were accepted, by (dataset, table), and why each refused request was refused."""
 
-    tables: set[tuple[str, str]] = field(default_factory=set)
+    tables: dict[tuple[str, str], TableSpec] = field(default_factory=dict)
     refused: dict[int, str] = field(default_factory=dict)
 
 
@@ -58,7 +58,7 @@ def set_up_tables(warehouse: Warehouse, requests: DataFrame) -> SetupResult:
             result.refused[request.spec_id] = str(error)
             _log.error("table spec %s refused: %s", request.spec_id, error)
         else:
-            result.tables.add((spec.dataset, spec.name))
+            result.tables.setdefault((spec.dataset, spec.name), spec)
     return result
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans import experiments, exports, feed_quality, histories, loads, merges, table_setup
+from pricetide.plans import declared_loads, experiments, exports, feed_quality, histories, loads, merges, table_setup
 from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feed
+from pricetide.session import concurrently
 from pricetide.sources import specs
 from pricetide.sources.inputs import read_table, read_tables
+from pricetide.sources.local import local_frame
 from pricetide.sources.scratch import new_folder
 from pricetide.sources.warehouse import Warehouse
 
@@ -23,6 +27,22 @@ def raw_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_setup.describe_tables(warehouse, result.tables)
 
 
+def declared_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the requested tables, fill those that have a feed by their spec alone, and list every stored value."""
+    warehouse = Warehouse.scratch(spark)
+    created = table_setup.set_up_tables(warehouse, read_table(spark, data_dir, "table_specs")).tables
+    deliveries = {
+        (feed.spec.dataset, feed.spec.name): declared_loads.feed_delivery(feed, rows)
+        for feed, rows in _deliveries(spark, data_dir, *FEEDS).items()
+    }
+    sales = read_table(spark, data_dir, "sale_messages")
+    deliveries["campaign_data", "sale_events"] = declared_loads.json_delivery("sales", sales, "msg_id", "payload")
+    filled = [(created[name], delivery) for name, delivery in deliveries.items() if name in created]
+    concurrently(spark, *[partial(declared_loads.load_declared, warehouse, *load) for load in filled])
+    cells = [declared_loads.loaded_cells(warehouse, spec) for spec, _ in filled]
+    return reduce(DataFrame.unionByName, cells, local_frame(spark, [], declared_loads.CELLS))
+
+
 def raw_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery into the raw tables, all or nothing per table and day, and report on each."""
     return loads.load_whole_deliveries(Warehouse.scratch(spark), _deliveries(spark, data_dir, *FEEDS))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.learning import anomalies, discounts, forecast, propensity, recommendations, segments
+from pricetide.learning import anomalies, backtest, discounts, forecast, propensity, recommendations, segments
 from pricetide.plans import models, stored_model
 from pricetide.sources.inputs import read_tables
 from pricetide.sources.scratch import new_folder
@@ -25,6 +25,11 @@ def campaign_model_train(spark: SparkSession, data_dir: str, cutoff: date = CUTO
     return models.per_product(model)
 
 
+def campaign_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge per product how well the stored model ranks those who really bought it."""
+    return backtest.backtest_model(*read_tables(spark, data_dir, "campaign_model", *_SHOP))
+
+
 def customer_lapse_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Estimate for every past buyer the risk of not ordering in the next four weeks."""
     return propensity.lapse_risks(*read_tables(spark, data_dir, "order_lines", "customer_master"), cutoff)

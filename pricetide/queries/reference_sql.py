@@ -13,6 +13,7 @@ _SQL = Path(__file__).parent / "sql"
 
 # Columns that are drawn with Spark's own hash function, and so are missing from the query's SQL.
 DRAWN_COLUMNS = {
+    "campaign_merged_model_stream": "order_quantity",
     "campaign_orders_booking": "order_quantity",
     "campaign_sales_backfill": "order_quantity",
     "campaign_sales_stream": "order_quantity",

@@ -1,14 +1,4 @@
-WITH created AS (
-    SELECT * FROM table_specs
-    WHERE regexp_full_match(dataset_name, '[a-z][a-z0-9_]*') AND regexp_full_match(table_name, '[a-z][a-z0-9_]*')
-      AND len(field_specs) > 0
-      AND len(field_specs) = list_unique([
-          f.name FOR f IN field_specs
-          IF regexp_full_match(f.name, '[a-z][a-z0-9_]*') AND f.type IN ('STRING', 'INTEGER', 'FLOAT', 'TIMESTAMP')
-             AND coalesce(f.mode, 'NULLABLE') IN ('REQUIRED', 'NULLABLE')])
-    QUALIFY row_number() OVER (PARTITION BY dataset_name, table_name ORDER BY spec_id) = 1
-)
 SELECT dataset_name, table_name, position::INTEGER AS position, f.name AS column_name,
        CASE f.type WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT' THEN 'double' ELSE lower(f.type) END AS data_type,
        f.mode IS NOT DISTINCT FROM 'REQUIRED' AS required, nullif(f.description, '') AS description
-FROM (SELECT *, unnest(field_specs) AS f, generate_subscripts(field_specs, 1) AS position FROM created)
+FROM (SELECT *, unnest(field_specs) AS f, generate_subscripts(field_specs, 1) AS position FROM accepted_specs)

@@ -1,14 +1,8 @@
--- Each valid sale message once. DuckDB alone would take NaN and trailing commas.
+-- Each valid sale message once.
 SELECT msg_id, publish_ts, doc ->> 'customer_id' AS customer_id, doc ->> 'product_id' AS product_id,
        try_cast(doc ->> 'product_price' AS DOUBLE) AS product_price,
        try_cast(doc ->> 'order_quantity' AS BIGINT) AS order_quantity
-FROM (
-    SELECT DISTINCT msg_id, publish_ts,
-           CASE WHEN json_valid(payload)
-                 AND NOT regexp_matches(regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]')
-           THEN payload::JSON END AS doc
-    FROM sale_messages
-)
+FROM sale_documents
 WHERE len([k FOR k IN json_keys(doc) IF k IN ('customer_id', 'product_id', 'product_price', 'order_quantity')]) = 4
   AND json_type(doc, '$.customer_id') = 'VARCHAR' AND customer_id <> ''
   AND json_type(doc, '$.product_id') = 'VARCHAR' AND product_id <> ''

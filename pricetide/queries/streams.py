@@ -4,25 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.plans.feeds import FEEDS
 from pricetide.plans.sale_format import campaign_sales
+from pricetide.queries.learning import CUTOFF
 from pricetide.sources.inputs import read_table, read_tables, stream_table
 from pricetide.sources.scratch import new_folder
 from pricetide.sources.topics import FolderTopic
-from pricetide.streaming.live_campaign import LiveCampaign
+from pricetide.streaming.live_campaign import LiveCampaign, MergedModelCampaign
 from pricetide.streaming.model_topic import CustomerModels, LateModels, MinuteModels, ModelSilences
+from pricetide.streaming.order_enrichment import OrderEnrichment, land_feeds, landed_files
 from pricetide.streaming.order_feed import OrderFeedLoad
+from pricetide.streaming.rollout import roll_out_model
 from pricetide.streaming.sale_topic import BookingMatch, SaleIngest, SaleOrders, SaleWindows
 
 
-def campaign_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the model topic and the ticks, publish every tick's sales, and read them back."""
+def _run_campaign(spark: SparkSession, data_dir: str, kind: type[LiveCampaign | MergedModelCampaign]) -> FolderTopic:
     location = new_folder(spark, "campaign")
     topic = FolderTopic(spark, f"{location}/sale_topic")
-    job = LiveCampaign(spark, location, *read_tables(spark, data_dir, "customer_master", "product_catalog"), topic)
+    job = kind(spark, location, *read_tables(spark, data_dir, "customer_master", "product_catalog"), topic)
     messages, ticks = (stream_table(spark, data_dir, name) for name in ("model_messages", "campaign_ticks"))
     job.catch_up(job.combine(messages, ticks))
     job.finish()
-    return campaign_sales(topic)
+    return topic
+
+
+def campaign_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the model topic and the ticks, publish every tick's sales, and read them back."""
+    return campaign_sales(_run_campaign(spark, data_dir, LiveCampaign))
+
+
+def campaign_merged_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live campaign with every customer under their own newest multipliers, and read its sales back."""
+    return campaign_sales(_run_campaign(spark, data_dir, MergedModelCampaign), with_model=True)
+
+
+def trained_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model, publish it, run the campaign from that topic, and total the sales that come back."""
+    shop = read_tables(spark, data_dir, "order_lines", "customer_master", "product_catalog", "campaign_ticks")
+    return roll_out_model(new_folder(spark, "rollout"), *shop, CUTOFF)
 
 
 def stream_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +79,16 @@ def stream_order_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_csv_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feeds as CSV files, follow them, and keep each order line with the customer and price of its day."""
+    location = new_folder(spark, "order-enrichment")
+    folders = {feed: f"{location}/landing/{feed.spec.name}" for feed in FEEDS}
+    land_feeds({feed: read_table(spark, data_dir, feed.source) for feed in FEEDS}, folders, location)
+    job = OrderEnrichment(spark, location, *read_tables(spark, data_dir, "customer_master", "product_catalog"))
+    job.catch_up(landed_files(spark, folders))
+    return job.result()
+
+
 def stream_sale_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the sale topic into a typed table, each message once, with the catalog price."""
     job = SaleIngest(spark, new_folder(spark, "sale-ingest"), read_table(spark, data_dir, "product_catalog"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.sources.folders import Folder
+from pricetide.sources.inputs import batch_limit
 from pricetide.sources.specs import TableSpec
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside values, and
@@ -23,6 +26,16 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
     "timeZone": "UTC",
 }
+# Unchecked files are read as text. They may end their lines in any way, which the reader finds out by itself.
+_UNSPLIT = "_unsplit"
+_UNCHECKED = {name: value for name, value in _DIALECT.items() if name != "lineSep"} | {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "columnNameOfCorruptRecord": _UNSPLIT,
+}
+# With every special character set to one that no line holds, the writer leaves a line as it is.
+_VERBATIM = _DIALECT | {"sep": "\r", "quote": "\r", "comment": "\r", "escape": "\r", "charToEscapeQuoteEscaping": "\r"}
+_LANDED = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 # Values may hold line breaks, so one task reads one whole file; this keeps files small enough for that.
 ROWS_PER_FILE = 2_000_000
@@ -50,7 +63,7 @@ def read_csv(spark: SparkSession, spec: TableSpec, export_dir: str) -> DataFrame
     return reader.csv(f"{export_dir}/{spec.name}", multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
+def with_place(rows: DataFrame) -> DataFrame:
     """Add `place`, which sorts rows by file name and then by position in the file."""
     source = F.col("_metadata")
     place = F.struct(source["file_path"], source["file_block_start"], F.monotonically_increasing_id())
@@ -59,19 +72,64 @@ def _with_place(rows: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """Every `line` of unchecked CSV files with its `place`, without the headers, quoted or not."""
-    lines = _with_place(spark.read.text(path)).withColumnRenamed("value", "line")
+    lines = with_place(spark.read.text(path)).withColumnRenamed("value", "line")
     return lines.where(F.replace("line", F.lit('"')) != ",".join(spec.columns))
 
 
+def _as_text(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in [*names, _UNSPLIT]])
+
+
+def _whole_if_misshapen(names: Sequence[str]) -> list[Column]:
+    first, *others = names
+    split = [F.when(F.col(_UNSPLIT).isNull(), F.col(name)).alias(name) for name in others]
+    return [F.coalesce(_UNSPLIT, first).alias(first), *split]
+
+
 def read_fields(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """The records of unchecked CSV files as text, with their `place`. A wrong header fails the read.
 
     A record with too many or too few fields comes back whole in the first column, and null in the others.
     """
-    schema = ", ".join(f"`{name}` string" for name in [*spec.columns, "_unsplit"])
-    # Other people's files may end their lines in any way, which the reader then finds out by itself.
-    reader = spark.read.schema(schema).options(**{name: value for name, value in _DIALECT.items() if name != "lineSep"})
-    records = _with_place(reader.csv(path, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_unsplit"))
-    first, *others = spec.columns
-    split = [F.when(F.col("_unsplit").isNull(), F.col(name)).alias(name) for name in others]
-    return records.select(F.coalesce("_unsplit", first).alias(first), *split, "place")
+    records = with_place(spark.read.schema(_as_text(spec.columns)).options(**_UNCHECKED).csv(path))
+    return records.select(*_whole_if_misshapen(spec.columns), "place")
+
+
+def read_by_header(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in the files' common header, and each record's `values`, `place`, and if misshapen `unsplit` text."""
+    names = spark.read.options(**_UNCHECKED).csv(path).columns
+    records = with_place(spark.read.schema(_as_text(names)).options(**_UNCHECKED).csv(path))
+    positions = [f"field_{position}" for position in range(len(names))]
+    records = records.toDF(*positions, "unsplit", "place")
+    return names, records.select(F.array(*positions).alias("values"), "unsplit", "place")
+
+
+def _land(rows: DataFrame, folder: str, **options) -> None:
+    writer = rows.hint("rebalance", "delivered").write.mode("append").partitionBy("delivered")
+    writer.options(**options, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+
+
+def land_records(rows: DataFrame, folder: str) -> None:
+    """Add the rows to a landing folder as new files, apart by their `load_date`."""
+    _land(rows.withColumn("delivered", F.col("load_date")), folder, **_DIALECT, quoteAll="true")
+
+
+def land_lines(rows: DataFrame, line: str, spec: TableSpec, folder: str) -> None:
+    """Add whole CSV lines, none with a line break, to a landing folder under the spec's header."""
+    header = ",".join(spec.columns)
+    _land(rows.select(F.col(line).alias(header), F.col("load_date").alias("delivered")), folder, **_VERBATIM)
+
+
+def stream_lines(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every line of the `.csv` files that land anywhere under a folder, headers included, as the column `name`."""
+    reader = spark.readStream.options(**_LANDED, **batch_limit(spark, files_per_batch))
+    return reader.text(Folder(spark, folder).create().path).toDF(name)
+
+
+def stream_fields(
+    spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The records of the `.csv` files that land anywhere under a folder, as `read_fields` gives them."""
+    reader = spark.readStream.schema(_as_text(names)).options(**_UNCHECKED, **_LANDED)
+    records = reader.options(**batch_limit(spark, files_per_batch)).csv(Folder(spark, folder).create().path)
+    return records.select(*_whole_if_misshapen(names))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.session import shuffle_partitions
 from pricetide.sources.specs import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 
+BATCH_BYTES_PER_PARTITION = 32 << 20
+
 
 def column_list(spec: TableSpec) -> str:
     """A spec's columns as DDL text."""
@@ -42,10 +45,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
+    """Options that make a file stream take a backlog in batches: of so many files, or else of a bounded size."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
     # Written as a glob, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")

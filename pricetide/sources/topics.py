@@ -1,51 +1,76 @@
-"""Message topics: a folder of JSON lines, or a Kafka topic written `kafka://servers/topic`."""
+"""Message topics: a folder, or a Kafka topic written `kafka://servers/topic`."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.session import shuffle_partitions
 from pricetide.sources.folders import Folder
+from pricetide.sources.inputs import SCHEMAS, batch_limit
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 48
+_BATCH_RECORDS_PER_PARTITION = 100_000
+_MESSAGES = SCHEMAS["model_messages"]
 
 
 class Topic(Protocol):
     """Where messages are published."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send rows of (`issue`, `key`, `payload`). An issue is a set of messages that is sent whole."""
+        """Send rows of (`issue`, `key`, `payload`), dated by their `publish_ts` or else now.
+
+        An issue is a set of messages that is sent whole, and a key is unique within it.
+        """
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The topic from its beginning, in bounded batches of (`msg_id`, `publish_ts`, `arrival_ts`, `payload`)."""
+
+
+def _publish_time(messages: DataFrame) -> Column:
+    return F.col("publish_ts") if "publish_ts" in messages.columns else F.current_timestamp()
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """One UTF-8 message per line, in a folder per issue. Sending an issue again replaces it."""
+    """Messages in the shape of the message tables, as Parquet in a folder per issue.
+
+    Sending an issue again replaces it. A message's id follows from its issue, key and publish time, so those who
+    follow the topic see it as a redelivery.
+    """
 
     spark: SparkSession
     path: str
 
     def publish(self, messages: DataFrame) -> None:
+        dated = messages.withColumn("publish_ts", _publish_time(messages))
+        msg_id = F.xxhash64("issue", "key", "publish_ts").alias("msg_id")
         (
-            messages.select("issue", "payload")
+            dated.select("issue", msg_id, "publish_ts", F.col("publish_ts").alias("arrival_ts"), "payload")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("issue")
-            .text(self.path)
+            .parquet(self.path)
         )
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        # A file can be missing only because its issue was sent again, and the new files are read in their turn.
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, **batch_limit(self.spark, files_per_batch)}
+        reader = self.spark.readStream.schema(_MESSAGES).options(**options)
+        return reader.parquet(Folder(self.spark, self.path).create().path)
+
     def read(self) -> DataFrame:
         """The `payload` of every message published so far."""
-        Folder(self.spark, self.path).create()
-        return self.spark.read.text(self.path, recursiveFileLookup=True).select(F.col("value").alias("payload"))
+        reader = self.spark.read.schema("payload string")
+        return reader.parquet(Folder(self.spark, self.path).create().path, recursiveFileLookup=True)
 
     def read_objects(self, schema: str) -> DataFrame:
         """Every message so far as a row of `schema`. A message that is not such a JSON object fails the read."""
-        Folder(self.spark, self.path).create()
-        return self.spark.read.json(self.path, schema, mode="FAILFAST", recursiveFileLookup=True)
+        return self.read().select(F.inline(F.array(F.from_json("payload", schema, {"mode": "FAILFAST"}))))
 
 
 @dataclass(frozen=True)
@@ -68,12 +93,16 @@ class KafkaTopic:
         return cls(spark, servers, name)
 
     def publish(self, messages: DataFrame) -> None:
-        records = messages.select("key", F.col("payload").alias("value"))
+        records = messages.select("key", F.col("payload").alias("value"), _publish_time(messages).alias("timestamp"))
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-    def stream(self) -> DataFrame:
-        """The topic from its beginning, as a stream of messages."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": _BATCH_RECORDS_PER_PARTITION * shuffle_partitions(self.spark),
+        }
         return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricetide.operators.latest import latest_per_key
-from pricetide.sources.folders import Folder
+from pricetide.sources import retention
+from pricetide.sources.folders import Folder, OwnFolder
 from pricetide.sources.local import local_frame
 
 _COMMITS = "_commits"
@@ -40,6 +41,11 @@ def _newest_commit(commits: Folder) -> dict:
     return json.loads(commits.read_text(_commit_name(missing - 1)))
 
 
+def _writes_in(partitions: Mapping[str, Sequence[str]]) -> set[str]:
+    """The folders, one for each write, that the partitions' rows lie under."""
+    return {folder.partition("/")[0] for folders in partitions.values() for folder in folders}
+
+
 class VersionedTable:
     """A table at `path`, optionally partitioned by a date or integer expression over its columns.
 
@@ -81,9 +87,6 @@ class VersionedTable:
         live = self._head()["partitions"]
         return [live[name] for name in (live if partitions is None else set(partitions)) if name in live]
 
-    def _stored(self, partitions: Iterable[str] | None) -> DataFrame:
-        return self._scan([folder for folders in self._folders(partitions) for folder in folders])
-
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         rows = rows.select(self.columns)
         if self._partition is None:
@@ -97,12 +100,16 @@ class VersionedTable:
 
     def _commit(self, head: dict, rows: DataFrame, dropped: Iterable[str], batch: str | None) -> dict:
         version = head["version"] + 1
-        written = self._write(rows, f"{version:010d}-{uuid.uuid4().hex}")
+        write = f"{version:010d}-{uuid.uuid4().hex}"
+        written = self._write(rows, write)
         dropped = set(dropped)
         live = {name: folders for name, folders in head["partitions"].items() if name not in dropped}
         live |= {name: [*live.get(name, []), folder] for name, folder in written.items()}
         commit = {"version": version, "batch": batch, "added": list(written.values()), "partitions": live}
         self._commits.write_new(_commit_name(version), json.dumps(commit | {"definition": self._definition}))
+        retention.note_written(OwnFolder(self.spark, f"{self.path}/{write}"))
+        superseded = (_writes_in(head["partitions"]) | {write}) - _writes_in(live)
+        retention.note_superseded(f"{self.path}/{name}" for name in superseded)
         return commit
 
     def exists(self) -> bool:
@@ -130,7 +137,7 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of now. Later commits do not change the result."""
-        return self._stored(partitions)
+        return self._scan([folder for folders in self._folders(partitions) for folder in folders])
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table with `rows` if it does not exist yet."""
@@ -177,8 +184,8 @@ class VersionedTable:
         return self._scan(self._head()["added"])
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced or unfinished writes, for a retention job to remove while no job runs."""
-        used = {folder.partition("/")[0] for folders in self._folders(None) for folder in folders}
+        """Folders left by replaced or unfinished writes, which can be removed by hand while no job runs."""
+        used = _writes_in(self._head()["partitions"])
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
 
@@ -210,21 +217,19 @@ class KeyedTable(VersionedTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select(self.columns), self._keys, self._order)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[str] | None = None, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The latest rows as of now. `narrowed` may drop whole keys before the changes are resolved."""
         by_partition = self._folders(partitions)
-        rows = self._scan([folder for folders in by_partition for folder in folders])
+        rows = narrowed(self._scan([folder for folders in by_partition for folder in folders]))
         unresolved = any(len(folders) > 1 for folders in by_partition)
         return (self._latest(rows) if unresolved else rows).where(self._alive)
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Merge `changes`, leaving it to readers to resolve them. Suits frequent, small changes."""
+        """Merge `changes`, leaving it to readers to resolve them."""
         self.append(self._latest(changes), batch)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Merge `changes` by rewriting the partitions they touch. Suits tables that are read often."""
-        touched = self.partitions_of(changes)
-        self.replace(self._latest(self._stored(touched).unionByName(changes.select(self.columns))), touched)
-
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table that some job wrote, for a reader who knows only where it lies. Only that job may write to it."""

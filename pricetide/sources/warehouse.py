@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +15,9 @@ from pricetide.sources.scratch import new_folder
 from pricetide.sources.specs import TableSpec
 from pricetide.sources.versioned import VersionedTable
 
+# Kept in a table's files beside its declared columns, whose names cannot begin like this.
+RECORD_ID = "_record_id"
+
 
 class Warehouse:
     """Tables at `<location>/<dataset>/<table>`.
@@ -58,16 +65,19 @@ class Warehouse:
         """A catalog table, with the columns that the catalog reports."""
         return self.spark.table(self.catalog_name(dataset, table))
 
+    def _prepare(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.create_table(spec)
+        stored = self.table(spec.dataset, spec.name).dtypes
+        if stored != rows.select(spec.columns).dtypes:
+            raise ValueError(f"{spec.dataset}.{spec.name} exists with other columns: {stored}")
+
     def write_deliveries(self, spec: TableSpec, rows: DataFrame) -> None:
         """Store whole deliveries, told apart by `load_date`, in the spec's table, creating it if absent.
 
         Each delivery's folder appears when the job commits and takes the place of an earlier load of
         that day, so a rerun adds no second copy and other days stay as they are.
         """
-        self.create_table(spec)
-        stored = self.table(spec.dataset, spec.name).dtypes
-        if stored != rows.select(spec.columns).dtypes:
-            raise ValueError(f"{spec.dataset}.{spec.name} exists with other columns: {stored}")
+        self._prepare(spec, rows)
         (
             rows.select(*spec.columns, "load_date")
             .hint("rebalance", "load_date")
@@ -78,6 +88,27 @@ class Warehouse:
         )
         self.spark.catalog.refreshTable(self.catalog_name(spec.dataset, spec.name))
 
+    def withdraw_deliveries(self, spec: TableSpec, load_dates: Iterable[date]) -> None:
+        """Let nothing take the place of any earlier load of these days."""
+        table = Folder(self.spark, self.path(spec.dataset, spec.name))
+        for name in {f"load_date={day}" for day in load_dates}.intersection(table.names()):
+            nothing = self.spark.createDataFrame([], spec.schema).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{table.path}/{name}")
+            self.spark.catalog.refreshTable(self.catalog_name(spec.dataset, spec.name))
+
+    def append_records(self, spec: TableSpec, delivery: str, rows: DataFrame) -> None:
+        """Add those rows of a named delivery whose `RECORD_ID` the table does not have from it yet."""
+        self._prepare(spec, rows)
+        path = f"{self.path(spec.dataset, spec.name)}/delivery-{quote(delivery, safe='').replace('%', '+')}"
+        stored = self.spark.read.schema(f"{RECORD_ID} bigint").parquet(Folder(self.spark, path).create().path)
+        rows.join(stored, RECORD_ID, "left_anti").select(*spec.columns, RECORD_ID).write.mode("append").parquet(path)
+        self.spark.catalog.refreshTable(self.catalog_name(spec.dataset, spec.name))
+
+    def read_records(self, spec: TableSpec) -> DataFrame:
+        """The table's rows with the `RECORD_ID` that `append_records` stored."""
+        reader = self.spark.read.schema(spec.schema.add(RECORD_ID, T.LongType()))
+        return reader.parquet(self.path(spec.dataset, spec.name), recursiveFileLookup=True)
+
     def read_deliveries(self, spec: TableSpec) -> DataFrame:
         """The table's rows with the `load_date` of their delivery; a filter on it reads only those days."""
         schema = spec.schema.add("load_date", T.DateType())

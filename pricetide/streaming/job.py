@@ -8,21 +8,27 @@ days that it touches, and writes only the rows that change or a day's few totals
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from pricetide.sources.retention import retire
 from pricetide.sources.scratch import passing_stages
 from pricetide.sources.versioned import KeyedTable, VersionedTable
 
 
-def triggered(writer: DataStreamWriter, every_seconds: int | None) -> DataStreamWriter:
-    """Run at a fixed rate, or with None through what has arrived so far and then stop."""
-    if every_seconds is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{every_seconds} seconds")
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream with a `timestamp` for every second of the wall clock."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load()
+
+
+def unless_empty(rows: DataFrame, write: Callable[[DataFrame], object]) -> None:
+    """Spare a table the folder and the commit of a write that would add nothing."""
+    if not rows.isEmpty():
+        write(rows)
 
 
 @contextmanager
@@ -36,7 +42,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class TableJob(ABC):
-    """A streaming job whose `process` may be stopped anywhere and given the same batch again."""
+    """A streaming job whose `process` may be stopped anywhere and given the same batch again.
+
+    Table folders that the running job wrote and has replaced are removed after `retention`, which is therefore
+    the time that anyone else has to finish reading a table.
+    """
+
+    retention = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -52,18 +64,62 @@ class TableJob(ABC):
     def process(self, batch: DataFrame, label: str) -> None:
         """Apply one micro-batch. `label` is the same when it is replayed, and differs between batches."""
 
-    def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
-        """Follow the stream from where the job's checkpoint left off."""
+    @contextmanager
+    def tidily(self) -> Iterator[None]:
+        """Free the block's scratch space when it ends, and retire what has outlived the retention."""
+        with passing_stages():
+            yield
+        retire(self.location, self.retention)
+
+    def _follow(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every_seconds: int | None
+    ) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.location}/{checkpoint}")
+        if every_seconds is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # Batch ids start again with a new checkpoint; the query id does not repeat.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with self.tidily():
+            self.process(batch, f"{query_id}/{batch_id}")
+
+    def start(self, stream: DataFrame, every_seconds: int) -> StreamingQuery:
+        """Follow the stream at a fixed rate, from where the job's checkpoint left off."""
+        return self._follow(stream, self._handle, "checkpoint", every_seconds)
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Batch ids start again with a new checkpoint; the query id does not repeat.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with passing_stages():
-                self.process(batch, f"{query_id}/{batch_id}")
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived, and return."""
+        self._follow(stream, self._handle, "checkpoint", None).awaitTermination()
+
+
+class SettlingJob(TableJob):
+    """A job that also makes final decisions, which no single batch can: what it needs may lie in an unread file.
 
-        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.location}/checkpoint")
-        return triggered(writer, every_seconds).start()
+    It decides only after reading all that has arrived, so a backlog's order and batches do not matter.
+    """
+
+    @abstractmethod
+    def settle(self, read_up_to: datetime) -> None:
+        """Decide what can be decided, now that all that had arrived by that time is processed."""
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, and return."""
-        self.start(stream).awaitTermination()
+        began = datetime.now(UTC)
+        super().catch_up(stream)
+        with self.tidily():
+            self.settle(began)
+
+    def catch_up_on(
+        self, pulses: DataFrame, stream: DataFrame, every_seconds: int, take: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
+        """At a fixed rate, hand the new rows of `pulses` to `take` and then catch up with `stream`."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            take(batch)
+            self.catch_up(stream)
+
+        return self._follow(pulses, handle, "pulse_checkpoint", every_seconds)
+
+    def start(self, stream: DataFrame, every_seconds: int) -> StreamingQuery:
+        return self.catch_up_on(clock(self.spark), stream, every_seconds, lambda seconds: None)

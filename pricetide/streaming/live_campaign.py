@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from bisect import bisect_left
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions.draws import draw
 from pricetide.functions.utc import MINUTE, add_seconds, floor_time, utc_date
+from pricetide.operators.latest import latest_per_key
 from pricetide.plans import models
 from pricetide.plans.campaign_rules import MAX_DAY_FACTOR, MIN_DAY_FACTOR, TICK_SECONDS, CampaignRules
 from pricetide.plans.campaign_runs import sales_under_topic
+from pricetide.plans.models import MESSAGE_ORDER
 from pricetide.plans.sale_format import campaign_messages
+from pricetide.plans.scoring import score_customer_models
 from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.sources.scratch import pin, stage
+from pricetide.sources.scratch import stage
 from pricetide.sources.topics import Topic
-from pricetide.streaming.job import TableJob
+from pricetide.streaming.job import SettlingJob, clock, unless_empty
 
 
 def as_ticks(moments: DataFrame, period_seconds: int = TICK_SECONDS) -> DataFrame:
@@ -37,16 +42,15 @@ def clock_ticks(spark: SparkSession, period_seconds: int = TICK_SECONDS) -> Data
     The coming tick is announced every second, so that a batch that starts exactly at its time already
     holds it. The campaign scores it once, when it is due.
     """
-    return as_ticks(spark.readStream.format("rate").option("numPartitions", 1).load(), period_seconds)
+    return as_ticks(clock(spark), period_seconds)
 
 
-class LiveCampaign(TableJob):
-    """Scores each tick once, under the latest valid, on-time model of a minute that ended by then.
+class _Campaign(SettlingJob):
+    """Scores each tick once, from the valid, on-time model messages of the minutes that ended by then.
 
-    Ticks and models come on separate streams, so a tick can be read before its model. It then waits
-    until the topic has moved past its minute, or until `finish` declares the topic complete. With
-    `patience`, it also stops waiting that long after its time by the wall clock, so that a quiet
-    topic does not hold up a live campaign.
+    A backlog may be read in any order and any number of batches, so no batch scores anything. Ticks wait until
+    `finish` declares the topic complete. With `patience`, a tick is also scored once the job has read all that
+    had arrived that long after the tick's minute began.
 
     A tick's sales are published first and the tick is marked as scored afterwards. A stop in between
     publishes the same issue again, which a folder topic replaces rather than repeats.
@@ -72,55 +76,137 @@ class LiveCampaign(TableJob):
             lambda: stage(customers.select("customer_id", "seed")),
             lambda: stage(products.select("product_id", "product_price")),
         )
+        arrivals = "msg_id bigint, publish_ts timestamp, arrival_ts timestamp"
+        self.late = self.table("late_messages", arrivals, utc_date("publish_ts"))
+        self.waiting = self.table("waiting_ticks", SCHEMAS["campaign_ticks"])
+        self.scored = self.table("scored_ticks", "tick_id bigint, tick_ts timestamp", utc_date("tick_ts"))
 
-        day = utc_date("publish_ts")
-        self.late = self.table("late_messages", "msg_id bigint, publish_ts timestamp, arrival_ts timestamp", day)
-        winner = "window_start timestamp, publish_ts timestamp, msg_id bigint, payload string"
-        self.minute_models = self.keyed_table(
-            "minute_models", winner, ["window_start"], models.MESSAGE_ORDER, partition=day
-        )
-        self.ticks = self.table("ticks", SCHEMAS["campaign_ticks"])
-        self.scored = self.table("scored_ticks", "tick_id bigint")
+    @abstractmethod
+    def _take_messages(self, judged: DataFrame, takes_part: Column) -> None:
+        """Store the models of the messages that take part, and pass the others to `_set_aside`."""
+
+    @abstractmethod
+    def _sales(self, ticks: DataFrame, first_day: str) -> DataFrame:
+        """The sales of some ticks, of which the earliest is on `first_day`, under the stored models."""
 
     @staticmethod
     def combine(messages: DataFrame, ticks: DataFrame) -> DataFrame:
-        """The model topic and the ticks as the one stream that this job follows."""
+        """The model topic and the ticks as one stream for `catch_up`."""
         return messages.unionByName(ticks, allowMissingColumns=True)
 
+    def add_ticks(self, ticks: DataFrame) -> None:
+        """Let ticks wait for their turn. One that is added again is still scored once."""
+        unless_empty(ticks, self.waiting.append)
+
     def process(self, batch: DataFrame, label: str) -> None:
-        started = datetime.now(UTC)
-        judged = models.judged_messages(batch.where(F.col("tick_id").isNull()))
-        is_valid = F.col("reason").isNull()
-        winners, left_out = models.sift(judged, is_valid & ~models.is_late())
+        batch = self.combine(batch, self.waiting.read([]))
+        judged = models.judged_messages(batch.where(F.col("tick_id").isNull()).drop(*self.waiting.columns))
         concurrently(
             self.spark,
-            lambda: self.minute_models.merge(winners),
-            lambda: self.late.append_new(left_out.where(is_valid), ["msg_id"]),
-            lambda: models.quarantine_invalid(self.location, left_out),
-            lambda: self.ticks.append_new(batch.where(F.col("tick_id").isNotNull()), ["tick_id"]),
+            lambda: self._take_messages(judged, F.col("reason").isNull() & ~models.is_late()),
+            lambda: self.add_ticks(batch.where(F.col("tick_id").isNotNull())),
         )
 
-        newest_day = self.minute_models.partitions()[-1:]
-        topic_reached = self.minute_models.read(newest_day).agg(F.max("publish_ts")).scalar()
-        waited_out = F.lit(None if self.patience is None else started - self.patience).cast("timestamp")
-        self._score(floor_time("tick_ts", MINUTE) <= F.greatest(topic_reached, waited_out))
+    def run_live(self, messages: DataFrame, ticks: DataFrame, every_seconds: int = TICK_SECONDS) -> StreamingQuery:
+        """At a fixed rate: take the new ticks, read the model topic to its end, and score what is due."""
+        return self.catch_up_on(ticks, messages, every_seconds, self.add_ticks)
+
+    def settle(self, read_up_to: datetime) -> None:
+        if self.patience is not None:
+            self._score(floor_time("tick_ts", MINUTE) <= F.lit(read_up_to - self.patience))
 
     def finish(self) -> None:
         """Score the ticks that are still waiting. For when the stream has stopped and the topic is complete."""
-        self._score(F.lit(True))
+        with self.tidily():
+            self._score(F.lit(True))
 
     def late_count(self) -> int:
         """How many valid messages were dropped for coming after their minute."""
         return self.late.read().count()
 
+    def _set_aside(self, left_out: DataFrame) -> None:
+        late, invalid = left_out.where("reason IS NULL"), left_out.where("reason IS NOT NULL")
+        concurrently(
+            self.spark,
+            lambda: unless_empty(late, lambda rows: self.late.append_new(rows, ["msg_id"])),
+            lambda: unless_empty(invalid, lambda rows: models.quarantine_invalid(self.location, rows)),
+        )
+
     def _score(self, is_due: Column) -> None:
-        due = pin(self.ticks.read().join(self.scored.read(), "tick_id", "left_anti").where(is_due))
-        first_day = due.agg(F.min(utc_date("tick_ts"))).first()[0]
-        if first_day is None:
+        waiting = self.waiting.read()
+        days = self.scored.partitions_of(waiting.where(is_due))
+        if not days:
             return
+        due = stage(waiting.where(is_due).distinct().join(self.scored.read(days), "tick_id", "left_anti"))
+        self.destination.publish(campaign_messages(self._sales(due, days[0]), due))
+        self.scored.append(due)
+        self.waiting.replace(waiting.where(~is_due))
+
+
+class LiveCampaign(_Campaign):
+    """The campaign under whole models: each minute's latest message replaces the model before it."""
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        winner = "window_start timestamp, publish_ts timestamp, msg_id bigint, payload string"
+        self.minute_models = self.keyed_table(
+            "minute_models", winner, ["window_start"], MESSAGE_ORDER, partition=utc_date("publish_ts")
+        )
+
+    def _take_messages(self, judged: DataFrame, takes_part: Column) -> None:
+        winners, left_out = models.sift(judged, takes_part)
+        concurrently(
+            self.spark, lambda: unless_empty(winners, self.minute_models.append), lambda: self._set_aside(left_out)
+        )
+
+    def _sales(self, ticks: DataFrame, first_day: str) -> DataFrame:
         # The model in force is from a tick's own day, or else from the last earlier day that has any.
         days = self.minute_models.partitions()
-        winners = self.minute_models.read(days[max(bisect_left(days, first_day.isoformat()) - 1, 0) :])
-        sales = sales_under_topic(due, winners, self.customers, self.products, self.rules)
-        self.destination.publish(campaign_messages(sales))
-        self.scored.append(due)
+        winners = self.minute_models.read(days[max(bisect_left(days, first_day) - 1, 0) :])
+        return sales_under_topic(ticks, winners, self.customers, self.products, self.rules)
+
+
+class MergedModelCampaign(_Campaign):
+    """The campaign under a model that is spread over many messages: each customer keeps their own newest row.
+
+    `history` has every customer's newest row of every minute. `current` drops the rows that were already replaced
+    when the last ticks were scored, so the cost of a tick follows the number of customers and not the topic's
+    age. Only a tick that turns up after later ones is scored from the history.
+    """
+
+    _ROW = "customer_id string, visible_from timestamp, publish_ts timestamp, msg_id bigint, multipliers array<double>"
+    _KEY = ("customer_id", "visible_from")
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        by_day = utc_date("publish_ts")
+        self.history = self.keyed_table("customer_model_history", self._ROW, self._KEY, MESSAGE_ORDER, partition=by_day)
+        self.current = self.keyed_table("customer_models", self._ROW, self._KEY, MESSAGE_ORDER)
+
+    def newest_multipliers(self) -> DataFrame:
+        """Each customer's newest row so far."""
+        return latest_per_key(self.current.read(), ["customer_id"], MESSAGE_ORDER)
+
+    def _take_messages(self, judged: DataFrame, takes_part: Column) -> None:
+        judged = stage(judged.withColumn("visible_from", models.window_end()))
+
+        def store(usable: DataFrame) -> None:
+            self.history.upsert(models.customer_models(usable, "visible_from", *MESSAGE_ORDER))
+            self.current.append(self.history.last_added())
+
+        concurrently(
+            self.spark,
+            lambda: unless_empty(judged.where(takes_part), store),
+            lambda: self._set_aside(judged.where(~takes_part)),
+        )
+
+    def _sales(self, ticks: DataFrame, first_day: str) -> DataFrame:
+        moment = F.unix_micros("tick_ts")
+        reached = self.scored.read(self.scored.partitions()[-1:]).agg(F.max(moment)).first()[0]
+        in_order = reached is None or ticks.where(moment < reached).isEmpty()
+        if in_order and reached is not None:
+            still_to_come = F.when(F.unix_micros("visible_from") > reached, F.col("visible_from"))
+            marked = self.current.read().withColumn("turn", still_to_come)
+            self.current.replace(latest_per_key(marked, ["customer_id", "turn"], MESSAGE_ORDER))
+        versions = (self.current if in_order else self.history).read()
+        return score_customer_models(ticks, self.customers, self.products, versions, self.rules)

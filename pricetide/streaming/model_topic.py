@@ -2,70 +2,71 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.functions.utc import MINUTE, floor_time, seconds_between, utc_date
+from pricetide.functions.utc import add_seconds, floor_time, seconds_between, utc_date
 from pricetide.operators.ordered import with_previous
 from pricetide.plans import models
 from pricetide.plans.campaign_rules import TICK_SECONDS
 from pricetide.plans.model_format import customer_count
 from pricetide.plans.models import MESSAGE_ORDER
-from pricetide.session import concurrently, fewer_shuffle_partitions
-from pricetide.sources.folders import Folder
+from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.streaming.job import TableJob, cached, triggered
-
-
-class ModelQuarantine(TableJob):
-    """Sets the topic's invalid messages aside with their reason."""
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        models.quarantine_invalid(self.location, models.judged_messages(batch))
+from pricetide.sources.scratch import stage
+from pricetide.streaming.job import SettlingJob, TableJob, cached, unless_empty
 
 
-class MinuteModels:
+class MinuteModels(SettlingJob):
     """Appends each minute's latest valid, on-time message to a table once, when the minute has closed.
 
-    A minute closes when such a message of a later minute is read. In a topic that is read in order of
-    arrival no on-time message can follow that, so here a watermark without delay loses nothing. `delay`
-    allows for partitions that lag. The state is one message per open minute, so it gets only a few
-    `state_partitions`; each costs a checkpoint file per batch.
+    The watermark is the newest such message's publish time, less `delay_seconds` for partitions that lag. It moves
+    only when the backlog is drained, and closes the minutes that ended by then. An on-time message that still
+    turns up for an emitted minute revises nothing, and is kept in `overdue`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, delay: str = "0 seconds", state_partitions: int = 8):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.delay = delay
-        self.state_partitions = state_partitions
-
-    def start(self, messages: DataFrame, every_seconds: int | None = None) -> list[StreamingQuery]:
-        """Start the query that closes minutes and the one that quarantines."""
-        winners = (
-            models.valid_messages(messages.where(~models.is_late()))
-            .withWatermark("publish_ts", self.delay)
-            .groupBy(F.window("publish_ts", f"{MINUTE} seconds"))
-            .agg(F.max(F.struct(*MESSAGE_ORDER, "payload")).alias("winner"))
-            .select(F.col("window.start").alias("window_start"), "winner.*")
-            .withColumn("customers", customer_count())
+    def __init__(self, spark: SparkSession, location: str, delay_seconds: int = 0):
+        super().__init__(spark, location)
+        self.delay_seconds = delay_seconds
+        winner, day = "window_start timestamp, msg_id bigint, publish_ts timestamp", utc_date("publish_ts")
+        self.open = self.keyed_table("open_minutes", f"{winner}, payload string", ["window_start"], MESSAGE_ORDER)
+        self.emitted = self.table("minute_models", f"{winner}, customers bigint, payload string", day)
+        self.overdue = self.table("overdue_messages", SCHEMAS["model_messages"], day)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        winners, left_out = models.sift(models.judged_messages(batch), F.col("reason").isNull() & ~models.is_late())
+        invalid = left_out.where(F.col("reason").isNotNull())
+        concurrently(
+            self.spark,
+            lambda: unless_empty(winners, self.open.append),
+            lambda: unless_empty(invalid, lambda rows: models.quarantine_invalid(self.location, rows)),
+            lambda: self._keep_overdue(batch, winners),
         )
-        writer = winners.writeStream.outputMode("append").format("parquet")
-        writer = writer.option("checkpointLocation", f"{self.location}/minute_checkpoint")
-        with fewer_shuffle_partitions(self.spark, self.state_partitions):
-            closing = triggered(writer, every_seconds).start(f"{self.location}/minute_models")
-        return [closing, ModelQuarantine(self.spark, self.location).start(messages, every_seconds)]
 
-    def catch_up(self, messages: DataFrame) -> None:
-        """Process everything that has arrived, and return."""
-        for query in self.start(messages):
-            query.awaitTermination()
+    def _keep_overdue(self, batch: DataFrame, winners: DataFrame) -> None:
+        if not self.emitted.exists():
+            return
+        emitted = self.emitted.read(self.emitted.partitions_of(winners))
+        reopened = stage(winners.select("window_start").join(emitted, "window_start", "left_semi"))
+        if not reopened.isEmpty():
+            theirs = batch.join(reopened, models.window_start() == F.col("window_start"), "left_semi")
+            self.overdue.append_new(stage(models.valid_messages(theirs.where(~models.is_late()))), ["msg_id"])
+
+    def settle(self, read_up_to: datetime) -> None:
+        minutes = self.open.read()
+        reach = F.unix_micros(add_seconds(F.max("publish_ts"), -self.delay_seconds))
+        end = F.unix_micros(models.window_end())
+        watermark, first_end = minutes.agg(reach, F.min(end)).first()
+        if watermark is not None and first_end <= watermark:
+            closed = minutes.where(end <= watermark).withColumn("customers", customer_count())
+            self.emitted.append_new(closed, ["window_start"])
+            self.open.replace(minutes.where(end > watermark))
 
     def result(self) -> DataFrame:
         """The closed minutes, with their winning message and the number of customers in its model."""
-        schema = "window_start timestamp, msg_id bigint, publish_ts timestamp, customers bigint, payload string"
-        folder = Folder(self.spark, f"{self.location}/minute_models").create()
-        return self.spark.read.schema(schema).parquet(folder.path)
+        return self.emitted.read()
 
 
 class LateModels(TableJob):

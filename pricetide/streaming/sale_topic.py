@@ -16,10 +16,12 @@ from pricetide.plans.orders import line_value
 from pricetide.plans.sale_format import SALE_COLUMNS, decoded_messages, valid_sales
 from pricetide.session import concurrently
 from pricetide.sources.inputs import SCHEMAS
-from pricetide.sources.scratch import pin, stage
+from pricetide.sources.scratch import stage
 from pricetide.streaming.job import TableJob, cached
 
 _SALES = f"msg_id bigint, publish_ts timestamp, {SALE_COLUMNS}"
+# A redelivery repeats all of these. Ids that are hashes, as a folder topic's, could clash among billions of sales.
+_DELIVERY = ["msg_id", "customer_id", "product_id"]
 
 
 class SaleIngest(TableJob):
@@ -27,15 +29,16 @@ class SaleIngest(TableJob):
 
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
-        self.prices = pin(products.select("product_id", F.col("product_price").alias("catalog_price")))
+        self.prices = stage(products.select("product_id", F.col("product_price").alias("catalog_price")))
         self.sales = self.table("sales", f"{_SALES}, catalog_price double", utc_date("publish_ts"))
         self.quarantine = self.table("quarantine/sale_messages", SCHEMAS["sale_messages"], utc_date("publish_ts"))
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(decoded_messages(batch)) as decoded:
+            priced = valid_sales(decoded).join(self.prices, "product_id", "left")
             concurrently(
                 self.spark,
-                lambda: self.sales.append_new(valid_sales(decoded).join(self.prices, "product_id", "left"), ["msg_id"]),
+                lambda: self.sales.append_new(priced, _DELIVERY),
                 lambda: self.quarantine.append_new(decoded.where(F.col("sale").isNull()), ["msg_id"]),
             )
 
@@ -53,7 +56,7 @@ class _SaleCounter(TableJob):
     def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
         """Enter the batch in the ledger and return the sales that no earlier batch had, also on a replay."""
         with cached(valid_sales(decoded_messages(batch))) as sales:
-            self.ledger.append_new(sales, ["msg_id"], label)
+            self.ledger.append_new(sales, _DELIVERY, label)
         return self.ledger.last_added().withColumns(
             {"sales": F.lit(1).cast("bigint"), "units": F.col("order_quantity"), "value": line_value()}
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS
@@ -116,3 +117,32 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def checked_writes(check: Callable[[str], None]) -> Iterator[None]:
+    """Hand `check` the plan of every DataFrame that the block writes or pins, in any thread, before it runs."""
+    write, checkpoint = ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def checked(rows: DataFrame) -> DataFrame:
+        check(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    with (
+        patch.object(ClassicDataFrame, "write", property(lambda rows: write(checked(rows)))),
+        patch.object(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(checked(rows))),
+    ):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the block."""
+    usual = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

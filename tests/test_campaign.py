@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -12,9 +13,19 @@ from pricetide.plans import campaign_runs, models, scoring, stored_model
 from pricetide.plans.campaign_rules import CampaignRules
 from pricetide.queries.reference_sql import reference_sql
 from pricetide.sources.inputs import read_table, read_tables
+from pricetide.sources.scratch import stage
 from pricetide.sources.topics import FolderTopic
 from pricetide.sources.versioned import open_table
-from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, physical_plan, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_before_commit,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 STORED_MODEL_INPUTS = ("campaign_ticks", "customer_master", "product_catalog", "campaign_model")
 
@@ -61,10 +72,36 @@ def test_quantities_are_even_and_do_not_depend_on_the_layout(spark, small):
 
 def test_nothing_is_shuffled_once_customers_have_met_products_and_ticks(spark, small):
     plan = physical_plan(scoring.score_stored_model(*read_tables(spark, small, *STORED_MODEL_INPUTS)))
-    assert plan.partition("Exchange")[0].count("Generate") == 2
+    assert plan.partition("Exchange")[0].count("Generate") == 3
     assert "ReadSchema: struct<customer_id:string,seed:bigint>" in plan
 
 
+def test_customers_times_ticks_is_not_shuffled_when_the_models_are_too_large_to_broadcast(spark, small):
+    messages, *shop = read_tables(spark, small, "model_messages", *STORED_MODEL_INPUTS[:3])
+    winners = models.window_winners(models.valid_messages(messages), "payload")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(campaign_runs.sales_under_topic(shop[0], winners, *shop[1:], CampaignRules()))
+    tree = plan.partition("\n\n")[0]
+    assert tree.partition("Exchange")[0].count("Generate") == 2 and tree.count("Generate") == 3
+
+
+def test_a_small_campaign_writes_one_file_a_tick_however_many_partitions_there_are(spark, warehouse, small):
+    inputs = read_tables(spark, small, "model_messages", *STORED_MODEL_INPUTS[:3])
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        table = campaign_runs.backfill_sales(warehouse, "sales", *inputs)
+    assert len(table.read().inputFiles()) == len(table.partitions())
+
+
+@pytest.mark.parametrize(("tick", "read"), [("2024-07-15 19:01", [3]), ("2024-07-15 19:00:59", [1, 2])])
+def test_one_tick_reads_the_topic_only_as_far_back_as_its_model(spark, tick, read):
+    published = [("2020-01-01", "[]"), ("2024-07-15 12:00", "{"), ("2024-07-15 19:00", "[]"), ("2024-07-16", "[]")]
+    topic = [(msg_id, at(time), at(time), payload) for msg_id, (time, payload) in enumerate(published, 1)]
+    ticks = frame(spark, "campaign_ticks", [(1, at(tick), 10)])
+    needed = campaign_runs.messages_for_ticks(stage(frame(spark, "model_messages", topic)), ticks)
+    assert rows_of(needed, "msg_id") == [(msg_id,) for msg_id in read]
+    assert re.search(r"PushedFilters: .*LessThan\(publish_ts", physical_plan(needed))
+
+
 def test_a_rerun_replaces_only_its_own_ticks_even_with_no_sales(spark, warehouse, awkward):
     inputs = read_tables(spark, awkward, "model_messages", "campaign_ticks", "customer_master", "product_catalog")
     everything = rows_of(campaign_runs.backfill_sales(warehouse, "sales", *inputs).read())

@@ -94,3 +94,25 @@ def test_models_and_sales_go_to_the_named_topics(spark, awkward, tmp_path, run):
     assert run("campaign DATA --location TMP/job --output-topic TMP/sales") == 0
     sales = campaign_sales(FolderTopic(spark, f"{tmp_path}/sales"))
     assert_matches_sql(sales, awkward, reference_sql("campaign_sales_stream"))
+
+
+def test_a_published_model_can_be_followed(spark, awkward, tmp_path, run):
+    assert run("publish-model DATA WAREHOUSE --output-topic TMP/models") == 0
+    assert run("stream customer-models DATA --topic TMP/models --location TMP/job") == 0
+    received = open_table(spark, f"{tmp_path}/job/customer_models").read()
+    assert_matches_sql(received, awkward, reference_sql("model_publish"))
+
+
+def test_a_table_declared_by_a_schema_file_is_filled(warehouse, tmp_path, run):
+    (tmp_path / "stock.json").write_text('[{"name": "units", "type": "INTEGER"}]')
+    (tmp_path / "monday.csv").write_text("units\n3\nmany\n")
+    assert run("load-table stock WAREHOUSE --schema-files TMP --csv TMP/monday.csv --delivery monday") == 0
+    assert rows_of(warehouse.table("raw_data", "stock")) == [(3,)]
+    assert run("load-table other WAREHOUSE --schema-files TMP --csv TMP/monday.csv --delivery monday") == 1
+
+
+def test_order_files_are_enriched_as_they_land(spark, tmp_path, run):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders/monday.csv").write_text("1,nobody,none,2.5,1,2024-07-01T10:00:00Z\r\n")
+    assert run("enrich-orders DATA --customers TMP/c --products TMP/p --orders TMP/orders --location TMP/job") == 0
+    assert rows_of(open_table(spark, f"{tmp_path}/job/lines").read(), "order_id", "list_price") == [("1", None)]

@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.plans import experiments, histories, loads, merges, order_checks
+from pricetide.plans import declared_loads, experiments, histories, loads, merges, order_checks
 from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, faulty_records, quarantine_table
 from pricetide.queries.reference_sql import reference_sql
 from pricetide.sources.inputs import read_table, read_tables
-from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, rows_of
+from pricetide.sources.specs import REQUIRED, FieldSpec, TableSpec
+from pricetide.sources.versioned import open_table
+from tests.support import assert_matches_sql, assert_rows, at, checked_writes, crash_before_commit, frame, rows_of
 
 
 def july(*days: int) -> list[date]:
@@ -62,6 +64,36 @@ def test_whole_deliveries_survive_a_stop(spark, warehouse, awkward):
         assert (stored.count(), quarantined(warehouse, feed).count()) == totals[feed.spec.name]
 
 
+def test_a_loaded_day_that_later_fails_is_left_as_one_clean_run_would(spark, warehouse):
+    first, second = july(1, 2)
+    delivered = [(1, first, "00", "Soap", "2.5"), (2, second, "01", "Comb", "1.5")]
+    for records in (delivered, [*delivered, (3, first, "02", "Brush", "free")]):
+        report = loads.load_whole_deliveries(warehouse, {PRODUCT_FEED: frame(spark, "product_feed", records)})
+    assert rows_of(report, "load_date", "loaded", "status") == [(first, 0, "failed"), (second, 1, "loaded")]
+    assert rows_of(warehouse.table("raw_data", "products")) == [("01", "Comb", 1.5)]
+
+
+def test_any_declared_table_is_filled_from_csv_and_json_once(spark, warehouse, tmp_path):
+    fields = FieldSpec("raw", "STRING", REQUIRED), FieldSpec("record_id", "INTEGER"), FieldSpec("seen", "TIMESTAMP")
+    spec = TableSpec("shop", "stock", fields)
+    # Corrupted records, made up for the test.
+    (tmp_path / "a.csv").write_text('other,record_id,raw\nx,1,"two\nlines"\nx,1.0,b\nx,2,\nx,3\n')
+    objects = ['{"raw":"07","record_id":"","seen":"2024-07-01T00:00:00Z"}', '{"raw":7,"record_id":"7"}']
+    (tmp_path / "b.json").write_text("\n".join([*objects, '{"raw":"a","x":1,"x":1}', "[]"]))
+    readers = [("a.csv", declared_loads.csv_files_delivery), ("b.json", declared_loads.json_files_delivery)]
+    for name, read in 2 * readers:
+        declared_loads.load_declared(warehouse, spec, read(spark, name, f"{tmp_path}/{name}"))
+    assert rows_of(warehouse.table("shop", "stock")) == [("07", None, at("2024-07-01")), ("two\nlines", 1, None)]
+    assert rows_of(declared_loads.rejects_table(warehouse, spec).read(), "delivery", "record_id", "reason") == [
+        ("a.csv", 1, "ill_typed:record_id"),
+        ("a.csv", 2, "missing:raw"),
+        ("a.csv", 3, "misshapen"),
+        ("b.json", 1, "ill_typed:raw ill_typed:record_id"),
+        ("b.json", 2, "misshapen"),
+        ("b.json", 3, "misshapen"),
+    ]
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_files_load_all_or_nothing_per_table(warehouse, tmp_path, ending):
     # People and corrupted records made up for the test.
@@ -118,6 +150,26 @@ def test_history_days_may_come_in_any_order_twice_or_after_a_stop(spark, warehou
     assert_matches_sql(update(3, 1), awkward, reference_sql("customer_history"))
 
 
+def test_a_one_row_delivery_writes_only_that_customer(spark, warehouse, small):
+    master = read_table(spark, small, "customer_master")
+    record = (1, *july(1), master.first().customer_id, "New Name", None, "2024-01-01T00:00:00Z", "1")
+    for records in ([], [record]):
+        delivered = frame(spark, "customer_feed", records)
+        merged = merges.upsert_records(warehouse, CUSTOMER_FEED, master, delivered)
+        history = histories.update_customer_history(warehouse, master, delivered)
+    assert (merged.count(), history.count()) == (master.count(), master.count() + 1)
+    written = [open_table(spark, warehouse.path(kind, "customers")).last_added() for kind in ("current", "history")]
+    assert [rows.count() for rows in written] == [1, 2]
+
+
+def test_retrying_an_earlier_order_day_does_not_undo_a_correction(spark, warehouse):
+    lines = [(day, *july(day), f"1,000001,00,{price},1,2024-07-01T00:00:00Z") for day, price in ((1, 10), (2, 12))]
+    stored, delivered = frame(spark, "order_lines", []), frame(spark, "order_feed", lines)
+    changes = [merges.upsert_orders(warehouse, stored, loads.of_dates(delivered, [day])) for day in july(1, 2, 1)]
+    assert [rows_of(rows, "action") for rows in changes] == [[("inserted",)], [("updated",)], []]
+    assert rows_of(merges.order_table(warehouse).read(), "product_price") == [(12.0,)]
+
+
 def test_a_corrected_line_moves_to_its_new_day_and_other_days_are_not_rewritten(spark, warehouse):
     untouched = ("1", "000001", "00", 1.0, 1, at("2024-05-01"))
     resent = ("2", "000001", "00", 2.0, 1, at("2024-06-01"))
@@ -144,7 +196,11 @@ def test_a_merge_looks_at_busy_days_whole_and_at_stray_orders_alone(spark, wareh
     table = merges.order_table(warehouse)
     table.start_from(lines)
     resent = lines.where(F.col("order_id").isin("stray", "a", "b"))
-    near = merges.lines_near(table, resent, max_broadcast_ids=2)
+    plans = []
+    with checked_writes(plans.append):
+        near = merges.lines_near(table, resent, max_broadcast_ids=2)
+    above_the_scan = plans[0].partition("FileScan")[0]
+    assert above_the_scan.rindex("_bits") > above_the_scan.rindex("HashAggregate")
     assert rows_of(near, "order_id") == [("a",), ("b",), ("beside them",), ("stray",)]
 
 

@@ -17,6 +17,7 @@ from pricetide.operators.groups import with_group_min, with_group_size
 from pricetide.operators.hot_keys import fold_by_key, hot_keys, lookup_join
 from pricetide.operators.item_sets import overlaps
 from pricetide.operators.latest import latest_per_key
+from pricetide.operators.membership import probably_among
 from pricetide.operators.sessions import merge_spans
 from pricetide.sources.local import local_frame
 from tests.support import assert_rows, at, physical_plan, rows_of
@@ -162,3 +163,10 @@ def test_every_set_of_positions_is_equally_likely(spark):
     counts = Counter(tuple(row[0]) for row in drawn.collect())
     assert set(counts) == set(combinations(range(5), 3))
     assert all(abs(count - 1_000) < 150 for count in counts.values())
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1 << 22, 0), (64, 200), (1, 10_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_key(spark, words, most_others):
+    wanted = spark.range(0, 10_000, 50)
+    kept = set(rows_of(probably_among(spark.range(10_000), wanted, "id", words)))
+    assert kept >= set(rows_of(wanted)) and len(kept) - 200 <= most_others

@@ -4,25 +4,36 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from pricetide.learning.propensity import purchase_chances
 from pricetide.plans import models
+from pricetide.plans.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, quarantine_table
 from pricetide.plans.sale_format import campaign_sales
+from pricetide.plans.scoring import score_stored_model
+from pricetide.queries.learning import CUTOFF
 from pricetide.queries.reference_sql import reference_sql
+from pricetide.sources import inputs
 from pricetide.sources.inputs import read_table, read_tables, stream_table
 from pricetide.sources.local import local_frame
+from pricetide.sources.scratch import pin, shared_folder
 from pricetide.sources.topics import FolderTopic
-from pricetide.streaming.live_campaign import LiveCampaign, as_ticks, clock_ticks
+from pricetide.streaming.job import TableJob
+from pricetide.streaming.live_campaign import LiveCampaign, MergedModelCampaign, as_ticks, clock_ticks
 from pricetide.streaming.model_topic import CustomerModels, LateModels, MinuteModels, ModelSilences
+from pricetide.streaming.order_enrichment import OrderEnrichment, land_feeds, landed_files
 from pricetide.streaming.order_feed import OrderFeedLoad
+from pricetide.streaming.rollout import roll_out_model
 from pricetide.streaming.sale_topic import BookingMatch, SaleIngest, SaleOrders, SaleWindows
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, at, crash_before_commit, frame, land, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, land, rows_of, sql_rows
 
 
 def thirds(name: str, order: str | None = None) -> list[pa.Table]:
@@ -33,6 +44,13 @@ def thirds(name: str, order: str | None = None) -> list[pa.Table]:
     return [rows.slice(start, size) for start in range(0, len(rows), size)]
 
 
+def land_dealt(inbox: Path, name: str, key: str, files: int) -> None:
+    """Land a table of the awkward shop as a topic with several partitions would have it, dealt out by `key`."""
+    rows = awkward_tables()[name]
+    for number in range(files):
+        land(inbox, name, rows.filter([value % files == number for value in rows[key].to_pylist()]))
+
+
 def run_with_mishaps(new_job, new_stream, inbox, parts: dict[str, list[pa.Table]], last_table: str):
     """Land three batches. The second stops before its last commit; the third is done, but never acknowledged."""
 
@@ -122,11 +140,115 @@ def test_each_minute_is_emitted_once_across_restarts(spark, awkward, tmp_path):
     assert_matches_sql(models.quarantine_table(spark, job.location).read(), awkward, reference_sql("model_quarantine"))
 
 
+def test_a_backlog_out_of_order_closes_the_same_minutes(spark, awkward, tmp_path):
+    land_dealt(tmp_path, "model_messages", "msg_id", 4)
+    job = MinuteModels(spark, f"{tmp_path}/job")
+    job.catch_up(stream_table(spark, str(tmp_path), "model_messages", files_per_batch=1))
+    assert_matches_sql(job.result(), awkward, reference_sql("stream_latest_model"))
+    assert job.overdue.read().isEmpty()
+
+
+@pytest.mark.parametrize(("delay", "winner", "overdue"), [(0, 1, [(3,)]), (120, 3, [])])
+def test_a_message_behind_the_watermark_is_kept_and_a_delay_waits_for_it(spark, tmp_path, delay, winner, overdue):
+    job = MinuteModels(spark, f"{tmp_path}/job", delay)
+    for landed in ({1: "19:00:10", 2: "19:01:10"}, {3: "19:00:50", 4: "19:09:00"}):
+        messages = [(msg_id, *[at(f"2024-07-15 {time}")] * 2, "[]") for msg_id, time in landed.items()]
+        land(tmp_path, "model_messages", frame(spark, "model_messages", messages).toArrow())
+        job.catch_up(stream_table(spark, str(tmp_path), "model_messages"))
+    assert [row[1] for row in rows_of(job.result())] == [winner, 2]
+    assert rows_of(job.overdue.read(), "msg_id") == overdue
+
+
+class RunningTotal(TableJob):
+    retention = timedelta(0)
+
+    def process(self, batch, label):
+        self.table("total", "msg_id bigint").accumulate(pin(batch), {"msg_id": F.sum}, label)
+
+
+def test_a_long_backlog_is_read_in_bounded_batches_that_leave_bounded_storage(spark, tmp_path, monkeypatch):
+    messages = frame(spark, "sale_messages", [(number, at("2024-06-01"), "{}") for number in range(50)]).toArrow()
+    for number in range(50):
+        land(tmp_path, "sale_messages", messages.slice(number, 1))
+    from_an_earlier_run = tmp_path / "job/total/0000000000-earlier"
+    from_an_earlier_run.mkdir(parents=True)
+    pinned_before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_PARTITION", 1)
+    job = RunningTotal(spark, f"{tmp_path}/job")
+    job.catch_up(stream_table(spark, str(tmp_path), "sale_messages"))
+    total = job.table("total", "msg_id bigint")
+    assert (total.version(), rows_of(total.read())) == (50, [(sum(range(50)),)])
+    assert total.unused_folders() == [str(from_an_earlier_run)]
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) <= pinned_before
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return {feed: f"{tmp_path}/{feed.spec.name}" for feed in FEEDS}
+
+
+def test_csv_files_may_land_in_any_order_across_stops(spark, awkward, tmp_path, landing):
+    feeds = {feed: read_table(spark, awkward, feed.source) for feed in FEEDS}
+
+    def catch_up() -> OrderEnrichment:
+        shop = read_tables(spark, awkward, "customer_master", "product_catalog")
+        job = OrderEnrichment(spark, f"{tmp_path}/job", *shop)
+        job.catch_up(landed_files(spark, landing))
+        return job
+
+    land_feeds({ORDER_FEED: feeds[ORDER_FEED]}, landing, str(tmp_path))
+    uncorrected = rows_of(catch_up().result())
+    land_feeds({feed: rows for feed, rows in feeds.items() if feed != ORDER_FEED}, landing, str(tmp_path))
+    with crash_before_commit("lines"):
+        catch_up()
+    corrected = catch_up().result()
+    assert rows_of(corrected) != uncorrected
+    assert_matches_sql(corrected, awkward, reference_sql("stream_csv_order_enrichment"))
+    land_feeds(feeds, landing, str(tmp_path))
+    assert rows_of(catch_up().result()) == rows_of(corrected)
+
+
+def test_landed_lines_and_names_survive_and_faulty_ones_are_quarantined(spark, tmp_path, landing):
+    # Garbled records, made up for the test.
+    name, day, rest = ' "Zoë",\\\r\n# ', date(2024, 7, 1), ",7,00,2.5,1,2024-07-01T10:00:00Z"
+    ids = {"#1": "#1", '"2,""a"""': '2,"a"', " 3\\\x00\t": " 3\\\x00\t"}
+    lines = [*(written + rest for written in ids), '4"' + rest, '"5\n"' + rest]
+    deliveries = {
+        CUSTOMER_FEED: frame(spark, "customer_feed", [(1, day, "7", name, None, "2024-01-01T00:00:00Z", "5")]),
+        ORDER_FEED: frame(spark, "order_feed", [(number, day, line) for number, line in enumerate(lines)]),
+    }
+    land_feeds(deliveries, landing, str(tmp_path))
+    nobody, nothing = frame(spark, "customer_master", []), frame(spark, "product_catalog", [])
+    job = OrderEnrichment(spark, f"{tmp_path}/job", nobody, nothing)
+    job.catch_up(landed_files(spark, landing))
+    enriched = rows_of(job.result(), "order_id", "customer_name", "list_price")
+    assert enriched == [(order_id, name, None) for order_id in sorted(ids.values())]
+    ((raw, reason),) = rows_of(job.rejects.read(), "raw", "reason")
+    assert (json.loads(raw), reason) == ({"csv_line": lines[3]}, "misshapen")
+    assert rows_of(quarantine_table(spark, str(tmp_path), ORDER_FEED).read(), "csv_line") == [(lines[4],)]
+
+
+def test_a_model_in_many_messages_sells_what_it_would_from_a_table(spark, medium, tmp_path):
+    lines, customers, products, ticks = read_tables(
+        spark, medium, "order_lines", "customer_master", "product_catalog", "campaign_ticks"
+    )
+    for table in ("scored_ticks", "received/sales"):
+        with crash_before_commit(table):
+            roll_out_model(str(tmp_path), lines, customers, products, ticks, CUTOFF)
+    report = roll_out_model(str(tmp_path), lines, customers, products, ticks, CUTOFF)
+    assert FolderTopic(spark, f"{tmp_path}/model_topic").read().count() > 1
+    assert report.count() == customers.count() * products.count()
+    model = models.per_product(purchase_chances(lines, customers, CUTOFF))
+    assert rows_of(report.where("product_id < '10'"), *model.columns) == rows_of(model)
+    sales = score_stored_model(ticks, customers, products, model).groupBy("customer_id", "product_id", "multiplier")
+    assert_rows(rows_of(report.where("sales > 0")), rows_of(sales.agg(F.count("*"), F.sum("product_price"))))
+
+
 @pytest.fixture
 def new_campaign(spark, awkward, tmp_path):
     shop = read_tables(spark, awkward, "customer_master", "product_catalog")
     topic = FolderTopic(spark, f"{tmp_path}/sales")
-    return lambda **options: LiveCampaign(spark, f"{tmp_path}/job", *shop, topic, **options)
+    return lambda kind=LiveCampaign, **options: kind(spark, f"{tmp_path}/job", *shop, topic, **options)
 
 
 def test_the_live_campaign_neither_loses_nor_repeats_a_sale(spark, awkward, tmp_path, new_campaign):
@@ -136,8 +258,11 @@ def test_the_live_campaign_neither_loses_nor_repeats_a_sale(spark, awkward, tmp_
         lambda: LiveCampaign.combine(*[stream_table(spark, str(tmp_path), name) for name in parts]),
         tmp_path,
         parts,
-        "scored_ticks",
+        "minute_models",
     )
+    for table in ("scored_ticks", "waiting_ticks"):
+        with crash_before_commit(table):
+            job.finish()
     job.finish()
     sales = campaign_sales(job.destination)
     assert_matches_sql(sales, awkward, reference_sql("campaign_sales_stream"))
@@ -146,17 +271,47 @@ def test_the_live_campaign_neither_loses_nor_repeats_a_sale(spark, awkward, tmp_
     assert [(job.late_count(),)] == late
 
 
+@pytest.mark.parametrize(
+    ("kind", "query", "patience"),
+    [
+        (LiveCampaign, "campaign_sales_stream", None),
+        (LiveCampaign, "campaign_sales_stream", timedelta(0)),
+        (MergedModelCampaign, "campaign_merged_model_stream", timedelta(0)),
+    ],
+)
+def test_no_tick_is_scored_before_the_backlog_is_drained(spark, awkward, tmp_path, new_campaign, kind, query, patience):
+    land_dealt(tmp_path, "model_messages", "msg_id", 3)
+    job = new_campaign(kind, patience=patience)
+    messages = stream_table(spark, str(tmp_path), "model_messages", files_per_batch=1)
+    job.catch_up(job.combine(messages, stream_table(spark, awkward, "campaign_ticks")))
+    if patience is None:
+        job.finish()
+    assert_matches_sql(campaign_sales(job.destination, with_model=True), awkward, reference_sql(query))
+
+
+def test_merged_models_serve_ticks_that_come_one_by_one_late_or_twice(spark, awkward, new_campaign):
+    job = new_campaign(MergedModelCampaign)
+    job.catch_up(stream_table(spark, awkward, "model_messages"))
+    ticks = sorted(rows_of(read_table(spark, awkward, "campaign_ticks")), key=lambda tick: tick[1])
+    for turn in (ticks[:1], ticks[-3:-1], ticks[-1:], ticks):
+        job.add_ticks(frame(spark, "campaign_ticks", turn))
+        job.finish()
+    assert job.current.read().count() < job.history.read().count()
+    sales = campaign_sales(job.destination, with_model=True)
+    assert_matches_sql(sales, awkward, reference_sql("campaign_merged_model_stream"))
+
+
 @pytest.mark.parametrize(("patience", "scored"), [(None, 0), (timedelta(days=99_999), 0), (timedelta(minutes=1), 1)])
-def test_a_tick_waits_for_a_quiet_topic_only_as_long_as_its_patience(spark, new_campaign, patience, scored):
+def test_a_tick_waits_for_a_quiet_topic_only_as_long_as_its_patience(spark, tmp_path, new_campaign, patience, scored):
     job = new_campaign(patience=patience)
-    ticks = frame(spark, "campaign_ticks", [(1, at("2024-07-15 19:00"), 10)])
-    job.process(job.combine(frame(spark, "model_messages", []), ticks), "only batch")
+    job.add_ticks(frame(spark, "campaign_ticks", [(1, at("2024-07-15 19:00"), 10)]))
+    job.catch_up(FolderTopic(spark, f"{tmp_path}/models").stream())
     assert job.scored.read().count() == scored
 
 
 def test_ticks_from_the_clock_are_scored_as_they_come(spark, awkward, new_campaign):
     job = new_campaign(patience=timedelta(0))
-    query = job.start(job.combine(stream_table(spark, awkward, "model_messages"), clock_ticks(spark, 2)), 1)
+    query = job.run_live(stream_table(spark, awkward, "model_messages"), clock_ticks(spark, 2), 1)
     try:
         for _ in range(120):
             if job.scored.exists() or query.awaitTermination(1):
