@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricetide.llm.batches import with_computed_columns
 from pricetide.llm.corpus import or_empty
 from pricetide.llm.guess_cost import LONGEST_WORD, Guesser
+from pricetide.sources.scratch import stage, stepwise
 
 DICTIONARY_WORDS = 30_000
 # About a hundred million guesses.
@@ -71,10 +72,18 @@ class Finding(NamedTuple):
 
 
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS, text: str = "text") -> list[str]:
-    """The `most` frequent words of all the texts, in lower case, the commonest first."""
+    """The `most` frequent words of all the texts, in lower case, the commonest first.
+
+    A histogram of the counts first rules out the rare words, so that not every task sends in its own top list.
+    """
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0)).alias("word"))
-    counts = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    with stepwise(docs.sparkSession):
+        counts = stage(words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count())
+        doublings = F.floor(F.log2("count"))
+        histogram = dict(sorted(counts.groupBy(doublings).count().collect(), reverse=True))
+        enough = (level for level, so_far in zip(histogram, accumulate(histogram.values())) if so_far >= most)
+        contenders = counts.where(doublings >= next(enough, 0))
+        return [row.word for row in contenders.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
 def _matches(text: str, shape: Shape) -> Iterator[re.Match]:
