@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pricetide.functions.numbers import is_finite
 from pricetide.learning.history import known_customers_only
 from pricetide.operators.hot_keys import fold_by_key
-from pricetide.plans.campaign_rules import DISCOUNT_PER_MULTIPLIER
+from pricetide.plans.campaign_rules import DISCOUNT_PER_MULTIPLIER, sale_price
 from pricetide.plans.order_checks import lines_with_list_price
 from pricetide.sources.scratch import stage
 
+# The trial's discount is the one that this multiplier gives: a quarter off.
+TRIAL_MULTIPLIER = 0.5
+
 
 def _discounted(lines: DataFrame) -> DataFrame:
     """The real sales at or below their `list_price`, with their `discount`."""
@@ -57,6 +60,39 @@ def fit_discount_response(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def trial_effects(offers: DataFrame, products: DataFrame, multiplier: float = TRIAL_MULTIPLIER) -> DataFrame:
+    """Per catalog product, what a discount did to an offer in the trial. Offers without an outcome are left out.
+
+    Among the `offers` where a coin decided: `list_units` is the mean quantity at list price, `effect_units` what
+    the discount added, with its `standard_error`, and `revenue_effect` the change in revenue per offer. Where
+    staff decided, `staff_difference` is the same comparison; its gap to the effect shows how they chose.
+    """
+    units = F.col("order_quantity").cast("double")
+
+    def arm(randomized: bool, discounted: bool) -> Column:
+        return F.when((F.col("randomized") == randomized) & (F.col("discounted") == discounted), units)
+
+    treated, control = arm(True, True), arm(True, False)
+    answered = offers.where(units.isNotNull()).drop("offer_date", "customer_id").distinct()
+    arms = answered.groupBy("product_id").agg(
+        F.count_if("randomized").alias("offers"),
+        F.avg(control).alias("list_units"),
+        F.avg(treated).alias("discounted_units"),
+        F.sqrt(sum(F.try_divide(F.var_samp(it), F.count(it)) for it in (treated, control))).alias("standard_error"),
+        (F.avg(arm(False, True)) - F.avg(arm(False, False))).alias("staff_difference"),
+    )
+    price, at_list, at_discount = F.col("product_price"), F.col("list_units"), F.col("discounted_units")
+    return products.join(arms, "product_id", "left").select(
+        "product_id",
+        F.coalesce("offers", F.lit(0)).alias("offers"),
+        "list_units",
+        (at_discount - at_list).alias("effect_units"),
+        "standard_error",
+        (at_discount * sale_price(price, F.lit(multiplier)) - at_list * price).alias("revenue_effect"),
+        "staff_difference",
+    )
+
+
 def _own_slope(groups: DataFrame, noise: float) -> Column:
     """How far a group's slope departs from the level above, shrunk by how little evidence it has.
 

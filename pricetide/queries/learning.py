@@ -55,6 +55,11 @@ def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.fit_discount_response(*read_tables(spark, data_dir, "order_lines", "product_catalog"))
 
 
+def discount_trial_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per product, on the randomized offers, what a discount adds in units and costs or gains in revenue."""
+    return discounts.trial_effects(*read_tables(spark, data_dir, "discount_offers", "product_catalog"))
+
+
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per customer and product how much more a discount makes them buy."""
     return discounts.estimate_uplift(*read_tables(spark, data_dir, "order_lines", "customer_master", "product_feed"))

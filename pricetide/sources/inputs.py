@@ -32,6 +32,10 @@ SCHEMAS = {
     "campaign_model": "customer_id string, product_id string, multiplier double",
     "model_messages": "msg_id bigint, publish_ts timestamp, arrival_ts timestamp, payload string",
     "sale_messages": "msg_id bigint, publish_ts timestamp, payload string",
+    "discount_offers": (
+        "offer_id bigint, offer_date date, customer_id string, product_id string, randomized boolean, "
+        "discounted boolean, order_quantity bigint"
+    ),
 }
 
 

@@ -96,7 +96,8 @@ class _Campaign(SettlingJob):
 
     def add_ticks(self, ticks: DataFrame) -> None:
         """Let ticks wait for their turn. One that is added again is still scored once."""
-        unless_empty(ticks, self.waiting.append)
+        with self.tidily():
+            unless_empty(stage(ticks.select(self.waiting.columns)), self.waiting.append)
 
     def process(self, batch: DataFrame, label: str) -> None:
         batch = self.combine(batch, self.waiting.read([]))

@@ -21,6 +21,15 @@ ARROW_SCHEMAS = {
     "customer_master": dict(
         customer_id=_TEXT, customer_name=_TEXT, customer_email=_TEXT, created_at=_TIME, seed=_INTEGER
     ),
+    "discount_offers": dict(
+        offer_id=_INTEGER,
+        offer_date=_DATE,
+        customer_id=_TEXT,
+        product_id=_TEXT,
+        randomized=pa.bool_(),
+        discounted=pa.bool_(),
+        order_quantity=_INTEGER,
+    ),
     "product_catalog": dict(product_id=_TEXT, product_name=_TEXT, product_price=_FLOAT),
     "order_lines": dict(
         order_id=_TEXT,
@@ -199,6 +208,15 @@ def _table_specs() -> list[tuple]:
     return [(number, *request) for number, request in enumerate(requests)][::-1]
 
 
+def _discount_offers(rng: random.Random) -> list[tuple]:
+    products, outcomes = ["00"] * 20 + ["01", "retired"], [0, 0, 1, 5, None]
+    offers = [
+        (number, date(2024, 5, 1), "000000", rng.choice(products), number % 3 > 0, number % 2 > 0, rng.choice(outcomes))
+        for number in range(80)
+    ]
+    return offers + offers[:9]
+
+
 def awkward_tables() -> dict[str, pa.Table]:
     """All input tables, always with the same rows."""
     rng = random.Random(7)
@@ -228,6 +246,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         ],
         "model_messages": _model_messages(rng),
         "sale_messages": _sale_messages(rng),
+        "discount_offers": _discount_offers(rng),
     }
     return {name: _arrow(name, table) for name, table in rows.items()}
 
