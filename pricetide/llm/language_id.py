@@ -111,7 +111,7 @@ def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
         names, tables = list(models.by_language.value), list(models.by_language.value.values())
         for batch in batches:
             bits, sizes = np.zeros((len(batch), len(names))), np.zeros(len(batch), np.int64)
-            for grams in grams_of(batch["text"], models.order) if names else ():
+            for grams in grams_of(batch["text"], models.order):
                 starts = np.flatnonzero(np.diff(grams.text_at, prepend=-1))
                 texts = grams.text_at[starts]
                 sizes[texts] += np.diff(starts, append=len(grams.text_at))
@@ -119,8 +119,8 @@ def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
                     bits[texts, language] += np.add.reduceat(surprisal[grams.gram_at], starts)
             yield [
                 (names[own.argmin()], 1 / np.exp2(own.min() - own).sum(), own.min() / size, size)
-                if size
-                else (UNDETERMINED, 0.0, None, 0)
+                if size and names
+                else (UNDETERMINED, 0.0, None, size)
                 for own, size in zip(bits, sizes.tolist())
             ]
 
@@ -129,7 +129,7 @@ def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
 
 def _calibrated(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -> LanguageModels:
     """The trial models with each language's usual bits, and the least tolerance that rejects few enough texts."""
-    scores = stage(_scored(unseen.select("text"), trial, "text").where("n_scored > 0").drop("text"))
+    scores = stage(_scored(unseen.select("text"), trial, "text").drop("text").dropna())
     mean_bits = F.round(F.sum(F.col("cross_entropy") * F.col("n_scored")) / F.sum("n_scored"), 4)
     trial = replace(trial, usual_bits=dict(scores.groupBy("lang_pred").agg(mean_bits).collect()))
     histogram = sorted(scores.groupBy(F.ceil(trial.excess() * _STEPS_PER_BIT)).count().collect(), reverse=True)
@@ -170,8 +170,8 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
     """Add `lang_pred`, its probability `score`, its `cross_entropy` over `n_scored` characters, and `rejected`.
 
     Every row stays and nothing is shuffled. A rejected text still has its nearest language, and ties go to the
-    first by name. A text that is null or has no letter is `und`, scores 0 and is rejected, as is every text if
-    no language was learned. Columns that already have these names are replaced.
+    first by name. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was
+    learned, the others are `und` too, but not rejected. Columns that already have these names are replaced.
     """
     too_strange = F.coalesce(models.excess() > models.tolerance, F.lit(False))
     return _scored(docs, models, text).withColumn("rejected", (F.col("n_scored") == 0) | too_strange)

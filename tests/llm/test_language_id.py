@@ -95,4 +95,5 @@ def test_a_tie_goes_to_the_first_name_and_nothing_learned_is_undetermined(spark)
     twins = local_frame(spark, [("b", "same"), ("a", "same"), (None, "other"), ("c", None)], "lang string, text string")
     asked = documents(spark, ["same"])
     assert rows_of(identify_language(asked, learn_languages(twins)), "lang_pred", "score") == [("a", 0.5)]
-    assert rows_of(identify_language(asked, learn_languages(twins.limit(0))), "lang_pred", "score") == [("und", 0.0)]
+    unlearned = identify_language(asked, learn_languages(twins.limit(0)))
+    assert rows_of(unlearned, "lang_pred", "score", "rejected") == [("und", 0.0, False)]
