@@ -12,7 +12,7 @@ so Spark first deals the documents into blocks, in such a way that every similar
 
 For components alone, the members of a crowded block are first verified against its most typical one. Pairs
 already known to be connected are then never formed, so a family of near copies costs time in proportion to
-its size. Shingles are compared as 64-bit hashes.
+its size. Those who just miss the family still meet all its tiles. Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -174,8 +174,8 @@ def _tile_of_document(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), tiles)
 
 
-def _cells(entries: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each entry in every `cell`, a pair of tiles of its block, that can hold a pair of different labels.
+def _cells(entries: DataFrame, points: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each entry with its `point` in every `cell`, a pair of tiles of its block, that can hold two labels.
 
     In a crowded block, the entries with the commonest `label` have tiles of their own, which never meet.
     """
@@ -206,7 +206,8 @@ def _cells(entries: DataFrame, settings: JoinSettings) -> DataFrame:
     return (
         lookup_join(entries, stage(layouts), ["block"], "left")
         .where(mixed > 0)
-        .select(*entries.columns, tile.alias("tile"), F.explode(partner_tiles).alias("partner"))
+        .join(points, "doc_id")
+        .select(*entries.columns, "point", tile.alias("tile"), F.explode(partner_tiles).alias("partner"))
         .withColumn("cell", F.xxhash64("block", F.least("tile", "partner"), F.greatest("tile", "partner")))
         .withColumn("side", F.signum(F.col("tile") - F.col("partner")).cast("int"))
     )
@@ -246,9 +247,9 @@ def _candidates(entries: DataFrame, sets: DataFrame, settings: JoinSettings) ->
                     }
                 )
 
-    cells = _cells(entries, settings).select("cell", "side", "doc_id", "label", "size", "rest", "block_documents")
+    cells = _cells(entries, sets.select("doc_id", "point"), settings)
     return (
-        spread_by(cells.join(sets.select("doc_id", "point"), "doc_id"), "cell")
+        spread_by(cells.select("cell", "side", "doc_id", "label", "size", "rest", "point", "block_documents"), "cell")
         .sortWithinPartitions("cell")
         .mapInArrow(search, "one long, other long, block_documents long, cell long")
         .groupBy("one", "other")
@@ -287,10 +288,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _families(entries: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components, as (`node`, `root`), that arise from verifying crowded documents against their best leader."""
-    crowded = entries.where(F.col("block_documents") > settings.crowd)
+    documents, shingles = F.col("block_documents"), F.col("block_shingles")
+    crowded = entries.where(documents > settings.crowd)
     if crowded.isEmpty():
         return crowded.select("doc_id", "leader.doc_id").toDF("node", "root").limit(0)
-    tile = _tile_of_document(_tiles(F.col("block_documents"), F.col("block_shingles"), settings))
+    tile = _tile_of_document(_tiles(documents, shingles, settings))
     to_leaders = (
         crowded.where(F.col("doc_id") != F.col("leader.doc_id"))
         .groupBy(F.col("doc_id").alias("one"))
