@@ -167,3 +167,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_chain_of_steps_keeps_only_its_result_and_restores_the_session(spark):
+    shared, usual = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)), spark.conf.getAll
+    before = set(shared.glob("stage-*"))
+    with scratch.stepwise(spark) as keep:
+        result = keep(scratch.stage(spark.range(9).repartition(2)).distinct())
+    assert len(set(shared.glob("stage-*")) - before) == 1 and result.count() == 9
+    assert all(value == usual.get(name, "false") for name, value in spark.conf.getAll.items())

@@ -51,6 +51,16 @@ def land_dealt(inbox: Path, name: str, key: str, files: int) -> None:
         land(inbox, name, rows.filter([value % files == number for value in rows[key].to_pylist()]))
 
 
+def run_until(query, is_done) -> None:
+    """Let a live query run until the condition holds, for two minutes at most."""
+    try:
+        for _ in range(120):
+            if is_done() or query.awaitTermination(1):
+                break
+    finally:
+        query.stop()
+
+
 def run_with_mishaps(new_job, new_stream, inbox, parts: dict[str, list[pa.Table]], last_table: str):
     """Land three batches. The second stops before its last commit; the third is done, but never acknowledged."""
 
@@ -140,10 +150,15 @@ def test_each_minute_is_emitted_once_across_restarts(spark, awkward, tmp_path):
     assert_matches_sql(models.quarantine_table(spark, job.location).read(), awkward, reference_sql("model_quarantine"))
 
 
-def test_a_backlog_out_of_order_closes_the_same_minutes(spark, awkward, tmp_path):
+@pytest.mark.parametrize("live", [False, True])
+def test_a_backlog_out_of_order_closes_the_same_minutes(spark, awkward, tmp_path, live):
     land_dealt(tmp_path, "model_messages", "msg_id", 4)
     job = MinuteModels(spark, f"{tmp_path}/job")
-    job.catch_up(stream_table(spark, str(tmp_path), "model_messages", files_per_batch=1))
+    messages = stream_table(spark, str(tmp_path), "model_messages", files_per_batch=1)
+    if live:
+        run_until(job.start(messages, 1), job.emitted.exists)
+    else:
+        job.catch_up(messages)
     assert_matches_sql(job.result(), awkward, reference_sql("stream_latest_model"))
     assert job.overdue.read().isEmpty()
 
@@ -312,12 +327,7 @@ def test_a_tick_waits_for_a_quiet_topic_only_as_long_as_its_patience(spark, tmp_
 def test_ticks_from_the_clock_are_scored_as_they_come(spark, awkward, new_campaign):
     job = new_campaign(patience=timedelta(0))
     query = job.run_live(stream_table(spark, awkward, "model_messages"), clock_ticks(spark, 2), 1)
-    try:
-        for _ in range(120):
-            if job.scored.exists() or query.awaitTermination(1):
-                break
-    finally:
-        query.stop()
+    run_until(query, job.scored.exists)
     tick_ids = rows_of(job.scored.read())
     assert tick_ids and len(set(tick_ids)) == len(tick_ids)
 
