@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricetide.llm import queries
+from pricetide.llm import cli, queries
 from pricetide.llm.corpus import read_corpus_table, without_keys
 from pricetide.sources.local import local_frame
 from tests.llm.texts import documents, words
@@ -111,6 +111,13 @@ def test_a_stage_takes_odd_rows(spark, odd_corpus, name, kept):
         assert result.dtypes == docs.dtypes and all(row in originals for row in rows)
 
 
+def test_every_query_can_be_run_from_the_command_line(spark, small, tmp_path, monkeypatch):
+    assert set(cli.named_queries()) == set(REPORTED)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["exact_copies", "--data", small, "--output", f"{tmp_path}/copies"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), small, "exact_copies")
+
+
 def test_the_pipeline_of_no_documents_is_empty(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
