@@ -12,7 +12,7 @@ so Spark first deals the documents into blocks, in such a way that every similar
 
 For components alone, the members of a crowded block are first verified against its most typical one. Pairs
 already known to be connected are then never formed, so a family of near copies costs time in proportion to
-its size. Those who just miss the family still meet all its tiles. Shingles are compared as 64-bit hashes.
+its size. Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -140,7 +140,8 @@ def _block_entries(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """A row for each set in each `block` where it could meet a similar one, with that block's totals and `leader`.
 
     `rest` counts the set's shingles from the block's on. A pair whose rarest common shingle is of this block
-    shares no more than that, and differs in all the shingles before. The leader has the fewest `before`.
+    shares no more than that, and differs in all the shingles before. The leader has the fewest `before`. A set
+    leaves a block if it would miss the threshold even with a partner as typical as that and as small as any.
     """
     with passing_stages() as keep:
         postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
@@ -159,10 +160,12 @@ def _block_entries(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         blocks = entries.groupBy("block").agg(
             F.count("*").alias("block_documents"),
             F.sum(size).alias("block_shingles"),
+            F.min(size).alias("least_size"),
             F.min(F.struct((size - rest).alias("before"), "doc_id")).alias("leader"),
         )
         in_blocks = lookup_join(entries, stage(blocks.where("block_documents > 1")), ["block"])
-        return keep(in_blocks.where(100 * rest >= settings.percent * (size + F.col("leader.before"))))
+        least_union = size + F.greatest(F.col("leader.before"), F.col("least_size") - rest)
+        return keep(in_blocks.where(100 * rest >= settings.percent * least_union).drop("least_size"))
 
 
 def _tiles(documents: Column, shingles: Column, settings: JoinSettings) -> Column:

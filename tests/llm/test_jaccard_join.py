@@ -102,6 +102,15 @@ def test_a_large_family_and_a_shared_template_cost_few_verifications(spark, monk
     assert sum(verified) < 3_000
 
 
+def test_copies_that_all_just_miss_the_threshold_are_never_paired(spark):
+    rng = random.Random(8)
+    original = words(rng, 150)
+    changed = enumerate({20 * step + rng.randrange(10) for step in range(1, 6)} for _ in range(600))
+    texts = [[f"{word}-{copy}" if at in own else word for at, word in enumerate(original)] for copy, own in changed]
+    sets, _ = jaccard_join._distinct_sets(documents(spark, map(" ".join, [original, *texts])), JoinSettings())
+    assert set(rows_of(jaccard_join._block_entries(sets, JoinSettings()), "doc_id")) <= {(0,)}
+
+
 def test_short_blank_and_repeated_rows(spark):
     rows = [(1, "Äb  C"), (2, "ÄB\tc"), (3, "äb c"), (4, None), (5, " "), (6, " "), (7, "a"), (7, "Äb c")]
     docs = local_frame(spark, [*rows, rows[0], (None, "Äb c")], "doc_id int, text string")
