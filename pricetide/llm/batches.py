@@ -8,13 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 2 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python `BATCH_BYTES` at a time from now on, unless the session has chosen a size. No result depends on it.
+
+    By default a batch of documents reaches 64 MB, and a task holds it several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -44,6 +55,7 @@ def with_computed_columns(
     `compute` runs once per task. It gets the `inputs` in slices, sized by the first of them, and yields for each
     slice one tuple per row. Other columns never leave the JVM, and Spark still prunes those that go unused.
     """
+    use_small_batches(rows.sparkSession)
     schema = T.StructType.fromDDL(fields)
     result_type = pa.struct(to_arrow_schema(schema))
     sized_by = next(iter(inputs))

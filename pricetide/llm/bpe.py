@@ -143,3 +143,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
             yield [(decoded(packed),) for packed in batch["packed"].to_pylist()]
 
     return with_computed_columns(encoded, compute, "decoded binary", packed=F.col(token_ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, with one Python process per task instead of two."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        codec = vocabulary.codec()
+        for batch in batches:
+            encodings = map(codec.encode, batch["text"].to_pylist())
+            yield [(np.array(ids, TOKEN_ID).tobytes(), len(ids), codec.decode(ids)) for ids in encodings]
+
+    return with_computed_columns(docs, compute, "token_ids binary, n_tokens long, decoded binary", text=or_empty(text))

@@ -27,7 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pricetide.llm.batches import place_weights, run_hashes, slices, with_computed_columns, word_hashes
+from pricetide.llm.batches import (
+    place_weights,
+    run_hashes,
+    slices,
+    use_small_batches,
+    with_computed_columns,
+    word_hashes,
+)
 from pricetide.llm.corpus import one_text_per_id, without_keys
 from pricetide.llm.count_tree import Entries, close_pairs, count_vector, read_point
 from pricetide.operators.components import component_roots
@@ -124,6 +131,7 @@ def _described(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _distinct_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The sets that may have a link, once each; and every `doc_id` with its `n_shingles` and `representative`."""
+    use_small_batches(docs.sparkSession)
     with passing_stages() as keep:
         described = stage(_described(docs, settings))
         hopeful = described.where(F.col("digest").isNotNull())

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import slices, with_computed_columns
+from pricetide.llm.batches import slices, use_small_batches, with_computed_columns
 from pricetide.llm.corpus import or_empty
 from pricetide.llm.kneser_ney import estimate, grams_of, surprisals
 from pricetide.sources.scratch import stage, stepwise
@@ -156,6 +156,7 @@ def learn_languages(
     Texts are set aside for calibration by their content, so that no copy of one is in the trial model.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     labelled = labelled.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0)
     with stepwise(spark):

@@ -26,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import place_weights, rows_in, run_hashes, slices, with_computed_columns, word_hashes
+from pricetide.llm.batches import (
+    place_weights,
+    rows_in,
+    run_hashes,
+    slices,
+    use_small_batches,
+    with_computed_columns,
+    word_hashes,
+)
 from pricetide.llm.corpus import one_text_per_id
 from pricetide.llm.suffix_automaton import Automaton, build_automaton, repeated_spans
 from pricetide.session import spread_by
@@ -225,6 +233,7 @@ def find_repeated_spans(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    use_small_batches(docs.sparkSession)
     with stepwise(docs.sparkSession) as keep:
         passages = stage(_passages(one_text_per_id(docs), stage(_unique_windows(docs, window)), window))
         routes = stage(_routes(passages, window))
