@@ -45,8 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and packed `token_ids`, and whether they decode to its text (null: empty)."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    coded = bpe.round_trip(docs.select("doc_id", "text"), bpe.Vocabulary.load(spark))
     round_trips = F.col("decoded") == or_empty("text").cast("binary")
     return coded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
