@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -39,7 +39,7 @@ from pricetide.llm.corpus import one_text_per_id, without_keys
 from pricetide.llm.count_tree import Entries, close_pairs, count_vector, read_point
 from pricetide.operators.components import component_roots
 from pricetide.operators.hot_keys import lookup_join
-from pricetide.session import spread_by
+from pricetide.session import shuffle_partitions, spread_by
 from pricetide.sources.scratch import passing_stages, stage, stepwise
 
 
@@ -181,6 +181,12 @@ def _tiles(documents: Column, shingles: Column, settings: JoinSettings) -> Colum
     return F.least(documents, F.ceil(wanted))
 
 
+def _spread(tiles: Column, documents: Column, guests: Column, spark: SparkSession) -> Column:
+    """More tiles, up to one for each task, as long as sending the `guests` to each adds at most a quarter."""
+    affordable = F.floor(documents / (4 * F.greatest(guests, F.lit(1))))
+    return F.greatest(tiles, F.least(affordable, F.lit(shuffle_partitions(spark))))
+
+
 def _tile_of_document(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), tiles)
 
@@ -207,7 +213,7 @@ def _cells(entries: DataFrame, points: DataFrame, settings: JoinSettings) -> Dat
         "block",
         F.col("family.label").alias("family_label"),
         _tiles(*in_rest, settings).alias("mixed_tiles"),
-        _tiles(*in_family, settings).alias("family_tiles"),
+        _spread(_tiles(*in_family, settings), in_family[0], in_rest[0], entries.sparkSession).alias("family_tiles"),
     )
     mixed = F.coalesce("mixed_tiles", _tiles(documents, shingles, settings))
     family = F.coalesce("family_tiles", F.lit(0))
@@ -303,7 +309,7 @@ def _families(entries: DataFrame, sets: DataFrame, settings: JoinSettings) -> Da
     crowded = entries.where(documents > settings.crowd)
     if crowded.isEmpty():
         return crowded.select("doc_id", "leader.doc_id").toDF("node", "root").limit(0)
-    tile = _tile_of_document(_tiles(documents, shingles, settings))
+    tile = _tile_of_document(_spread(_tiles(documents, shingles, settings), documents, F.lit(1), sets.sparkSession))
     to_leaders = (
         crowded.where(F.col("doc_id") != F.col("leader.doc_id"))
         .groupBy(F.col("doc_id").alias("one"))
