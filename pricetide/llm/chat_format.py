@@ -6,7 +6,8 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, starmap
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,10 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetide.llm.batches import SLICE_BYTES, rows_in
 from pricetide.llm.corpus import or_empty
+from pricetide.sources.scratch import stage, stepwise
 
 BLOCK_TURNS = 4096
 PART_CHARS = 4_000_000
 
+_PART_KEY = ("conv_id", "block", "part")
 _PARTS = "block long, part long, n_turns long, formatted string, loss_spans array<struct<start: long, end: long>>"
 _AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
@@ -139,8 +142,8 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Read formatted chats back, to prove that a trainer will see the turns that went in. One row per `conv_id`.
 
     `turns_sha256` covers the role and text of its `n_turns`, each followed by a line break. `loss_sha256` covers
-    the `loss_chars` under the loss mask, unescaped. The parts of a conversation stream through the digests one
-    at a time, so memory does not grow with it.
+    the `loss_chars` under the loss mask, unescaped. A conversation in one part is read where it lies. Only
+    those in several are brought together, and stream through the digests a part at a time.
     """
     schema = _keyed_schema(parts, _AUDIT)
     arrow_schema = to_arrow_schema(schema)
@@ -160,9 +163,17 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         figures = (conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars)
         return dict(zip(arrow_schema.names, figures))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = starmap(audited, groupby(rows_in(batches, "formatted"), itemgetter("conv_id")))
-        for lot in _in_lots(conversations, "turns_sha256", SLICE_BYTES):
+    def audit(keys: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(rows_in(batches, "formatted"), lambda row: [row[key] for key in keys])
+        for lot in _in_lots((audited(key[0], rows) for key, rows in groups), "turns_sha256", SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(lot, arrow_schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(audit, schema)
+    is_split = F.col("conv_id").eqNullSafe(F.col("split_id"))
+    with stepwise(parts.sparkSession) as keep:
+        by_part = keep(parts.mapInArrow(partial(audit, _PART_KEY), schema))
+        split = stage(by_part.groupBy(F.col("conv_id").alias("split_id")).count().where("count > 1"))
+        if split.isEmpty():
+            return by_part
+        gathered = parts.join(split, is_split, "left_semi").repartition("conv_id").sortWithinPartitions(*_PART_KEY)
+        joined = gathered.mapInArrow(partial(audit, _PART_KEY[:1]), schema)
+        return keep(by_part.join(split, is_split, "left_anti").unionByName(joined))
