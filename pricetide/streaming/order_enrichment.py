@@ -116,8 +116,8 @@ class OrderEnrichment(TableJob):
             reason = F.when(load_date.isNull() | row_id.isNull(), "misshapen").otherwise(reason)
             delivery = [load_date.alias("load_date"), row_id.alias("row_id")]
         raw = F.when(reason.isNotNull(), F.to_json(F.struct(*landed.columns)))
-        verdict = [F.lit(feed.source).alias("feed"), raw.alias("raw"), reason.alias("reason")]
-        return stage(typed_records(feed, landed).select("typed.*", *delivery, *verdict))
+        findings = [F.lit(feed.source).alias("feed"), raw.alias("raw"), reason.alias("reason")]
+        return stage(typed_records(feed, landed).select("typed.*", *delivery, *findings))
 
     def _take_records(self, feed: Feed, sound: DataFrame) -> DataFrame:
         """Store customer or product records, and return the stored lines that they may correct."""
