@@ -85,6 +85,7 @@ def stepwise(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """`passing_stages` for a chain of large steps: each step's shuffle files also go as soon as it is staged.
 
     Left alone, Spark keeps them until some later garbage collection, so that a job needs room for all at once.
+    The setting holds for the whole session meanwhile, so another thread's query may have to repeat a shuffle.
     """
     usual = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
