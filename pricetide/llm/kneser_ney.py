@@ -39,7 +39,8 @@ class Grams(NamedTuple):
     text_at: np.ndarray
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of code points."""
     total = np.zeros(len(grams), np.uint64)
     for place, weight in enumerate(place_weights(grams.shape[1])):
         total += grams[:, place] * weight
@@ -70,7 +71,7 @@ def grams_of(texts: pa.Array, order: int) -> Iterator[Grams]:
         text_at = owners[start : start + _GRAMS_AT_ONCE]
         places = np.arange(len(text_at)) + text_at * (order - 1)
         windows = sliding_window_view(padded[start : start + places[-1] + order], order)
-        encoded = pa.array(_hashes(windows)[places]).dictionary_encode()
+        encoded = pa.array(gram_hashes(windows)[places]).dictionary_encode()
         gram_at = encoded.indices.to_numpy().astype(np.intp)
         one_place = np.empty(len(encoded.dictionary), np.intp)
         one_place[gram_at] = places
@@ -83,14 +84,14 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
     while grams.shape[1]:
         once, twice = (counts == 1).sum(), (counts == 2).sum()
         discount = once / (once + 2 * twice) if once and twice else USUAL_DISCOUNT
-        contexts, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+        contexts, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
         totals = np.bincount(context_of, counts)
-        keys, in_order = np.unique(_hashes(grams), return_index=True)
+        keys, in_order = np.unique(gram_hashes(grams), return_index=True)
         shares = (counts - discount) / totals[context_of]
         left_over = discount * np.bincount(context_of) / totals
         levels.append(((keys, shares[in_order].astype(np.float32)), (contexts, left_over.astype(np.float32))))
         # A shorter n-gram counts once for every distinct character that was seen before it.
-        _, first, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+        _, first, counts = np.unique(gram_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[first, 1:]
     return levels[::-1]
 
@@ -104,7 +105,7 @@ def _looked_up(table: HashArray, wanted: np.ndarray, absent: float) -> np.ndarra
 def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model in turn, the bits that it needs for every n-gram's last character, given the others."""
     probes = [
-        [np.unique(_hashes(part), return_inverse=True) for part in (grams[:, -width:], grams[:, -width:-1])]
+        [np.unique(gram_hashes(part), return_inverse=True) for part in (grams[:, -width:], grams[:, -width:-1])]
         for width in range(1, grams.shape[1] + 1)
     ]
     for model in models:

@@ -14,18 +14,19 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import slices, use_small_batches, with_computed_columns
-from pricetide.llm.corpus import or_empty
-from pricetide.llm.kneser_ney import estimate, grams_of, surprisals
+from pricetide.functions.binding import bind
+from pricetide.llm.batches import slices, use_small_batches
+from pricetide.llm.character_models import TabledModels, WholeModels, as_strings, estimate_models
+from pricetide.llm.kneser_ney import grams_of
 from pricetide.sources.scratch import stage, stepwise
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NGRAMS = 2_000_000
+# Models of up to so many n-grams, about 24 bytes each, are broadcast whole.
+BROADCAST_NGRAMS = 2_000_000
 FALSE_REJECTIONS = 0.001
 # However alike the calibration texts are, a text may exceed the usual bits per character by this much.
 LEAST_TOLERANCE = 1.0
@@ -34,15 +35,12 @@ _NOISY_LENGTH = 100
 _CALIBRATION_ONE_IN = 8
 _STEPS_PER_BIT = 50
 
-_SCORES = "lang_pred string, score double, cross_entropy double, n_scored long"
-
 
 @dataclass(frozen=True)
 class LanguageModels:
     """What `learn_languages` found. Without `usual_bits` for a language, no text of it is rejected."""
 
-    by_language: Broadcast
-    order: int
+    characters: WholeModels | TabledModels
     usual_bits: dict[str, float] = field(default_factory=dict)
     tolerance: float = LEAST_TOLERANCE
 
@@ -70,7 +68,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                     yield pa.record_batch(
                         {
                             "lang": pa.repeat(lang, len(counts)),
-                            "gram": np.ascontiguousarray(grams.distinct).view(f"U{order}").ravel(),
+                            "gram": as_strings(grams.distinct),
                             "seen": counts,
                             "seen_in_trial": counts * (not set_aside),
                         }
@@ -83,53 +81,22 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, most: int) -> DataFrame:
-    """At most `most` n-grams, in even shares by language. A histogram of counts finds the cut, so nothing is sorted."""
-    sizes = [row["count"] for row in counts.groupBy("lang").count().collect()]
-    if sum(sizes) <= most:
-        return counts
-    tie_breaker = F.pmod(F.xxhash64("gram"), F.lit(64))
-    graded = counts.withColumn("grade", F.floor(4 * F.log2("seen")) * 64 + tie_breaker)
-    from_the_top = Window.partitionBy("lang").orderBy(F.desc("grade"))
-    histogram = graded.groupBy("lang", "grade").count().withColumn("so_far", F.sum("count").over(from_the_top))
-    cuts = histogram.where(F.col("so_far") <= most // len(sizes)).groupBy("lang").agg(F.min("grade").alias("cut"))
-    return graded.join(cuts, "lang").where(F.col("grade") >= F.col("cut")).select(*counts.columns)
-
-
-def _estimated(spark: SparkSession, counts: pa.Table, column: str, order: int) -> LanguageModels:
-    counts = counts.filter(pc.greater(counts[column], 0))
-    by_language = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        grams = np.array(own["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-        by_language[lang] = estimate(grams, own[column].to_numpy())
-    return LanguageModels(spark.sparkContext.broadcast(by_language), order)
-
-
 def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        names, tables = list(models.by_language.value), list(models.by_language.value.values())
-        for batch in batches:
-            bits, sizes = np.zeros((len(batch), len(names))), np.zeros(len(batch), np.int64)
-            for grams in grams_of(batch["text"], models.order):
-                starts = np.flatnonzero(np.diff(grams.text_at, prepend=-1))
-                texts = grams.text_at[starts]
-                sizes[texts] += np.diff(starts, append=len(grams.text_at))
-                for language, surprisal in enumerate(surprisals(tables, grams.distinct)):
-                    bits[texts, language] += np.add.reduceat(surprisal[grams.gram_at], starts)
-            yield [
-                (names[own.argmin()], 1 / np.exp2(own.min() - own).sum(), own.min() / size, size)
-                if size and names
-                else (UNDETERMINED, 0.0, None, size)
-                for own, size in zip(bits, sizes.tolist())
-            ]
-
-    return with_computed_columns(docs, compute, _SCORES, text=or_empty(text))
+    names, bits = F.lit(models.characters.names).cast("array<string>"), F.col("lang_bits")
+    least = F.when(F.col("n_scored") > 0, F.array_min(bits))
+    odds = bind(least, lambda best: F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, best - own)))
+    return models.characters.with_bits(docs, text).withColumns(
+        {
+            "lang_pred": F.coalesce(F.get(names, F.array_position(bits, least).cast("int") - 1), F.lit(UNDETERMINED)),
+            "score": F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)),
+            "cross_entropy": F.try_divide(least, "n_scored"),
+        }
+    )
 
 
 def _calibrated(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -> LanguageModels:
     """The trial models with each language's usual bits, and the least tolerance that rejects few enough texts."""
-    scores = stage(_scored(unseen.select("text"), trial, "text").drop("text").dropna())
+    scores = stage(_scored(unseen.select("text"), trial, "text").drop("text", "lang_bits").dropna())
     mean_bits = F.round(F.sum(F.col("cross_entropy") * F.col("n_scored")) / F.sum("n_scored"), 4)
     trial = replace(trial, usual_bits=dict(scores.groupBy("lang_pred").agg(mean_bits).collect()))
     histogram = sorted(scores.groupBy(F.ceil(trial.excess() * _STEPS_PER_BIT)).count().collect(), reverse=True)
@@ -146,33 +113,35 @@ def learn_languages(
     text: str = "text",
     lang: str = "lang",
     order: int = ORDER,
-    max_ngrams: int = MAX_NGRAMS,
+    broadcast_ngrams: int = BROADCAST_NGRAMS,
     false_rejections: float = FALSE_REJECTIONS,
 ) -> LanguageModels:
     """Learn from the whole text of every row that has a label and a letter. No such row gives no language.
 
-    Spark counts all n-grams of `order` characters. The models, which are broadcast, keep the commonest
-    `max_ngrams` of them. `false_rejections` is the share of texts like the labelled ones that may be rejected.
-    Texts are set aside for calibration by their content, so that no copy of one is in the trial model.
+    Spark counts all n-grams of `order` characters, and the models hold them all. `broadcast_ngrams` bounds how
+    many are broadcast and changes no result. `false_rejections` is the share of texts like the labelled ones that
+    may be rejected. Texts are set aside for calibration by their content, so no copy of one is in the trial model.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     labelled = labelled.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0)
-    with stepwise(spark):
-        counts = _commonest(stage(_count_grams(labelled, order)), max_ngrams).toArrow()
-        trial = _estimated(spark, counts, "seen_in_trial", order)
+    with stepwise(spark) as keep:
+        counts = stage(_count_grams(labelled, order))
+        in_trial = counts.select("lang", "gram", F.col("seen_in_trial").alias("seen")).where("seen > 0")
+        trial = LanguageModels(estimate_models(in_trial, order, broadcast_ngrams))
         trial = _calibrated(trial, labelled.where("set_aside"), false_rejections)
-    trial.by_language.unpersist()
-    return replace(_estimated(spark, counts, "seen", order), usual_bits=trial.usual_bits, tolerance=trial.tolerance)
+        trial.characters.broadcast.unpersist()
+        return replace(trial, characters=estimate_models(counts.drop("seen_in_trial"), order, broadcast_ngrams, keep))
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
     """Add `lang_pred`, its probability `score`, its `cross_entropy` over `n_scored` characters, and `rejected`.
 
-    Every row stays and nothing is shuffled. A rejected text still has its nearest language, and ties go to the
-    first by name. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was
-    learned, the others are `und` too, but not rejected. Columns that already have these names are replaced.
+    `lang_bits` has what every language needs for the whole text, in the order of their names. Every row stays. A
+    rejected text still has its nearest language, and ties go to the first by name. A text that is null or has no
+    letter is `und`, scores 0 and is rejected. If no language was learned, the others are `und` too, but not
+    rejected. Columns that already have these names are replaced.
     """
     too_strange = F.coalesce(models.excess() > models.tolerance, F.lit(False))
     return _scored(docs, models, text).withColumn("rejected", (F.col("n_scored") == 0) | too_strange)

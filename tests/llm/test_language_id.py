@@ -14,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.llm import kneser_ney, queries
+from pricetide.llm.character_models import TabledModels, WholeModels
 from pricetide.llm.corpus import read_corpus_table
-from pricetide.llm.language_id import drop_rejected, identify_language, is_held_out, learn_languages
+from pricetide.llm.language_id import BROADCAST_NGRAMS, drop_rejected, identify_language, is_held_out, learn_languages
 from pricetide.sources.local import local_frame
 from tests.llm.texts import documents
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 
 def textbook_chance(counts: Counter, gram: str) -> float:
@@ -38,10 +39,18 @@ def trigrams(text: str) -> list[str]:
     return [spelled[at : at + 3] for at in range(len(spelled) - 2)]
 
 
-def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
+def n_broadcast(models: WholeModels | TabledModels) -> int:
+    if isinstance(models, WholeModels):
+        return sum(len(model[-1][0][0]) for model in models.broadcast.value)
+    return models.broadcast.value[1][:, :-1].size
+
+
+@pytest.mark.parametrize("broadcast_ngrams", [BROADCAST_NGRAMS, 10, 0])
+def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark, broadcast_ngrams):
     taught = ["The cat sat on the mat.", "Thé other cat, 2 hats!"]
     asked = ["that cat", "Zebra — 漢字 at 9"]
-    models = learn_languages(documents(spark, taught).withColumn("lang", F.lit("xx")), order=3)
+    labelled = documents(spark, taught).withColumn("lang", F.lit("xx"))
+    models = learn_languages(labelled, order=3, broadcast_ngrams=broadcast_ngrams)
     counts = Counter(gram for text in taught for gram in trigrams(text))
     for text, bits in rows_of(identify_language(documents(spark, asked), models), "text", "cross_entropy"):
         expected = np.mean([-math.log2(textbook_chance(counts, gram)) for gram in trigrams(text)])
@@ -76,11 +85,11 @@ def test_held_out_labels_have_no_effect(spark, small, tmp_path):
     assert before == after
 
 
-@pytest.mark.parametrize("max_ngrams", [2_000_000, 4_000])
-def test_strange_and_letterless_texts_are_rejected_whatever_the_model_size(spark, medium, max_ngrams):
+@pytest.mark.parametrize("broadcast_ngrams", [2_000_000, 4_000])
+def test_strange_and_letterless_texts_are_rejected_whatever_the_model_size(spark, medium, broadcast_ngrams):
     docs = read_corpus_table(spark, medium, "documents")
-    models = learn_languages(docs, max_ngrams=max_ngrams)
-    assert sum(len(model[-1][0][0]) for model in models.by_language.value.values()) <= max_ngrams
+    models = learn_languages(docs, broadcast_ngrams=broadcast_ngrams)
+    assert 0 < n_broadcast(models.characters) <= broadcast_ngrams
     # Noise and a sentence in a script that no model has seen, made up for the test.
     strange = ["".join(random.Random(2).choices("bcdfgjkqvwxz ", k=500)), "Это язык, которого модель не видела. " * 9]
     usual = docs.where("length(text) > 1000").first()
@@ -97,3 +106,20 @@ def test_a_tie_goes_to_the_first_name_and_nothing_learned_is_undetermined(spark)
     assert rows_of(identify_language(asked, learn_languages(twins)), "lang_pred", "score") == [("a", 0.5)]
     unlearned = identify_language(asked, learn_languages(twins.limit(0)))
     assert rows_of(unlearned, "lang_pred", "score", "rejected") == [("und", 0.0, False)]
+
+
+def test_models_too_large_to_broadcast_give_the_same_answers(spark, small):
+    docs = read_corpus_table(spark, small, "documents").select("doc_id", "text", "lang")
+    # Made up: twin languages beyond the basic plane, and null, blank, repeated and very long rows.
+    odd = [(-1, "𐐨𐐩𐐪 𐐩𐐪", "twin b"), (-2, "𐐨𐐩𐐪 𐐩𐐪", "twin a"), (None, None, None), (-3, "", "en"), (-3, "", "en")]
+    long = "".join(random.Random(3).choices("abcdefghij ", k=2_200_000))
+    docs = docs.union(local_frame(spark, [*odd, (-4, long, None)], "doc_id long, text string, lang string"))
+    asked = docs.withColumns({name: F.lit(name) for name in ("content", "row", "lang_bits", "score", "a.b")})
+    whole, tabled = learn_languages(docs), learn_languages(docs, broadcast_ngrams=6_000)
+    assert isinstance(whole.characters, WholeModels) and isinstance(tabled.characters, TabledModels)
+    assert (tabled.usual_bits, tabled.tolerance) == (whole.usual_bits, whole.tolerance)
+    columns = "doc_id lang_pred rejected n_scored score cross_entropy content row".split()
+    expected, found = (identify_language(asked, models) for models in (whole, tabled))
+    assert sorted(found.dtypes) == sorted(expected.dtypes)
+    assert_rows(rows_of(found, *columns), rows_of(expected, *columns))
+    assert identify_language(asked.limit(0), tabled).isEmpty()
