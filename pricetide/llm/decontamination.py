@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.binding import with_columns_once
 from pricetide.llm.corpus import or_empty, without_keys
-from pricetide.operators.hot_keys import lookup_join
+from pricetide.operators.hot_keys import hot_keys, lookup_join
+from pricetide.session import shuffle_partitions
 from pricetide.sources.scratch import stage, stepwise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -100,7 +101,7 @@ def _test_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _hits(texts: DataFrame, wanted: DataFrame, rule: OverlapRule, broadcast_seeds: int) -> DataFrame:
-    """The training seeds that are among the `wanted`, each with only the words around it."""
+    """The training seeds that are among the `wanted`, each with only the words around it and a `salt`."""
     chunks = _stretches(_with_words(texts), rule, _CHUNK_WORDS)
     if wanted.count() <= broadcast_seeds:
         hits = _with_seeds(chunks, rule).join(F.broadcast(wanted), "seed", "left_semi")
@@ -115,9 +116,22 @@ def _hits(texts: DataFrame, wanted: DataFrame, rule: OverlapRule, broadcast_seed
         F.slice("words", skipped + 1, 2 * rule.window).alias("words"),
         (F.col("at") - skipped).alias("at"),
         (F.col("offset") + skipped).alias("offset"),
+        (F.spark_partition_id() % shuffle_partitions(texts.sparkSession)).alias("salt"),
     )
 
 
+def _with_windows(hits: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each hit beside every test window that has its seed.
+
+    Only the hits of a hot seed keep their `salt`, and its windows are copied for each value of that, so that
+    a passage which much of the corpus quotes is verified by all tasks rather than by one.
+    """
+    is_hot = F.col("seed").isin(hot_keys(hits, "seed"))
+    last_salt = F.when(is_hot, shuffle_partitions(hits.sparkSession) - 1).otherwise(0)
+    copies = tests.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return hits.withColumn("salt", F.when(is_hot, F.col("salt")).otherwise(0)).join(copies, ["seed", "salt"])
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -141,7 +155,7 @@ def find_overlaps(
         differing = F.filter("window", lambda word, place: word != F.get("words", start + place))
         tolerated = F.lit([rule.tolerated(words) for words in range(rule.window + 1)])[length]
         verified = (
-            hits.join(tests, "seed")
+            _with_windows(hits, tests)
             .where((start >= 0) & (start + length <= F.size("words")))
             .withColumn("substitutions", F.size(differing))
             .where(F.col("substitutions") <= tolerated)

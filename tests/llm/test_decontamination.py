@@ -7,8 +7,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from numpy.lib.stride_tricks import sliding_window_view
 
+from pricetide.llm import decontamination
 from pricetide.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 from pricetide.sources.local import local_frame
 from tests.llm.texts import documents, words
@@ -67,3 +69,18 @@ def test_short_null_and_repeated_items_and_rows(spark):
     assert flagged == [(1, True, 1, 3), (2, False, 0, None), (None, True, 1, 3)]
     assert rows_of(drop_contaminated(docs, tests)) == [(1, "Yes or no?"), (2, ""), (None, None)]
     assert rows_of(drop_contaminated(docs, tests.limit(0))) == rows_of(docs)
+
+
+def test_a_passage_that_all_documents_quote_is_verified_by_several_tasks(spark, monkeypatch):
+    quote, salts, with_windows = " ".join(words(random.Random(14), 8)), [], decontamination._with_windows
+
+    def watching(hits, tests):
+        joined = with_windows(hits, tests)
+        salts.extend(rows_of(joined.select("salt").distinct()))
+        return joined
+
+    monkeypatch.setattr(decontamination, "_with_windows", watching)
+    docs = spark.range(15_000, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit(quote).alias("text"))
+    found = find_overlaps(docs, benchmark(spark, [quote]))
+    assert rows_of(found) == [(doc_id, 0, 0, 8, 0) for doc_id in range(15_000)]
+    assert len(salts) == 3
