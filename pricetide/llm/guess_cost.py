@@ -7,10 +7,13 @@ guesses that it takes, and dynamic programming finds the cheapest cutting, in ti
 
 from __future__ import annotations
 
+import heapq
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from math import comb, inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 # Passwords and placeholders that are tried first, the commonest in front.
@@ -88,8 +91,14 @@ def _step(one: str, other: str) -> tuple[int, int] | int | None:
     return None
 
 
+def _walk_bits(length: int, turns: int, shifted: int) -> float:
+    paths = len(_SHIFTED) * length * comb(length - 2, turns - 1) * len(_NEIGHBOURS) ** turns
+    return log2(paths) + _marked_bits(shifted, length)
+
+
 def _walks(value: str) -> Iterator[Piece]:
-    steps = [_step(*pair) for pair in pairwise(value)]
+    step_of = {pair: _step(*pair) for pair in set(pairwise(value))}
+    steps = [step_of[pair] for pair in pairwise(value)]
     for start in range(len(steps)):
         turns, shifted = 0, int(value[start] in _SHIFTED)
         for at in range(start, min(start + LONGEST_WALK - 1, len(steps))):
@@ -99,14 +108,18 @@ def _walks(value: str) -> Iterator[Piece]:
             shifted += value[at + 1] in _SHIFTED
             length = at + 2 - start
             if length >= 3:
-                paths = len(_SHIFTED) * length * comb(length - 2, turns - 1) * len(_NEIGHBOURS) ** turns
-                yield Piece(start, at + 2, "walk", log2(paths) + _marked_bits(shifted, length))
+                yield Piece(start, at + 2, "walk", _walk_bits(length, turns, shifted))
+
+
+def _by_start(*sources: Iterator[Piece]) -> Iterator[Piece]:
+    return heapq.merge(*sources, key=attrgetter("start"))
 
 
 def _dates(value: str) -> Iterator[Piece]:
-    for form, count in _DATES:
-        for match in form.finditer(value):
-            yield Piece(*match.span("date"), "date", log2(count))
+    def written_as(form: re.Pattern, count: int) -> Iterator[Piece]:
+        return (Piece(*match.span("date"), "date", log2(count)) for match in form.finditer(value))
+
+    return _by_start(*(written_as(form, count) for form, count in _DATES))
 
 
 class Guesser:
@@ -117,48 +130,56 @@ class Guesser:
         self._bits = {word: log2(rank) for rank, word in enumerate(ranked, 1)}
         self._beginnings = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
 
-    def _words(self, value: str) -> Iterator[Piece]:
-        lowered = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys((lowered, lowered.translate(LOOKALIKES))):
-            for start in range(len(value)):
-                end = start + 1
-                while end <= len(value) and (word := reading[start:end]) in self._beginnings:
-                    if word in self._bits:
-                        changed = sum(written != read for written, read in zip(value[start:end], word))
-                        bits = self._bits[word] + _marked_bits(changed, len(word))
-                        yield Piece(start, end, "word", bits)
-                        if value.startswith(SEPARATORS, end):
-                            yield Piece(start, end + 1, "word", bits + log2(len(SEPARATORS)))
-                    end += 1
+    def _words(self, value: str, reading: str) -> Iterator[Piece]:
+        for start in range(len(value)):
+            end = start + 1
+            while end <= len(value) and (word := reading[start:end]) in self._beginnings:
+                if word in self._bits:
+                    changed = sum(written != read for written, read in zip(value[start:end], word))
+                    bits = self._bits[word] + _marked_bits(changed, len(word))
+                    yield Piece(start, end, "word", bits)
+                    if value.startswith(SEPARATORS, end):
+                        yield Piece(start, end + 1, "word", bits + log2(len(SEPARATORS)))
+                end += 1
 
     def _repeats(self, value: str) -> Iterator[Piece]:
         for match in _REPEAT.finditer(value):
             unit_bits, _ = self.cheapest(match[1])
             yield Piece(*match.span(), "repeat", unit_bits + log2(len(match[0]) // len(match[1])))
 
-    def patterns(self, value: str) -> list[Piece]:
-        """Every word, date, repeat and walk in the value. They may overlap."""
-        return [*self._words(value), *_dates(value), *self._repeats(value), *_walks(value)]
+    def patterns(self, value: str) -> Iterator[Piece]:
+        """Every word, date, repeat and walk in the value, by their start. They may overlap."""
+        lowered = "".join(character.lower()[0] for character in value)
+        words = [self._words(value, reading) for reading in dict.fromkeys((lowered, lowered.translate(LOOKALIKES)))]
+        return _by_start(*words, _dates(value), self._repeats(value), _walks(value))
 
     def cheapest(self, value: str) -> tuple[float, list[Piece]]:
-        """The least cost of the value in bits, and the pieces that have it, in order."""
-        ending_at: dict[int, list[Piece]] = {}
-        for piece in self.patterns(value):
-            ending_at.setdefault(piece.end, []).append(piece)
-        per_character = brute_force_bits(value)
-        costs, last_pieces = [0.0], []
+        """The least cost of the value in bits, and the pieces that have it, in order.
+
+        Patterns are used as they are found. Dozens may start at every character, and none is kept.
+        """
+        # For each end, the cheapest cutting so far: its cost, and the start and kind of its last piece.
+        costs = array("d", [0.0]) + array("d", [inf]) * len(value)
+        starts, kinds = array("q", [0]) * len(costs), [""] * len(costs)
+
+        def offer(start: int, end: int, kind: str, bits: float) -> None:
+            if (cost := costs[start] + bits + PIECE_BITS) < costs[end]:
+                costs[end], starts[end], kinds[end] = cost, start, kind
+
+        patterns, per_character = self.patterns(value), brute_force_bits(value)
+        pattern = next(patterns, None)
         # The best place for a brute-force span to start does not depend on where it ends.
         span_start, span_offset = 0, inf
-        for end in range(1, len(value) + 1):
-            if costs[end - 1] - (end - 1) * per_character < span_offset:
-                span_start, span_offset = end - 1, costs[end - 1] - (end - 1) * per_character
-            span = Piece(span_start, end, "brute_force", (end - span_start) * per_character)
-            last = min([*ending_at.pop(end, ()), span], key=lambda piece: costs[piece.start] + piece.bits)
-            costs.append(costs[last.start] + last.bits + PIECE_BITS)
-            last_pieces.append(last)
+        for at in range(len(value)):
+            while pattern and pattern.start == at:
+                offer(*pattern)
+                pattern = next(patterns, None)
+            if costs[at] - at * per_character < span_offset:
+                span_start, span_offset = at, costs[at] - at * per_character
+            offer(span_start, at + 1, "brute_force", (at + 1 - span_start) * per_character)
 
         pieces, end = [], len(value)
         while end:
-            pieces.append(last_pieces[end - 1])
-            end = pieces[-1].start
+            pieces.append(Piece(starts[end], end, kinds[end], costs[end] - costs[starts[end]] - PIECE_BITS))
+            end = starts[end]
         return costs[-1], pieces[::-1]

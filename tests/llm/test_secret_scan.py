@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -24,7 +25,7 @@ HEX, ACCESS = "9f3c71e0b8a54d26c0de47b1", "AKIA" + "MADEUP0123456789"
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join))
 @settings(max_examples=300, deadline=None, database=None)
 def test_no_cutting_is_cheaper(value):
-    patterns = GUESSER.patterns(value)
+    patterns = list(GUESSER.patterns(value))
 
     @cache
     def least_from(start: int) -> float:
@@ -88,3 +89,14 @@ def test_a_very_long_value_is_judged_whole(spark):
     noise = random.Random(11).randbytes(50_000).hex()
     random_value, repeated = scan_secrets(documents(spark, [noise, "ab" * 50_000]), []).orderBy("doc_id").collect()
     assert random_value.secrets[0].guess_bits > 390_000 and repeated.secrets[0].guess_bits < 30
+
+
+def test_a_long_value_full_of_patterns_takes_little_memory():
+    value = "ab" * 2_500
+    tracemalloc.start()
+    try:
+        _, pieces = GUESSER.cheapest(value)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [piece.kind for piece in pieces] == ["repeat"] and most_bytes < 100 * len(value)
