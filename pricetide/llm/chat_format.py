@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetide.llm.batches import SLICE_BYTES, rows_in
 from pricetide.llm.corpus import or_empty
+from pricetide.operators.hot_keys import lookup_join
+from pricetide.operators.ordered import numbered
 from pricetide.sources.scratch import stage, stepwise
 
 BLOCK_TURNS = 4096
@@ -97,6 +99,26 @@ def _keyed_schema(rows: DataFrame, fields: str) -> T.StructType:
     return T.StructType([T.StructField("conv_id", rows.schema["conv_id"].dataType), *T.StructType.fromDDL(fields)])
 
 
+def _renumbered(turns: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The turns, with positions from 0 that never repeat in the conversations whose `key` is `crowded`."""
+    keyed = stage(turns.withColumns({"key": F.struct("conv_id"), "copy": F.monotonically_increasing_id()}))
+    order = ["key", F.asc_nulls_last("position"), "role", "text", "copy"]
+    counted = numbered(lookup_join(keyed, crowded, ["key"], "left_semi"), order, "number")
+    firsts = counted.groupBy("key").agg(F.min("number").alias("first"))
+    anew = lookup_join(counted, firsts, ["key"]).withColumn("position", F.col("number") - F.col("first"))
+    return lookup_join(keyed, crowded, ["key"], "left_anti").select(turns.columns).union(anew.select(turns.columns))
+
+
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """The turns with their `block`, of which none holds over twice `block_turns`, however often positions repeat."""
+    tidy = turns.select("conv_id", "position", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    block = F.coalesce(F.expr(f"position div {block_turns}"), F.lit(2**63 - 1))
+    # Inside a struct, a null id joins like any other.
+    sizes = tidy.groupBy(F.struct("conv_id").alias("key"), block).count()
+    crowded = stage(sizes.where(F.col("count") > 2 * block_turns).select("key").distinct())
+    return (tidy if crowded.isEmpty() else _renumbered(tidy, crowded)).withColumn("block", block)
+
+
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -107,8 +129,9 @@ def format_chats(
 
     `turns` has `conv_id`, `position`, `role` and `text`. An ordinary conversation gives one row. So that none
     can swamp a task or a row, every `block_turns` positions form a `block` that is formatted by itself, and a
-    block is cut between turns into a new `part` after `part_chars` characters. The rows of a conversation in
-    the order of (block, part), end to end, are its text.
+    block is cut between turns into a new `part` after `part_chars` characters. A conversation whose repeated or
+    null positions would crowd a block is first numbered anew. The rows of a conversation in the order of
+    (block, part), end to end, are its text.
 
     Turns go by position, then role, then text; those without a position come last. Repeated rows are repeated
     turns, a null role or text is empty, and rows without a `conv_id` form one conversation. Other columns are
@@ -127,11 +150,8 @@ def format_chats(
         for lot in _in_lots(parts(batches), "formatted", SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(lot, arrow_schema)
 
-    block = F.coalesce(F.expr(f"position div {block_turns}"), F.lit(2**63 - 1))
     return (
-        turns.select(
-            "conv_id", block.alias("block"), "position", or_empty("role").alias("role"), or_empty("text").alias("text")
-        )
+        _in_blocks(turns, block_turns)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("position"), "role", "text")
         .mapInArrow(render, schema)

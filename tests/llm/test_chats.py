@@ -104,3 +104,13 @@ def test_a_very_long_turn_clashing_columns_and_no_rows(spark):
     clashing = records(spark, [record]).selectExpr("*", "0 AS turns", "0 AS layout", "0 AS text", "0 AS role")
     assert rows_of(audit_chats(format_chats(canonical_turns(clashing))), "n_turns", "loss_chars") == [(2, 1_500_000)]
     assert audit_chats(format_chats(canonical_turns(clashing.limit(0)))).isEmpty()
+
+
+def test_repeated_and_null_positions_crowd_no_block(spark):
+    rows = [(1, 0, "user", "again")] * 90 + [(1, 1, "assistant", f"{number % 7}") for number in range(60)]
+    rows += [(None, None, "user", f"{number}") for number in range(50)] + [(2, 5, "user", "alone")]
+    turns = local_frame(spark, rows, TURNS)
+    parts = format_chats(turns, block_turns=10)
+    blocks = [*((1, block, 10) for block in range(15)), (2, 0, 1), *((None, block, 10) for block in range(5))]
+    assert rows_of(parts, "conv_id", "block", "n_turns") == blocks
+    assert rows_of(audit_chats(parts)) == rows_of(audit_chats(format_chats(turns)))
