@@ -6,6 +6,10 @@ leaves it unchanged. Training and test seeds are joined, and the windows around
 
 The masks are lossless in the sense of Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005):
 wherever the substitutions fall, some mask fits between them. So the seeds miss no overlap.
+
+A stock phrase may be a seed of thousands of items and of much of the corpus, so hits are never paired with all
+the items that have their seed. Each distinct window around a hit is verified once, and only against the test
+windows with which it also shares a comb: a seed of evenly spaced words that spans the whole window.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pricetide.session import shuffle_partitions
 from pricetide.sources.scratch import stage, stepwise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# Up to so many test seeds, 8 bytes each, are broadcast, and the corpus is then scanned without a shuffle.
+# Up to so many test seeds, 48 bytes each, are broadcast, and the corpus is then scanned without a shuffle.
 BROADCAST_SEEDS = 4_000_000
 _CHUNK_WORDS = 512
 
@@ -93,43 +97,88 @@ def _stretches(rows: DataFrame, rule: OverlapRule, step: int) -> DataFrame:
     )
 
 
-def _test_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Every `seed` of every distinct test `window`, with its `shift` from the window's start."""
+def _test_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The `words` of every distinct test window, with the least `item_id` that has it."""
     windows = _stretches(_with_words(benchmark.select("item_id", "text")), rule, 1)
-    distinct = windows.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return _with_seeds(distinct, rule).withColumnsRenamed({"words": "window", "at": "shift"})
+    return windows.groupBy("words").agg(F.min("item_id").alias("item_id"))
+
+
+def _test_seeds(tests: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each `seed` once, with bounds on its shift from the start of a test window and on that window's length."""
+    return (
+        _with_seeds(tests, rule)
+        .groupBy("seed")
+        .agg(
+            F.min("at").alias("least_shift"),
+            F.max("at").alias("most_shift"),
+            F.min(F.size("words")).alias("least_length"),
+            F.max(F.size("words")).alias("most_length"),
+        )
+    )
 
 
 def _hits(texts: DataFrame, wanted: DataFrame, rule: OverlapRule, broadcast_seeds: int) -> DataFrame:
-    """The training seeds that are among the `wanted`, each with only the words around it and a `salt`."""
+    """The training seeds that are among the `wanted`, each `at` its place in the `words` that begin at `offset`."""
     chunks = _stretches(_with_words(texts), rule, _CHUNK_WORDS)
     if wanted.count() <= broadcast_seeds:
-        hits = _with_seeds(chunks, rule).join(F.broadcast(wanted), "seed", "left_semi")
-    else:
-        chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-        places = lookup_join(_with_seeds(chunks, rule).select("chunk", "at", "seed"), wanted, ["seed"], "left_semi")
-        hits = chunks.join(places, "chunk")
-    skipped = F.greatest(F.col("at") - rule.window, F.lit(0))
-    return hits.select(
-        "key",
-        "seed",
-        F.slice("words", skipped + 1, 2 * rule.window).alias("words"),
-        (F.col("at") - skipped).alias("at"),
-        (F.col("offset") + skipped).alias("offset"),
-        (F.spark_partition_id() % shuffle_partitions(texts.sparkSession)).alias("salt"),
+        return _with_seeds(chunks, rule).join(F.broadcast(wanted), "seed")
+    chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    return chunks.join(lookup_join(_with_seeds(chunks, rule).select("chunk", "at", "seed"), wanted, ["seed"]), "chunk")
+
+
+def _suspects(hits: DataFrame) -> DataFrame:
+    """Each distinct `passage` that a hit lines up with a test window, and the stretch of its `key` that holds it."""
+    start, length = F.col("at") - F.col("shift"), F.col("length")
+    return (
+        hits.withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
+        .withColumn("length", F.explode(F.sequence("least_length", "most_length")))
+        .where((start >= 0) & (start + length <= F.size("words")))
+        .groupBy("key", F.concat_ws(" ", F.slice("words", start + 1, length)).alias("passage"))
+        .agg(
+            F.min(F.col("offset") + start).cast("long").alias("first_word"),
+            F.max(F.col("offset") + start + length).cast("long").alias("end_word"),
+        )
     )
 
 
-def _with_windows(hits: DataFrame, tests: DataFrame) -> DataFrame:
-    """Each hit beside every test window that has its seed.
+def _with_combs(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each `comb` of `words`. They share no word and outnumber the substitutions, so one stays intact."""
+    step = rule.substitutions + 1
+    teeth = ([F.get("words", place) for place in range(first, rule.window, step)] for first in range(step))
+    combs = [F.xxhash64(F.lit(number), F.size("words"), *words) for number, words in enumerate(teeth)]
+    return windows.withColumn("comb", F.explode(F.array(*combs)))
+
+
+def _with_windows(passages: DataFrame, tests: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each passage's `words` beside every test `window` with which it shares a comb.
 
-    Only the hits of a hot seed keep their `salt`, and its windows are copied for each value of that, so that
-    a passage which much of the corpus quotes is verified by all tasks rather than by one.
+    The passages of a hot comb are salted, and its windows are copied for each salt, so that the variants of
+    something that much of the corpus quotes are verified by all tasks rather than by one.
     """
-    is_hot = F.col("seed").isin(hot_keys(hits, "seed"))
-    last_salt = F.when(is_hot, shuffle_partitions(hits.sparkSession) - 1).otherwise(0)
-    copies = tests.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return hits.withColumn("salt", F.when(is_hot, F.col("salt")).otherwise(0)).join(copies, ["seed", "salt"])
+    combed = _with_combs(passages.withColumn("words", F.split("passage", " ")), rule)
+    salts = F.when(F.col("comb").isin(hot_keys(combed, "comb")), shuffle_partitions(tests.sparkSession)).otherwise(1)
+    copies = _with_combs(tests, rule).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = combed.withColumn("salt", F.pmod(F.xxhash64("passage"), salts).cast("int"))
+    return salted.join(copies.withColumnRenamed("words", "window"), ["comb", "salt"])
+
+
+def _quotes(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, key: Column | str, broadcast_seeds: int
+) -> DataFrame:
+    """The `_suspects` that do overlap, with their `matches`: a list that the benchmark's size bounds."""
+    tests = stage(_test_windows(benchmark, rule))
+    texts = docs.select(key, "text").toDF("key", "text")
+    suspects = stage(_suspects(_hits(texts, stage(_test_seeds(tests, rule)), rule, broadcast_seeds)))
+    differing = F.filter("window", lambda word, place: word != F.get("words", place))
+    tolerated = F.lit([rule.tolerated(words) for words in range(rule.window + 1)])[F.size("window")]
+    verified = (
+        _with_windows(stage(suspects.select("passage").distinct()), tests, rule)
+        .withColumn("substitutions", F.size(differing))
+        .where((F.size("words") == F.size("window")) & (F.col("substitutions") <= tolerated))
+        .groupBy("passage")
+        .agg(F.collect_set(F.struct("item_id", "substitutions")).alias("matches"))
+    )
+    return lookup_join(suspects, stage(verified), ["passage"])
 
 
 def find_overlaps(
@@ -147,23 +196,13 @@ def find_overlaps(
     empty benchmark. Rows that share a key, null included, are reported together. Other columns are not read.
     """
     with stepwise(docs.sparkSession) as keep:
-        tests = stage(_test_seeds(benchmark, rule))
-        texts = docs.select(key, "text").toDF("key", "text")
-        hits = stage(_hits(texts, stage(tests.select("seed").distinct()), rule, broadcast_seeds))
-
-        start, length = F.col("at") - F.col("shift"), F.size("window")
-        differing = F.filter("window", lambda word, place: word != F.get("words", start + place))
-        tolerated = F.lit([rule.tolerated(words) for words in range(rule.window + 1)])[length]
-        verified = (
-            _with_windows(hits, tests)
-            .where((start >= 0) & (start + length <= F.size("words")))
-            .withColumn("substitutions", F.size(differing))
-            .where(F.col("substitutions") <= tolerated)
-        )
         return keep(
-            verified.groupBy("key", "item_id").agg(
-                F.min(F.col("offset") + start).cast("long").alias("first_word"),
-                F.max(F.col("offset") + start + length).cast("long").alias("end_word"),
+            _quotes(docs, benchmark, rule, key, broadcast_seeds)
+            .select("key", "first_word", "end_word", F.inline("matches"))
+            .groupBy("key", "item_id")
+            .agg(
+                F.min("first_word").alias("first_word"),
+                F.max("end_word").alias("end_word"),
                 F.min("substitutions").cast("long").alias("substitutions"),
             )
         )
@@ -196,4 +235,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows whose own text overlaps no test item, whatever their ids, with their columns unchanged."""
     content = F.unhex(F.sha2(or_empty("text"), 256))
-    return without_keys(docs, content, find_overlaps(docs, benchmark, rule, content).select("key").distinct())
+    with stepwise(docs.sparkSession) as keep:
+        quoting = keep(_quotes(docs, benchmark, rule, content, BROADCAST_SEEDS).select("key").distinct())
+    return without_keys(docs, content, quoting)

@@ -7,8 +7,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import functions as F
 
 from pricetide.llm import decontamination
 from pricetide.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
@@ -71,16 +71,55 @@ def test_short_null_and_repeated_items_and_rows(spark):
     assert rows_of(drop_contaminated(docs, tests.limit(0))) == rows_of(docs)
 
 
-def test_a_passage_that_all_documents_quote_is_verified_by_several_tasks(spark, monkeypatch):
-    quote, salts, with_windows = " ".join(words(random.Random(14), 8)), [], decontamination._with_windows
+@pytest.fixture
+def compared(monkeypatch) -> list:
+    """The salt of every pair of windows that is compared during the test."""
+    salts, with_windows = [], decontamination._with_windows
 
-    def watching(hits, tests):
-        joined = with_windows(hits, tests)
-        salts.extend(rows_of(joined.select("salt").distinct()))
+    def watching(*arguments):
+        joined = with_windows(*arguments)
+        salts.extend(rows_of(joined, "salt"))
         return joined
 
     monkeypatch.setattr(decontamination, "_with_windows", watching)
+    return salts
+
+
+def test_a_passage_that_all_documents_quote_is_verified_once_for_all(spark, compared):
+    quote = " ".join(words(random.Random(14), 8))
     docs = spark.range(15_000, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit(quote).alias("text"))
     found = find_overlaps(docs, benchmark(spark, [quote]))
     assert rows_of(found) == [(doc_id, 0, 0, 8, 0) for doc_id in range(15_000)]
-    assert len(salts) == 3
+    assert len(compared) == 3
+
+
+def test_the_variants_of_such_a_passage_are_verified_by_several_tasks(spark, compared):
+    quote = " ".join(words(random.Random(14), 12))
+    docs = documents(spark, (f"{quote} {number}" for number in range(15_000)))
+    found = find_overlaps(docs, benchmark(spark, [f"{quote} end"]))
+    assert rows_of(found) == [(doc_id, 0, 0, 13, 1) for doc_id in range(15_000)]
+    assert len(set(compared)) == 3
+
+
+def test_a_phrase_of_all_items_and_all_documents_does_not_pair_them(spark, compared):
+    rng, phrase = random.Random(15), "which of the following is the most likely".split()
+    items = [phrase + words(rng, 12) for _ in range(200)] + [["0"] * 30]
+    texts = [words(rng, 9) + phrase + words(rng, 12) for _ in range(200)] + [items[7], ["0"] * 100_000]
+    found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+    assert rows_of(found) == [(200, 7, 0, 20, 0), (201, 200, 0, 100_000, 0)]
+    assert len(compared) < 1_000
+
+
+def test_items_of_every_length_that_share_their_seeds_match_as_by_brute_force(spark):
+    rng, rule = random.Random(16), OverlapRule()
+    items = [rng.choices("ab", k=length) for length in range(8, 14) for _ in range(5)]
+    texts = [rng.choices("ab", k=rng.randrange(13, 30)) for _ in range(60)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            differing = (sliding_window_view(text, len(item)) != np.array(item)).sum(axis=1)
+            starts = np.flatnonzero(differing <= rule.tolerated(len(item)))
+            if len(starts) and items.index(item) == item_id:
+                expected.append((doc_id, item_id, starts[0], starts[-1] + len(item), differing.min()))
+    found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+    assert rows_of(found) == expected and len(expected) > 50
