@@ -12,12 +12,7 @@ FILTER_WORDS = 1 << 22
 _BITS_PER_KEY = 4
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
-    """All rows whose `key` is in `wanted`, and a few others, by a Bloom filter.
-
-    Each key sets a few bits in one of `words` 64-bit words. Only the words in use are broadcast, so the filter
-    is small for a few keys and never outgrows that bound.
-    """
+def _filtered(rows: DataFrame, wanted: DataFrame, key: str, words: int, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.pmod(hashed, F.lit(words))
     places = (F.shiftrightunsigned(hashed, 58 - 6 * number).bitwiseAND(63) for number in range(_BITS_PER_KEY))
@@ -25,4 +20,18 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = FI
     mask = reduce(Column.bitwiseOR, bits)
     in_use = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(in_use), is_set, "left_semi")
+    return rows.join(F.broadcast(in_use), is_set, how)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose `key` is in `wanted`, and a few others, by a Bloom filter. The key has one type in both.
+
+    Each key sets a few bits in one of `words` 64-bit words. Only the words in use are broadcast, so the filter
+    is small for a few keys and never outgrows that bound.
+    """
+    return _filtered(rows, wanted, key, words, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the rows that `probably_among` leaves out."""
+    return _filtered(rows, wanted, key, words, "left_anti")

@@ -17,7 +17,7 @@ from pricetide.operators.groups import with_group_min, with_group_size
 from pricetide.operators.hot_keys import fold_by_key, hot_keys, lookup_join
 from pricetide.operators.item_sets import overlaps
 from pricetide.operators.latest import latest_per_key
-from pricetide.operators.membership import probably_among
+from pricetide.operators.membership import probably_among, surely_not_among
 from pricetide.operators.sessions import merge_spans
 from pricetide.sources.local import local_frame
 from tests.support import assert_rows, at, physical_plan, rows_of
@@ -170,3 +170,9 @@ def test_a_bloom_filter_of_any_size_keeps_every_wanted_key(spark, words, most_ot
     wanted = spark.range(0, 10_000, 50)
     kept = set(rows_of(probably_among(spark.range(10_000), wanted, "id", words)))
     assert kept >= set(rows_of(wanted)) and len(kept) - 200 <= most_others
+
+
+def test_a_bloom_filter_sends_every_row_exactly_one_way(spark):
+    rows = local_frame(spark, [(None,), (1,), *((key,) for key in range(2_000))], "id long")
+    sides = [side(rows, spark.range(0, 2_000, 10), "id", 16) for side in (probably_among, surely_not_among)]
+    assert rows_of(sides[0].union(sides[1])) == rows_of(rows) and sides[1].count() > 1_000
