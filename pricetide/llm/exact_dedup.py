@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from pricetide.functions.binding import with_columns_once
 from pricetide.llm.corpus import or_empty
 from pricetide.operators.hot_keys import lookup_join
+from pricetide.operators.membership import FILTER_WORDS, probably_among
 from pricetide.sources.scratch import stage, stepwise
 
-# Up to so many repeated hashes, 16 bytes each, are broadcast so that only their texts are shuffled.
-BROADCAST_HASHES = 1_000_000
-
 
 def content_hash(text: Column | str) -> Column:
     """The 16 bytes of MD5 over the text's UTF-8."""
@@ -30,12 +28,15 @@ def _keeps_smallest(keep: str) -> bool:
     return keep == "smallest"
 
 
-def find_exact_copies(docs: DataFrame, keep: str = "smallest", broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
+def find_exact_copies(docs: DataFrame, keep: str = "smallest", filter_words: int = FILTER_WORDS) -> DataFrame:
     """For every row: `doc_id`, the `keep_id` of its group of equal texts, `group_size`, `kept` and `text_sha256`.
 
     `keep` says whether a group's smallest or largest id stays. Texts are compared unchanged, and null equals
     empty. Repeated rows each count and each get the same answer. A row without an id is kept only if its group
     has no id at all; `keep_id` is then null. Other columns are not read, and no rows give no rows.
+
+    A Bloom filter of the repeated hashes, of `filter_words` words at most, picks the texts that are shuffled and
+    compared. One that gets through by chance is a group by itself, so the filter's size changes no result.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     hashed = with_columns_once(texts, hash=content_hash("text"))
@@ -43,9 +44,8 @@ def find_exact_copies(docs: DataFrame, keep: str = "smallest", broadcast_hashes:
     fingerprint = ["doc_id", "hash", F.sha2("text", 256).alias("text_sha256")]
     with stepwise(docs.sparkSession) as keep_result:
         fingerprints = stage(hashed.select(*fingerprint))
-        repeated = stage(fingerprints.groupBy("hash").count().where("count > 1").select("hash"))
-        few = repeated.count() <= broadcast_hashes
-        suspects = hashed.join(F.broadcast(repeated), "hash", "left_semi") if few else hashed
+        repeated = fingerprints.groupBy("hash").count().where("count > 1")
+        suspects = probably_among(hashed, repeated, "hash", filter_words)
         groups = stage(suspects.groupBy("hash", "text").agg(*summary).drop("text"))
 
         collided = stage(groups.groupBy("hash").count().where("count > 1").select("hash"))

@@ -16,6 +16,8 @@ COLLIDING = [
     "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
     "TEXTCOLLBYfGiJUETHQ4hEcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
 ]
+# Enough repeated texts to fill a filter of one word, and as many single ones that then get through it.
+CROWD = [*COLLIDING, *map(str, range(400)), *map(str, range(200))]
 
 
 def test_the_colliding_texts_collide():
@@ -23,18 +25,18 @@ def test_the_colliding_texts_collide():
 
 
 @pytest.mark.parametrize(
-    ("keep", "broadcast_hashes", "more"),
-    [("smallest", 100, [*COLLIDING, COLLIDING[0]]), ("largest", 0, COLLIDING), ("largest", 100, ["hot"] * 20_000)],
-    ids=["collision", "collision without broadcast", "hot text"],
+    ("keep", "filter_words", "more"),
+    [("smallest", 100, [*COLLIDING, COLLIDING[0]]), ("largest", 1, CROWD), ("largest", 100, ["hot"] * 20_000)],
+    ids=["collision", "collision and a full filter", "hot text"],
 )
-def test_groups_are_those_of_equal_bytes(spark, keep, broadcast_hashes, more):
+def test_groups_are_those_of_equal_bytes(spark, keep, filter_words, more):
     texts = ["a", "a ", "A", "a", "é", "é", None, "", *more]
     groups: dict[str, list[int]] = {}
     for doc_id, text in enumerate(texts):
         groups.setdefault(text or "", []).append(doc_id)
     keeper = {text: ids[0 if keep == "smallest" else -1] for text, ids in groups.items()}
     docs = documents(spark, texts)
-    assert rows_of(find_exact_copies(docs, keep, broadcast_hashes)) == sorted(
+    assert rows_of(find_exact_copies(docs, keep, filter_words)) == sorted(
         (doc_id, keeper[text], len(ids), doc_id == keeper[text], hashlib.sha256(text.encode()).hexdigest())
         for text, ids in groups.items()
         for doc_id in ids
