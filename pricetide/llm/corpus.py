@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.hot_keys import lookup_join
+from pricetide.operators.membership import probably_among, surely_not_among
 
 # Up to so many ids or digests are broadcast to filter a corpus in place.
 BROADCAST_KEYS = 1_000_000
@@ -44,9 +45,12 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The rows whose `key` is not among the distinct values in the one column of `unwanted`.
 
-    While those are few they are broadcast, and no text is shuffled.
+    While those are few they are broadcast, and no text is shuffled. Beyond that a Bloom filter of them clears
+    most rows where they lie, and only the others are shuffled.
     """
-    wrapped, unwanted = docs.select(F.struct("*").alias("row"), key.alias("key")), unwanted.toDF("key")
+    wrapped = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    unwanted = unwanted.toDF("key").select(F.col("key").try_cast(wrapped.schema["key"].dataType))
     if unwanted.count() <= broadcast_keys:
         return wrapped.join(F.broadcast(unwanted), "key", "left_anti").select("row.*")
-    return lookup_join(wrapped, unwanted, ["key"], "left_anti").select("row.*")
+    cleared_by_join = lookup_join(probably_among(wrapped, unwanted, "key"), unwanted, ["key"], "left_anti")
+    return surely_not_among(wrapped, unwanted, "key").unionByName(cleared_by_join).select("row.*")

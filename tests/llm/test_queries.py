@@ -138,3 +138,10 @@ def test_each_stage_of_the_pipeline_drops_what_was_planted_for_it(spark, small,
 def test_keys_are_filtered_alike_with_and_without_a_broadcast(spark, broadcast_keys):
     kept = without_keys(documents(spark, "abc"), F.col("doc_id"), spark.range(1, 2), broadcast_keys)
     assert rows_of(kept) == [(0, "a"), (2, "c")]
+
+
+def test_many_keys_are_filtered_whatever_their_width_and_however_often_they_repeat(spark):
+    rows = [(None, "a"), (2, "b"), (2, "b"), (3, "c"), *[(1, "hot")] * 20_000]
+    docs = local_frame(spark, rows, "doc_id int, text string")
+    kept = without_keys(docs, F.col("doc_id"), spark.range(1, 9, 2), broadcast_keys=0)
+    assert rows_of(kept) == [(2, "b"), (2, "b"), (None, "a")]
