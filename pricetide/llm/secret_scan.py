@@ -3,7 +3,8 @@
 Three shapes are always reported. Beyond them, many places only suggest a credential: after "the password is",
 in a URL, behind a command-line flag. A value there is reported if it is costly to guess, which tells a real
 secret from a placeholder or the next word of a sentence. Spark counts the words of the whole corpus for the
-guesser's dictionary, so that ordinary words are cheap in every language that the corpus has.
+guesser's dictionary, so that ordinary words are cheap in every language that the corpus has. The values
+themselves are kept out of that count, or a password would become a cheap word by being leaked.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.binding import with_columns_once
 from pricetide.llm.batches import with_computed_columns
 from pricetide.llm.corpus import or_empty
 from pricetide.llm.guess_cost import LONGEST_WORD, Guesser
+from pricetide.operators.membership import probably_among, surely_not_among
 from pricetide.sources.scratch import stage, stepwise
 
 DICTIONARY_WORDS = 30_000
@@ -52,7 +55,10 @@ CONTEXTS = (
     Shape("url", 6, r"://[^\s:/@]*:(?P<value>[^\s/@]+)@"),
 )
 
-_ORDER_OF_KINDS = [shape.kind for shape in (*SURE_SHAPES, *CONTEXTS)]
+_SHAPES = (*SURE_SHAPES, *CONTEXTS)
+_ORDER_OF_KINDS = [shape.kind for shape in _SHAPES]
+_ANY_SHAPE = "|".join(shape.pattern.replace("?P<value>", "?:") for shape in _SHAPES)
+_LETTERS = re.compile(r"[^\W\d_]+")
 # A value that only points to where the secret is kept.
 _VARIABLE = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|%\w+%|(?:os|process|self|config|settings)\.[\w.]+")
 _FINDINGS = (
@@ -71,14 +77,59 @@ class Finding(NamedTuple):
     made_of: str
 
 
+def _matches(text: str, shape: Shape) -> Iterator[re.Match]:
+    return (match for match in re.finditer(shape.pattern, text, re.ASCII) if len(match["value"]) >= shape.shortest)
+
+
+def _suspect_texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """Each text of the batch, or None where no shape can match."""
+    suspect = pc.match_substring_regex(batch["text"], _ANY_SHAPE).to_pylist()
+    return (one.as_py() if worth_a_look else None for one, worth_a_look in zip(batch["text"], suspect))
+
+
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each `text` once. Only those that a Bloom filter of the repeated hashes lets through are shuffled."""
+    hashed = with_columns_once(docs.select(or_empty(text).alias("text")), hash=F.xxhash64("text"))
+    repeated = stage(hashed.groupBy("hash").count().where("count > 1"))
+    copied = probably_among(hashed, repeated, "hash").distinct()
+    return surely_not_among(hashed, repeated, "hash").unionByName(copied).select("text")
+
+
+def _prose_and_values(text: str) -> tuple[str, str]:
+    """The text's words without those of its values, wherever else in it they recur, and each of those once."""
+    values = (match["value"] for shape in _SHAPES for match in _matches(text, shape))
+    in_values = {word for value in values for word in _LETTERS.findall(value.lower())}
+    return " ".join(word for word in _LETTERS.findall(text.lower()) if word not in in_values), " ".join(in_values)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Each `word` with its `count` in prose, and the number of texts that have it `in_values`."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        for batch in batches:
+            yield [_prose_and_values(one) if one else (None, None) for one in _suspect_texts(batch)]
+
+    parted = with_computed_columns(texts, compute, "prose string, values string", text=F.col("text"))
+    parts = F.create_map(F.lit(False), F.coalesce("prose", "text"), F.lit(True), F.col("values"))
+    return (
+        parted.select(F.explode(parts).alias("is_value", "text"))
+        .select("is_value", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0)).alias("word"))
+        .where(F.length("word") <= LONGEST_WORD)
+        .groupBy("word")
+        .agg(F.count_if(~F.col("is_value")).alias("count"), F.count_if("is_value").alias("in_values"))
+    )
+
+
 def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS, text: str = "text") -> list[str]:
-    """The `most` frequent words of all the texts, in lower case, the commonest first.
+    """The `most` frequent words in the prose of all the distinct texts, in lower case, the commonest first.
+
+    A text that has a word in what may be a credential counts against that word and never for it. A word with more
+    against it than for it is left out, so a few near copies that lost the context do not make a password ordinary.
 
     A histogram of the counts first rules out the rare words, so that not every task sends in its own top list.
     """
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0)).alias("word"))
     with stepwise(docs.sparkSession):
-        counts = stage(words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count())
+        counts = stage(_word_counts(_distinct_texts(docs, text)).where("count >= in_values").drop("in_values"))
         doublings = F.floor(F.log2("count"))
         histogram = dict(sorted(counts.groupBy(doublings).count().collect(), reverse=True))
         enough = (level for level, so_far in zip(histogram, accumulate(histogram.values())) if so_far >= most)
@@ -86,10 +137,6 @@ def common_words(docs: DataFrame, most: int = DICTIONARY_WORDS, text: str = "tex
         return [row.word for row in contenders.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
-def _matches(text: str, shape: Shape) -> Iterator[re.Match]:
-    return (match for match in re.finditer(shape.pattern, text, re.ASCII) if len(match["value"]) >= shape.shortest)
-
-
 def _findings(text: str, guesser: Guesser, least_bits: float) -> list[Finding]:
     def judged(shape: Shape, match: re.Match) -> Finding:
         bits, pieces = guesser.cheapest(match["value"])
@@ -119,19 +166,14 @@ def scan_secrets(
     Matches of one kind are the leftmost that do not overlap, and the patterns' classes are ASCII. `words` is the
     guesser's dictionary; by default the `common_words` of these texts.
 
-    Every row stays, and no text is shuffled. A null or empty text has no findings. A column that is already
-    named `secrets` is replaced.
+    Every row stays where it is; only the default dictionary shuffles texts, those that may have a copy. A null or
+    empty text has no findings. A column that is already named `secrets` is replaced.
     """
     dictionary = docs.sparkSession.sparkContext.broadcast(common_words(docs, text=text) if words is None else words)
-    any_shape = "|".join(shape.pattern.replace("?P<value>", "?:") for shape in (*SURE_SHAPES, *CONTEXTS))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         guesser = Guesser(dictionary.value)
         for batch in batches:
-            suspect = pc.match_substring_regex(batch["text"], any_shape).to_pylist()
-            yield [
-                (_findings(one.as_py(), guesser, least_bits) if worth_a_look else [],)
-                for one, worth_a_look in zip(batch["text"], suspect)
-            ]
+            yield [(_findings(one, guesser, least_bits) if one else [],) for one in _suspect_texts(batch)]
 
     return with_computed_columns(docs, compute, _FINDINGS, text=or_empty(text))

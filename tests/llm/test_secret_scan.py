@@ -72,6 +72,29 @@ def test_the_dictionary_is_the_commonest_words_of_all_texts(spark):
     assert common_words(documents(spark, ["Über bbb über", None, "aaa, bbb ÜBER ccc aaa"]), 3) == ["über", "aaa", "bbb"]
 
 
+def reported_values(docs) -> list[list[str]]:
+    rows = scan_secrets(docs).orderBy("doc_id").collect()
+    return [[row.text[secret.value_start : secret.value_end] for secret in row.secrets] for row in rows]
+
+
+@pytest.mark.parametrize("copies", [1, 1_000])
+def test_a_password_of_letters_is_reported_however_often_it_is_copied(spark, copies):
+    password = "xkqzvbnwplrt"  # Made up for the test.
+    leaks = [f"the password is {password}", f"db://app:{password}@host", f"--password {password}"] * copies
+    prose = ["the password is incorrect", "an incorrect answer"]
+    assert reported_values(documents(spark, leaks + prose)) == [[password]] * len(leaks) + [[], []]
+
+
+def test_nor_do_near_copies_or_bare_mentions_hide_a_password(spark):
+    password = "xkqzvbnwplrt"  # Made up for the test.
+    leaks = [f"{number}: the password is {password}, so type {password.upper()}" for number in range(50)]
+    assert reported_values(documents(spark, [*leaks, f"the pasword is {password}"])) == [[password]] * 50 + [[]]
+
+
+def test_copies_of_a_text_count_once_for_the_dictionary(spark):
+    assert common_words(documents(spark, ["aaa"] * 5 + ["bbb ccc", "bbb"])) == ["bbb", "aaa", "ccc"]
+
+
 def test_sure_shapes_are_reported_by_code_point_in_order(spark, tmp_path):
     texts = {
         f"😀 API_Key' : '{HEX}' {ACCESS}": "assign:2:38,hex:14:38,access:40:60",
