@@ -98,9 +98,13 @@ def _stretches(rows: DataFrame, rule: OverlapRule, step: int) -> DataFrame:
 
 
 def _test_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The `words` of every distinct test window, with the least `item_id` that has it."""
+    """The `words` of every distinct test window, all the `items` that have it, and `holders`, a digest of those."""
     windows = _stretches(_with_words(benchmark.select("item_id", "text")), rule, 1)
-    return windows.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    return (
+        windows.groupBy("words")
+        .agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("items"))
+        .withColumn("holders", F.unhex(F.sha2(F.to_json("items"), 256)))
+    )
 
 
 def _test_seeds(tests: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -162,11 +166,9 @@ def _with_windows(passages: DataFrame, tests: DataFrame, rule: OverlapRule) -> D
     return salted.join(copies.withColumnRenamed("words", "window"), ["comb", "salt"])
 
 
-def _quotes(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, key: Column | str, broadcast_seeds: int
-) -> DataFrame:
+def _quotes(docs: DataFrame, tests: DataFrame, rule: OverlapRule, key: Column | str, broadcast_seeds: int) -> DataFrame:
     """The `_suspects` that do overlap, with their `matches`: a list that the benchmark's size bounds."""
-    tests = stage(_test_windows(benchmark, rule))
+    tests = tests.select("words", "holders")
     texts = docs.select(key, "text").toDF("key", "text")
     suspects = stage(_suspects(_hits(texts, stage(_test_seeds(tests, rule)), rule, broadcast_seeds)))
     differing = F.filter("window", lambda word, place: word != F.get("words", place))
@@ -176,7 +178,7 @@ def _quotes(
         .withColumn("substitutions", F.size(differing))
         .where((F.size("words") == F.size("window")) & (F.col("substitutions") <= tolerated))
         .groupBy("passage")
-        .agg(F.collect_set(F.struct("item_id", "substitutions")).alias("matches"))
+        .agg(F.collect_set(F.struct("holders", "substitutions")).alias("matches"))
     )
     return lookup_join(suspects, stage(verified), ["passage"])
 
@@ -192,20 +194,25 @@ def find_overlaps(
 
     It has the `first_word` and `end_word` (from 0, end excluded) of all their overlaps in the document, and the
     fewest `substitutions` in any. Case and punctuation are ignored. A window that several items share is
-    credited to the least `item_id`. Null, empty and short texts overlap nothing, nor does anything overlap an
+    verified once and credited to each. Null, empty and short texts overlap nothing, nor does anything overlap an
     empty benchmark. Rows that share a key, null included, are reported together. Other columns are not read.
     """
+    extent = [
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
+        F.min("substitutions").cast("long").alias("substitutions"),
+    ]
     with stepwise(docs.sparkSession) as keep:
-        return keep(
-            _quotes(docs, benchmark, rule, key, broadcast_seeds)
+        tests = stage(_test_windows(benchmark, rule))
+        # The many windows of a shared passage become one row before they are multiplied by its items.
+        quoted = stage(
+            _quotes(docs, tests, rule, key, broadcast_seeds)
             .select("key", "first_word", "end_word", F.inline("matches"))
-            .groupBy("key", "item_id")
-            .agg(
-                F.min("first_word").alias("first_word"),
-                F.max("end_word").alias("end_word"),
-                F.min("substitutions").cast("long").alias("substitutions"),
-            )
+            .groupBy("key", "holders")
+            .agg(*extent)
         )
+        with_items = lookup_join(quoted, tests.select("holders", "items").distinct(), ["holders"])
+        return keep(with_items.select("*", F.inline("items")).groupBy("key", "item_id").agg(*extent))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -236,5 +243,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     """The rows whose own text overlaps no test item, whatever their ids, with their columns unchanged."""
     content = F.unhex(F.sha2(or_empty("text"), 256))
     with stepwise(docs.sparkSession) as keep:
-        quoting = keep(_quotes(docs, benchmark, rule, content, BROADCAST_SEEDS).select("key").distinct())
+        tests = stage(_test_windows(benchmark, rule))
+        quoting = keep(_quotes(docs, tests, rule, content, BROADCAST_SEEDS).select("key").distinct())
     return without_keys(docs, content, quoting)

@@ -66,11 +66,23 @@ def test_short_null_and_repeated_items_and_rows(spark):
     rows = [(1, "— où est LE plus\ngrand lac, du monde"), (1, "Yes or no?"), (None, question), (None, None), (2, "")]
     docs = local_frame(spark, rows, "doc_id long, text string")
     flagged = rows_of(flag_contaminated(docs, tests), "doc_id", "contaminated", "n_items", "item_id")
-    assert flagged == [(1, True, 1, 3), (2, False, 0, None), (None, True, 1, 3)]
+    assert flagged == [(1, True, 2, 3), (2, False, 0, None), (None, True, 2, 3)]
     assert rows_of(drop_contaminated(docs, tests)) == [(1, "Yes or no?"), (2, ""), (None, None)]
     assert rows_of(drop_contaminated(docs, tests.limit(0))) == rows_of(docs)
 
 
+def test_a_passage_that_several_items_share_is_credited_to_each(spark):
+    rng = random.Random(17)
+    context = words(rng, 20)
+    items = [context + words(rng, 6) for _ in range(3)]
+    docs = documents(spark, map(" ".join, [substituted(context, [10]), items[2]]))
+    assert rows_of(find_overlaps(docs, benchmark(spark, map(" ".join, items)))) == [
+        *((0, item_id, 0, 20, 1) for item_id in range(3)),
+        *((1, item_id, 0, 22, 0) for item_id in range(2)),
+        (1, 2, 0, 26, 0),
+    ]
+
+
 @pytest.fixture
 def compared(monkeypatch) -> list:
     """The salt of every pair of windows that is compared during the test."""
@@ -119,7 +131,7 @@ def test_items_of_every_length_that_share_their_seeds_match_as_by_brute_force(sp
         for item_id, item in enumerate(items):
             differing = (sliding_window_view(text, len(item)) != np.array(item)).sum(axis=1)
             starts = np.flatnonzero(differing <= rule.tolerated(len(item)))
-            if len(starts) and items.index(item) == item_id:
+            if len(starts):
                 expected.append((doc_id, item_id, starts[0], starts[-1] + len(item), differing.min()))
     found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
     assert rows_of(found) == expected and len(expected) > 50
