@@ -26,10 +26,19 @@ from pricetide.operators.hot_keys import hot_keys, lookup_join
 from pricetide.session import shuffle_partitions
 from pricetide.sources.scratch import stage, stepwise
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese"
+).split()
+# The signs that lengthen or voice a kana belong to no one script.
+_IN_THOSE_SCRIPTS = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + r"ーｰﾞﾟ"
+# None of them starts before Thai, so the first range spares most text the slow search for its script.
+_UNSPACED = rf"[[^\x00-෿]&&[\p{{L}}\p{{N}}]&&[{_IN_THOSE_SCRIPTS}]]"
+WORD = rf"[[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]+|{_UNSPACED}\p{{M}}*"
 # Up to so many test seeds, 48 bytes each, are broadcast, and the corpus is then scanned without a shuffle.
 BROADCAST_SEEDS = 4_000_000
 _CHUNK_WORDS = 512
+# Fewer words than this may well recur by chance.
+_TELLING_WORDS = 8
 
 
 def _ones(mask: str) -> list[int]:
@@ -41,24 +50,37 @@ class OverlapRule:
     """What counts as an overlap: `window` words in a row, of which at most `substitutions` differ.
 
     An item shorter than the window must match as a whole, with as many substitutions as the masks are sure to
-    see through at its length. One with fewer than `shortest` words would match by chance, and is ignored.
+    see through at its length. The `short_masks` serve only these items: by default they allow two substitutions
+    from 10 words on, and one in 8 or 9. An item with fewer than `shortest` words would match by chance, and is
+    ignored. `shortest` may be as low as 1; items of fewer than 8 words must then match exactly.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111001011")
-    shortest: int = 8
+    shortest: int = _TELLING_WORDS
+    short_masks: tuple[str, ...] = ("101111", "1100111")
 
     def __post_init__(self):
-        if not all(mask[:1] == mask[-1:] == "1" and set(mask) <= {"0", "1"} for mask in self.masks):
+        masks = (*self.masks, *self.short_masks)
+        if not all(mask[:1] == mask[-1:] == "1" and set(mask) <= {"0", "1"} for mask in masks):
             raise ValueError("a mask is made of ones and zeros, with a one at each end")
         if self.tolerated(self.window) < self.substitutions or self.tolerated(self.shortest) < 0:
             raise ValueError("these masks would miss overlaps of this kind")
 
+    def masks_for(self, length: int) -> list[str]:
+        """The masks that seed a test window of `length` words. An item too short for any is one solid seed."""
+        is_short = 0 < length < self.window
+        masks = (*self.masks, *self.short_masks) if is_short and length >= _TELLING_WORDS else self.masks
+        fitting = [mask for mask in masks if len(mask) <= length]
+        return ["1" * length] if is_short and not fitting else fitting
+
     def tolerated(self, length: int) -> int:
         """The most substitutions in `length` words that always leave a seed intact; -1 if no mask fits."""
         seeds = [
-            {shift + place for place in _ones(mask)} for mask in self.masks for shift in range(length - len(mask) + 1)
+            {shift + place for place in _ones(mask)}
+            for mask in self.masks_for(length)
+            for shift in range(length - len(mask) + 1)
         ]
         for count in range(self.substitutions + 1):
             if any(all(seed.intersection(hit) for seed in seeds) for hit in combinations(range(length), count)):
@@ -67,22 +89,25 @@ class OverlapRule:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `words`: its runs of letters and digits, in lower case."""
+    """Replace `text` by `words`: its runs of letters and digits, in lower case.
+
+    In a script that is written without spaces, each character, with the marks on it, is a word.
+    """
     words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)
     return with_columns_once(texts, words=words).drop("text")
 
 
-def _with_seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for the `seed` of every mask at every place `at` where it fits in `words`."""
+def _with_seeds(rows: DataFrame, masks: list[str]) -> DataFrame:
+    """A row for the `seed` of every `mask`, given by its number, at every place `at` where it fits in `words`."""
     at, hashes = F.col("at"), F.col("hashes")
     seeds = [
         F.when(at + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *(hashes[at + k] for k in _ones(mask))))
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .select("*", F.explode(F.sequence(F.lit(0), F.size(hashes) - 1)).alias("at"))
-        .select(*rows.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
+        .select(*rows.columns, "at", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
     )
 
@@ -107,10 +132,18 @@ def _test_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _test_seeds(tests: DataFrame, rule: OverlapRule) -> DataFrame:
+def _masks_in_use(tests: DataFrame, rule: OverlapRule) -> list[str]:
+    """The masks that these windows need, so that the corpus is seeded for short items only if there are any."""
+    lengths = [length for (length,) in tests.select(F.size("words")).distinct().collect()]
+    return sorted({mask for length in (rule.window, *lengths) for mask in rule.masks_for(length)})
+
+
+def _test_seeds(tests: DataFrame, rule: OverlapRule, masks: list[str]) -> DataFrame:
     """Each `seed` once, with bounds on its shift from the start of a test window and on that window's length."""
+    served = [[length for length in range(rule.window + 1) if mask in rule.masks_for(length)] for mask in masks]
     return (
-        _with_seeds(tests, rule)
+        _with_seeds(tests, masks)
+        .where(F.array_contains(F.lit(served)[F.col("mask")], F.size("words")))
         .groupBy("seed")
         .agg(
             F.min("at").alias("least_shift"),
@@ -121,13 +154,13 @@ def _test_seeds(tests: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _hits(texts: DataFrame, wanted: DataFrame, rule: OverlapRule, broadcast_seeds: int) -> DataFrame:
+def _hits(texts: DataFrame, wanted: DataFrame, rule: OverlapRule, masks: list[str], broadcast_seeds: int) -> DataFrame:
     """The training seeds that are among the `wanted`, each `at` its place in the `words` that begin at `offset`."""
     chunks = _stretches(_with_words(texts), rule, _CHUNK_WORDS)
     if wanted.count() <= broadcast_seeds:
-        return _with_seeds(chunks, rule).join(F.broadcast(wanted), "seed")
+        return _with_seeds(chunks, masks).join(F.broadcast(wanted), "seed")
     chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-    return chunks.join(lookup_join(_with_seeds(chunks, rule).select("chunk", "at", "seed"), wanted, ["seed"]), "chunk")
+    return chunks.join(lookup_join(_with_seeds(chunks, masks).select("chunk", "at", "seed"), wanted, ["seed"]), "chunk")
 
 
 def _suspects(hits: DataFrame) -> DataFrame:
@@ -150,7 +183,7 @@ def _with_combs(windows: DataFrame, rule: OverlapRule) -> DataFrame:
     step = rule.substitutions + 1
     teeth = ([F.get("words", place) for place in range(first, rule.window, step)] for first in range(step))
     combs = [F.xxhash64(F.lit(number), F.size("words"), *words) for number, words in enumerate(teeth)]
-    return windows.withColumn("comb", F.explode(F.array(*combs)))
+    return windows.withColumn("comb", F.explode(F.slice(F.array(*combs), 1, F.size("words"))))
 
 
 def _with_windows(passages: DataFrame, tests: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -170,7 +203,8 @@ def _quotes(docs: DataFrame, tests: DataFrame, rule: OverlapRule, key: Column |
     """The `_suspects` that do overlap, with their `matches`: a list that the benchmark's size bounds."""
     tests = tests.select("words", "holders")
     texts = docs.select(key, "text").toDF("key", "text")
-    suspects = stage(_suspects(_hits(texts, stage(_test_seeds(tests, rule)), rule, broadcast_seeds)))
+    masks = _masks_in_use(tests, rule)
+    suspects = stage(_suspects(_hits(texts, stage(_test_seeds(tests, rule, masks)), rule, masks, broadcast_seeds)))
     differing = F.filter("window", lambda word, place: word != F.get("words", place))
     tolerated = F.lit([rule.tolerated(words) for words in range(rule.window + 1)])[F.size("window")]
     verified = (

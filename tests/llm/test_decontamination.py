@@ -83,6 +83,35 @@ def test_a_passage_that_several_items_share_is_credited_to_each(spark):
     ]
 
 
+def test_scripts_without_spaces_match_character_by_character(spark):
+    # Questions made up for the test, as is the copy with two wrong characters.
+    items = ["世界上面积最大的淡水湖位于哪个国家", "コーヒーを一番多く作る国はどこですか", "ทะเลสาบที่ใหญ่ที่สุดอยู่ที่ไหน"]
+    texts = [f"请问Q1{items[0]}呢", items[1], items[2], "世界上面积最小的咸水湖位于哪个国家", "世界上有很多人每天早上都喜欢喝一杯茶"]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found) == [(0, 0, 3, 20, 0), (1, 1, 0, 18, 0), (2, 2, 0, 20, 0), (3, 0, 0, 17, 2)]
+
+
+def test_short_items_tolerate_substitutions_wherever_they_fall(spark):
+    rng, allowed = random.Random(18), {8: 1, 9: 1, 10: 2, 11: 2, 12: 2}
+    items, texts, expected = [words(rng, length) for length in allowed], [], []
+    for item_id, item in enumerate(items):
+        for places in (places for count in range(4) for places in combinations(range(len(item)), count)):
+            if len(places) <= allowed[len(item)]:
+                expected.append((len(texts), item_id, 0, len(item), len(places)))
+            texts.append(substituted(item, places))
+    found = find_overlaps(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+    assert rows_of(found) == expected
+
+
+def test_the_very_shortest_items_match_exactly_if_the_rule_admits_them(spark):
+    rng = random.Random(19)
+    items = [words(rng, length) for length in range(1, 8)]
+    changed = [substituted(item, [place]) for item in items for place in range(len(item))]
+    docs = documents(spark, (" ".join(["start", *text, "end"]) for text in items + changed))
+    found = find_overlaps(docs, benchmark(spark, map(" ".join, items)), OverlapRule(shortest=1))
+    assert rows_of(found) == [(number, number, 1, 1 + len(item), 0) for number, item in enumerate(items)]
+
+
 @pytest.fixture
 def compared(monkeypatch) -> list:
     """The salt of every pair of windows that is compared during the test."""
