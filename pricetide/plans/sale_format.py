@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from pricetide.functions.binding import bind, with_columns_once
 from pricetide.functions.json_text import json_members, string_value
-from pricetide.functions.text_forms import parse_float, parse_integer, parse_text, wholly_matches
+from pricetide.functions.text_forms import parse_float, parse_integer, parse_text
 from pricetide.sources.topics import FolderTopic
 
 SALE_FIELDS = ["customer_id", "product_id", "product_price", "order_quantity"]
@@ -22,12 +22,14 @@ _CAMPAIGN_SALE = (
 )
 
 # The usual fields in their usual order, without escapes or long numbers: nearly all traffic, and certainly valid.
-_PLAIN_ID = r'"[^"\\\x00-\x1f]++"'
+# The groups are the four sale fields. A price written as the integer -0 is plain zero, so its sign stays outside.
+_PLAIN_ID = r'"([^"\\\x00-\x1f]++)"'
 _PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,14}+)"
+_PLAIN_PRICE = rf"(?:-(?=0,))?+({_PLAIN_INTEGER}(?:\.[0-9]{{1,99}}+)?+)"
 _PLAIN_SALE = (
     rf'\{{(?:"tick_id":{_PLAIN_INTEGER},)?+"customer_id": ?{_PLAIN_ID}, ?"product_id": ?{_PLAIN_ID}, ?'
     r'(?:"model_msg_id":(?:null|0|-?+[1-9][0-9]{0,18}+),)?+'
-    rf'"product_price": ?{_PLAIN_INTEGER}(?:\.[0-9]{{1,99}}+)?+, ?"order_quantity": ?{_PLAIN_INTEGER}\}}'
+    rf'"product_price": ?{_PLAIN_PRICE}, ?"order_quantity": ?({_PLAIN_INTEGER})\}}'
 )
 
 
@@ -56,14 +58,21 @@ def decode_sale() -> Column:
     def if_complete(sale: Column) -> Column:
         return F.when(reduce(and_, (sale[name].isNotNull() for name in SALE_FIELDS)), sale)
 
-    payload = F.col("payload")
-    checked = bind(bind(json_members(payload), fields), if_complete)
-    return F.when(wholly_matches(payload, _PLAIN_SALE), F.from_json(payload, SALE_COLUMNS)).otherwise(checked)
+    return bind(bind(json_members(F.col("payload")), fields), if_complete)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """The messages with `sale`, which is null for the invalid ones."""
-    return with_columns_once(messages, sale=decode_sale())
+    """The messages with `sale`, which is null for the invalid ones.
+
+    One match both checks a plain sale and cuts out its fields; only other payloads are parsed. Each is a step of its
+    own, because Spark cannot compile the parser and would interpret everything that shares a generator with it.
+    """
+    cut = F.regexp_replace("payload", rf"\A(?:{_PLAIN_SALE}\z|(?s:.*))", '$1"$2"$3"$4')
+    texts, declared = F.col("_texts"), enumerate(T.StructType.fromDDL(SALE_COLUMNS))
+    plain = F.struct(*[texts[position].cast(field.dataType).alias(field.name) for position, field in declared])
+    sale = F.when(texts[0] != "", plain).otherwise(decode_sale())
+    decoded = with_columns_once(messages, _texts=F.split(cut, '"')).withColumn("_sale", sale)
+    return with_columns_once(decoded, sale=F.col("_sale")).drop("_texts", "_sale")
 
 
 def valid_sales(decoded: DataFrame) -> DataFrame:
@@ -76,7 +85,9 @@ def campaign_messages(sales: DataFrame, ticks: DataFrame) -> DataFrame:
     fields = [name for name in T.StructType.fromDDL(_CAMPAIGN_SALE).names if name in sales.columns]
     # Two numbers for each tick that is being scored: under 2 MB for a whole year of them.
     times = F.broadcast(ticks.select("tick_id", F.col("tick_ts").alias("publish_ts")))
-    return sales.join(times, "tick_id").select(
+    # Issues are written one after another. Sales are put in that order while they are still small rows.
+    by_tick = sales.join(times, "tick_id").sortWithinPartitions("tick_id")
+    return by_tick.select(
         F.col("tick_id").alias("issue"),
         F.concat_ws("/", "tick_id", F.length("customer_id"), "customer_id", "product_id").alias("key"),
         "publish_ts",

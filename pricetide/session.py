@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark's default type for times in Parquet is slower, and has no statistics by which a scan could skip rows.
+TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # No result depends on these settings; they split hot keys, free scratch space and save planning time.
 DEFAULT_SETTINGS = {
@@ -18,7 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMES_AS_INTEGERS,
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,6 +40,22 @@ def build_session(
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the block. Other threads see them too, so no result may depend on them."""
+    usual = {name: before for name, value in settings.items() if (before := spark.conf.get(name, None)) != value}
+    try:
+        for name in usual:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -8,13 +8,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.session import shuffle_partitions
+from pricetide.session import TIMES_AS_INTEGERS, shuffle_partitions, tuned
 from pricetide.sources.folders import Folder
 from pricetide.sources.inputs import SCHEMAS, batch_limit
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 48
 _BATCH_RECORDS_PER_PARTITION = 100_000
+# A row group is read by one task, so small ones let followers share the decoding of a large file.
+_ROW_GROUP_BYTES = 4 << 20
 _MESSAGES = SCHEMAS["model_messages"]
 
 
@@ -49,13 +51,15 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         dated = messages.withColumn("publish_ts", _publish_time(messages))
         msg_id = F.xxhash64("issue", "key", "publish_ts").alias("msg_id")
-        (
-            dated.select("issue", msg_id, "publish_ts", F.col("publish_ts").alias("arrival_ts"), "payload")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("issue")
-            .parquet(self.path)
-        )
+        with tuned(messages.sparkSession, TIMES_AS_INTEGERS):
+            (
+                dated.select("issue", msg_id, "publish_ts", F.col("publish_ts").alias("arrival_ts"), "payload")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("parquet.block.size", _ROW_GROUP_BYTES)
+                .partitionBy("issue")
+                .parquet(self.path)
+            )
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         # A file can be missing only because its issue was sent again, and the new files are read in their turn.

@@ -14,44 +14,58 @@ from pricetide.operators.sessions import merge_spans
 from pricetide.plans.campaign_rules import TICK_SECONDS
 from pricetide.plans.orders import line_value
 from pricetide.plans.sale_format import SALE_COLUMNS, decoded_messages, valid_sales
-from pricetide.session import concurrently
+from pricetide.session import concurrently, tuned
 from pricetide.sources.inputs import SCHEMAS
 from pricetide.sources.scratch import stage
 from pricetide.streaming.job import TableJob, cached
+from pricetide.streaming.message_table import MessageTable
 
 _SALES = f"msg_id bigint, publish_ts timestamp, {SALE_COLUMNS}"
 # A redelivery repeats all of these. Ids that are hashes, as a folder topic's, could clash among billions of sales.
 _DELIVERY = ["msg_id", "customer_id", "product_id"]
+_TASKS_PER_CORE = 4
 
 
-class SaleIngest(TableJob):
+class _SaleFollower(TableJob):
+    """A job that decodes sales in the tasks that read them, and caches them for the length of a batch."""
+
+    def catch_up(self, stream: DataFrame) -> None:
+        # With one task a core, all wait for the one that got the largest files.
+        tasks = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.files.minPartitionNum": str(tasks),
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        }
+        with tuned(stream.sparkSession, settings):
+            super().catch_up(stream)
+
+
+class SaleIngest(_SaleFollower):
     """Decodes sales into a typed table with the catalog price beside the price paid, and quarantines the rest."""
 
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
         self.prices = stage(products.select("product_id", F.col("product_price").alias("catalog_price")))
-        self.sales = self.table("sales", f"{_SALES}, catalog_price double", utc_date("publish_ts"))
+        self.sales = MessageTable(spark, f"{self.location}/sales", f"{_SALES}, catalog_price double")
         self.quarantine = self.table("quarantine/sale_messages", SCHEMAS["sale_messages"], utc_date("publish_ts"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(decoded_messages(batch)) as decoded:
-            priced = valid_sales(decoded).join(self.prices, "product_id", "left")
-            concurrently(
-                self.spark,
-                lambda: self.sales.append_new(priced, _DELIVERY),
-                lambda: self.quarantine.append_new(decoded.where(F.col("sale").isNull()), ["msg_id"]),
-            )
+        is_invalid = F.col("sale").isNull()
+        # Only the quarantine needs payloads. The writes take turns, or one's tasks would idle while the other's decode.
+        with cached(decoded_messages(batch).withColumn("payload", F.when(is_invalid, F.col("payload")))) as decoded:
+            self.sales.append_new(valid_sales(decoded).join(self.prices, "product_id", "left"), _DELIVERY)
+            self.quarantine.append_new(decoded.where(is_invalid), ["msg_id"])
 
     def result(self) -> DataFrame:
         return self.sales.read()
 
 
-class _SaleCounter(TableJob):
+class _SaleCounter(_SaleFollower):
     """A job that adds sales up, and so keeps a ledger of those it has counted."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.ledger = self.table("counted_sales", _SALES, utc_date("publish_ts"))
+        self.ledger = MessageTable(spark, f"{self.location}/counted_sales", _SALES)
 
     def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
         """Enter the batch in the ledger and return the sales that no earlier batch had, also on a replay."""

@@ -129,3 +129,27 @@ def test_sale_payloads_are_judged_and_decoded_as_by_a_strict_parser(spark):
     payloads = [corrupted(rng, payload()) for _ in range(8_000)]
     for text, actual in zip(payloads, decode_all(spark, payloads, sale_format.decode_sale()), strict=True):
         assert actual == judge_sale(text), text
+
+
+def test_sales_in_and_near_the_usual_layout_are_decoded_as_by_a_strict_parser(spark):
+    rng = random.Random(13)
+
+    def payload() -> str:
+        sale = {
+            "tick_id": rng.choice([0, -5, 79]),
+            "customer_id": rng.choice(["000007", " ", "", "a,b:}", "$1", "product_id", 'q"', "é\U0001f600"]),
+            "product_id": rng.choice(["00", "3", "order_quantity"]),
+            "model_msg_id": rng.choice([None, 0, -(2**63)]),
+            "product_price": rng.choice([0, -25, rng.uniform(0, 100), -0.0, -0.5, 1e-7, 10**15 - 1]),
+            "order_quantity": rng.choice([1, 0, -3, 10**15 - 1, 2**63]),
+        }
+        left_out = rng.choice([(), ("model_msg_id",), ("tick_id", "model_msg_id")])
+        members = {name: value for name, value in sale.items() if name not in left_out}
+        return json.dumps(members, ensure_ascii=False, separators=rng.choice([(",", ":"), None]))
+
+    payloads = [corrupted(rng, payload()) for _ in range(8_000)]
+    payloads += ["", '{"customer_id":"7","product_id":"00","product_price":-0,"order_quantity":-0}']
+    messages = local_frame(spark, [(text,) for text in [*payloads, None]], "payload string")
+    decoded = {row["payload"]: row["sale"] for row in sale_format.decoded_messages(messages).toArrow().to_pylist()}
+    assert decoded == {None: None} | {text: judge_sale(text) for text in payloads}
+    assert str(decoded[payloads[-1]]["product_price"]) == "0.0"

@@ -33,7 +33,17 @@ from pricetide.streaming.order_feed import OrderFeedLoad
 from pricetide.streaming.rollout import roll_out_model
 from pricetide.streaming.sale_topic import BookingMatch, SaleIngest, SaleOrders, SaleWindows
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, land, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_before_commit,
+    frame,
+    land,
+    rows_of,
+    settings,
+    sql_rows,
+)
 
 
 def thirds(name: str, order: str | None = None) -> list[pa.Table]:
@@ -125,6 +135,52 @@ def test_each_sale_message_is_stored_or_quarantined_once(spark, awkward, tmp_pat
     assert seen == sql_rows(awkward, "SELECT DISTINCT msg_id FROM sale_messages")
 
 
+def sale_messages(spark, times: dict[int, str]):
+    sale = json.dumps({"customer_id": "7", "product_id": "00", "product_price": 2.5, "order_quantity": 1})
+    return frame(spark, "sale_messages", [(msg_id, at(time), sale) for msg_id, time in times.items()])
+
+
+def rows_read_by(spark, work) -> int:
+    """How many rows the tasks of `work` take from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("job_class", [SaleIngest, SaleWindows])
+def test_a_batch_of_sales_does_not_read_the_rest_of_its_day(spark, tmp_path, job_class):
+    lookups = [frame(spark, "product_catalog", [])] if job_class is SaleIngest else []
+    job = job_class(spark, f"{tmp_path}/job", *lookups)
+
+    def deliver(times: dict[int, str]) -> int:
+        land(tmp_path, "sale_messages", sale_messages(spark, times).toArrow())
+        return rows_read_by(spark, lambda: job.catch_up(stream_table(spark, str(tmp_path), "sale_messages")))
+
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        before = spark.conf.getAll
+        deliver({-1: "2024-07-15 08:00"})
+        deliver(dict.fromkeys(range(5_000), "2024-07-15 12:00"))
+        assert deliver({-1: "2024-07-15 08:00", -2: "2024-07-15 19:00"}) < 500
+        assert spark.conf.getAll == before
+    assert (job.sales if job_class is SaleIngest else job.ledger).read().count() == 5_002
+
+
+@pytest.mark.parametrize("as_large_batches", [False, True])
+def test_redeliveries_scattered_over_many_times_and_days_are_all_caught(spark, tmp_path, monkeypatch, as_large_batches):
+    if as_large_batches:
+        monkeypatch.setattr("pricetide.streaming.message_table.LEAST_ROWS_PER_FILE", 0)
+    times = {number: f"2024-07-{15 + number // 24} {number % 24:02d}:59:59.999999" for number in range(100)}
+    job = SaleIngest(spark, f"{tmp_path}/job", frame(spark, "product_catalog", []))
+    for delivered in ({number: time for number, time in times.items() if number % 5}, times):
+        land(tmp_path, "sale_messages", pa.concat_tables([sale_messages(spark, delivered).toArrow()] * 2))
+        job.catch_up(stream_table(spark, str(tmp_path), "sale_messages"))
+    assert rows_of(job.result(), "msg_id", "publish_ts") == [(number, at(time)) for number, time in times.items()]
+
+
 def test_a_sale_and_its_booking_may_come_in_either_order(spark, awkward, tmp_path):
     sources = ("sale_messages", "order_lines")
     job = run_with_mishaps(
